@@ -1,0 +1,24 @@
+"""Every query by name. A query is a function of a session and a data folder that returns a DataFrame."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from stagebook.accounting import queries as accounting
+from stagebook.models import queries as models
+from stagebook.plans import queries as plans
+from stagebook.reports import queries as reports
+from stagebook.rules import queries as rules
+from stagebook.streaming import queries as streaming
+
+Query = Callable[..., DataFrame]
+
+QUERIES: dict[str, Query] = {
+    name: member
+    for module in (reports, rules, accounting, plans, streaming, models)
+    for name, member in vars(module).items()
+    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+}

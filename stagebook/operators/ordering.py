@@ -34,7 +34,7 @@ def scan_in_order(
     sums: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Walk through each group in an order without ties, and add columns that depend on earlier rows.
+    """Walk through each group in order, and add columns that depend on earlier rows.
 
     ``sums`` names running sums of non-null values, up to and including the row. ``previous`` names
     values of the row before, null for a group's first row.

@@ -11,7 +11,7 @@ from stagebook.functions.dates import day_first_state, parse_day_first
 from stagebook.operators.joins import drop_found, lookup, mark_found, spans, union_all
 from stagebook.operators.labels import rooms, titles
 from stagebook.operators.matching import first_come_first_served
-from stagebook.rules.verdicts import ACCEPTED, breaking, with_verdict
+from stagebook.rules.verdicts import ACCEPTED, BOOKING_CODES, breaking, with_verdict
 from stagebook.sources.folders import materialize
 from stagebook.sources.schemas import AMOUNTS, BOOKING_FEED, PERFORMANCE_KEY, REPRESENTATION, ROOM_KEY, SHOW_KEY
 from stagebook.sources.tables import Tables
@@ -62,7 +62,7 @@ def judge_requests(tables: Tables, requests: DataFrame) -> DataFrame:
         .when(F.col("hall_holder") < F.col("seq"), "hall_taken")
         .otherwise("show_taken")
     )
-    judged = with_verdict(screened.join(holders, ["day", *_HALL], "left"), F.coalesce("fault", outcome))
+    judged = with_verdict(screened.join(holders, ["day", *_HALL], "left"), F.coalesce("fault", outcome), BOOKING_CODES)
     return judged.select(*BOOKING_FEED.columns, "verdict", "error_code")
 
 

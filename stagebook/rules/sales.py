@@ -9,7 +9,7 @@ from stagebook.functions.conditions import any_null, any_of, first_that_holds
 from stagebook.functions.fares import FARES, Fares, fare_of, is_wrong_fare
 from stagebook.operators.joins import drop_found, lookup, mark_found, spans
 from stagebook.operators.labels import by_producer, rooms, titles
-from stagebook.rules.verdicts import ACCEPTED, breaking, is_accepted, with_verdict
+from stagebook.rules.verdicts import ACCEPTED, SALE_CODES, breaking, is_accepted, with_verdict
 from stagebook.sources.folders import materialize
 from stagebook.sources.schemas import (
     MAX_TEXT_LENGTH,
@@ -25,7 +25,8 @@ from stagebook.sources.tables import Tables
 
 def unknown_customers(tickets: DataFrame, customers: DataFrame) -> DataFrame:
     """Tickets whose customer isn't on file under any status."""
-    return breaking("unknown_customer", drop_found(tickets.select(*TICKETS.key, "id_customer"), customers, ["id_customer"]))
+    strangers = drop_found(tickets.select(*TICKETS.key, "id_customer"), customers, ["id_customer"])
+    return breaking("unknown_customer", strangers)
 
 
 def tariff_violations(tickets: DataFrame, fares: Fares = FARES) -> DataFrame:
@@ -52,7 +53,7 @@ def judge_sales(tables: Tables, sales: DataFrame, fares: Fares = FARES) -> DataF
         .where(F.col("n_sales") > 1)
     )
     outcome = F.when(F.col("seq") > F.col("first_seq"), "duplicate_ticket").otherwise(ACCEPTED)
-    judged = with_verdict(lookup(screened, resold, TICKET_KEY, "left"), F.coalesce("fault", outcome))
+    judged = with_verdict(lookup(screened, resold, TICKET_KEY, "left"), F.coalesce("fault", outcome), SALE_CODES)
     paid_on = F.when(is_accepted(), F.to_date("sold_at"))
     return judged.select(*TICKET_FEED.columns, "verdict", "error_code", paid_on.alias("paid_on"))
 

@@ -2,32 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACCEPTED = "accepted"
 
 # Error codes that booking and ticketing clients expect. Two rules share one, and some have none.
-ERROR_CODES = {
-    "unknown_customer": -20000,
-    "hall_taken": -20001,
-    "show_taken": -20002,
-    "unknown_show": -20002,
-    "unknown_hall": -20003,
-    "wrong_fare": -20007,
-}
+BOOKING_CODES = {"hall_taken": -20001, "show_taken": -20002, "unknown_show": -20002, "unknown_hall": -20003}
+SALE_CODES = {"unknown_customer": -20000, "wrong_fare": -20007}
 
 
 def is_accepted() -> Column:
     return F.col("verdict") == ACCEPTED
 
 
-def with_verdict(rows: DataFrame, verdict: Column) -> DataFrame:
-    """Add verdict and its error_code."""
-    code = F.coalesce(*(F.when(F.col("verdict") == rule, code) for rule, code in ERROR_CODES.items()))
+def with_verdict(rows: DataFrame, verdict: Column, codes: Mapping[str, int]) -> DataFrame:
+    """Add verdict and its error_code, null for a verdict that has none."""
+    code = F.coalesce(*(F.when(F.col("verdict") == rule, code) for rule, code in codes.items()))
     return rows.withColumn("verdict", verdict).withColumn("error_code", code)
 
 
 def breaking(rule: str, rows: DataFrame) -> DataFrame:
     """Label rows that all break one rule with rule and error_code."""
-    return rows.withColumns({"rule": F.lit(rule), "error_code": F.lit(ERROR_CODES[rule])})
+    return rows.withColumns({"rule": F.lit(rule), "error_code": F.lit((BOOKING_CODES | SALE_CODES)[rule])})

@@ -82,10 +82,8 @@ def monthly_takings(seats: DataFrame) -> DataFrame:
 
 
 def post_closed_months(books: Books, closed: DataFrame) -> None:
-    """Append the months of ``monthly_takings`` whose hall has a company, each of them once."""
-    hosted = postings.of_companies(closed, books.read(THEATER_COMPANY))
-    posted = books.read(CLOSED_MONTHS).where(spans(closed, "dat")["dat"])
-    books.append(CLOSED_MONTHS, hosted.join(posted, list(CLOSED_MONTHS.key), "left_anti"))
+    """Append the months of ``monthly_takings`` whose hall has a company."""
+    books.append(CLOSED_MONTHS, postings.of_companies(closed, books.read(THEATER_COMPANY)))
 
 
 def seats_and_payments(seats: DataFrame, payments: DataFrame) -> DataFrame:
@@ -109,9 +107,6 @@ def update_unpaid_seats(books: Books, arrivals: DataFrame) -> None:
     relisted = with_first_payment(listed, payments, "left").select(
         *SEAT_KEY, F.least("paid_on", "paid_before").alias("paid_on")
     )
-    unpaid = (
-        relisted.unionByName(with_first_payment(seats, all_payments, "left"))
-        .where(F.isnull("paid_on") | (F.col("paid_on") > F.col("dat")))
-        .distinct()
-    )
+    matched = relisted.unionByName(with_first_payment(seats, all_payments, "left"))
+    unpaid = matched.where(F.isnull("paid_on") | (F.col("paid_on") > F.col("dat")))
     books.replace(UNPAID_SEATS, unpaid.withColumn("days_late", F.datediff("paid_on", "dat")))

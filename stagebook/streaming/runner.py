@@ -45,6 +45,7 @@ class StreamJob:
         self._source = source
         self._target = Books(spark, target).folder
         self._checkpoint = f"{self._target}/_checkpoints/{name}"
+        self._progress = f"last_batch_of_{name}"
         self._read_options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
@@ -61,15 +62,21 @@ class StreamJob:
     def start(self, stream: DataFrame, step: BatchStep, mode: str = "append") -> StreamingQuery:
         """Start applying ``step`` to the books for each batch, and committing what it wrote.
 
-        After a crash Spark may hand over the last batch again, so a step must leave the books as
-        they are when it sees rows a second time.
+        After a crash Spark may hand over the last batch again. Its number is committed with its
+        rows, so the step sees every batch exactly once.
         """
 
-        def apply(batch: DataFrame, _batch_id: int) -> None:
+        def apply(batch: DataFrame, batch_id: int) -> None:
             # Steps read their batch several times. Landing it runs the stream's plan just once,
             # and puts the step's joins in a session with adaptive execution.
-            books = self.books()
-            step(books, materialize(batch, self._spark))
+            rows, books = materialize(batch, self._spark), self.books()
+            last_applied = int(books.notes.get(self._progress, -1))
+            if batch_id == last_applied:
+                return
+            if batch_id != last_applied + 1:
+                raise RuntimeError(f"{self._checkpoint} is at batch {batch_id}, but the books are at {last_applied}")
+            step(books, rows)
+            books.notes[self._progress] = str(batch_id)
             books.commit()
 
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self._checkpoint)
