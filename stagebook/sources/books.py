@@ -50,6 +50,7 @@ class Books:
         saved = json.loads(Location(spark, latest).read_text()) if latest else {}
         self.source = Location(spark, source).qualified() if source else saved.get("source")
         self.notes: dict[str, str] = saved.get("notes", {})
+        self.generation: int = saved.get("generation", 0)
         self._version: int = saved.get("version", 0)
         self._parts: dict[str, list[str]] = saved.get("parts", {})
         self._replaced: set[str] = set(saved.get("replaced", ()))
@@ -114,7 +115,8 @@ class Books:
         return self.append_all(missing)
 
     def start_over(self) -> None:
-        """Forget every table and note, as if the folder were new."""
+        """Forget every table and note, and begin a new ``generation``, in which streams start afresh."""
+        self.generation += 1
         self.notes, self._parts, self._replaced = {}, {}, set()
 
     def commit(self) -> None:
@@ -122,6 +124,7 @@ class Books:
         version = self._version + 1
         state = {
             "version": version,
+            "generation": self.generation,
             "source": self.source,
             "parts": self._parts,
             "replaced": sorted(self._replaced),
@@ -132,14 +135,19 @@ class Books:
         draft.move_to(self._locate(f"_commits/{version:012d}.json"))
         self._version = version
 
-    def compact(self) -> None:
-        """Rewrite each table that many appends have scattered over several folders into one."""
-        for name, parts in self._parts.items():
-            if len(parts) > 1:
-                reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-                merged = f"{name}/{unique_name()}"
-                reader.parquet(*self._paths(parts)).hint("rebalance").write.parquet(f"{self.folder}/{merged}")
-                self._parts[name] = [merged]
+    def compact(self) -> list[str]:
+        """Merge the folders that appends have added to each table, and name the tables that had some.
+
+        A table's first folder, which usually holds its whole history, isn't rewritten.
+        """
+        scattered = [name for name, parts in self._parts.items() if len(parts) > 2]
+        for name in scattered:
+            history, *additions = self._parts[name]
+            rows = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*self._paths(additions))
+            merged = f"{name}/{unique_name()}"
+            rows.hint("rebalance").write.parquet(f"{self.folder}/{merged}")
+            self._parts[name] = [history, merged]
+        return scattered
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced tables and failed jobs, for a retention job to deal with."""

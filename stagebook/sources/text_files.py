@@ -17,6 +17,7 @@ FORMAT_OPTIONS = {
         "dateFormat": DAY_FIRST,
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     },

@@ -43,8 +43,9 @@ class StreamJob:
     ):
         self._spark = spark
         self._source = source
-        self._target = Books(spark, target).folder
-        self._checkpoint = f"{self._target}/_checkpoints/{name}"
+        books = Books(spark, target)
+        self._target = books.folder
+        self._checkpoint = f"{books.folder}/_checkpoints/{name}-{books.generation}"
         self._progress = f"last_batch_of_{name}"
         self._read_options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         self._trigger = {"processingTime": every} if every else {"availableNow": True}

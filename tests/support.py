@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import inspect
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from stagebook import Books
 from stagebook.sources.schemas import MONEY, SOURCE_TABLES, Table
 
 Row = Sequence[object] | Mapping[str, object]
@@ -82,3 +86,20 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     columns, rows = run_sql(folder, sql)
     assert result.columns == columns
     assert bag(result) == bag(rows)
+
+
+@contextmanager
+def stopping_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Make the job in the block crash just before, or just ``after``, its commit of that number."""
+    commit, calls = Books.commit, count(1)
+
+    def crashing_commit(books: Books) -> None:
+        crashes = next(calls) == number
+        if after or not crashes:
+            commit(books)
+        if crashes:
+            raise RuntimeError("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(Books, "commit", crashing_commit)
+        yield
