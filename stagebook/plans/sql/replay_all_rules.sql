@@ -66,12 +66,15 @@ walk(dat, turn, seq, verdict, halls, shows_on) AS (
     FROM ticket_show
     UNION ALL BY NAME
     FROM judged
+    ANTI JOIN ticket_show
+        USING (dat, id_ticket, price_ticket, id_show, id_theater_company, id_theater_hall, hall_capacity)
     WHERE verdict = 'accepted' AND seq <= (SELECT max(seq) FROM ticket_feed WHERE (year(sold_at) > 2022) IS NOT TRUE)
 ), entries(id_theater, dat, performed, given, taken) AS (
     SELECT id_theater_company, dat,
            if(id_theater_company = id_theater_hall, 0,
               coalesce(abs(global_price), 0) - coalesce(abs(travel_costs_per_rep), 0))
-               - coalesce(abs(com_fees_per_rep), 0) - coalesce(abs(prod_costs), 0), 0, 0
+               - coalesce(abs(com_fees_per_rep), 0) - coalesce(abs(prod_costs), 0),
+           NULL::DECIMAL(15, 2), NULL::DECIMAL(15, 2)
     FROM schedule
     UNION ALL
     SELECT id_theater_hall, dat, -coalesce(abs(global_price), 0), NULL, NULL
