@@ -64,7 +64,8 @@ def _exposed_companies(tables: Tables) -> DataFrame:
         .agg(total("amount").alias("change"), total("receivable").alias("receivable"))
     )
     return (
-        tables.theater_company.join(sums, "id_theater", "left")
+        postings.as_opened(tables.theater_company)
+        .join(sums, "id_theater", "left")
         .withColumn("balance", (F.col("budget") + or_zero("change")).cast(TOTAL))
         .where(F.col("balance") < or_zero("receivable"))
     )

@@ -1,7 +1,8 @@
 """Running balances, and what they say about a theatre's prospects.
 
-Postings are summed per theatre and day before any window runs, so the calendar bounds each window
-however many performances or seats one theatre has.
+Only companies with a known opening budget and date have a balance. Entries are summed per theatre
+and day before any window runs, so the calendar bounds each window however many performances or
+seats one theatre has.
 """
 
 from __future__ import annotations
@@ -19,26 +20,9 @@ from stagebook.sources.schemas import TOTAL
 from stagebook.sources.tables import Tables
 
 
-def journal(tables: Tables, box_office: bool = True, recurring_gifts: bool = False) -> DataFrame:
-    """All postings of the companies that have an opening balance.
-
-    Those of performances also have visit_price and hall_capacity.
-    """
-    companies = postings.with_opening_balance(tables.theater_company)
-    plain = [
-        postings.opening_postings(companies),
-        postings.donation_postings(tables.donation, companies, recurring_gifts).select(*postings.POSTING_COLUMNS),
-    ]
-    if box_office:
-        plain.append(postings.box_office_postings(tables.ticket_show, companies))
-    performed = postings.of_companies(postings.performance_entries(tables.representation), companies)
-    detailed = performed.select(*postings.POSTING_COLUMNS, "visit_price", "hall_capacity")
-    return detailed.unionByName(union_all(plain), allowMissingColumns=True)
-
-
 def budget_ledger(tables: Tables, box_office: bool = True, recurring_gifts: bool = False) -> DataFrame:
     """Each theatre's net change and closing balance on every day with a posting."""
-    return _daily_balances(journal(tables, box_office, recurring_gifts))
+    return _daily_balances(tables, _entries(tables, box_office, recurring_gifts))
 
 
 def first_red_date(tables: Tables) -> DataFrame:
@@ -67,7 +51,7 @@ def tickets_to_break_even(tables: Tables, price: Decimal = FULL_FARE) -> DataFra
     """
     in_own_hall = F.col("kind").isin(postings.HOME, postings.HOST)
     seats = F.sum(F.when(in_own_hall, F.col("hall_capacity")).otherwise(0)).alias("seats")
-    ledger = _daily_balances(journal(tables, box_office=False), seats)
+    ledger = _daily_balances(tables, _entries(tables, box_office=False), seats)
     sold_out_balance = F.col("balance") + F.sum("seats").over(_so_far("dat")) * F.lit(price)
     return (
         ledger.withColumn("covered", sold_out_balance >= 0)
@@ -94,18 +78,36 @@ def theater_yearly_statement(tables: Tables) -> DataFrame:
         "touring_income": F.when(kind == postings.PRODUCER, visit_price),
         "hosting_costs": F.when(kind == postings.HOST, visit_price),
     }
-    return (
-        journal(tables)
+    years = (
+        _entries(tables)
         .groupBy("id_theater", F.year("dat").alias("year"))
         .agg(*(total(money).alias(name) for name, money in sources.items()), total(amount).alias("result"))
-        .withColumn("closing_balance", F.sum("result").over(_so_far("year")).cast(TOTAL))
-        .drop("result")
     )
+    closing_balance = F.sum("result").over(_so_far("year")).cast(TOTAL)
+    return _of_opened_companies(tables, years).withColumn("closing_balance", closing_balance).drop("result")
+
+
+def _entries(tables: Tables, box_office: bool = True, recurring_gifts: bool = False) -> DataFrame:
+    """The entries of all theatres. Those of performances also have visit_price and hall_capacity."""
+    companies = postings.with_opening_balance(tables.theater_company)
+    plain = [
+        postings.opening_postings(companies),
+        postings.donation_postings(tables.donation, companies, recurring_gifts).select(*postings.POSTING_COLUMNS),
+    ]
+    if box_office:
+        plain.append(postings.seat_entries(tables.ticket_show))
+    return postings.performance_entries(tables.representation).unionByName(union_all(plain), allowMissingColumns=True)
+
+
+def _of_opened_companies(tables: Tables, sums: DataFrame) -> DataFrame:
+    """Filter sums, not entries: they are fewer, and the windows reuse the join's partitioning."""
+    return postings.of_companies(sums, postings.with_opening_balance(tables.theater_company))
 
 
-def _daily_balances(entries: DataFrame, *also: Column) -> DataFrame:
+def _daily_balances(tables: Tables, entries: DataFrame, *also: Column) -> DataFrame:
     daily = entries.groupBy("id_theater", "dat").agg(total("amount").alias("net_change"), *also)
-    return daily.withColumn("balance", F.sum("net_change").over(_so_far("dat")).cast(TOTAL))
+    balance = F.sum("net_change").over(_so_far("dat")).cast(TOTAL)
+    return _of_opened_companies(tables, daily).withColumn("balance", balance)
 
 
 def _earliest(days: DataFrame, name: str) -> DataFrame:

@@ -97,9 +97,17 @@ def donation_postings(gifts: DataFrame, companies: DataFrame, recurring: bool =
     )
 
 
+def as_opened(companies: DataFrame) -> DataFrame:
+    """The companies with budget and budget_month as they were before any job posted to them."""
+    if "posted" not in companies.columns:
+        return companies
+    restored = companies.withColumns({"budget": F.col("budget") - or_zero("posted"), "budget_month": _opened_on()})
+    return restored.drop("posted", "opened_on")
+
+
 def with_opening_balance(companies: DataFrame) -> DataFrame:
-    """The companies whose budget and its date are both known, which a ledger needs."""
-    return companies.where(F.isnotnull("budget") & F.isnotnull("budget_month"))
+    """The companies as opened, as far as their budget and its date are known, which a ledger needs."""
+    return as_opened(companies).where(F.isnotnull("budget") & F.isnotnull("budget_month"))
 
 
 def opening_postings(companies: DataFrame) -> DataFrame:
@@ -117,12 +125,18 @@ def sum_per_theater(postings: DataFrame) -> DataFrame:
     return postings.groupBy("id_theater").agg(total("amount").alias("change"), F.max("dat").alias("last_posting"))
 
 
-def apply_changes(companies: DataFrame, changes: DataFrame, how: str = "left") -> DataFrame:
-    """Move budget and budget_month on by the sums of ``sum_per_theater``. An unknown budget stays so."""
-    moved = companies.join(changes, "id_theater", how).withColumns(
+def apply_changes(companies: DataFrame, changes: DataFrame) -> DataFrame:
+    """Move the books' companies on by the sums of ``sum_per_theater``. An unknown budget stays so."""
+    moved = companies.join(changes, "id_theater", "left").withColumns(
         {
-            "budget": (F.col("budget") + or_zero("change")).cast(TOTAL),
+            "budget": F.col("budget") + or_zero("change"),
             "budget_month": F.greatest("budget_month", "last_posting"),
+            "posted": or_zero("posted") + or_zero("change"),
+            "opened_on": _opened_on(),
         }
     )
     return moved.select(*companies.columns)
+
+
+def _opened_on() -> Column:
+    return F.when(F.isnull("posted"), F.col("budget_month")).otherwise(F.col("opened_on"))

@@ -1,6 +1,6 @@
 """Postings, ledgers and early warnings as queries on a data folder.
 
-They take the stored budgets as opening balances, before any performance, gift or ticket.
+They start from the opening budgets, before any performance, gift or ticket, and change nothing.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ def performance_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def donation_postings(spark: SparkSession, data_dir: str, *, recurring: bool = True) -> DataFrame:
     """Turn gifts into postings, one for each monthly instalment."""
-    tables = open_tables(spark, data_dir, opening_budgets=True)
-    return postings.donation_postings(tables.donation, tables.theater_company, recurring)
+    tables = open_tables(spark, data_dir)
+    return postings.donation_postings(tables.donation, postings.as_opened(tables.theater_company), recurring)
 
 
 def box_office_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,29 +37,29 @@ def budget_ledger(
     spark: SparkSession, data_dir: str, *, box_office: bool = True, recurring_gifts: bool = False
 ) -> DataFrame:
     """Build each theatre's daily ledger with its running balance."""
-    return ledger.budget_ledger(open_tables(spark, data_dir, opening_budgets=True), box_office, recurring_gifts)
+    return ledger.budget_ledger(open_tables(spark, data_dir), box_office, recurring_gifts)
 
 
 def first_red_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the day on which each theatre would first go into the red without ticket money."""
-    return ledger.first_red_date(open_tables(spark, data_dir, opening_budgets=True))
+    return ledger.first_red_date(open_tables(spark, data_dir))
 
 
 def permanent_red_date(spark: SparkSession, data_dir: str, *, expected_revenue: Decimal = EXPECTED_REVENUE) -> DataFrame:
     """Find the day from which each theatre would stay in the red without ticket money."""
-    return ledger.permanent_red_date(open_tables(spark, data_dir, opening_budgets=True), expected_revenue)
+    return ledger.permanent_red_date(open_tables(spark, data_dir), expected_revenue)
 
 
 def tickets_to_break_even(spark: SparkSession, data_dir: str, *, price: Decimal = FULL_FARE) -> DataFrame:
     """Say how many tickets each endangered theatre must sell, and whether it has the seats in time."""
-    return ledger.tickets_to_break_even(open_tables(spark, data_dir, opening_budgets=True), price)
+    return ledger.tickets_to_break_even(open_tables(spark, data_dir), price)
 
 
 def theater_yearly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw up each theatre's yearly statement by source of money."""
-    return ledger.theater_yearly_statement(open_tables(spark, data_dir, opening_budgets=True))
+    return ledger.theater_yearly_statement(open_tables(spark, data_dir))
 
 
 def default_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the companies that fail when hosts in the red don't pay for visits."""
-    return contagion.default_cascade(open_tables(spark, data_dir, opening_budgets=True))
+    return contagion.default_cascade(open_tables(spark, data_dir))

@@ -46,11 +46,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
 
 
-def spans(rows: DataFrame, *columns: str) -> dict[str, Column]:
-    """For each column, a filter for the range of values that the rows cover. Runs one small job.
+def in_range_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the range of a column's values that the rows cover. Runs one small job.
 
-    No row outside the range can match, so a small batch can put these filters on the history it is
-    joined with. They reach the Parquet scan, which then skips files by their statistics.
+    No row outside the range can match, so a small batch can put this filter on the history it is
+    joined with. It reaches the Parquet scan, which then skips files by their statistics.
     """
-    bounds = rows.agg(*(F.array(F.min(column), F.max(column)).alias(column) for column in columns)).first()
-    return {column: F.col(column).between(*map(F.lit, bounds[column])) for column in columns}
+    # The bounds travel as text, because not every Spark date survives a trip through Python.
+    bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.col(column).between(*(F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds))

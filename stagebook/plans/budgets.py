@@ -1,7 +1,8 @@
 """Keeping the companies' stored budgets current.
 
-A budget changes only together with a posting in the journal. Each posting names its origin, a
-performance, a donor or a month, and the journal never takes the same one twice.
+The first functions here work out the entries that are due, and ``post`` books them. A budget changes
+only together with a posting in the journal. Each posting names its origin, a performance, a donor
+or a month, and the journal never takes the same one twice.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from stagebook.accounting import postings
 from stagebook.functions.amounts import or_zero, total
 from stagebook.functions.conditions import first_that_holds
+from stagebook.functions.dates import in_period
 from stagebook.functions.text import key_text
-from stagebook.operators.joins import mark_found
-from stagebook.sources.books import OPENING_BUDGETS, Books
+from stagebook.operators.joins import mark_found, union_all
+from stagebook.sources.books import Books
 from stagebook.sources.schemas import DONATION, ID, PERFORMANCE_KEY, THEATER_COMPANY, TICKET_SHOW, TOTAL, Table
 
 JOURNAL = Table(
@@ -25,26 +27,27 @@ JOURNAL = Table(
     {"id_theater": ID, "dat": "date", "kind": "string", "amount": TOTAL, "origin": "string"},
     key=("id_theater", "kind", "origin"),
 )
-ACCEPTED_GIFTS = DONATION.extended("accepted_gifts")
-REFUSED_GIFTS = DONATION.extended("refused_gifts", reason="string")
+ACCEPTED_GIFTS = DONATION.extended("accepted_gifts", dat="date")
+REFUSED_GIFTS = ACCEPTED_GIFTS.extended("refused_gifts", reason="string")
 
 LATE_BOX_OFFICE = "late_box_office"
 _CLOSED_BEFORE = "months_closed_before"
 
 
-def charge_performances(books: Books, performances: DataFrame) -> None:
-    """Post performances to their producers and hosts, unless they were posted before."""
-    entries = postings.performance_entries(performances)
-    _post(books, entries.withColumn("origin", key_text(PERFORMANCE_KEY)))
+def performance_charges(performances: DataFrame) -> DataFrame:
+    """The entries that performances bring their producers and hosts."""
+    return postings.performance_entries(performances).withColumn("origin", key_text(PERFORMANCE_KEY))
 
 
-def credit_gifts(books: Books) -> None:
-    """Credit each gift once, whatever its duration, and set aside those that can't be credited.
+def take_in_gifts(books: Books) -> DataFrame:
+    """Set aside the gifts that can't be credited, and return an entry for each of the others.
 
-    Gifts have no date of their own; they are posted as of the company's budget_month.
+    A gift is credited once, whatever its duration. It has no date, and gets its company's opening date.
     """
     tables = books.tables
-    recipients = tables.theater_company.select("id_theater", "budget_month", F.lit(True).alias("company_known"))
+    recipients = postings.as_opened(tables.theater_company).select(
+        "id_theater", F.col("budget_month").alias("dat"), F.lit(True).alias("company_known")
+    )
     gifts = mark_found(tables.donation, tables.donators.select("id_donator"), "donor_known")
     reason = first_that_holds(
         {
@@ -56,14 +59,9 @@ def credit_gifts(books: Books) -> None:
     judged = gifts.join(recipients, "id_theater", "left").withColumn("reason", reason)
     books.clear(ACCEPTED_GIFTS, REFUSED_GIFTS)
     accepted = books.append_split(judged, F.isnull("reason"), ACCEPTED_GIFTS, REFUSED_GIFTS)
-    entries = accepted.join(recipients, "id_theater").select(
-        "id_theater",
-        F.col("budget_month").alias("dat"),
-        F.lit(postings.DONATION).alias("kind"),
-        F.col("price_donation").alias("amount"),
-        key_text(["id_donator"]).alias("origin"),
+    return accepted.withColumns(
+        {"kind": F.lit(postings.DONATION), "amount": F.col("price_donation"), "origin": key_text(["id_donator"])}
     )
-    _post(books, entries)
 
 
 def closed_before(books: Books) -> date | None:
@@ -72,37 +70,37 @@ def closed_before(books: Books) -> date | None:
     return date.fromisoformat(noted) if noted else None
 
 
-def close_months(books: Books, run_date: date) -> None:
-    """Credit hosts with the takings of the months that have ended by ``run_date`` and are still open.
+def close_months(books: Books, run_date: date) -> DataFrame:
+    """Close the open months that have ended by ``run_date``, and return their hosts' credits.
 
-    Only the seats of those months are read. Seats recorded after their month was closed are left
-    to ``credit_late_seats``.
+    Only the seats of those months are read. The credits must be posted before the next commit.
     """
     first_open, first_unfinished = closed_before(books), run_date.replace(day=1)
-    if first_open and first_unfinished <= first_open:
-        return
-    seats = books.read(TICKET_SHOW).where(F.col("dat") < first_unfinished)
-    if first_open:
-        seats = seats.where(F.col("dat") >= first_open)
-    _post(books, postings.box_office_entries(seats).withColumn("origin", _month_credited()))
-    books.notes[_CLOSED_BEFORE] = first_unfinished.isoformat()
-
-
-def credit_late_seats(books: Books) -> None:
-    """Post the difference wherever a closed month's seats no longer add up to what was credited."""
-    first_open = closed_before(books)
-    if first_open is None:
-        return
-    due = postings.seat_entries(books.read(TICKET_SHOW).where(F.col("dat") < first_open))
+    seats = books.read(TICKET_SHOW).where(in_period(first_open, None) & (F.col("dat") < first_unfinished))
+    books.notes[_CLOSED_BEFORE] = max(first_unfinished, first_open or first_unfinished).isoformat()
+    return postings.box_office_entries(seats).withColumn("origin", _month_credited())
+
+
+def late_seat_credits(books: Books) -> DataFrame:
+    """An entry for the difference wherever a closed month's seats don't add up to what was credited."""
+    due = postings.seat_entries(books.read(TICKET_SHOW).where(~in_period(closed_before(books), None)))
     credited = books.read(JOURNAL).where(F.col("kind").isin(postings.BOX_OFFICE, LATE_BOX_OFFICE))
     differences = (
         due.unionByName(credited.select("id_theater", "dat", "kind", (-F.col("amount")).alias("amount")))
         .groupBy("id_theater", "dat")
-        .agg(total("amount").alias("amount"), (F.count_if(F.col("kind") == LATE_BOX_OFFICE) + 1).alias("number"))
+        .agg(total("amount").alias("amount"), (count_of(LATE_BOX_OFFICE) + 1).alias("number"))
         .where(F.col("amount") != 0)
     )
     origin = F.concat_ws("|", _month_credited(), "number")
-    _post(books, differences.withColumns({"kind": F.lit(LATE_BOX_OFFICE), "origin": origin}))
+    return differences.withColumns({"kind": F.lit(LATE_BOX_OFFICE), "origin": origin})
+
+
+def post(books: Books, *due: DataFrame) -> None:
+    """Add the entries that concern a company and are new to the journal, and to that company's budget."""
+    companies = books.read(THEATER_COMPANY)
+    entries = postings.of_companies(union_all(rows.select(*JOURNAL.columns) for rows in due), companies)
+    posted = books.append(JOURNAL, entries.join(books.read(JOURNAL), list(JOURNAL.key), "left_anti"))
+    books.replace(THEATER_COMPANY, postings.apply_changes(companies, postings.sum_per_theater(posted)))
 
 
 def companies_with(books: Books, figures: Mapping[str, Column]) -> DataFrame:
@@ -113,23 +111,14 @@ def companies_with(books: Books, figures: Mapping[str, Column]) -> DataFrame:
 
 
 def count_of(*kinds: str) -> Column:
-    """For ``companies_with``: the number of postings of these kinds."""
+    """The number of a group's postings of these kinds."""
     return F.count_if(F.col("kind").isin(*kinds))
 
 
 def amount_of(*kinds: str) -> Column:
-    """For ``companies_with``: the sum of the postings of these kinds."""
+    """The sum of a group's postings of these kinds."""
     return total(F.when(F.col("kind").isin(*kinds), F.col("amount")))
 
 
 def _month_credited() -> Column:
     return F.date_format(F.add_months("dat", -1), "yyyy-MM")
-
-
-def _post(books: Books, entries: DataFrame) -> None:
-    """Add the entries that concern a company and are new to the journal, and to its budget."""
-    companies = books.read(THEATER_COMPANY)
-    new = postings.of_companies(entries, companies).join(books.read(JOURNAL), list(JOURNAL.key), "left_anti")
-    never_posted = companies.join(books.read(OPENING_BUDGETS), "id_theater", "left_anti")
-    posted, _ = books.append_all({JOURNAL: new, OPENING_BUDGETS: never_posted})
-    books.replace(THEATER_COMPANY, postings.apply_changes(companies, postings.sum_per_theater(posted)))

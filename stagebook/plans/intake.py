@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagebook.operators.joins import keep_found, spans, union_all
+from stagebook.operators.joins import in_range_of, keep_found, union_all
 from stagebook.plans.known_dates import new_dates
 from stagebook.rules import bookings, sales
 from stagebook.rules.pricing import dynamic_price
@@ -40,16 +40,17 @@ def unseen(books: Books, feed: DataFrame, *logs: Table) -> DataFrame:
     written = [books.read(log).select("seq") for log in logs if books.holds(log)]
     if not written:
         return feed
-    return feed.join(union_all(written).where(spans(feed, "seq")["seq"]), "seq", "left_anti")
+    return feed.join(union_all(written).where(in_range_of(feed, "seq")), "seq", "left_anti")
 
 
-def admit_bookings(books: Books, requests: DataFrame) -> None:
-    """Judge new requests, add the accepted ones to the schedule and their days to the known dates."""
+def admit_bookings(books: Books, requests: DataFrame) -> DataFrame:
+    """Judge new requests, add the accepted ones to the schedule, and return those performances."""
     copied = books.copy_in(REPRESENTATION)
     judged = bookings.judge_requests(books.tables, unseen(books, requests, ACCEPTED_BOOKINGS, REJECTED_BOOKINGS))
     accepted = books.append_split(judged, is_accepted(), ACCEPTED_BOOKINGS, REJECTED_BOOKINGS)
     performances = bookings.performances_of(accepted)
-    books.append_all({REPRESENTATION: performances, DATES: new_dates(books, performances, *copied)})
+    books.append_all({REPRESENTATION: performances, DATES: new_dates(books, performances, *copied.values())})
+    return performances
 
 
 def booking_verdicts(books: Books) -> DataFrame:
@@ -69,28 +70,29 @@ def screen_sales(books: Books, feed: DataFrame) -> DataFrame:
 
 
 def record_sales(books: Books, feed: DataFrame) -> None:
-    """Judge new sales, and store a ticket, a payment and a priced seat for each accepted one."""
-    books.copy_in(TICKETS)
-    copied = books.copy_in(PAYMENT_DATE, TICKET_SHOW)
+    """Judge new sales, and store a ticket, a payment and a priced seat for each accepted one.
+
+    A new seat is priced among all paid seats of its performance. A payment or a seat that was
+    stored before its ticket isn't stored a second time.
+    """
+    copied = books.copy_in(TICKETS, PAYMENT_DATE, TICKET_SHOW)
     accepted = screen_sales(books, feed)
-    houses = materialize(_houses_joined_by(books, accepted))
-    stored_payments = books.read(PAYMENT_DATE).where(spans(houses, "id_ticket")["id_ticket"])
-    # A payment or a seat may have been stored before its ticket; it isn't stored a second time.
-    payments = sales.payments_of(accepted).join(stored_payments, list(PAYMENT_DATE.key), "left_anti")
-    all_payments = stored_payments.unionByName(sales.payments_of(accepted))
+    seats = materialize(_with_stored_neighbours(books, accepted))
+    payments = sales.payments_of(accepted)
+    stored_payments = books.read(PAYMENT_DATE).where(in_range_of(seats, "id_ticket"))
     books.append_all(
         {
             TICKETS: sales.tickets_of(accepted),
-            PAYMENT_DATE: payments,
-            TICKET_SHOW: dynamic_price(houses, all_payments).where(F.col("is_new")),
-            DATES: new_dates(books, accepted, sales.payments_of(accepted), *copied),
+            PAYMENT_DATE: payments.join(stored_payments, list(PAYMENT_DATE.key), "left_anti"),
+            TICKET_SHOW: dynamic_price(seats, stored_payments.unionByName(payments)).where(F.col("is_new")),
+            DATES: new_dates(books, accepted, payments, *copied.values()),
         }
     )
 
 
-def _houses_joined_by(books: Books, accepted: DataFrame) -> DataFrame:
-    """The new seats and the stored seats of the same performances, told apart by is_new."""
-    same_days = books.read(TICKET_SHOW).where(spans(accepted, "dat")["dat"])
+def _with_stored_neighbours(books: Books, accepted: DataFrame) -> DataFrame:
+    """The sales' seats and the stored seats of the same performances, told apart by is_new."""
+    same_days = books.read(TICKET_SHOW).where(in_range_of(accepted, "dat"))
     stored = keep_found(same_days, accepted, PERFORMANCE_KEY).select(*SEAT_KEY, F.lit(False).alias("is_new"))
     new = accepted.select(*SEAT_KEY, F.lit(True).alias("is_new"))
     return stored.unionByName(new).groupBy(*SEAT_KEY).agg(F.bool_and("is_new").alias("is_new"))

@@ -9,11 +9,8 @@ from stagebook.sources.books import Books
 from stagebook.sources.schemas import DATES
 
 
-def distinct_dates(*dated: DataFrame) -> DataFrame:
-    """Each ``dat`` that stands in any of the given rows."""
-    return union_all(rows.select("dat") for rows in dated).distinct()
-
-
-def new_dates(books: Books, *dated: DataFrame) -> DataFrame:
-    """The days of the given rows that the books' list doesn't have yet."""
-    return distinct_dates(*dated).join(books.read(DATES), "dat", "left_anti")
+def new_dates(books: Books, *additions: DataFrame) -> DataFrame:
+    """The days in the additions that the books' list doesn't have yet. Undated additions bring none."""
+    known = books.read(DATES)
+    days = [rows.select("dat") for rows in additions if "dat" in rows.columns]
+    return union_all([known.limit(0), *days]).distinct().join(known, "dat", "left_anti")

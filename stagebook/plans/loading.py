@@ -32,8 +32,7 @@ def load_database(source: Tables, books: Books) -> None:
     books.clear(*STORED_TABLES)
     for generation in _parents_first():
         concurrently(books.spark, lambda table: _sort_in(books, table, source[table], stored=None), generation)
-    dated = [books.read(table) for table in STORED_TABLES if "dat" in table.columns]
-    books.append(DATES, new_dates(books, *dated))
+    books.append(DATES, new_dates(books, *map(books.read, STORED_TABLES)))
 
 
 def append_validated(books: Books, table: Table, rows: DataFrame) -> DataFrame:
@@ -42,8 +41,7 @@ def append_validated(books: Books, table: Table, rows: DataFrame) -> DataFrame:
     The others are quarantined. Bookings and sales have business rules too; see ``intake``.
     """
     added = _sort_in(books, table, rows.select(*table.columns).distinct(), stored=books.read(table))
-    if "dat" in table.columns:
-        books.append(DATES, new_dates(books, added))
+    books.append(DATES, new_dates(books, added))
     return added
 
 

@@ -85,7 +85,7 @@ def booking_budget_update(spark: SparkSession, data_dir: str, *, target: str | N
     """Admit booking requests and charge them to the budgets of their producers and hosts."""
     books = Books(spark, target, data_dir)
     intake.admit_bookings(books, books.read(BOOKING_FEED))
-    budgets.charge_performances(books, performances_of(books.read(intake.ACCEPTED_BOOKINGS)))
+    budgets.post(books, budgets.performance_charges(performances_of(books.read(intake.ACCEPTED_BOOKINGS))))
     books.commit()
     companies = budgets.companies_with(books, {"bookings": budgets.count_of(*PERFORMANCE_KINDS)})
     return companies.select("id_theater", "bookings", "budget", "budget_month")
@@ -94,7 +94,7 @@ def booking_budget_update(spark: SparkSession, data_dir: str, *, target: str | N
 def donation_budget_update(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Credit donors' gifts to the budgets of the companies that receive them."""
     books = Books(spark, target, data_dir)
-    budgets.credit_gifts(books)
+    budgets.post(books, budgets.take_in_gifts(books))
     books.commit()
     figures = {"gifts": budgets.count_of(DONATION), "donated": budgets.amount_of(DONATION)}
     return budgets.companies_with(books, figures).select("id_theater", *figures, "budget")
@@ -106,7 +106,7 @@ def month_end_close(
     """On each run date, credit hosts with the ticket money of the finished months not yet credited."""
     books = Books(spark, target, data_dir)
     for run_date in run_dates:
-        budgets.close_months(books, run_date)
+        budgets.post(books, budgets.close_months(books, run_date))
         books.commit()
     figures = {"months": budgets.count_of(BOX_OFFICE), "box_office": budgets.amount_of(BOX_OFFICE)}
     return budgets.companies_with(books, figures).select("id_theater", *figures, "budget", "budget_month")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,11 @@ from pyspark.sql import functions as F
 
 from stagebook.plans import budgets, intake
 from stagebook.sources.books import Books
+from stagebook.sources.folders import short_lived_scratch
 from stagebook.sources.schemas import BOOKING_FEED, REPRESENTATION, TICKET_FEED
 
+logger = logging.getLogger(__name__)
+
 _REPLAYED_BEFORE = "replayed_before"
 
 
@@ -25,24 +29,30 @@ def replay_year(books: Books, year: int, months_per_step: int) -> None:
     """Bring the books to the end of ``year``, committing after each period.
 
     A period admits the bookings and records and prices the sales that had been made by its end, in
-    their order of arrival. It then posts the performances and gifts that the journal lacks, which
-    at first includes the stored ones, and closes its months. A stopped replay resumes with the
-    period that it was in.
+    their order of arrival. It then charges its bookings and closes its months. The first period
+    also posts the stored performances and the gifts, and the last one the seats that came after
+    their month's close. A stopped replay resumes with the period that it was in.
+
+    The length of the periods only sets how much work a restart repeats; budgets don't depend on it.
     """
     ends = period_ends(year, months_per_step)
     requests = _made_by(books.read(BOOKING_FEED), "booked_at", ends)
     sales = _made_by(books.read(TICKET_FEED), "sold_at", ends)
-    remaining = [end for end in ends if end.isoformat() > books.notes.get(_REPLAYED_BEFORE, "")]
-    for end in remaining:
-        if end == remaining[0]:
-            budgets.credit_gifts(books)
-        intake.admit_bookings(books, requests[end])
-        intake.record_sales(books, sales[end])
-        budgets.charge_performances(books, books.read(REPRESENTATION))
-        budgets.credit_late_seats(books)
-        budgets.close_months(books, end)
+    for end in ends:
+        if end.isoformat() <= books.notes.get(_REPLAYED_BEFORE, ""):
+            continue
+        with short_lived_scratch(books.spark):
+            due = []
+            if end == ends[0]:
+                due += [budgets.performance_charges(books.read(REPRESENTATION)), budgets.take_in_gifts(books)]
+            due.append(budgets.performance_charges(intake.admit_bookings(books, requests[end])))
+            intake.record_sales(books, sales[end])
+            if end == ends[-1]:
+                due.append(budgets.late_seat_credits(books))
+            budgets.post(books, *due, budgets.close_months(books, end))
         books.notes[_REPLAYED_BEFORE] = end.isoformat()
         books.commit()
+        logger.info("replayed everything before %s", end)
 
 
 def _made_by(feed: DataFrame, time: str, ends: list[date]) -> dict[date, DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stagebook.functions.amounts import signed_amounts
 from stagebook.functions.conditions import any_null, any_of, first_that_holds
 from stagebook.functions.dates import day_first_state, parse_day_first
-from stagebook.operators.joins import drop_found, lookup, mark_found, spans, union_all
+from stagebook.operators.joins import drop_found, in_range_of, lookup, mark_found, union_all
 from stagebook.operators.labels import rooms, titles
 from stagebook.operators.matching import first_come_first_served
 from stagebook.rules.verdicts import ACCEPTED, BOOKING_CODES, breaking, with_verdict
@@ -69,7 +69,7 @@ def judge_requests(tables: Tables, requests: DataFrame) -> DataFrame:
 def _screen(tables: Tables, requests: DataFrame) -> DataFrame:
     """Add what can be told of a request without looking at the others: day, fault and show_scheduled."""
     dated = requests.withColumn("day", parse_day_first(F.col("dat")))
-    schedule = tables.representation.withColumnRenamed("dat", "day").where(spans(dated, "day")["day"])
+    schedule = tables.representation.withColumnRenamed("dat", "day").where(in_range_of(dated, "day"))
     known = {
         "show_known": titles(tables).select(*SHOW_KEY),
         "hall_known": rooms(tables).select(*_HALL).distinct(),

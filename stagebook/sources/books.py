@@ -15,22 +15,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagebook.session import concurrently
-from stagebook.sources import schemas
 from stagebook.sources.folders import Location, scratch_folder, unique_name
-from stagebook.sources.schemas import Table
+from stagebook.sources.schemas import (
+    ID,
+    MONEY,
+    REPRESENTATION,
+    SOURCE_TABLES,
+    THEATER_COMPANY,
+    TICKET_SHOW,
+    TOTAL,
+    Table,
+)
 from stagebook.sources.tables import Tables, read_table
 
-# In the books, a budget has room for its postings, a performance for the seq of the request that
-# last corrected it, and a seat for its discounted price.
+# In the books, a company also has the sum posted to its budget and its budget_month before that, a
+# performance the seq of the request that last corrected it, and a seat its discounted price.
 WIDER_IN_BOOKS = {
-    schemas.THEATER_COMPANY: schemas.THEATER_COMPANY.extended("theater_company", budget=schemas.TOTAL),
-    schemas.REPRESENTATION: schemas.REPRESENTATION.extended("representation", amended_by=schemas.ID),
-    schemas.TICKET_SHOW: schemas.TICKET_SHOW.extended("ticket_show", price_paid=schemas.MONEY),
+    THEATER_COMPANY: THEATER_COMPANY.extended(THEATER_COMPANY.name, budget=TOTAL, posted=TOTAL, opened_on="date"),
+    REPRESENTATION: REPRESENTATION.extended(REPRESENTATION.name, amended_by=ID),
+    TICKET_SHOW: TICKET_SHOW.extended(TICKET_SHOW.name, price_paid=MONEY),
 }
 
-# The companies as they were before anything was posted to their budgets.
-OPENING_BUDGETS = schemas.THEATER_COMPANY.extended("opening_budgets")
-
 
 class Books:
     """The tables in ``folder``, on top of those of the read-only ``source`` folder.
@@ -79,9 +84,10 @@ class Books:
         self._parts.setdefault(table.name, []).append(part)
         return self._read_parts(table, [part])
 
-    def append_all(self, additions: Mapping[Table, DataFrame]) -> list[DataFrame]:
-        """Add rows to several tables side by side."""
-        return concurrently(self.spark, lambda table: self.append(table, additions[table]), additions)
+    def append_all(self, additions: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+        """Add rows to several tables side by side, and return them as written."""
+        written = concurrently(self.spark, lambda table: self.append(table, additions[table]), additions)
+        return dict(zip(additions, written))
 
     def append_split(self, rows: DataFrame, passed: Column, table: Table, quarantine: Table) -> DataFrame:
         """Add the rows that passed to ``table``, and return them; add the others to ``quarantine``.
@@ -108,7 +114,7 @@ class Books:
         self.clear(table)
         return self.append(table, rows)
 
-    def copy_in(self, *tables: Table) -> list[DataFrame]:
+    def copy_in(self, *tables: Table) -> dict[Table, DataFrame]:
         """Write a copy of those tables that still depend on the source, and return the new copies."""
         missing = {table: self.read(table) for table in tables if self._extends_source(table)}
         self.clear(*missing)
@@ -157,7 +163,7 @@ class Books:
         return [folder for folder in written if folder not in used]
 
     def _extends_source(self, table: Table) -> bool:
-        return self.source is not None and table.name in schemas.SOURCE_TABLES and table.name not in self._replaced
+        return self.source is not None and table.name in SOURCE_TABLES and table.name not in self._replaced
 
     def _locate(self, path: str) -> Location:
         return Location(self.spark, f"{self.folder}/{path}")
@@ -182,14 +188,8 @@ def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def open_tables(spark: SparkSession, folder: str, opening_budgets: bool = False) -> Tables:
-    """The tables of a source folder (``<table>.parquet``) or of books that jobs have written.
-
-    Jobs move the budgets in the books on. A ledger, which adds up all postings itself, must ask for
-    ``opening_budgets`` to get the companies as they were before the first one.
-    """
-    if not Location(spark, f"{folder}/_commits").exists():
-        return Tables(lambda table: read_table(spark, folder, table))
-    books = Books(spark, folder)
-    instead = {schemas.THEATER_COMPANY: OPENING_BUDGETS} if opening_budgets and books.holds(OPENING_BUDGETS) else {}
-    return Tables(lambda table: books.read(instead.get(table, table)))
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables of a source folder (``<table>.parquet``) or of books that jobs have written."""
+    if Location(spark, f"{folder}/_commits").exists():
+        return Books(spark, folder).tables
+    return Tables(lambda table: read_table(spark, folder, table))

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,13 +58,22 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self.qualified()} to {target.qualified()}")
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that goes away with the application; it is an error if it exists."""
-        if self.exists():
-            raise FileExistsError(self.qualified())
+
+class _Scratch(Location):
+    """A new folder of its own under the shared root, which goes away with the application at the latest."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{_shared_root(spark)}/stagebook-{unique_name()}")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+    def discard(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
+
+_enclosing_scratch: ContextVar[_Scratch | None] = ContextVar("enclosing_scratch", default=None)
+
 
 def unique_name() -> str:
     return uuid.uuid4().hex
@@ -81,13 +91,24 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+    """A new folder under ``spark.checkpoint.dir``, which lasts until the application ends.
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
-    folder = f"{_shared_root(spark)}/stagebook-{unique_name()}"
-    Location(spark, folder).make_temporary_folder()
-    return folder
+    enclosing = _enclosing_scratch.get()
+    return f"{enclosing.qualified()}/{unique_name()}" if enclosing else _Scratch(spark).qualified()
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch folders of a ``with`` block end with it, so that a long job doesn't pile them up."""
+    scratch = _Scratch(spark)
+    outer = _enclosing_scratch.set(scratch)
+    try:
+        yield
+    finally:
+        _enclosing_scratch.reset(outer)
+        scratch.discard()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from stagebook.accounting import postings
 from stagebook.functions.amounts import total
-from stagebook.operators.joins import spans, union_all
+from stagebook.operators.joins import in_range_of
 from stagebook.operators.seats import with_first_payment
 from stagebook.sources.books import Books
 from stagebook.sources.schemas import ID, PAYMENT_DATE, SEAT_KEY, THEATER_COMPANY, TICKET_SHOW, TOTAL, Table
-from stagebook.sources.tables import read_table
 
 LIVE_BUDGETS = Table("live_budgets", {"id_theater": ID, "budget": TOTAL, "last_posting": "date"}, key=("id_theater",))
 CLOSED_MONTHS = Table(
@@ -29,10 +28,8 @@ _SECONDS_PER_DAY = 86_400
 
 def budget_changes(gifts: DataFrame, performances: DataFrame, seats: DataFrame) -> DataFrame:
     """Each theatre's running net change and last posting date, for a stream in update mode."""
-    columns = ["id_theater", "dat", "amount"]
-    dated = union_all(
-        entries.select(*columns) for entries in (postings.performance_entries(performances), postings.seat_entries(seats))
-    )
+    performed = postings.performance_entries(performances).select(*postings.POSTING_COLUMNS)
+    dated = performed.unionByName(postings.seat_entries(seats))
     undated = gifts.select("id_theater", F.col("price_donation").alias("amount"))
     return postings.sum_per_theater(dated.unionByName(undated, allowMissingColumns=True))
 
@@ -40,23 +37,23 @@ def budget_changes(gifts: DataFrame, performances: DataFrame, seats: DataFrame)
 def open_budgets(books: Books) -> None:
     """Start the live budgets at the opening balances, unless they have been started."""
     if not books.holds(LIVE_BUDGETS):
-        books.append(LIVE_BUDGETS, _as_live_budgets(_opening_balances(books)))
+        books.append(LIVE_BUDGETS, _opened_companies(books).withColumnRenamed("budget_month", "last_posting"))
         books.commit()
 
 
 def upsert_budgets(books: Books, changes: DataFrame) -> None:
     """Set the live budget of each changed theatre to its opening balance plus its running change."""
-    changed = _as_live_budgets(postings.apply_changes(_opening_balances(books), changes, "inner"))
+    changed = changes.join(_opened_companies(books), "id_theater").select(
+        "id_theater",
+        (F.col("budget") + F.col("change")).alias("budget"),
+        F.greatest("budget_month", "last_posting").alias("last_posting"),
+    )
     unchanged = books.read(LIVE_BUDGETS).join(changes, "id_theater", "left_anti")
     books.replace(LIVE_BUDGETS, unchanged.unionByName(changed))
 
 
-def _opening_balances(books: Books) -> DataFrame:
-    return postings.with_opening_balance(read_table(books.spark, books.source, THEATER_COMPANY))
-
-
-def _as_live_budgets(companies: DataFrame) -> DataFrame:
-    return companies.select("id_theater", "budget", F.col("budget_month").alias("last_posting"))
+def _opened_companies(books: Books) -> DataFrame:
+    return postings.with_opening_balance(books.read(THEATER_COMPANY))
 
 
 def monthly_takings(seats: DataFrame) -> DataFrame:
@@ -102,7 +99,7 @@ def update_unpaid_seats(books: Books, arrivals: DataFrame) -> None:
     """
     seats = arrivals.where(~F.col("is_payment")).select(*SEAT_KEY)
     payments = books.append(PAYMENTS_SEEN, arrivals.where(F.col("is_payment")))
-    all_payments = books.read(PAYMENTS_SEEN).where(spans(seats, "id_ticket")["id_ticket"])
+    all_payments = books.read(PAYMENTS_SEEN).where(in_range_of(seats, "id_ticket"))
     listed = books.read(UNPAID_SEATS).select(*SEAT_KEY, F.col("paid_on").alias("paid_before"))
     relisted = with_first_payment(listed, payments, "left").select(
         *SEAT_KEY, F.least("paid_on", "paid_before").alias("paid_on")

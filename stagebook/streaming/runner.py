@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stagebook.session import temporary_settings
 from stagebook.sources.books import Books
-from stagebook.sources.folders import materialize
+from stagebook.sources.folders import materialize, short_lived_scratch
 from stagebook.sources.schemas import Table
 
-BatchStep = Callable[[Books, DataFrame], None]
+BatchStep = Callable[[Books, DataFrame], object]
 
 
 class StreamOptions(TypedDict, total=False):
@@ -70,15 +70,8 @@ class StreamJob:
         def apply(batch: DataFrame, batch_id: int) -> None:
             # Steps read their batch several times. Landing it runs the stream's plan just once,
             # and puts the step's joins in a session with adaptive execution.
-            rows, books = materialize(batch, self._spark), self.books()
-            last_applied = int(books.notes.get(self._progress, -1))
-            if batch_id == last_applied:
-                return
-            if batch_id != last_applied + 1:
-                raise RuntimeError(f"{self._checkpoint} is at batch {batch_id}, but the books are at {last_applied}")
-            step(books, rows)
-            books.notes[self._progress] = str(batch_id)
-            books.commit()
+            with short_lived_scratch(self._spark):
+                self._apply_once(step, materialize(batch, self._spark), batch_id)
 
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self._checkpoint)
         return writer.trigger(**self._trigger).foreachBatch(apply).start()
@@ -94,3 +87,14 @@ class StreamJob:
         finally:
             query.stop()
         return self.books()
+
+    def _apply_once(self, step: BatchStep, rows: DataFrame, batch_id: int) -> None:
+        books = self.books()
+        last_applied = int(books.notes.get(self._progress, -1))
+        if batch_id == last_applied:
+            return
+        if batch_id != last_applied + 1:
+            raise RuntimeError(f"{self._checkpoint} is at batch {batch_id}, but the books are at {last_applied}")
+        step(books, rows)
+        books.notes[self._progress] = str(batch_id)
+        books.commit()

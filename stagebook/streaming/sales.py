@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagebook.functions.amounts import or_zero, total
-from stagebook.operators.joins import drop_found, keep_found, lookup, spans, union_all
+from stagebook.operators.joins import drop_found, in_range_of, keep_found, lookup
 from stagebook.operators.ordering import has_large_group, number_rows, top_per_group
+from stagebook.operators.seats import sales_per_performance
 from stagebook.plans.intake import screen_sales, unseen
 from stagebook.plans.known_dates import new_dates
 from stagebook.rules.pricing import with_discount
 from stagebook.rules.sales import payments_of, tickets_of
 from stagebook.sources.books import Books
+from stagebook.sources.folders import materialize
 from stagebook.sources.schemas import (
     DATES,
     ID,
@@ -34,11 +36,13 @@ from stagebook.sources.tables import read_table
 
 PRICED_SALES = Table(
     "priced_sales",
-    {"seq": ID, **PERFORMANCE_COLUMNS}
-    | {"lead_days": "int", "sold_before": "bigint", "factor": "decimal(3,2)", "price_paid": MONEY},
+    {"seq": ID, "lead_days": "int", "sold_before": "bigint", "factor": "decimal(3,2)", "price_paid": MONEY},
     key=("seq",),
 )
-COUNTED_TICKETS = Table("counted_tickets", {**PERFORMANCE_COLUMNS, "id_ticket": ID}, key=(*PERFORMANCE_KEY, "id_ticket"))
+SEAT_COUNTS = Table("seat_counts", {**PERFORMANCE_COLUMNS, "seats_sold": "bigint"})
+COUNTED_TICKETS = Table(
+    "counted_tickets", {**PERFORMANCE_COLUMNS, "id_ticket": ID}, key=(*PERFORMANCE_KEY, "id_ticket")
+)
 SELL_OUT_ALERTS = Table("sell_out_alerts", {**PERFORMANCE_COLUMNS, "seq": ID, "days_ahead": "int"}, key=PERFORMANCE_KEY)
 WEEKLY_CHART = Table(
     "weekly_chart",
@@ -63,28 +67,50 @@ def record_tickets(books: Books, sales: DataFrame) -> None:
 
 
 def price_sales(books: Books, sales: DataFrame) -> None:
-    """Price each new sale once, after the source's seats and the sales that arrived before it."""
+    """Price each new sale once, after the source's seats and the sales that arrived before it.
+
+    The source's seats are counted once, and every batch adds its own counts to those.
+    """
+    if not books.holds(SEAT_COUNTS):
+        books.append(SEAT_COUNTS, sales_per_performance(_source_seats(books)))
     usable = unseen(books, sales, PRICED_SALES).dropna(subset=["sold_at", "price_ticket", *PERFORMANCE_KEY])
     new = usable.select("seq", *PERFORMANCE_KEY, "price_ticket", _days_ahead().alias("lead_days")).distinct()
-    sold = _earlier_seats(books, sales, PRICED_SALES, PERFORMANCE_KEY).groupBy(*PERFORMANCE_KEY).count()
+    counts = books.read(SEAT_COUNTS).where(in_range_of(sales, "dat"))
+    sold = counts.groupBy(*PERFORMANCE_KEY).agg(F.sum("seats_sold").alias("seats_sold"))
     queued = _in_turn(lookup(new, sold, PERFORMANCE_KEY, "left"), sales)
-    books.append(PRICED_SALES, with_discount(queued.withColumn("sold_before", or_zero("count") + F.col("turn") - 1)))
+    priced = with_discount(queued.withColumn("sold_before", or_zero("seats_sold") + F.col("turn") - 1))
+    books.append_all({PRICED_SALES: priced, SEAT_COUNTS: sales_per_performance(new)})
 
 
 def alert_sell_outs(books: Books, sales: DataFrame) -> None:
     """Count each performance's distinct tickets, and raise an alert at the one that fills the hall."""
-    ticket = COUNTED_TICKETS.key
-    first_sales = (
-        sales.dropna(subset=list(ticket))
-        .where(F.col("hall_capacity") >= 1)
-        .groupBy(*ticket)
-        .agg(F.min("seq").alias("seq"), F.min_by(_days_ahead(), "seq").alias("days_ahead"))
+    tickets = materialize(_tickets_so_far(books, sales))
+    new = tickets.where(F.col("is_new"))
+    filling_up = (
+        tickets.groupBy(*PERFORMANCE_KEY)
+        .agg((F.col("hall_capacity") - F.count_if(~F.col("is_new"))).alias("free"), F.count_if("is_new").alias("sold"))
+        .where(F.col("free").between(1, F.col("sold")))
+    )
+    last_seats = _in_turn(lookup(new, filling_up, PERFORMANCE_KEY), sales).where(F.col("turn") == F.col("free"))
+    books.append_all({COUNTED_TICKETS: new, SELL_OUT_ALERTS: last_seats})
+
+
+def _tickets_so_far(books: Books, sales: DataFrame) -> DataFrame:
+    """The distinct tickets of the performances in a batch. One that is_new comes with its first sale."""
+    key = COUNTED_TICKETS.key
+    usable = sales.dropna(subset=list(key)).where(F.col("hall_capacity") >= 1)
+    earlier = _source_seats(books).select(*key).unionByName(books.read(COUNTED_TICKETS))
+    related = keep_found(earlier.where(in_range_of(usable, "dat")), usable, PERFORMANCE_KEY)
+    return (
+        usable.select(*key, "seq", _days_ahead().alias("days_ahead"))
+        .unionByName(related, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            F.bool_and(F.isnotnull("seq")).alias("is_new"),
+            F.min("seq").alias("seq"),
+            F.min_by("days_ahead", "seq").alias("days_ahead"),
+        )
     )
-    counted = keep_found(_earlier_seats(books, sales, COUNTED_TICKETS, ticket), sales, PERFORMANCE_KEY).distinct()
-    new = first_sales.join(counted, list(ticket), "left_anti")
-    queued = _in_turn(lookup(new, counted.groupBy(*PERFORMANCE_KEY).count(), PERFORMANCE_KEY, "left"), sales)
-    filling = queued.where(or_zero("count") + F.col("turn") == F.col("hall_capacity"))
-    books.append_all({COUNTED_TICKETS: new, SELL_OUT_ALERTS: filling})
 
 
 def weekly_sales(sales: DataFrame) -> DataFrame:
@@ -115,10 +141,9 @@ def _days_ahead() -> Column:
     return F.datediff("dat", F.to_date("sold_at"))
 
 
-def _earlier_seats(books: Books, sales: DataFrame, log: Table, columns: tuple[str, ...]) -> DataFrame:
-    """The source's seats and the logged sales, for the days that the batch sells."""
-    stored = read_table(books.spark, books.source, TICKET_SHOW)
-    return union_all(rows.select(*columns) for rows in (stored, books.read(log))).where(spans(sales, "dat")["dat"])
+def _source_seats(books: Books) -> DataFrame:
+    """The seats sold before the feed began. Those in the books may include the feed's own."""
+    return read_table(books.spark, books.source, TICKET_SHOW)
 
 
 def _in_turn(rows: DataFrame, sales: DataFrame) -> DataFrame:

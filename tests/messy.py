@@ -23,6 +23,7 @@ DAYS = [
         "2020-12-31 2021-01-01 2021-04-17 2021-08-30 2021-12-31 2022-01-01 2022-03-31 2022-08-01"
     ).split()
 ]
+FAR_DATES = ["01-01-0001", "10-10-1582", "31-12-9999"]
 NO_DATES = ["", None, "30-02-2022", "29-02-1900", "01-01-0000", "1-1-2022", "01-01-2022\n", "٠١-٠١-٢٠٢٢", "2022-01-01"]
 
 
@@ -109,7 +110,7 @@ def messy_network(seed: int) -> dict[str, list[dict]]:
         day = pick([wanted["dat"], date(2024, 2, 29), date(2023, 5, pick([1, 2, 3]))])
         return wanted | {
             "booked_at": datetime(2022, pick(range(1, 13)), 9),
-            "dat": mostly(day.strftime("%d-%m-%Y"), *NO_DATES),
+            "dat": mostly(day.strftime("%d-%m-%Y"), *NO_DATES, *FAR_DATES),
             "prod_costs": amount(),
         }
 

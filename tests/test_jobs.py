@@ -149,7 +149,7 @@ def test_a_month_is_closed_once_and_late_seats_are_credited_apart(spark, tmp_pat
     assert close(date(2021, 3, 1), date(2021, 2, 1), date(2021, 3, 2)) == bag([(1, 2, 45, 145, "2021-03-01")])
     books = Books(spark, target)
     for _ in range(2):
-        budgets.credit_late_seats(books)
+        budgets.post(books, budgets.late_seat_credits(books))
         assert books.tables.theater_company.first().budget == 155
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagebook.operators.components import connected_components
-from stagebook.operators.joins import drop_found, keep_found, lookup, mark_found, spans
+from stagebook.operators.joins import drop_found, in_range_of, keep_found, lookup, mark_found
 from stagebook.operators.matching import first_come_first_served
 from stagebook.operators.ordering import GROUP_LIMIT_SETTING, has_large_group, scan_in_order
 from stagebook.operators.pagerank import pagerank
@@ -26,10 +26,10 @@ def test_null_keys_match_nothing(spark):
     assert bag(mark_found(rows, keys, "found").where("found")) == bag([(1, 1, True)])
 
 
-def test_spans_keep_the_range_of_a_batch_and_nothing_for_an_empty_one(spark):
+def test_a_range_filter_keeps_what_a_batch_covers_and_nothing_for_an_empty_one(spark):
     history = spark.range(10)
-    assert bag(history.where(spans(history.where("id IN (3, 5)"), "id")["id"])) == bag([(3,), (4,), (5,)])
-    assert history.where(spans(history.limit(0), "id")["id"]).isEmpty()
+    assert bag(history.where(in_range_of(history.where("id IN (3, 5)"), "id"))) == bag([(3,), (4,), (5,)])
+    assert history.where(in_range_of(history.limit(0), "id")).isEmpty()
 
 
 @pytest.mark.parametrize("split", [False, True])

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stagebook import Books, open_tables
-from stagebook.sources.folders import publishing, scratch_folder
+from stagebook.session import concurrently
+from stagebook.sources.folders import Location, materialize, publishing, scratch_folder, short_lived_scratch
 from stagebook.sources.schemas import DONATORS, PAYMENT_DATE, THEATER_COMPANY, THEATER_HALL, Table
 from stagebook.sources.text_files import UNREADABLE, publish_lines, read_text_table, write_text_table
 from tests.support import bag, write_source
@@ -44,7 +45,7 @@ def test_books_extend_their_source_until_they_copy_it(spark, tmp_path):
     books.append(DONATORS, spark.sql("SELECT 2 AS id_donator, 'Two' AS label_donator"))
     books.commit()
     assert bag(open_tables(spark, target).donators) == bag([(1, "One"), (2, "Two")])
-    assert len(books.copy_in(DONATORS)) == 1 and books.copy_in(DONATORS) == []
+    assert len(books.copy_in(DONATORS)) == 1 and not books.copy_in(DONATORS)
     books.commit()
     write_source(tmp_path / "source", donators=[(3, "Three")])
     assert bag(open_tables(spark, target).donators) == bag([(1, "One"), (2, "Two")])
@@ -72,6 +73,16 @@ def test_publishing_replaces_a_folder_only_with_a_whole_edition(spark, tmp_path)
     assert [file.read_text() for file in tmp_path.glob("_earlier/*/*.txt")] == ["first\n"]
 
 
+def test_short_lived_scratch_removes_only_what_was_made_within_it(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        (passing,) = concurrently(spark, materialize, [spark.range(2)])
+        files = [Location(spark, file) for file in passing.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
