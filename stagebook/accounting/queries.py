@@ -45,7 +45,9 @@ def first_red_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.first_red_date(open_tables(spark, data_dir))
 
 
-def permanent_red_date(spark: SparkSession, data_dir: str, *, expected_revenue: Decimal = EXPECTED_REVENUE) -> DataFrame:
+def permanent_red_date(
+    spark: SparkSession, data_dir: str, *, expected_revenue: Decimal = EXPECTED_REVENUE
+) -> DataFrame:
     """Find the day from which each theatre would stay in the red without ticket money."""
     return ledger.permanent_red_date(open_tables(spark, data_dir), expected_revenue)
 

@@ -28,7 +28,8 @@ waves(wave, failed) AS (
     )
     GROUP BY wave, failed
 ), failures AS (
-    SELECT id_theater, min(wave) AS failed_round FROM (SELECT wave, unnest(failed) AS id_theater FROM waves) GROUP BY ALL
+    SELECT id_theater, min(wave) AS failed_round
+    FROM (SELECT wave, unnest(failed) AS id_theater FROM waves) GROUP BY ALL
 )
 SELECT id_theater, failed_round, balance,
        (SELECT coalesce(sum(price), 0) FROM visits

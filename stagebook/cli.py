@@ -14,8 +14,11 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from stagebook.catalog import QUERIES, Query
+from stagebook.plans.loading import append_validated
 from stagebook.session import build_session
 from stagebook.sources.books import Books, open_tables
+from stagebook.sources.schemas import STORED_TABLES
+from stagebook.sources.tables import read_table
 
 PREVIEW_ROWS = 50
 
@@ -26,6 +29,14 @@ def sql(spark: SparkSession, data_dir: str, *, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def append(spark: SparkSession, data_dir: str, *, table: str, target: str) -> DataFrame:
+    """Add the rows of one stored table in the data folder to loaded books, and show those that were allowed."""
+    books, chosen = Books(spark, target), {stored.name: stored for stored in STORED_TABLES}[table]
+    added = append_validated(books, chosen, read_table(spark, data_dir, chosen))
+    books.commit()
+    return added
+
+
 def compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the small folders of a set of books, and list the folders that are no longer in use."""
     books = Books(spark, data_dir)
@@ -34,7 +45,7 @@ def compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(folder,) for folder in books.unused_folders()], "unused_folder string")
 
 
-COMMANDS: dict[str, Query] = {**QUERIES, "sql": sql, "compact": compact}
+COMMANDS: dict[str, Query] = {**QUERIES, "sql": sql, "append": append, "compact": compact}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -56,7 +56,7 @@ def attendance_forecast(tables: Tables, cutoff: date) -> DataFrame:
     return model.predict(tables.representation.where(~before(cutoff)).select(*PERFORMANCE_KEY))
 
 
-def forecast_errors(tables: Tables, forecast: DataFrame, cutoff: date) -> dict[str, float | None]:
+def forecast_errors(tables: Tables, cutoff: date, forecast: DataFrame) -> dict[str, float | None]:
     """Mean absolute errors, in seats, over the year from ``cutoff``.
 
     The baseline fills every hall to the share of all seats on offer that sold before the cutoff.

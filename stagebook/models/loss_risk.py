@@ -37,7 +37,7 @@ def host_loss_risk(tables: Tables, cutoff: date) -> DataFrame:
     return coming.withColumn("margin", _margin()).select(*PERFORMANCE_KEY, probability.alias("loss_probability"))
 
 
-def risk_quality(tables: Tables, risks: DataFrame, cutoff: date) -> dict[str, float | None]:
+def risk_quality(tables: Tables, cutoff: date, risks: DataFrame) -> dict[str, float | None]:
     """How the probabilities fared over the year from ``cutoff``. The ROC area needs both outcomes."""
     visits = tables.representation.where(year_from(cutoff)).join(risks, list(PERFORMANCE_KEY))
     sold = with_sales(visits, tables.ticket_show.where(year_from(cutoff)))

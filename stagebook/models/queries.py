@@ -1,6 +1,6 @@
 """The models as queries on a data folder.
 
-Those that predict also judge themselves on days or sales that they haven't seen. They publish their
+Those that predict are also evaluated on days or sales that they haven't seen. They publish their
 rows in ``<target>/<query>``, with the figures beside them in ``_metrics.json``, and log the figures.
 """
 
@@ -10,6 +10,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ def attendance_forecast(
     """Predict the seats and revenue of each performance from the cutoff on."""
     tables = open_tables(spark, data_dir)
     forecast = attendance.attendance_forecast(tables, cutoff)
-    return _publish("attendance_forecast", forecast, target, lambda rows: attendance.forecast_errors(tables, rows, cutoff))
+    return _publish("attendance_forecast", forecast, target, partial(attendance.forecast_errors, tables, cutoff))
 
 
 def host_loss_risk(
@@ -40,7 +41,7 @@ def host_loss_risk(
     """Predict how likely each visit from the cutoff on is to lose its host money."""
     tables = open_tables(spark, data_dir)
     risks = loss_risk.host_loss_risk(tables, cutoff)
-    return _publish("host_loss_risk", risks, target, lambda rows: loss_risk.risk_quality(tables, rows, cutoff))
+    return _publish("host_loss_risk", risks, target, partial(loss_risk.risk_quality, tables, cutoff))
 
 
 def show_recommendations(
@@ -52,7 +53,7 @@ def show_recommendations(
 
     def hits(recommended: DataFrame) -> dict[str, int]:
         offers = {"model_hits": recommended, "baseline_hits": recommender.most_popular(k)}
-        return dict(zip(offers, concurrently(spark, lambda rows: count_hits(rows, tables.ticket_feed), offers.values())))
+        return dict(zip(offers, concurrently(spark, partial(count_hits, sales=tables.ticket_feed), offers.values())))
 
     return _publish("show_recommendations", recommender.recommend(k), target, hits)
 
@@ -62,12 +63,12 @@ def audience_segments(spark: SparkSession, data_dir: str, *, k: int = 5) -> Data
     return segments.audience_segments(open_tables(spark, data_dir).tickets, k)
 
 
-def _publish(name: str, rows: DataFrame, target: str | None, judge: Callable[[DataFrame], Mapping]) -> DataFrame:
+def _publish(name: str, rows: DataFrame, target: str | None, evaluate: Callable[[DataFrame], Mapping]) -> DataFrame:
     spark = rows.sparkSession
     folder = f"{target or scratch_folder(spark)}/{name}"
     with publishing(spark, folder) as draft:
         rows.write.parquet(draft)
-        metrics = json.dumps(judge(spark.read.schema(rows.schema).parquet(draft)))
+        metrics = json.dumps(evaluate(spark.read.schema(rows.schema).parquet(draft)))
         Location(spark, f"{draft}/_metrics.json").write_text(metrics)
     logger.info("%s: %s", name, metrics)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagebook.operators.joins import lookup
 from stagebook.sources.folders import materialize
 
 # Sketches hold up to 2**14 members exactly, and estimate larger sets to within about 1%.
@@ -15,6 +16,9 @@ SKETCH_BITS = 14
 # How many hash functions one aggregation row covers; a wider row would leave generated code.
 _BANDS_PER_ROW = 16
 
+# A bucket's sets are paired in tiles of about this many by this many, each under a join key of its own.
+_TILE_SIDE = 100
+
 
 def overlapping_sets(members: DataFrame, threshold: float, min_size: int, recall: float = 0.98) -> DataFrame:
     """Pairs of sets whose intersection is at least ``threshold`` of their union.
@@ -37,14 +41,7 @@ def overlapping_sets(members: DataFrame, threshold: float, min_size: int, recall
         .where(F.col("size") >= min_size)
     )
     bands = math.ceil(-math.log(1 - recall) / threshold**2)
-    signatures = materialize(_signatures(members.join(sets, "set_id", "left_semi"), bands))
-    candidates = (
-        signatures.toDF("set_a", "signature")
-        .join(signatures.toDF("set_b", "signature"), "signature")
-        .where(F.col("set_a") < F.col("set_b"))
-        .select("set_a", "set_b")
-        .distinct()
-    )
+    candidates = _candidates(materialize(_signatures(lookup(members, sets, ["set_id"], "left_semi"), bands)))
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     combined = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
     return (
@@ -66,3 +63,26 @@ def _signatures(members: DataFrame, bands: int) -> DataFrame:
         .agg(F.array(*(F.xxhash64(F.min(h), F.max(h)) for h in hashes)).alias("signatures"))
         .select("set_id", F.explode("signatures").alias("signature"))
     )
+
+
+def _candidates(signatures: DataFrame) -> DataFrame:
+    """The distinct pairs of sets that share a signature.
+
+    Copies of one set share all their signatures, so buckets with the same sets count only once. A
+    bucket that is large all the same is cut into tiles, which spreads its pairs over many tasks.
+    """
+    buckets = (
+        signatures.groupBy("signature")
+        .agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("content"))
+        .where(F.col("sets") > 1)
+        .groupBy("sets", "content")
+        .agg(F.min("signature").alias("signature"))
+    )
+    tiles = F.ceil(F.col("sets") / _TILE_SIDE)
+    placed = signatures.join(buckets, "signature").select(
+        "set_id", "signature", F.pmod(F.xxhash64("set_id"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    )
+    across = placed.toDF("set_a", "signature", "row", "column")
+    down = placed.toDF("set_b", "signature", "column", "row")
+    pairs = across.join(down.hint("merge"), ["signature", "row", "column"])
+    return pairs.where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()

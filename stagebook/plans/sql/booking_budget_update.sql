@@ -18,7 +18,8 @@ WITH RECURSIVE requests AS (
 ),
 -- Walk through each day's requests one by one, carrying the halls and shows that are taken.
 walk(dat, turn, seq, verdict, halls, shows_on) AS (
-    SELECT dat, 0::BIGINT, NULL::BIGINT, NULL::VARCHAR, list(id_theater_hall), list(id_show || '/' || id_theater_company)
+    SELECT dat, 0::BIGINT, NULL::BIGINT, NULL::VARCHAR,
+           list(id_theater_hall), list(id_show || '/' || id_theater_company)
     FROM (SELECT DISTINCT dat FROM requests) LEFT JOIN representation USING (dat) GROUP BY dat
     UNION ALL
     SELECT next.dat, next.turn, next.seq,

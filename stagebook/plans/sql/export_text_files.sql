@@ -15,7 +15,8 @@ WITH measures(table_name, column_name, measured) AS (
     UNION ALL
     SELECT 'theater_company', 'budget', list(budget)::DECIMAL(38, 2)[] FROM theater_company
     UNION ALL
-    SELECT 'theater_company', 'budget_month', list(budget_month - DATE '1970-01-01')::DECIMAL(38, 2)[] FROM theater_company
+    SELECT 'theater_company', 'budget_month', list(budget_month - DATE '1970-01-01')::DECIMAL(38, 2)[]
+    FROM theater_company
     UNION ALL
     SELECT 'shows', 'id_show', list(id_show)::DECIMAL(38, 2)[] FROM shows
     UNION ALL

@@ -40,7 +40,7 @@ def approx_company_audience(tickets: DataFrame) -> DataFrame:
 
     Tickets are read once into a sketch per show; the higher levels merge those sketches.
     """
-    level = F.when(F.grouping("id_theater") == 1, "network").when(F.grouping("id_show") == 1, "company").otherwise("show")
+    level = F.when(F.grouping_id() == 0, "show").when(F.grouping_id() == 1, "company").otherwise("network")
     return (
         tickets.groupBy("id_theater", "id_show")
         .agg(F.count("*").alias("n_tickets"), F.hll_sketch_agg("id_customer", _HLL_BITS).alias("customers"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagebook.functions.amounts import at_home, booked_amounts, or_zero, producer_net, signed_amounts, total
+from stagebook.functions.fares import FULL_FARE
 from stagebook.operators.ordering import has_large_group, number_rows
 from stagebook.operators.seats import with_sales
 from stagebook.sources.schemas import PERFORMANCE_KEY, SHOWS, TOTAL
@@ -33,6 +36,23 @@ def performance_pnl(tables: Tables) -> DataFrame:
     )
 
 
+def break_even_prices(performances: DataFrame, price: Decimal = FULL_FARE) -> DataFrame:
+    """What it takes for each performance to pay for the theatre that gets its ticket money.
+
+    to_recover is the company's fees and staging at home, and the price of the visit away.
+    sold_out_price is the lowest price at which a full house brings that in, null for a hall without
+    seats. seats_needed is how many seats do at ``price``. An unknown amount leaves all three unknown.
+    """
+    to_recover = F.when(at_home(), -producer_net()).otherwise(F.col("global_price")).cast(TOTAL)
+    per_seat = F.when(F.col("hall_capacity") > 0, to_recover / F.col("hall_capacity"))
+    return performances.withColumns(signed_amounts()).select(
+        *PERFORMANCE_KEY,
+        to_recover.alias("to_recover"),
+        F.ceil(per_seat, 2).cast(TOTAL).alias("sold_out_price"),
+        F.ceil(to_recover / F.lit(price)).cast("bigint").alias("seats_needed"),
+    )
+
+
 def show_profitability(tables: Tables) -> DataFrame:
     """Every show's lifetime audience and results, with its place among its company's shows."""
     takings = F.col("takings")

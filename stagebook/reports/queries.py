@@ -179,6 +179,11 @@ def performance_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return profitability.performance_pnl(open_tables(spark, data_dir))
 
 
+def break_even_prices(spark: SparkSession, data_dir: str, *, price: Decimal = FULL_FARE) -> DataFrame:
+    """Give the ticket price, and the number of seats, at which each performance would pay for its hall."""
+    return profitability.break_even_prices(open_tables(spark, data_dir).representation, price)
+
+
 def show_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each company's shows by what they have earned it."""
     return profitability.show_profitability(open_tables(spark, data_dir))

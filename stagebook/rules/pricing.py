@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagebook.functions.amounts import total
-from stagebook.functions.fares import STANDARD_DISCOUNTS, Discounts
+from stagebook.functions.fares import FARES, STANDARD_DISCOUNTS, Discounts, Fares, fare_of
 from stagebook.operators.ordering import has_large_group, number_rows
-from stagebook.operators.seats import paid_seats
+from stagebook.operators.seats import paid_seats, with_sales
 from stagebook.sources.schemas import MONEY, PERFORMANCE_KEY, TOTAL
 
 
@@ -31,6 +33,25 @@ def dynamic_price(seats: DataFrame, payments: DataFrame, discounts: Discounts =
     return with_discount(queued.withColumn("sold_before", F.col("turn") - 1).drop("turn"), discounts)
 
 
+def price_quotes(
+    performances: DataFrame,
+    seats: DataFrame,
+    today: date,
+    fares: Fares = FARES,
+    discounts: Discounts = STANDARD_DISCOUNTS,
+) -> DataFrame:
+    """What the next seat would cost ``today``, per status, for each coming performance with seats left."""
+    coming = F.col("dat") >= today
+    on_sale = with_sales(performances.where(coming), seats.where(coming)).where("seats_sold < hall_capacity")
+    offers = on_sale.select(
+        *PERFORMANCE_KEY,
+        F.datediff("dat", F.lit(today)).alias("lead_days"),
+        F.col("seats_sold").alias("sold_before"),
+        F.explode(F.lit(list(fares))).alias("status"),
+    )
+    return with_discount(offers.withColumn("price_ticket", fare_of(F.col("status"), fares)), discounts)
+
+
 def discount_cost(seats: DataFrame, payments: DataFrame, discounts: Discounts = STANDARD_DISCOUNTS) -> DataFrame:
     """Per hall and month of performance, the paid seats' takings at list price and after discounts."""
     return (

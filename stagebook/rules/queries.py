@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stagebook.rules import audits, bookings, pricing, sales
 from stagebook.rules.verdicts import is_accepted
 from stagebook.sources.books import open_tables
-from stagebook.sources.schemas import SHOW_KEY
+from stagebook.sources.schemas import REPRESENTATION, SHOW_KEY
+
+STORED_AS_OF = date(2022, 1, 1)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +70,7 @@ def schedule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_cost_signs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every performance's amounts the signs that fit a home or an away performance."""
-    return bookings.normalize_cost_signs(open_tables(spark, data_dir).representation)
+    return bookings.normalize_cost_signs(open_tables(spark, data_dir).representation.select(*REPRESENTATION.columns))
 
 
 def unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +101,12 @@ def dynamic_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.dynamic_price(tables.ticket_show, tables.payment_date)
 
 
+def price_quotes(spark: SparkSession, data_dir: str, *, today: date = STORED_AS_OF) -> DataFrame:
+    """Give the box office its price list: what a seat at each coming performance costs today."""
+    tables = open_tables(spark, data_dir)
+    return pricing.price_quotes(tables.representation, tables.ticket_show, today)
+
+
 def discount_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give what the last-minute discounts cost each hall, month by month."""
     tables = open_tables(spark, data_dir)

@@ -94,14 +94,17 @@ class Books:
 
         The rows are computed and written once, with the columns of the quarantine.
         """
-        folder = f"{table.name}/{unique_name()}"
+        name = unique_name()
         marked = _laid_out(rows, quarantine).withColumn("passed", F.coalesce(passed, F.lit(False)))
-        marked.write.partitionBy("passed").parquet(f"{self.folder}/{folder}")
-        added = {}
-        for target, part in ((table, f"{folder}/passed=true"), (quarantine, f"{folder}/passed=false")):
-            added[target] = [part] if self._locate(part).exists() else []
-            self._parts.setdefault(target.name, []).extend(added[target])
-        return self._read_parts(table, added[table])
+        marked.write.partitionBy("passed").parquet(f"{self.folder}/{table.name}/{name}")
+        failed = self._locate(f"{table.name}/{name}/passed=false")
+        if failed.exists():
+            failed.move_to(self._locate(f"{quarantine.name}/{name}"))
+            self._parts.setdefault(quarantine.name, []).append(f"{quarantine.name}/{name}")
+        good = f"{table.name}/{name}/passed=true"
+        added = [good] if self._locate(good).exists() else []
+        self._parts.setdefault(table.name, []).extend(added)
+        return self._read_parts(table, added)
 
     def clear(self, *tables: Table) -> None:
         """Make the tables empty. Their files stay, so DataFrames read earlier remain valid."""

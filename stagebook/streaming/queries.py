@@ -51,7 +51,9 @@ def stream_sell_out_alerts(spark: SparkSession, data_dir: str, **options: Unpack
     return job.run(job.follow(TICKET_FEED), sales.alert_sell_outs).read(sales.SELL_OUT_ALERTS)
 
 
-def stream_popular_shows(spark: SparkSession, data_dir: str, *, k: int = 5, **options: Unpack[StreamOptions]) -> DataFrame:
+def stream_popular_shows(
+    spark: SparkSession, data_dir: str, *, k: int = 5, **options: Unpack[StreamOptions]
+) -> DataFrame:
     """Keep a chart of the shows that sell the most tickets each week."""
     job = StreamJob(spark, "popular_shows", data_dir, **options)
     totals = sales.weekly_sales(job.follow(TICKET_FEED))

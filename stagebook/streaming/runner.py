@@ -47,7 +47,10 @@ class StreamJob:
         self._target = books.folder
         self._checkpoint = f"{books.folder}/_checkpoints/{name}-{books.generation}"
         self._progress = f"last_batch_of_{name}"
-        self._read_options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        # By default Spark skips files that are a week older than the newest one it has seen.
+        self._read_options: dict[str, str | int] = {"maxFileAge": "36500d"}
+        if files_per_batch:
+            self._read_options["maxFilesPerTrigger"] = files_per_batch
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def books(self) -> Books:

@@ -5,6 +5,7 @@ WITH totals AS (
     WHERE sold_at IS NOT NULL AND id_show IS NOT NULL AND id_theater_company IS NOT NULL GROUP BY ALL
 )
 SELECT week_start,
-       (row_number() OVER (PARTITION BY week_start ORDER BY n_sales DESC, id_show, id_theater_company))::INTEGER AS place,
+       (row_number() OVER (
+           PARTITION BY week_start ORDER BY n_sales DESC, id_show, id_theater_company))::INTEGER AS place,
        id_show, id_theater_company, n_sales, takings
 FROM totals QUALIFY place <= 5

@@ -41,13 +41,13 @@ def test_tickets_to_break_even_depend_on_the_price(spark, ups_and_downs):
 
 
 def test_monthly_gifts_keep_their_day_where_the_month_has_it(spark, tmp_path):
-    source = write_source(
-        tmp_path, theater_company=[(1, "Millers", 4, 5, "2020-01-31")], donation=[(1, 1, 10, 3), (2, 1, 1, 0), (3, 1, None, 2)]
-    )
+    gifts = [(1, 1, 10, 3), (2, 1, 1, 0), (3, 1, None, 2)]
+    source = write_source(tmp_path, theater_company=[(1, "Millers", 4, 5, "2020-01-31")], donation=gifts)
     instalments = queries.donation_postings(spark, source).select("id_donator", "dat")
     assert bag(instalments) == bag([(1, "2020-01-31"), (1, "2020-02-29"), (1, "2020-03-31"), (2, "2020-01-31")])
     assert bag(queries.budget_ledger(spark, source).select("balance")) == bag([(16,)])
-    assert bag(queries.budget_ledger(spark, source, recurring_gifts=True).select("balance")) == bag([(16,), (26,), (36,)])
+    monthly = queries.budget_ledger(spark, source, recurring_gifts=True)
+    assert bag(monthly.select("balance")) == bag([(16,), (26,), (36,)])
 
 
 def test_failures_spread_along_debts_until_someone_can_bear_the_loss(spark, tmp_path):

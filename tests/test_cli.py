@@ -9,7 +9,7 @@ from stagebook import Books
 from stagebook.cli import build_parser, main
 from stagebook.plans import budgets
 from stagebook.reports.queries import top_shows_by_capacity
-from tests.support import bag
+from tests.support import bag, write_source
 
 
 def options_of(*arguments):
@@ -38,6 +38,14 @@ def test_a_result_is_written_in_full(spark, messy_dir, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "top"))) == bag(top_shows_by_capacity(spark, messy_dir, k=2))
 
 
+def test_rows_are_appended_only_if_their_parents_are_in_the_books(spark, tmp_path):
+    target = str(tmp_path / "books")
+    new = write_source(tmp_path / "new", theater_company=[(1, "Owls")], shows=[(1, "Dusk", 1), (2, "Dawn", 9)])
+    for table in ("theater_company", "shows"):
+        main(["append", new, "--table", table, "--target", target])
+    assert bag(Books(spark, target).tables.shows) == bag([(1, "Dusk", 1)])
+
+
 def test_books_can_be_closed_compacted_and_queried(spark, messy_dir, tmp_path, capsys):
     target = str(tmp_path)
     main(["month_end_close", messy_dir, "--target", target, "--run-dates", "2019-01-01", "2020-01-01", "2021-01-01"])

@@ -33,7 +33,8 @@ JOBS = [
 
 def contents(spark, folder):
     books = Books(spark, folder)
-    return {table.name: bag(books.read(table)) for table in (*STORED_TABLES, DATES, budgets.JOURNAL) if books.holds(table)}
+    written = filter(books.holds, (*STORED_TABLES, DATES, budgets.JOURNAL))
+    return {table.name: bag(books.read(table)) for table in written}
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -69,8 +70,8 @@ def test_rejections_cascade_and_name_their_constraints(spark, tmp_path):
     )
     queries.load_database(spark, source, target=str(tmp_path / "books"))
     books = Books(spark, str(tmp_path / "books"))
-    reasons = [row.violations for table in STORED_TABLES for row in sorted(books.read(loading.quarantine_of(table)).collect())]
-    assert reasons == [
+    quarantines = [books.read(loading.quarantine_of(table)) for table in STORED_TABLES]
+    assert [row.violations for rows in quarantines for row in sorted(rows.collect())] == [
         "size:hall_capacity,unique:label_theater",
         "unique:label_theater",
         "parent:theater_hall",
@@ -95,15 +96,16 @@ def test_admitted_bookings_join_the_schedule_signed_and_without_clashes(spark, m
     schedule, stored = books.read(REPRESENTATION), open_tables(spark, messy_dir).representation
     assert schedule.count() == stored.count() + verdicts.where("verdict = 'accepted'").count() > stored.count()
     assert bag(rules.schedule_audit(spark, books.folder)) == bag(rules.schedule_audit(spark, messy_dir))
-    wrong_signs = [rules.normalize_cost_signs(spark, folder).where("changed").count() for folder in (books.folder, messy_dir)]
-    assert wrong_signs[0] == wrong_signs[1]
+    now, before = (rules.normalize_cost_signs(spark, folder) for folder in (books.folder, messy_dir))
+    assert bag(now.where("changed")) == bag(before.where("changed"))
     assert bag(books.read(DATES)) == bag(schedule.select("dat").distinct())
 
 
 def test_an_older_correction_does_not_undo_a_newer_one(spark, tmp_path):
     def amend(seq, fees):
         correction = (seq, None, "01-06-2022", 1, 1, 1, 9, 0, fees, 0, 0)
-        source = write_source(tmp_path / str(seq), representation=[("2022-06-01", 1, 1, 1, 9)], booking_feed=[correction])
+        schedule = [("2022-06-01", 1, 1, 1, 9)]
+        source = write_source(tmp_path / str(seq), representation=schedule, booking_feed=[correction])
         return queries.amend_performance_costs(spark, source, target=str(tmp_path / "books")).first()
 
     assert [amend(seq, fees).com_fees_per_rep for seq, fees in [(5, -50), (4, -40), (6, -60)]] == [-50, -50, -60]
@@ -195,7 +197,8 @@ def test_a_monthly_export_keeps_its_rows_and_replaces_the_one_before(spark, mess
     earlier = write_source(tmp_path / "earlier", ticket_show=[("1999-09-09", 1, 25, 1, 1, 1, 5)])
     for source in (earlier, messy_dir):
         queries.export_monthly_tables(spark, source, target=str(tmp_path / "export"))
-    exported, seats = spark.read.parquet(str(tmp_path / "export/ticket_show")), open_tables(spark, messy_dir).ticket_show
+    exported = spark.read.parquet(str(tmp_path / "export/ticket_show"))
+    seats = open_tables(spark, messy_dir).ticket_show
     assert exported.drop("month").dtypes == seats.dtypes
     assert bag(exported) == bag(seats.withColumn("month", F.trunc("dat", "month")))
 

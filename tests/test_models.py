@@ -84,7 +84,7 @@ def test_recommendations_beat_the_most_popular_shows(spark, sample_dir, tmp_path
         sample_dir,
         """WITH popular AS (
                SELECT id_show, id_theater, count(DISTINCT id_customer) AS customers
-               FROM (SELECT DISTINCT id_show, id_theater_company AS id_theater FROM representation WHERE year(dat) = 2022)
+               FROM (SELECT id_show, id_theater_company AS id_theater FROM representation WHERE year(dat) = 2022)
                LEFT JOIN tickets USING (id_show, id_theater) GROUP BY ALL)
            SELECT id_customer, id_show, id_theater
            FROM (FROM popular, (SELECT DISTINCT id_customer FROM tickets))
@@ -120,7 +120,8 @@ def test_reading_only_the_top_of_each_list_equals_scoring_every_show(spark, tmp_
     )
 
     def score(customer, show):
-        local = [share * offered[hall, show] for who, hall, share in shares if who == customer and (hall, show) in offered]
+        halls = {hall: share for who, hall, share in shares if who == customer}
+        local = [share * offered[hall, show] for hall, share in halls.items() if (hall, show) in offered]
         return max(local, default=-1 - popular.index(show))
 
     expected = [
@@ -149,4 +150,5 @@ def test_a_few_distinct_profiles_each_get_a_segment(spark, tmp_path, prices):
     source = write_source(tmp_path, tickets=[(n, None, price, 1, 1, n) for n, price in enumerate(prices)])
     rows = queries.audience_segments(spark, source).collect()
     assert len(rows) == len(prices)
-    assert len({(row.mean_price, row.segment) for row in rows}) == len({row.segment for row in rows}) == len(set(prices))
+    assert {row.segment for row in rows} == set(range(len(set(prices))))
+    assert len({(row.mean_price, row.segment) for row in rows}) == len(set(prices))

@@ -35,8 +35,9 @@ def test_a_range_filter_keeps_what_a_batch_covers_and_nothing_for_an_empty_one(s
 @pytest.mark.parametrize("split", [False, True])
 def test_scanning_in_order_carries_sums_and_previous_values(spark, as_if_huge, split):
     random = Random(1)
-    rows = [(random.choice([1, 1, 1, 2, None]), n, random.randint(-5, 5), random.choice("ab\0")) for n in range(200)]
-    rows = [(key, n, value, None if tag == "\0" else tag) for key, n, value, tag in rows] + [(3, 0, 7, "alone")]
+    keys, tags = [1, 1, 1, 2, None], ["a", "b", None]
+    rows = [(random.choice(keys), n, random.randint(-5, 5), random.choice(tags)) for n in range(200)]
+    rows.append((3, 0, 7, "alone"))
     totals, last, expected = defaultdict(int), {}, []
     for key, n, value, tag in sorted(rows, key=lambda row: -row[1]):
         totals[key] += value
@@ -68,7 +69,11 @@ def random_requests():
 @pytest.mark.parametrize("limit", [16, 1000])
 @pytest.mark.parametrize(
     "requests",
-    [random_requests(), [(1, (seq + 1) // 2, seq // 2, seq) for seq in range(45)], [(1, 0, seq, -seq) for seq in range(40)]],
+    [
+        random_requests(),
+        [(1, (seq + 1) // 2, seq // 2, seq) for seq in range(45)],
+        [(1, 0, seq, -seq) for seq in range(40)],
+    ],
     ids=["random", "one chain of rivals", "all for one hall"],
 )
 def test_first_come_first_served(spark, as_if_huge, requests, limit):
@@ -104,7 +109,12 @@ def tangled_links():
 
 @pytest.mark.parametrize(
     ("links", "limit"),
-    [(tangled_links(), 1000), (tangled_links(), 10), ([(node, node + 1, 1) for node in range(30)], 1000), ([(1, 2, 5)], 1000)],
+    [
+        (tangled_links(), 1000),
+        (tangled_links(), 10),
+        ([(node, node + 1, 1) for node in range(30)], 1000),
+        ([(1, 2, 5)], 1000),
+    ],
     ids=["tangle", "tangle with a hub", "one-way chain", "one link"],
 )
 def test_pagerank_solves_its_equations(spark, links, limit):
@@ -130,6 +140,12 @@ def test_overlapping_sets_are_found_and_a_member_of_all_sets_pairs_none(spark):
     assert bag(overlapping_sets(members, threshold=0.1, min_size=20)) == bag(expected)
 
 
+def test_many_copies_of_one_set_are_all_paired_exactly_once(spark):
+    members = spark.range(250 * 20).selectExpr("id % 250 AS set_id", "id DIV 250 AS member")
+    pairs = overlapping_sets(members, threshold=0.1, min_size=20)
+    assert bag(pairs) == bag((a, b, 20, 20, 1.0) for a, b in combinations(range(250), 2))
+
+
 def test_overlaps_of_sets_beyond_the_sketch_size_are_close(spark):
     members = spark.range(100_000).selectExpr("1 AS set_id", "id AS member")
     members = members.union(spark.range(60_000, 200_000).selectExpr("2", "id"))

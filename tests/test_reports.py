@@ -34,7 +34,7 @@ def town(tmp_path_factory):
 
 
 def money(rows):
-    return bag(rows.select(*(column for column in ("income", "costs", "balance", "profitable") if column in rows.columns)))
+    return bag(rows.select([name for name in rows.columns if name in ("income", "costs", "balance", "profitable")]))
 
 
 def test_tour_cities_of_one_company_include_both_ends_of_the_period(spark, town):

@@ -93,11 +93,13 @@ def test_normalizing_signs_twice_changes_nothing(spark, messy_dir):
 
 def test_fares_ignore_case_but_not_spaces_and_can_be_changed(spark, tmp_path):
     claims = [("CHILD", 10), ("child", 25), ("vip", 25), (None, 99), ("child ", 10)]
-    source = write_source(tmp_path, tickets=[(n, None, price, 1, 1, 1, status) for n, (status, price) in enumerate(claims)])
+    tickets = [(n, None, price, 1, 1, 1, status) for n, (status, price) in enumerate(claims)]
+    source = write_source(tmp_path, tickets=tickets)
     wrong = queries.tariff_violations(spark, source)
     assert bag(wrong.select("id_ticket", "expected_price")) == bag([(1, 10), (2, None), (4, None)])
     own_fares = {"child": Decimal("10.00"), "vip": Decimal("25")}
-    assert bag(sales.tariff_violations(open_tables(spark, source).tickets, own_fares).select("id_ticket")) == bag([(1,), (4,)])
+    wrong = sales.tariff_violations(open_tables(spark, source).tickets, own_fares)
+    assert bag(wrong.select("id_ticket")) == bag([(1,), (4,)])
 
 
 def test_a_sale_gets_the_first_verdict_that_applies(spark, tmp_path):
@@ -142,11 +144,11 @@ def test_discount_steps(spark, lead_days, sold_before, price):
 
 
 def test_seats_queue_by_first_payment_and_unpaid_ones_are_not_counted(spark, tmp_path):
-    day = date(2020, 5, 20)
+    day, leads = date(2020, 5, 20), [(2, 0), (3, 0), (4, 0), (4, 20)]
     source = write_source(
         tmp_path,
         ticket_show=[(day, ticket, "0.05", 1, 1, 1, 4) for ticket in (1, 2, 3, 4)],
-        payment_date=[(day - timedelta(lead), ticket, "0.05", 1, 1) for ticket, lead in [(2, 0), (3, 0), (4, 0), (4, 20)]],
+        payment_date=[(day - timedelta(lead), ticket, "0.05", 1, 1) for ticket, lead in leads],
     )
     columns = ["id_ticket", "sold_before", "price_paid"]
     expected = [(4, 0, Decimal("0.05")), (2, 1, Decimal("0.04")), (3, 2, Decimal("0.04"))]

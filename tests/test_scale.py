@@ -34,7 +34,8 @@ def test_no_plan_needs_a_broadcast_all_pairs_or_python_per_row(spark, empty_dir,
 
 def test_filters_and_projections_reach_the_scan(spark, sample_dir):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        (scan,) = [line for line in plan_of(reports.actual_home(spark, sample_dir)).splitlines() if "ticket_show" in line]
+        plan = plan_of(reports.actual_home(spark, sample_dir))
+    (scan,) = [line for line in plan.splitlines() if "ticket_show" in line]
     assert "EqualTo(dat,2019-07-23)" in scan
     assert "struct<dat:date,price_ticket:decimal(15,2),id_theater_hall:bigint>" in scan
 

@@ -57,7 +57,7 @@ def test_compacting_keeps_all_rows_and_names_the_folders_it_frees(spark, tmp_pat
         books.append_split(spark.range(start, start + 4), F.col("id") % 2 == 0, NUMBERS, ODD_ONES)
     assert books.unused_folders() == []
     assert books.compact() == ["numbers", "odd_ones"]
-    assert len(books.unused_folders()) == 2
+    assert [Path(folder).parent.name for folder in books.unused_folders()] == ["numbers"] * 2 + ["odd_ones"] * 2
     assert bag(books.read(NUMBERS)) == bag(spark.range(0, 12, 2))
     assert bag(books.read(ODD_ONES)) == bag(spark.range(1, 12, 2))
 
