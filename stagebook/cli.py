@@ -19,8 +19,9 @@ from stagebook.session import build_session
 from stagebook.sources.books import Books, open_tables
 from stagebook.sources.schemas import STORED_TABLES
 from stagebook.sources.tables import read_table
+from stagebook.sources.warehouse import save_to_catalog
 
-PREVIEW_ROWS = 50
+SHOWN_ROWS = 50
 
 
 def sql(spark: SparkSession, data_dir: str, *, statement: str) -> DataFrame:
@@ -37,6 +38,12 @@ def append(spark: SparkSession, data_dir: str, *, table: str, target: str) -> Da
     return added
 
 
+def bucket(spark: SparkSession, data_dir: str, *, database: str, buckets: int) -> DataFrame:
+    """Save the tables in the catalog, bucketed by ticket, for queries to read as catalog:<database>."""
+    save_to_catalog(spark, open_tables(spark, data_dir), database, buckets)
+    return spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": database})
+
+
 def compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the small folders of a set of books, and list the folders that are no longer in use."""
     books = Books(spark, data_dir)
@@ -45,7 +52,7 @@ def compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(folder,) for folder in books.unused_folders()], "unused_folder string")
 
 
-COMMANDS: dict[str, Query] = {**QUERIES, "sql": sql, "append": append, "compact": compact}
+COMMANDS: dict[str, Query] = {**QUERIES, "sql": sql, "append": append, "bucket": bucket, "compact": compact}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -56,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("stagebook").setLevel(logging.INFO)
     result = COMMANDS[command](build_session(), data_dir, **options)
     if output is None:
-        result.show(PREVIEW_ROWS, truncate=False)
+        result.show(SHOWN_ROWS, truncate=False)
     else:
         result.write.parquet(output)
 

@@ -14,16 +14,13 @@ def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
     shuffle. In a plain join the summary's final aggregation runs inside the join stage, which
-    leaves the whole hot key to one task. Comparing one key column null-safely gives the join a
-    partitioning of its own, so the summary is finished first. Spark then also knows its true size,
-    and broadcasts it if that is under the threshold.
+    leaves the whole hot key to one task. Here the summary's key is written ``greatest(key, key)``,
+    which Spark doesn't recognise as partitioned, so the summary is finished in a stage of its own.
+    Spark then also knows its true size, and broadcasts it if that is under the threshold.
     """
     theirs = {column: f"_lookup_{column}" for column in on}
-    *leading, last = on
-    condition = [F.col(column) == F.col(theirs[column]) for column in leading]
-    condition.append(F.col(last).eqNullSafe(F.col(theirs[last])))
-    keyed = summary.where(F.isnotnull(last)).withColumnsRenamed(theirs)
-    return rows.join(keyed, condition, how).drop(*theirs.values())
+    condition = [F.col(column) == F.greatest(renamed, renamed) for column, renamed in theirs.items()]
+    return rows.join(summary.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
 def keep_found(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:

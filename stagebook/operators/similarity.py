@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagebook.operators.joins import lookup
+from stagebook.operators.ordering import group_limit
+from stagebook.session import concurrently
 from stagebook.sources.folders import materialize
 
 # Sketches hold up to 2**14 members exactly, and estimate larger sets to within about 1%.
@@ -34,24 +36,34 @@ def overlapping_sets(members: DataFrame, threshold: float, min_size: int, recall
     """
     if not (0 < threshold <= 1 and min_size * threshold > 1):
         raise ValueError("threshold must lie in (0, 1], and a pair at the threshold must share two members")
-    members = materialize(members.select("set_id", "member").distinct())
-    sets = materialize(
-        members.groupBy("set_id")
-        .agg(F.count("*").alias("size"), F.theta_sketch_agg("member", SKETCH_BITS).alias("sketch"))
-        .where(F.col("size") >= min_size)
-    )
+    members = _clustered_by_set(members, min_size)
+    sketches = members.groupBy("set_id", "size").agg(F.theta_sketch_agg("member", SKETCH_BITS).alias("sketch"))
     bands = math.ceil(-math.log(1 - recall) / threshold**2)
-    candidates = _candidates(materialize(_signatures(lookup(members, sets, ["set_id"], "left_semi"), bands)))
+    sets, signatures = concurrently(members.sparkSession, materialize, [sketches, _signatures(members, bands)])
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     combined = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
     return (
-        candidates.join(sets.toDF("set_a", "size_a", "sketch_a"), "set_a")
+        _candidates(signatures)
+        .join(sets.toDF("set_a", "size_a", "sketch_a"), "set_a")
         .join(sets.toDF("set_b", "size_b", "sketch_b"), "set_b")
         .select("set_a", "set_b", "size_a", "size_b", F.least(shared / combined, F.lit(1.0)).alias("overlap"))
         .where(F.col("overlap") >= threshold)
     )
 
 
+def _clustered_by_set(members: DataFrame, min_size: int) -> DataFrame:
+    """The distinct members of the sets that are large enough, with their set's size.
+
+    A set's members are stored together, so that its sketch and signatures are combined before any
+    shuffle. A large set is salted into pieces of a size that suits one task.
+    """
+    distinct = materialize(members.select("set_id", "member").distinct())
+    sizes = distinct.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    salt = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / group_limit(members)))
+    sized = lookup(distinct, sizes, ["set_id"])
+    return materialize(sized.repartition("set_id", salt).sortWithinPartitions("set_id"))
+
+
 def _signatures(members: DataFrame, bands: int) -> DataFrame:
     """One signature per set and hash function, made of the set's lowest and highest hash."""
     rows = F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / _BANDS_PER_ROW))))

@@ -27,6 +27,7 @@ from stagebook.sources.schemas import (
     Table,
 )
 from stagebook.sources.tables import Tables, read_table
+from stagebook.sources.warehouse import CATALOG_PREFIX, catalog_tables
 
 # In the books, a company also has the sum posted to its budget and its budget_month before that, a
 # performance the seq of the request that last corrected it, and a seat its discounted price.
@@ -192,7 +193,9 @@ def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """The tables of a source folder (``<table>.parquet``) or of books that jobs have written."""
+    """The tables of a source folder (``<table>.parquet``), of books, or of ``catalog:<database>``."""
+    if str(folder).startswith(CATALOG_PREFIX):
+        return catalog_tables(spark, folder.removeprefix(CATALOG_PREFIX))
     if Location(spark, f"{folder}/_commits").exists():
         return Books(spark, folder).tables
     return Tables(lambda table: read_table(spark, folder, table))

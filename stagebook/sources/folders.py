@@ -16,7 +16,7 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self) -> str:

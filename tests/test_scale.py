@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from stagebook.accounting import queries as accounting
 from stagebook.catalog import QUERIES
+from stagebook.cli import main
 from stagebook.operators.joins import lookup
 from stagebook.operators.ordering import number_rows, top_per_group
 from stagebook.reports import queries as reports
 from stagebook.rules import queries as rules
 from stagebook.session import temporary_settings
+from tests.support import bag
 
 READ_ONLY = {module.__name__ for module in (reports, rules, accounting)}
 
@@ -40,6 +42,14 @@ def test_filters_and_projections_reach_the_scan(spark, sample_dir):
     assert "struct<dat:date,price_ticket:decimal(15,2),id_theater_hall:bigint>" in scan
 
 
+def test_bucketed_tables_save_shuffles_and_change_no_result(spark, messy_dir, as_if_huge):
+    main(["bucket", messy_dir, "--database", "bucketed", "--buckets", "8"])
+    for query, saved in [(reports.advance_sales_curve, 2), (reports.audience_retention, 2), (rules.orphan_rows, 4)]:
+        from_files, from_buckets = query(spark, messy_dir), query(spark, "catalog:bucketed")
+        assert plan_of(from_files).count("Exchange") - plan_of(from_buckets).count("Exchange") == saved
+        assert bag(from_buckets) == bag(from_files)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_splits_a_hot_key(spark, how):
     tiny_thresholds = {
