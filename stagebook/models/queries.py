@@ -52,8 +52,10 @@ def show_recommendations(
     recommender = Recommender.fit(tables, year)
 
     def hits(recommended: DataFrame) -> dict[str, int]:
-        offers = {"model_hits": recommended, "baseline_hits": recommender.most_popular(k)}
-        return dict(zip(offers, concurrently(spark, partial(count_hits, sales=tables.ticket_feed), offers.values())))
+        # Only customers who go on to buy can give a hit, so the baseline is needed for them alone.
+        later_sales = tables.ticket_feed
+        offers = {"model_hits": recommended, "baseline_hits": recommender.most_popular(later_sales, k)}
+        return dict(zip(offers, concurrently(spark, partial(count_hits, sales=later_sales), offers.values())))
 
     return _publish("show_recommendations", recommender.recommend(k), target, hits)
 

@@ -32,8 +32,7 @@ _CUSTOMER_SHOW = ("id_customer", *SHOW_KEY)
 
 @dataclass(frozen=True)
 class Recommender:
-    """``lists`` ranks shows, ``followers`` says how far each customer reads which list, and ``seen``
-    holds the candidates that customers have tickets for."""
+    """The ranked ``lists``, their ``followers``, and the candidates that customers have ``seen``."""
 
     lists: DataFrame
     followers: DataFrame
@@ -58,9 +57,9 @@ class Recommender:
         """Each customer's best ``k`` unseen shows, numbered in ``place``; fewer only if none are left."""
         return self._best_unseen(self.followers, k)
 
-    def most_popular(self, k: int) -> DataFrame:
-        """The baseline: each customer's ``k`` unseen shows with the most distinct customers."""
-        return self._best_unseen(self.followers.where(~F.col("by_hall")), k)
+    def most_popular(self, customers: DataFrame, k: int) -> DataFrame:
+        """The baseline: for each of these customers, the ``k`` unseen shows with the most customers."""
+        return self._best_unseen(keep_found(self.followers.where(~F.col("by_hall")), customers, ["id_customer"]), k)
 
     def _best_unseen(self, followers: DataFrame, k: int) -> DataFrame:
         # Lists are joined in pages that double in length, so a follower fetches at most about twice

@@ -52,3 +52,12 @@ def in_range_of(rows: DataFrame, column: str) -> Column:
     # The bounds travel as text, because not every Spark date survives a trip through Python.
     bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
     return F.col(column).between(*(F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds))
+
+
+def related_to(batch: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of a large history that share a key with a stored batch.
+
+    The history is pruned by the range of the first key column, and a batch that is small enough to
+    broadcast filters it without a shuffle. Later joins then cost what the batch does.
+    """
+    return keep_found(history.where(in_range_of(batch, on[0])), batch, on)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagebook.operators.joins import in_range_of, keep_found, union_all
+from stagebook.operators.joins import related_to, union_all
 from stagebook.plans.known_dates import new_dates
 from stagebook.rules import bookings, sales
 from stagebook.rules.pricing import dynamic_price
@@ -40,7 +40,7 @@ def unseen(books: Books, feed: DataFrame, *logs: Table) -> DataFrame:
     written = [books.read(log).select("seq") for log in logs if books.holds(log)]
     if not written:
         return feed
-    return feed.join(union_all(written).where(in_range_of(feed, "seq")), "seq", "left_anti")
+    return materialize(feed.join(related_to(feed, union_all(written), ["seq"]), "seq", "left_anti"))
 
 
 def admit_bookings(books: Books, requests: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ def record_sales(books: Books, feed: DataFrame) -> None:
     accepted = screen_sales(books, feed)
     seats = materialize(_with_stored_neighbours(books, accepted))
     payments = sales.payments_of(accepted)
-    stored_payments = books.read(PAYMENT_DATE).where(in_range_of(seats, "id_ticket"))
+    their_tickets = seats.withColumnRenamed("id_theater_company", "id_theater")
+    stored_payments = materialize(related_to(their_tickets, books.read(PAYMENT_DATE), TICKETS.key))
     books.append_all(
         {
             TICKETS: sales.tickets_of(accepted),
@@ -92,8 +93,8 @@ def record_sales(books: Books, feed: DataFrame) -> None:
 
 def _with_stored_neighbours(books: Books, accepted: DataFrame) -> DataFrame:
     """The sales' seats and the stored seats of the same performances, told apart by is_new."""
-    same_days = books.read(TICKET_SHOW).where(in_range_of(accepted, "dat"))
-    stored = keep_found(same_days, accepted, PERFORMANCE_KEY).select(*SEAT_KEY, F.lit(False).alias("is_new"))
+    neighbours = related_to(accepted, books.read(TICKET_SHOW), PERFORMANCE_KEY)
+    stored = neighbours.select(*SEAT_KEY, F.lit(False).alias("is_new"))
     new = accepted.select(*SEAT_KEY, F.lit(True).alias("is_new"))
     return stored.unionByName(new).groupBy(*SEAT_KEY).agg(F.bool_and("is_new").alias("is_new"))
 

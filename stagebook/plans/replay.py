@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
+import operator
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagebook.plans import budgets, intake
+from stagebook.session import concurrently
 from stagebook.sources.books import Books
 from stagebook.sources.folders import short_lived_scratch
-from stagebook.sources.schemas import BOOKING_FEED, REPRESENTATION, TICKET_FEED
+from stagebook.sources.schemas import BOOKING_FEED, DATES, REPRESENTATION, TICKET_FEED
 
 logger = logging.getLogger(__name__)
 
@@ -45,8 +48,7 @@ def replay_year(books: Books, year: int, months_per_step: int) -> None:
             due = []
             if end == ends[0]:
                 due += [budgets.performance_charges(books.read(REPRESENTATION)), budgets.take_in_gifts(books)]
-            due.append(budgets.performance_charges(intake.admit_bookings(books, requests[end])))
-            intake.record_sales(books, sales[end])
+            due.append(budgets.performance_charges(_take_in(books, requests[end], sales[end])))
             if end == ends[-1]:
                 due.append(budgets.late_seat_credits(books))
             budgets.post(books, *due, budgets.close_months(books, end))
@@ -55,6 +57,15 @@ def replay_year(books: Books, year: int, months_per_step: int) -> None:
         logger.info("replayed everything before %s", end)
 
 
+def _take_in(books: Books, requests: DataFrame, sales: DataFrame) -> DataFrame:
+    """Take in both feeds side by side, as a sale needs no performance, and return the new performances."""
+    intakes = [partial(intake.admit_bookings, books, requests), partial(intake.record_sales, books, sales)]
+    admitted, _ = concurrently(books.spark, operator.call, intakes)
+    # The two share only the list of dates, to which both may have added the same day.
+    books.replace(DATES, books.read(DATES).distinct())
+    return admitted
+
+
 def _made_by(feed: DataFrame, time: str, ends: list[date]) -> dict[date, DataFrame]:
     """For each end, the feed up to the last arrival that was made before it.
 

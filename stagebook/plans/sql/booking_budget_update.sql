@@ -31,13 +31,15 @@ walk(dat, turn, seq, verdict, halls, shows_on) AS (
     FROM walk JOIN screened next ON next.dat IS NOT DISTINCT FROM walk.dat AND next.turn = walk.turn + 1
 ), admitted AS (
     SELECT * FROM requests WHERE seq IN (SELECT seq FROM walk WHERE verdict = 'accepted')
+), charges(id_theater, dat, amount) AS (
+    SELECT id_theater_company, dat,
+           if(id_theater_company = id_theater_hall, 0, abs(global_price) - abs(travel_costs_per_rep))
+               - abs(com_fees_per_rep) - abs(prod_costs)
+    FROM admitted
+    UNION ALL
+    SELECT id_theater_hall, dat, -abs(global_price) FROM admitted WHERE id_theater_company <> id_theater_hall
 )
-SELECT id_theater, count(seq) AS bookings,
-       budget + coalesce(sum(CASE
-           WHEN id_theater <> id_theater_company THEN -abs(global_price)
-           WHEN id_theater = id_theater_hall THEN -abs(com_fees_per_rep) - abs(prod_costs)
-           ELSE abs(global_price) - abs(travel_costs_per_rep) - abs(com_fees_per_rep) - abs(prod_costs)
-       END), 0) AS budget,
+SELECT id_theater, count(amount) AS bookings, budget + coalesce(sum(amount), 0) AS budget,
        greatest(budget_month, max(dat)) AS budget_month
-FROM theater_company company LEFT JOIN admitted ON id_theater IN (id_theater_company, id_theater_hall)
+FROM theater_company company LEFT JOIN charges USING (id_theater)
 GROUP BY id_theater, company.budget, company.budget_month

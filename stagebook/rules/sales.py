@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stagebook.functions.conditions import any_null, any_of, first_that_holds
 from stagebook.functions.fares import FARES, Fares, fare_of, is_wrong_fare
-from stagebook.operators.joins import drop_found, in_range_of, lookup, mark_found
+from stagebook.operators.joins import drop_found, keep_found, lookup, mark_found, related_to
 from stagebook.operators.labels import by_producer, rooms, titles
 from stagebook.rules.verdicts import ACCEPTED, SALE_CODES, breaking, is_accepted, with_verdict
 from stagebook.sources.folders import materialize
@@ -60,14 +60,13 @@ def judge_sales(tables: Tables, sales: DataFrame, fares: Fares = FARES) -> DataF
 
 def _screen(tables: Tables, sales: DataFrame, fares: Fares) -> DataFrame:
     """Add the fault that can be told of a sale without looking at the others, if it has one."""
-    customers = tables.theater_customer.select("id_customer", F.col("status").alias("status_customer"))
-    nearby_tickets = by_producer(tables.tickets).where(in_range_of(sales, "id_ticket"))
+    buyers = keep_found(tables.theater_customer, sales, ["id_customer"])
     known = {
-        "customer_known": customers.select("id_customer").distinct(),
-        "status_known": customers,
+        "customer_known": buyers.select("id_customer").distinct(),
+        "status_known": buyers.select("id_customer", F.col("status").alias("status_customer")),
         "show_known": titles(tables).select(*SHOW_KEY),
         "room_known": rooms(tables).select(*ROOM_KEY),
-        "ticket_stored": nearby_tickets.select(*TICKET_KEY),
+        "ticket_stored": related_to(sales, by_producer(tables.tickets), TICKET_KEY).select(*TICKET_KEY),
     }
     marked = sales.dropDuplicates(["seq"])
     for name, keys in known.items():

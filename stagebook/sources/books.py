@@ -150,7 +150,7 @@ class Books:
 
         A table's first folder, which usually holds its whole history, isn't rewritten.
         """
-        scattered = [name for name, parts in self._parts.items() if len(parts) > 2]
+        scattered = sorted(name for name, parts in self._parts.items() if len(parts) > 2)
         for name in scattered:
             history, *additions = self._parts[name]
             rows = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*self._paths(additions))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from stagebook.accounting import postings
 from stagebook.functions.amounts import total
-from stagebook.operators.joins import in_range_of
+from stagebook.operators.joins import related_to
+from stagebook.operators.labels import by_producer
 from stagebook.operators.seats import with_first_payment
 from stagebook.sources.books import Books
-from stagebook.sources.schemas import ID, PAYMENT_DATE, SEAT_KEY, THEATER_COMPANY, TICKET_SHOW, TOTAL, Table
+from stagebook.sources.schemas import ID, PAYMENT_DATE, SEAT_KEY, THEATER_COMPANY, TICKET_KEY, TICKET_SHOW, TOTAL, Table
 
 LIVE_BUDGETS = Table("live_budgets", {"id_theater": ID, "budget": TOTAL, "last_posting": "date"}, key=("id_theater",))
 CLOSED_MONTHS = Table(
@@ -98,12 +99,12 @@ def update_unpaid_seats(books: Books, arrivals: DataFrame) -> None:
     the new payments alone.
     """
     seats = arrivals.where(~F.col("is_payment")).select(*SEAT_KEY)
-    payments = books.append(PAYMENTS_SEEN, arrivals.where(F.col("is_payment")))
-    all_payments = books.read(PAYMENTS_SEEN).where(in_range_of(seats, "id_ticket"))
+    earlier_payments = related_to(seats, by_producer(books.read(PAYMENTS_SEEN)), TICKET_KEY)
+    payments = by_producer(books.append(PAYMENTS_SEEN, arrivals.where(F.col("is_payment"))))
     listed = books.read(UNPAID_SEATS).select(*SEAT_KEY, F.col("paid_on").alias("paid_before"))
     relisted = with_first_payment(listed, payments, "left").select(
         *SEAT_KEY, F.least("paid_on", "paid_before").alias("paid_on")
     )
-    matched = relisted.unionByName(with_first_payment(seats, all_payments, "left"))
+    matched = relisted.unionByName(with_first_payment(seats, earlier_payments.unionByName(payments), "left"))
     unpaid = matched.where(F.isnull("paid_on") | (F.col("paid_on") > F.col("dat")))
     books.replace(UNPAID_SEATS, unpaid.withColumn("days_late", F.datediff("paid_on", "dat")))

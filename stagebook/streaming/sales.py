@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagebook.functions.amounts import or_zero, total
-from stagebook.operators.joins import drop_found, in_range_of, keep_found, lookup
+from stagebook.operators.joins import drop_found, lookup, related_to
 from stagebook.operators.ordering import has_large_group, number_rows, top_per_group
 from stagebook.operators.seats import sales_per_performance
 from stagebook.plans.intake import screen_sales, unseen
@@ -75,7 +75,7 @@ def price_sales(books: Books, sales: DataFrame) -> None:
         books.append(SEAT_COUNTS, sales_per_performance(_source_seats(books)))
     usable = unseen(books, sales, PRICED_SALES).dropna(subset=["sold_at", "price_ticket", *PERFORMANCE_KEY])
     new = usable.select("seq", *PERFORMANCE_KEY, "price_ticket", _days_ahead().alias("lead_days")).distinct()
-    counts = books.read(SEAT_COUNTS).where(in_range_of(sales, "dat"))
+    counts = related_to(sales, books.read(SEAT_COUNTS), PERFORMANCE_KEY)
     sold = counts.groupBy(*PERFORMANCE_KEY).agg(F.sum("seats_sold").alias("seats_sold"))
     queued = _in_turn(lookup(new, sold, PERFORMANCE_KEY, "left"), sales)
     priced = with_discount(queued.withColumn("sold_before", or_zero("seats_sold") + F.col("turn") - 1))
@@ -100,10 +100,9 @@ def _tickets_so_far(books: Books, sales: DataFrame) -> DataFrame:
     key = COUNTED_TICKETS.key
     usable = sales.dropna(subset=list(key)).where(F.col("hall_capacity") >= 1)
     earlier = _source_seats(books).select(*key).unionByName(books.read(COUNTED_TICKETS))
-    related = keep_found(earlier.where(in_range_of(usable, "dat")), usable, PERFORMANCE_KEY)
     return (
         usable.select(*key, "seq", _days_ahead().alias("days_ahead"))
-        .unionByName(related, allowMissingColumns=True)
+        .unionByName(related_to(usable, earlier, PERFORMANCE_KEY), allowMissingColumns=True)
         .groupBy(*key)
         .agg(
             F.bool_and(F.isnotnull("seq")).alias("is_new"),

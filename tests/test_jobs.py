@@ -31,6 +31,11 @@ JOBS = [
 ]
 
 
+def assert_dates_are_known(books):
+    days = {row.dat for table in STORED_TABLES if "dat" in table.columns for row in books.read(table).collect()}
+    assert bag(books.read(DATES)) == bag((day,) for day in days)
+
+
 def contents(spark, folder):
     books = Books(spark, folder)
     written = filter(books.holds, (*STORED_TABLES, DATES, budgets.JOURNAL))
@@ -56,8 +61,7 @@ def test_loaded_books_have_no_orphans_and_lose_no_row(spark, sample_dir, tmp_pat
     for table in STORED_TABLES:
         loaded, rejected = (books.read(part).select(*table.columns) for part in (table, loading.quarantine_of(table)))
         assert bag(loaded) + bag(rejected) == bag(source[table])
-    days = {row.dat for table in STORED_TABLES if "dat" in table.columns for row in books.read(table).collect()}
-    assert bag(books.read(DATES)) == bag((day,) for day in days)
+    assert_dates_are_known(books)
 
 
 def test_rejections_cascade_and_name_their_constraints(spark, tmp_path):
@@ -175,6 +179,7 @@ def test_a_stopped_replay_resumes_and_leaves_budgets_that_match_the_ledger(spark
     assert_matches_sql(intake.booking_verdicts(books), sample_dir, sql_of(queries.booking_intake))
     assert_matches_sql(intake.sale_verdicts(books), sample_dir, sql_of(queries.ticket_sale_intake))
     assert books.read(TICKET_SHOW).dropna().count() == books.read(intake.ACCEPTED_SALES).count()
+    assert_dates_are_known(books)
 
     # The ledger also counts gifts of unknown donors, which the budgets refuse.
     ledger = accounting.budget_ledger(spark, target).groupBy("id_theater").agg(F.max_by("balance", "dat").alias("last"))
