@@ -20,11 +20,6 @@ def default_cascade(tables: Tables) -> DataFrame:
     whose balance doesn't cover what the hosts that failed so far owe them. A wave only follows the
     debts of the hosts that failed in the wave before, until one brings no new failure.
     """
-    debts = materialize(
-        tables.representation.where(~at_home())
-        .groupBy(F.col("id_theater_hall").alias("host"), F.col("id_theater_company").alias("id_theater"))
-        .agg(total(F.abs("global_price")).alias("owed"))
-    )
     standing = materialize(
         _exposed_companies(tables).select(
             "id_theater",
@@ -33,6 +28,7 @@ def default_cascade(tables: Tables) -> DataFrame:
             F.lit(0).cast(TOTAL).alias("lost"),
         )
     )
+    debts = materialize(_debts_among(tables.representation, standing))
     wave = 0
     while not (just_failed := standing.where(F.col("failed_round") == wave)).isEmpty():
         wave += 1
@@ -51,6 +47,17 @@ def default_cascade(tables: Tables) -> DataFrame:
     return standing.where(F.isnotnull("failed_round"))
 
 
+def _debts_among(performances: DataFrame, companies: DataFrame) -> DataFrame:
+    """What each ``host`` among the companies has ``owed`` each producer among them for its visits."""
+    return (
+        performances.where(~at_home())
+        .groupBy(F.col("id_theater_hall").alias("host"), F.col("id_theater_company").alias("id_theater"))
+        .agg(total(F.abs("global_price")).alias("owed"))
+        .join(companies, "id_theater", "left_semi")
+        .join(companies.select(F.col("id_theater").alias("host")), "host", "left_semi")
+    )
+
+
 def _exposed_companies(tables: Tables) -> DataFrame:
     """The balance of each company that would be in the red if no host paid; the others can't fail."""
     gifts = tables.donation.select("id_theater", F.col("price_donation").alias("amount"))

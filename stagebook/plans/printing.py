@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from stagebook.functions.text import sentence
 from stagebook.operators.joins import union_all
 from stagebook.reports import queries as reports
+from stagebook.reports.ticketing import tickets_by_price_and_by_tariff
 from stagebook.session import concurrently
+from stagebook.sources.books import open_tables
 from stagebook.sources.text_files import publish_lines
 
 _PERFORMANCE = "{show_label} by {company_label} on {dat:dd-MM-yyyy}"
@@ -49,29 +51,39 @@ WORDINGS = {
 }
 STANDARD_REPORTS = {report.__name__: report for report in WORDINGS}
 
+# These two need the same join, the costliest of the run, so they are made together.
+_DISTRIBUTIONS = ("tickets_by_price", "tickets_by_tariff")
 
-def print_report(
-    spark: SparkSession, data_dir: str, folder: str, name: str, parameters: Mapping[str, object]
-) -> DataFrame:
-    """Publish a standard report in ``<folder>/<name>`` and return its lines as read back.
 
-    The report uses those of the ``parameters`` that it takes, and its standard values otherwise.
-    """
-    report = STANDARD_REPORTS[name]
-    taken = inspect.signature(report).parameters
-    rows = report(spark, data_dir, **{key: value for key, value in parameters.items() if key in taken})
-    return publish_lines(rows.select(sentence(WORDINGS[report])), f"{folder}/{name}")
+def print_report(name: str, rows: DataFrame, folder: str) -> DataFrame:
+    """Publish the rows of a standard report in ``<folder>/<name>``, and return its lines as read back."""
+    return publish_lines(rows.select(sentence(WORDINGS[STANDARD_REPORTS[name]])), f"{folder}/{name}")
 
 
 def print_reports(
     spark: SparkSession, data_dir: str, folder: str, names: Sequence[str], parameters: Mapping[str, object]
 ) -> DataFrame:
-    """Publish several standard reports side by side, and count the lines of each as read back."""
+    """Run and publish standard reports side by side, and count the lines of each as read back.
+
+    A report uses those of the ``parameters`` that it takes, and its standard values otherwise.
+    """
     if unknown := sorted(set(names) - set(STANDARD_REPORTS)):
         raise ValueError(f"no standard report is named {', '.join(unknown)}")
 
-    def publish(name: str) -> DataFrame:
-        lines = print_report(spark, data_dir, folder, name, parameters)
-        return lines.select(F.lit(name).alias("report"), F.count("*").alias("n_lines"))
+    def run(name: str) -> DataFrame:
+        report = STANDARD_REPORTS[name]
+        taken = inspect.signature(report).parameters
+        return report(spark, data_dir, **{key: value for key, value in parameters.items() if key in taken})
+
+    def publish(result: tuple[str, DataFrame]) -> DataFrame:
+        name, rows = result
+        return print_report(name, rows, folder).select(F.lit(name).alias("report"), F.count("*").alias("n_lines"))
+
+    def run_and_publish(group: tuple[str, ...]) -> DataFrame:
+        shared = group == _DISTRIBUTIONS
+        results = tickets_by_price_and_by_tariff(open_tables(spark, data_dir)) if shared else map(run, group)
+        return union_all(concurrently(spark, publish, zip(group, results)))
 
-    return union_all(concurrently(spark, publish, dict.fromkeys(names)))
+    together = _DISTRIBUTIONS if set(_DISTRIBUTIONS) <= set(names) else ()
+    groups = dict.fromkeys(together if name in together else (name,) for name in names)
+    return union_all(concurrently(spark, run_and_publish, groups))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagebook.accounting.postings import BOX_OFFICE, DONATION, PERFORMANCE_KINDS
 from stagebook.plans import budgets, exchange, intake, loading, printing, replay
-from stagebook.reports.queries import PERIOD_START, TOUR_END
+from stagebook.reports.queries import PERIOD_START, TOUR_END, tour_cities
 from stagebook.rules.bookings import performances_of
 from stagebook.sources.books import Books, open_tables
 from stagebook.sources.folders import scratch_folder
@@ -137,8 +137,8 @@ def tour_report_lines(
     company: str | None = None,
 ) -> DataFrame:
     """Publish the tour report as text, one sentence per company, date, city and show."""
-    parameters = {"start": start, "end": end, "company": company}
-    return printing.print_report(spark, data_dir, target or scratch_folder(spark), "tour_cities", parameters)
+    stops = tour_cities(spark, data_dir, start=start, end=end, company=company)
+    return printing.print_report("tour_cities", stops, target or scratch_folder(spark))
 
 
 def report_run(

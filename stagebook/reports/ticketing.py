@@ -12,7 +12,8 @@ from stagebook.functions.amounts import total
 from stagebook.operators.joins import lookup
 from stagebook.operators.labels import billings, by_producer, companies, rooms
 from stagebook.operators.seats import sales_per_performance
-from stagebook.sources.schemas import ROOM_KEY, SHOW_KEY
+from stagebook.sources.folders import materialize
+from stagebook.sources.schemas import ROOM_KEY, SHOW_KEY, TICKET_SHOW
 from stagebook.sources.tables import Tables
 
 
@@ -24,26 +25,34 @@ def ticket_prices_on(seats: DataFrame, day: date) -> DataFrame:
 
 def tickets_by_price(tables: Tables) -> DataFrame:
     """The number of tickets per show label, company label, date and seat price."""
-    return _ticket_distribution(tables, "price_ticket", ticket_columns=[])
+    return _distribution(tables, _ticket_counts(tables, "price_ticket"), "price_ticket")
 
 
 def tickets_by_tariff(tables: Tables) -> DataFrame:
     """The number of tickets per show label, company label, date and tariff label."""
-    return _ticket_distribution(tables, "label_ticket", ticket_columns=["label_ticket"])
+    return _distribution(tables, _ticket_counts(tables, "label_ticket"), "label_ticket")
 
 
-def _ticket_distribution(tables: Tables, by: str, ticket_columns: list[str]) -> DataFrame:
-    """Count seats by one column. A seat counts once for each price that its ticket was issued at."""
+def tickets_by_price_and_by_tariff(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """Both of those reports for the cost of one match between seats and tickets."""
+    counts = materialize(_ticket_counts(tables, "price_ticket", "label_ticket"))
+    return _distribution(tables, counts, "price_ticket"), _distribution(tables, counts, "label_ticket")
+
+
+def _ticket_counts(tables: Tables, *by: str) -> DataFrame:
+    """Count seats per show, date and ``by``. A seat counts once for each price its ticket was issued at."""
     ticket = ["id_ticket", *SHOW_KEY]
-    issues = by_producer(tables.tickets).groupBy(*ticket, *ticket_columns).agg(F.count("*").alias("n_tickets"))
-    n_tickets = F.sum("n_tickets").alias("n_tickets")
+    of_ticket = [column for column in by if column not in TICKET_SHOW.columns]
+    issues = by_producer(tables.tickets).groupBy(*ticket, *of_ticket).agg(F.count("*").alias("issues"))
+    matched = lookup(tables.ticket_show, issues, ticket)
+    return matched.groupBy(*SHOW_KEY, "dat", *by).agg(F.sum("issues").alias("n_tickets"))
+
+
+def _distribution(tables: Tables, counts: DataFrame, by: str) -> DataFrame:
     return (
-        lookup(tables.ticket_show, issues, ticket)
-        .groupBy(*SHOW_KEY, "dat", by)
-        .agg(n_tickets)
-        .join(billings(tables), list(SHOW_KEY))
+        counts.join(billings(tables), list(SHOW_KEY))
         .groupBy("show_label", "company_label", "dat", by)
-        .agg(n_tickets)
+        .agg(F.sum("n_tickets").alias("n_tickets"))
         .orderBy(F.desc_nulls_first("show_label"), F.desc_nulls_first(by), "company_label", "dat")
     )
 

@@ -160,7 +160,7 @@ class Books:
         return scattered
 
     def unused_folders(self) -> list[str]:
-        """Folders left by replaced tables and failed jobs, for a retention job to deal with."""
+        """Folders of replaced tables and of jobs that haven't committed, failed or still running."""
         parts = [part for listed in self._parts.values() for part in listed]
         used = {path.split("/passed=")[0] for path in self._paths(parts)}
         written = self._locate("[!_]*/" + "[0-9a-f]" * len(unique_name())).matches()
