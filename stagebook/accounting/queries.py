@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagebook.accounting import contagion, ledger, postings
 from stagebook.functions.fares import FULL_FARE
-from stagebook.reports.queries import EXPECTED_REVENUE
 from stagebook.sources.books import open_tables
+from stagebook.standard import EXPECTED_REVENUE
 
 
 def performance_postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagebook.catalog import QUERIES, Query
 from stagebook.plans.loading import append_validated
+from stagebook.registry import QUERIES, Query
 from stagebook.session import build_session
 from stagebook.sources.books import Books, open_tables
 from stagebook.sources.schemas import STORED_TABLES
@@ -23,6 +23,22 @@ from stagebook.sources.warehouse import save_to_catalog
 
 SHOWN_ROWS = 50
 
+OPTION_HELP = {
+    "target": "the folder to write to",
+    "start": "first day of the period, as YYYY-MM-DD",
+    "end": "last day of the period",
+    "day": "day of the performances, as YYYY-MM-DD",
+    "show": "only shows with this title",
+    "company": "only producers with this label",
+    "theater": "only hosts with this label",
+    "price": "price of a seat",
+    "k": "how many to list or form",
+    "cutoff": "first day to predict; the model learns from the days before it",
+    "months_per_step": "months to play between two commits",
+    "files_per_batch": "the most files of a table that one batch takes",
+    "every": "keep running, and look for new files at this interval, such as '1 minute'",
+}
+
 
 def sql(spark: SparkSession, data_dir: str, *, statement: str) -> DataFrame:
     """Run a Spark SQL statement over the tables."""
@@ -103,7 +119,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, hint: type, default:
     else:
         settings = {"type": _READERS[hint]}
     required = default is inspect.Parameter.empty
-    note = None if required or default is None else f"default: {default}"
+    note = OPTION_HELP.get(name, "") + ("" if required or default is None else f" (default: {default})")
     flag = "--" + name.replace("_", "-")
     parser.add_argument(flag, required=required, default=argparse.SUPPRESS, help=note, **settings)
 

@@ -19,12 +19,10 @@ from stagebook.models.recommendations import Recommender, count_hits
 from stagebook.session import concurrently
 from stagebook.sources.books import open_tables
 from stagebook.sources.folders import Location, publishing, scratch_folder
+from stagebook.standard import FEED_YEAR, LEARN_BEFORE
 
 logger = logging.getLogger(__name__)
 
-LEARN_BEFORE = date(2021, 1, 1)
-COMING_YEAR = 2022
-
 
 def attendance_forecast(
     spark: SparkSession, data_dir: str, *, target: str | None = None, cutoff: date = LEARN_BEFORE
@@ -45,7 +43,7 @@ def host_loss_risk(
 
 
 def show_recommendations(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, year: int = COMING_YEAR, k: int = 5
+    spark: SparkSession, data_dir: str, *, target: str | None = None, year: int = FEED_YEAR, k: int = 5
 ) -> DataFrame:
     """Choose the shows of a coming year to offer each customer."""
     tables = open_tables(spark, data_dir)

@@ -15,14 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagebook.accounting.postings import BOX_OFFICE, DONATION, PERFORMANCE_KINDS
 from stagebook.plans import budgets, exchange, intake, loading, printing, replay
-from stagebook.reports.queries import PERIOD_START, TOUR_END, tour_cities
+from stagebook.reports.queries import tour_cities
 from stagebook.rules.bookings import performances_of
 from stagebook.sources.books import Books, open_tables
 from stagebook.sources.folders import scratch_folder
 from stagebook.sources.schemas import BOOKING_FEED, TICKET_FEED
-
-YEAR_ENDS = (date(2021, 1, 1), date(2022, 1, 1))
-FEED_YEAR = 2022
+from stagebook.standard import CLOSING_DATES, FEED_YEAR, PERIOD_START, TOUR_END
 
 
 def load_database(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -101,7 +99,7 @@ def donation_budget_update(spark: SparkSession, data_dir: str, *, target: str |
 
 
 def month_end_close(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, run_dates: Sequence[date] = YEAR_ENDS
+    spark: SparkSession, data_dir: str, *, target: str | None = None, run_dates: Sequence[date] = CLOSING_DATES
 ) -> DataFrame:
     """On each run date, credit hosts with the ticket money of the finished months not yet credited."""
     books = Books(spark, target, data_dir)

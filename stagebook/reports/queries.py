@@ -24,14 +24,7 @@ from stagebook.reports import (
     touring,
 )
 from stagebook.sources.books import open_tables
-
-PERIOD_START = date(2012, 2, 29)
-TOUR_END = date(2021, 4, 17)
-CHART_END = date(2018, 4, 17)
-PRICE_DAY = date(2021, 8, 30)
-HOME_DAY = date(2019, 7, 23)
-VISIT_DAY = date(2020, 3, 6)
-EXPECTED_REVENUE = Decimal(2000)
+from stagebook.standard import CHART_END, EXPECTED_REVENUE, HOME_DAY, PERIOD_START, PRICE_DAY, TOUR_END, VISIT_DAY
 
 
 def tour_cities(

@@ -10,8 +10,7 @@ from stagebook.rules import audits, bookings, pricing, sales
 from stagebook.rules.verdicts import is_accepted
 from stagebook.sources.books import open_tables
 from stagebook.sources.schemas import REPRESENTATION, SHOW_KEY
-
-STORED_AS_OF = date(2022, 1, 1)
+from stagebook.standard import STORED_AS_OF
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

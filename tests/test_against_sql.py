@@ -2,7 +2,7 @@
 
 import pytest
 
-from stagebook.catalog import QUERIES
+from stagebook.registry import QUERIES
 from tests.support import assert_matches_sql, sql_of
 
 EXACT = [name for name, query in QUERIES.items() if sql_of(query)]

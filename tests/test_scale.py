@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagebook.accounting import queries as accounting
-from stagebook.catalog import QUERIES
 from stagebook.cli import main
 from stagebook.operators.joins import lookup
 from stagebook.operators.ordering import number_rows, top_per_group
+from stagebook.registry import QUERIES
 from stagebook.reports import queries as reports
 from stagebook.rules import queries as rules
 from stagebook.session import temporary_settings
