@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from stagebook.functions.amounts import at_home, producer_net, staging_costs
 from stagebook.functions.conditions import equal_to
 from stagebook.functions.fares import FULL_FARE
-from stagebook.operators.joins import keep_found, lookup
+from stagebook.operators.joins import lookup
 from stagebook.operators.labels import billings, rooms
 from stagebook.operators.ordering import top_per_group
 from stagebook.sources.schemas import AMOUNTS, SHOW_KEY, TOTAL
 from stagebook.sources.tables import Tables
 
 _LABELS = ("show_label", "company_label")
-_HALL = ("id_theater_hall",)
+_HALL = "id_theater_hall"
 
 
 def sold_out_home(
@@ -38,9 +38,8 @@ def sold_out_home(
     price: Decimal = FULL_FARE,
 ) -> DataFrame:
     """A company's balance for a performance in its own hall, if every seat sold at ``price``."""
-    performances = _billed(tables, at_home() & equal_to(dat=day), show, company)
     full_houses = (
-        lookup(performances, _room_counts(tables), _HALL)
+        _performances(tables, at_home() & equal_to(dat=day), _room_counts(tables), show, company)
         .groupBy(*_LABELS, "dat", "com_fees_per_rep", "prod_costs")
         .agg(_full_house(price))
     )
@@ -51,7 +50,7 @@ def sold_out_touring(
     tables: Tables, show: str | None = None, company: str | None = None, day: date | None = None
 ) -> DataFrame:
     """A producer's balance for an away performance. The ticket money goes to the host."""
-    performances = keep_found(_billed(tables, ~at_home() & equal_to(dat=day), show, company), rooms(tables), _HALL)
+    performances = _performances(tables, ~at_home() & equal_to(dat=day), _room_counts(tables), show, company)
     visits = performances.select(*_LABELS, "dat", *AMOUNTS).distinct()
     return _with_balance(visits, producer_net(), [*_LABELS, "dat"])
 
@@ -64,9 +63,8 @@ def sold_out_host(
     price: Decimal = FULL_FARE,
 ) -> DataFrame:
     """A host's balance for a visit by the producer ``company``, if every seat sold at ``price``."""
-    performances = _billed(tables, ~at_home() & equal_to(dat=day), show, company)
     full_houses = (
-        lookup(performances, _room_counts(tables, "hall_label"), _HALL)
+        _performances(tables, ~at_home() & equal_to(dat=day), _room_counts(tables, "hall_label"), show, company)
         .groupBy(*_LABELS, "dat", "hall_label", "global_price")
         .agg(_full_house(price))
     )
@@ -75,9 +73,9 @@ def sold_out_host(
 
 def actual_home(tables: Tables, day: date, show: str | None = None, company: str | None = None) -> DataFrame:
     """Each home show's balance: its hall's takings of ``day`` against its costliest performances."""
-    halls = _takings_on(tables, day).join(_room_counts(tables), *_HALL)
+    halls = _takings_on(tables, day).join(_room_counts(tables), _HALL)
     by_costs = (
-        lookup(_billed(tables, at_home(), show, company), halls, _HALL)
+        _performances(tables, at_home(), halls, show, company)
         .groupBy(*_LABELS, "com_fees_per_rep", "prod_costs")
         .agg(_real_house())
     )
@@ -87,9 +85,9 @@ def actual_home(tables: Tables, day: date, show: str | None = None, company: str
 
 def actual_touring(tables: Tables, day: date, show: str | None = None, company: str | None = None) -> DataFrame:
     """Each touring show's worst producer balance, among the halls that had seats on ``day``."""
-    halls = _takings_on(tables, day).join(_room_counts(tables), *_HALL)
+    halls = _takings_on(tables, day).join(_room_counts(tables), _HALL)
     worst = (
-        lookup(_billed(tables, ~at_home(), show, company), halls, _HALL, "left_semi")
+        _performances(tables, ~at_home(), halls, show, company)
         .groupBy(*_LABELS)
         .agg(F.min(producer_net()).alias("net"))
     )
@@ -100,10 +98,10 @@ def actual_host(tables: Tables, day: date, show: str | None = None, company: str
     """For each touring show, the balance of the host that paid most for it, on its takings of ``day``."""
     first_label = F.asc_nulls_last("hall_label")
     # Equal prices go to the first hall label, so a hall's other labels can never be the answer.
-    named_rooms = top_per_group(_room_counts(tables, "hall_label"), _HALL, [first_label], 1)
-    halls = _takings_on(tables, day).join(named_rooms, *_HALL)
+    named_rooms = top_per_group(_room_counts(tables, "hall_label"), [_HALL], [first_label], 1)
+    halls = _takings_on(tables, day).join(named_rooms, _HALL)
     by_price = (
-        lookup(_billed(tables, ~at_home(), show, company), halls, _HALL)
+        _performances(tables, ~at_home(), halls, show, company)
         .groupBy(*_LABELS, "hall_label", "global_price")
         .agg(_real_house())
     )
@@ -113,16 +111,18 @@ def actual_host(tables: Tables, day: date, show: str | None = None, company: str
     )
 
 
-def _billed(tables: Tables, chosen: Column, show: str | None, company: str | None) -> DataFrame:
-    return tables.representation.where(chosen).join(billings(tables, show, company), list(SHOW_KEY))
+def _performances(tables: Tables, chosen: Column, halls: DataFrame, show: str | None, company: str | None) -> DataFrame:
+    """The chosen performances in these halls. The labels, which can be long, are joined last."""
+    in_halls = lookup(tables.representation.where(chosen), halls, [_HALL])
+    return in_halls.join(billings(tables, show, company), list(SHOW_KEY))
 
 
 def _room_counts(tables: Tables, *columns: str) -> DataFrame:
-    return rooms(tables).groupBy(*_HALL, *columns).agg(F.count("*").alias("rooms"))
+    return rooms(tables).groupBy(_HALL, *columns).agg(F.count("*").alias("rooms"))
 
 
 def _takings_on(tables: Tables, day: date) -> DataFrame:
-    return tables.ticket_show.where(F.col("dat") == day).groupBy(*_HALL).agg(F.sum("price_ticket").alias("takings"))
+    return tables.ticket_show.where(F.col("dat") == day).groupBy(_HALL).agg(F.sum("price_ticket").alias("takings"))
 
 
 def _full_house(price: Decimal) -> Column:
