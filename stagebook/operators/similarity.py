@@ -1,4 +1,9 @@
-"""Pairs of sets with a large Jaccard overlap, found by min-hashing (Broder, 1997)."""
+"""Pairs of sets with a large Jaccard overlap, found by min-hashing (Broder, 1997).
+
+Sets are never paired through a shared member. They meet in a bucket only if, under one of many hash
+functions, both their lowest and their highest member agree. That takes two shared members, so one
+that belongs to every set makes no candidates. Bounded sketches then measure each candidate.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +14,6 @@ from pyspark.sql import functions as F
 
 from stagebook.operators.joins import lookup
 from stagebook.operators.ordering import group_limit
-from stagebook.session import concurrently
 from stagebook.sources.folders import materialize
 
 # Sketches hold up to 2**14 members exactly, and estimate larger sets to within about 1%.
@@ -18,7 +22,7 @@ SKETCH_BITS = 14
 # How many hash functions one aggregation row covers; a wider row would leave generated code.
 _BANDS_PER_ROW = 16
 
-# A bucket's sets are paired in tiles of about this many by this many, each under a join key of its own.
+# A bucket with more sets than this is crowded, and is paired in tiles of about this many by this many.
 _TILE_SIDE = 100
 
 
@@ -26,24 +30,18 @@ def overlapping_sets(members: DataFrame, threshold: float, min_size: int, recall
     """Pairs of sets whose intersection is at least ``threshold`` of their union.
 
     ``members`` has a bigint ``member`` per ``set_id``, repeats allowed. Sets under ``min_size``
-    members are left out. The result has set_a < set_b, their exact sizes and the overlap. A pair of
-    large sets right at the threshold is found with probability ``recall``, and a pair well above it
-    almost surely.
-
-    Sets are never paired through a shared member. They meet only if, under one of many hash
-    functions, both their lowest and their highest member agree. That takes two shared members, so
-    one that belongs to every set makes no candidates. Bounded sketches then measure each candidate.
+    members are left out. The result has set_a < set_b, their exact sizes and the overlap. An
+    ordinary pair right at the threshold is found with about the probability ``recall``, and any pair
+    at one and a half times the threshold with a higher one.
     """
     if not (0 < threshold <= 1 and min_size * threshold > 1):
         raise ValueError("threshold must lie in (0, 1], and a pair at the threshold must share two members")
     members = _clustered_by_set(members, min_size)
-    sketches = members.groupBy("set_id", "size").agg(F.theta_sketch_agg("member", SKETCH_BITS).alias("sketch"))
-    bands = math.ceil(-math.log(1 - recall) / threshold**2)
-    sets, signatures = concurrently(members.sparkSession, materialize, [sketches, _signatures(members, bands)])
+    sets = materialize(members.groupBy("set_id", "size").agg(F.theta_sketch_agg("member", SKETCH_BITS).alias("sketch")))
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     combined = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
     return (
-        _candidates(signatures)
+        candidate_pairs(members, threshold, recall)
         .join(sets.toDF("set_a", "size_a", "sketch_a"), "set_a")
         .join(sets.toDF("set_b", "size_b", "sketch_b"), "set_b")
         .select("set_a", "set_b", "size_a", "size_b", F.least(shared / combined, F.lit(1.0)).alias("overlap"))
@@ -51,6 +49,15 @@ def overlapping_sets(members: DataFrame, threshold: float, min_size: int, recall
     )
 
 
+def candidate_pairs(members: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """The distinct pairs set_a < set_b that are worth measuring, from distinct members."""
+    bands = math.ceil(-math.log(1 - recall) / threshold**2)
+    buckets = _shared_buckets(materialize(_signatures(members, bands)))
+    if not buckets.where(F.col("sets") > _TILE_SIDE).isEmpty():
+        buckets = _shared_buckets(materialize(_without_chance_crowds(buckets, members, threshold)))
+    return _pairs_by_tile(buckets).distinct()
+
+
 def _clustered_by_set(members: DataFrame, min_size: int) -> DataFrame:
     """The distinct members of the sets that are large enough, with their set's size.
 
@@ -77,24 +84,42 @@ def _signatures(members: DataFrame, bands: int) -> DataFrame:
     )
 
 
-def _candidates(signatures: DataFrame) -> DataFrame:
-    """The distinct pairs of sets that share a signature.
+def _shared_buckets(signatures: DataFrame) -> DataFrame:
+    """The signatures that several sets have, with the number of those ``sets``.
 
-    Copies of one set share all their signatures, so buckets with the same sets count only once. A
-    bucket that is large all the same is cut into tiles, which spreads its pairs over many tasks.
+    Copies of one set share all their signatures, so buckets with the same sets are kept only once.
     """
-    buckets = (
+    kept = (
         signatures.groupBy("signature")
         .agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("content"))
         .where(F.col("sets") > 1)
         .groupBy("sets", "content")
         .agg(F.min("signature").alias("signature"))
     )
+    return materialize(signatures.join(kept, "signature").select("set_id", "signature", "sets"))
+
+
+def _without_chance_crowds(buckets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Take each set out of the crowded buckets that only its most widespread members put it in.
+
+    A few members that belong to nearly every set would otherwise bring nearly all sets together. As
+    in prefix filtering (Chaudhuri, Ganti and Kaushik, 2006), the most widespread ``threshold`` share
+    of a set can't make an overlap beyond the threshold, so a real partner also shares rarer members
+    and meets the set in their buckets. No bucket has more sets than either of its members reaches.
+    """
+    reaches = members.groupBy("member").agg(F.count("*").alias("reach"))
+    usual = F.percentile_approx("reach", 1 - threshold).alias("usual_reach")
+    limited = lookup(buckets, lookup(members, reaches, ["member"]).groupBy("set_id").agg(usual), ["set_id"])
+    return limited.where(F.col("sets") <= F.greatest("usual_reach", F.lit(_TILE_SIDE))).select("set_id", "signature")
+
+
+def _pairs_by_tile(buckets: DataFrame) -> DataFrame:
+    """Pair the sets of each bucket. Each tile has its own join key, so a crowd spreads over many tasks."""
     tiles = F.ceil(F.col("sets") / _TILE_SIDE)
-    placed = signatures.join(buckets, "signature").select(
+    placed = buckets.select(
         "set_id", "signature", F.pmod(F.xxhash64("set_id"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
     )
     across = placed.toDF("set_a", "signature", "row", "column")
     down = placed.toDF("set_b", "signature", "column", "row")
     pairs = across.join(down.hint("merge"), ["signature", "row", "column"])
-    return pairs.where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
+    return pairs.where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b")

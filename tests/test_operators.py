@@ -13,7 +13,7 @@ from stagebook.operators.joins import drop_found, in_range_of, keep_found, looku
 from stagebook.operators.matching import first_come_first_served
 from stagebook.operators.ordering import GROUP_LIMIT_SETTING, has_large_group, scan_in_order
 from stagebook.operators.pagerank import pagerank
-from stagebook.operators.similarity import overlapping_sets
+from stagebook.operators.similarity import candidate_pairs, overlapping_sets
 from stagebook.session import temporary_settings
 from tests.support import bag
 
@@ -140,6 +140,15 @@ def test_overlapping_sets_are_found_and_a_member_of_all_sets_pairs_none(spark):
     assert bag(overlapping_sets(members, threshold=0.1, min_size=20)) == bag(expected)
 
 
+def test_two_members_of_all_sets_do_not_make_all_pairs_candidates(spark):
+    own = spark.range(3000 * 18).selectExpr("id % 3000 AS set_id", "id AS member")
+    everywhere = spark.range(3000 * 2).selectExpr("id % 3000", "-1 - id DIV 3000")
+    between_neighbours = spark.range(200 * 5).selectExpr("id % 200", "1000000 + id DIV 2")
+    pairs = bag(candidate_pairs(own.union(everywhere).union(between_neighbours), threshold=0.1, recall=0.98))
+    assert pairs >= bag((n, n + 1) for n in range(0, 200, 2))
+    assert len(pairs) < 0.02 * 3000**2 / 2
+
+
 def test_many_copies_of_one_set_are_all_paired_exactly_once(spark):
     members = spark.range(250 * 20).selectExpr("id % 250 AS set_id", "id DIV 250 AS member")
     pairs = overlapping_sets(members, threshold=0.1, min_size=20)
