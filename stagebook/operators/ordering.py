@@ -45,9 +45,24 @@ def scan_in_order(
     slices before it carry over. The result is the same either way.
     """
     sums, previous = sums or {}, previous or {}
-    if split:
-        return _scan_in_slices(rows, keys, order, sums, previous)
-    return rows.withColumns(_window_columns(keys, order, sums, previous))
+    if not split:
+        return rows.withColumns(_window_columns(keys, order, sums, previous))
+    local = _window_columns(["_piece"], ["_row"], sums, previous)
+    opens_slice = F.col("_row") == F.col("_first_row")
+    return _in_slices(rows, keys, order, sums, previous).select(
+        *rows.columns,
+        *((F.col("_carried")[name] + local[name]).alias(name) for name in sums),
+        *(F.when(opens_slice, F.col("_carried")[name]).otherwise(local[name]).alias(name) for name in previous),
+    )
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, *, split: bool) -> DataFrame:
+    """Number each group's rows from 1. See ``scan_in_order`` for ``split``."""
+    count = {name: F.lit(1)}
+    if not split:
+        return scan_in_order(rows, keys, order, split=False, sums=count)
+    number = F.col("_carried")[name] + F.col("_row") - F.col("_first_row") + 1
+    return _in_slices(rows, keys, order, count, {}).select(*rows.columns, number.alias(name))
 
 
 def _window_columns(
@@ -60,44 +75,34 @@ def _window_columns(
     }
 
 
-def _scan_in_slices(
+def _in_slices(
     rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, Column], previous: Mapping[str, Column]
 ) -> DataFrame:
-    # Range bounds come from sampling, so the slices are written down before they are read twice.
-    sliced = materialize(
+    """Sort the rows into slices of at most ``group_limit``. A ``_piece`` is one group's part of a slice.
+
+    ``_row`` counts up in a piece from its ``_first_row``. ``_carried`` holds the sums over the
+    group's earlier pieces and the values of their last row.
+    """
+    # Range bounds come from sampling, so the sorted rows are written down before they are read twice.
+    in_order = materialize(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+        .withColumn("_row", F.monotonically_increasing_id())
     )
-    per_slice = sliced.groupBy(*keys, "_slice").agg(
+    sliced = in_order.withColumn("_slice", F.col("_row") - F.col("_row") % group_limit(rows))
+    pieces = sliced.groupBy(*keys, "_slice").agg(
         F.min("_row").alias("_first_row"),
         *(F.sum(value).alias(name) for name, value in sums.items()),
         *(F.max_by(value, "_row").alias(name) for name, value in previous.items()),
     )
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_slice.select(
-        F.struct("_slice", *keys).alias("_piece"),
-        "_first_row",
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_carried_{name}") for name in sums),
-        *(F.lag(name).over(slices).alias(f"_carried_{name}") for name in previous),
-    )
-    local = _window_columns(["_piece"], ["_row"], sums, previous)
-    opens_slice = F.col("_row") == F.col("_first_row")
-    return (
-        sliced.withColumn("_piece", F.struct("_slice", *keys))
-        .join(carried, "_piece")
-        .select(
-            *rows.columns,
-            *((F.col(f"_carried_{name}") + local[name]).alias(name) for name in sums),
-            *(F.when(opens_slice, F.col(f"_carried_{name}")).otherwise(local[name]).alias(name) for name in previous),
-        )
+    in_group = Window.partitionBy(*keys).orderBy("_slice")
+    earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(
+        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums),
+        *(F.lag(name).over(in_group).alias(name) for name in previous),
     )
-
-
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, *, split: bool) -> DataFrame:
-    """Number each group's rows from 1. See ``scan_in_order`` for ``split``."""
-    return scan_in_order(rows, keys, order, split=split, sums={name: F.lit(1)})
+    piece = F.struct("_slice", *keys).alias("_piece")
+    return sliced.select("*", piece).join(pieces.select(piece, "_first_row", carried.alias("_carried")), "_piece")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stagebook.operators.components import connected_components
 from stagebook.operators.joins import drop_found, in_range_of, keep_found, lookup, mark_found
 from stagebook.operators.matching import first_come_first_served
-from stagebook.operators.ordering import GROUP_LIMIT_SETTING, has_large_group, scan_in_order
+from stagebook.operators.ordering import GROUP_LIMIT_SETTING, has_large_group, number_rows, scan_in_order
 from stagebook.operators.pagerank import pagerank
 from stagebook.operators.similarity import candidate_pairs, overlapping_sets
 from stagebook.session import temporary_settings
@@ -49,6 +49,8 @@ def test_scanning_in_order_carries_sums_and_previous_values(spark, as_if_huge, s
         frame, ["key"], [F.desc("n")], split=split, sums={"total": F.col("value")}, previous={"before": F.col("tag")}
     )
     assert bag(scanned) == bag(expected)
+    places = [(*row, sum(key == row[0] and n >= row[1] for key, n, _, _ in rows)) for row in rows]
+    assert bag(number_rows(frame, ["key"], [F.desc("n")], "place", split=split)) == bag(places)
 
 
 def serve_one_by_one(requests):
