@@ -59,8 +59,13 @@ def booking_verdicts(books: Books) -> DataFrame:
 
 
 def amend_performance_costs(books: Books, requests: DataFrame) -> DataFrame:
-    """Merge the corrections among the requests into the schedule, and return it as written."""
-    return books.replace(REPRESENTATION, bookings.amend_costs(books.read(REPRESENTATION), requests))
+    """Merge the corrections among the requests into the schedule, and return it as written.
+
+    What a performance has already been charged to a budget stays as it is.
+    """
+    schedule = books.replace(REPRESENTATION, bookings.amend_costs(books.read(REPRESENTATION), requests))
+    books.append(DATES, new_dates(books, schedule))
+    return schedule
 
 
 def screen_sales(books: Books, feed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The list of known dates: every day of a performance, a seat or a payment in the books."""
+"""The list of known dates: every day of a performance, a seat or a payment written to the books."""
 
 from __future__ import annotations
 

@@ -53,7 +53,11 @@ WEEKLY_CHART = Table(
 
 
 def record_tickets(books: Books, sales: DataFrame) -> None:
-    """Judge new sales, and store a ticket, a payment and a seat, at list price, for each valid one."""
+    """Judge new sales, and store a ticket, a payment and a seat, at list price, for each valid one.
+
+    Unlike ``intake.record_sales``, this reads no stored seats or payments, which keeps a batch
+    short. One that was stored before its ticket shows up twice in ``ticket_reconciliation``.
+    """
     accepted = screen_sales(books, sales)
     payments = payments_of(accepted)
     books.append_all(

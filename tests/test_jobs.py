@@ -113,6 +113,7 @@ def test_an_older_correction_does_not_undo_a_newer_one(spark, tmp_path):
         return queries.amend_performance_costs(spark, source, target=str(tmp_path / "books")).first()
 
     assert [amend(seq, fees).com_fees_per_rep for seq, fees in [(5, -50), (4, -40), (6, -60)]] == [-50, -50, -60]
+    assert_dates_are_known(Books(spark, str(tmp_path / "books")))
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "messy_dir"])

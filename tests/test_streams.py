@@ -9,8 +9,9 @@ import pytest
 from stagebook import Books
 from stagebook.plans import intake
 from stagebook.plans.queries import load_database
-from stagebook.sources.schemas import PAYMENT_DATE, SOURCE_TABLES, TICKET_SHOW, TICKETS
-from stagebook.streaming import queries
+from stagebook.sources.schemas import PAYMENT_DATE, SOURCE_TABLES, TICKET_FEED, TICKET_SHOW, TICKETS
+from stagebook.streaming import queries, sales
+from stagebook.streaming.runner import StreamJob
 from tests.messy import messy_network
 from tests.support import assert_matches_sql, bag, sql_of, stopping_at_commit, write_rows, write_source
 
@@ -31,9 +32,10 @@ ARRIVALS = {
 
 def deliver(source: str, table: str, number: int, rows) -> None:
     file = Path(source) / f"{table}.parquet" / f"part-{number}.parquet"
-    write_rows(file, SOURCE_TABLES[table], rows)
-    arrived = 1_700_000_000 + number
-    os.utime(file, (arrived, arrived))
+    hidden, arrived = file.with_name("_arriving"), 1_700_000_000 + number
+    write_rows(hidden, SOURCE_TABLES[table], rows)
+    os.utime(hidden, (arrived, arrived))
+    hidden.replace(file)
 
 
 def in_batches(rows: list[dict], order: str | None) -> list[list[dict]]:
@@ -100,6 +102,19 @@ def test_an_alert_comes_in_the_batch_that_fills_the_hall(spark, tmp_path):
     assert alerts == [[], [], [(2, 9)], [(2, 9)]]
 
 
+def test_a_running_stream_picks_up_new_files_however_old_they_look(spark, tmp_path):
+    source = write_source(tmp_path)
+    job = StreamJob(spark, "prices", source, every="1 second")
+    running = job.start(job.follow(TICKET_FEED), sales.price_sales)
+    try:
+        for seq in (1, 2):
+            deliver(source, "ticket_feed", seq, [(seq, "2022-06-01 12:00", "2022-06-01", seq, None, 20, 1, 1, 1, 10)])
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert bag(job.books().read(sales.PRICED_SALES).select("seq", "price_paid")) == bag([(1, 10), (2, 14)])
+
+
 def test_a_stream_starts_afresh_in_reloaded_books(spark, tmp_path):
     source = write_source(tmp_path / "source", ticket_feed=[(1, "2022-06-01 12:00", None, 1, None, 25, 1, 1)])
     target = str(tmp_path / "books")
