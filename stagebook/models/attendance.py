@@ -19,24 +19,34 @@ FACTORS = (("id_theater_hall",), ("weekday",), ("month",), SHOW_KEY)
 
 @dataclass(frozen=True)
 class AttendanceModel:
-    """The share of a hall that gets sold, and the mean price of a seat."""
+    """The share of a hall that gets sold, the same share over all halls, and the mean price of a seat."""
 
     load: AdditiveEffects
+    overall_load: float
     mean_price: float
 
     @classmethod
-    def fit(cls, performances: DataFrame, seats: DataFrame) -> AttendanceModel:
-        """Learn the load from the performances and the price from all the seats given."""
-        history = with_sales(performances.where(F.col("hall_capacity") > 0).select(*PERFORMANCE_KEY), seats)
-        loads = _with_calendar(history).withColumn("load", _as_share(F.col("seats_sold") / F.col("hall_capacity")))
-        mean_price = seats.agg(F.try_divide(F.sum("price_ticket").cast("double"), F.count("*"))).first()[0]
-        return cls(AdditiveEffects.fit(materialize(loads), "load", FACTORS), mean_price or 0.0)
+    def fit(cls, history: DataFrame) -> AttendanceModel:
+        """Learn from a ``sales_history``: loads from what was scheduled, and the price from all seats."""
+        sold, capacity, scheduled = F.col("seats_sold"), F.col("hall_capacity"), F.col("scheduled")
+        overall_load, mean_price = history.agg(
+            F.try_divide(F.sum(F.when(scheduled, sold)), F.sum(F.when(scheduled, capacity))),
+            F.try_divide(F.sum("takings").cast("double"), F.sum(sold)),
+        ).first()
+        loads = _with_calendar(history.where(scheduled & (capacity > 0))).withColumn("load", _as_share(sold / capacity))
+        return cls(AdditiveEffects.fit(loads, "load", FACTORS), overall_load or 0.0, mean_price or 0.0)
 
     def predict(self, performances: DataFrame) -> DataFrame:
-        """Add predicted_seats, from 0 to the capacity, and expected_revenue."""
+        """Add predicted_seats, from 0 to the capacity, their expected_revenue, and baseline_seats.
+
+        The baseline fills every hall to the overall load.
+        """
         seats = _as_share(F.col("load")) * F.greatest("hall_capacity", F.lit(0))
         return self.load.predict(_with_calendar(performances), "load").select(
-            *performances.columns, seats.alias("predicted_seats"), (seats * self.mean_price).alias("expected_revenue")
+            *performances.columns,
+            seats.alias("predicted_seats"),
+            (seats * self.mean_price).alias("expected_revenue"),
+            (F.col("hall_capacity") * self.overall_load).alias("baseline_seats"),
         )
 
 
@@ -46,28 +56,32 @@ def before(cutoff: date) -> Column:
 
 
 def year_from(cutoff: date) -> Column:
-    """The days that a model is judged on."""
+    """The days that a model is evaluated on."""
     return ~before(cutoff) & (F.col("dat") < F.add_months(F.lit(cutoff), 12))
 
 
+def sales_history(tables: Tables, cutoff: date) -> DataFrame:
+    """The performances before the cutoff that were ``scheduled`` or sold, with their sales.
+
+    It is written down, so that all of learning needs just one pass over the seats.
+    """
+    schedule = tables.representation.where(before(cutoff)).withColumn("scheduled", F.lit(True))
+    return materialize(with_sales(schedule, tables.ticket_show.where(before(cutoff)), "full"))
+
+
 def attendance_forecast(tables: Tables, cutoff: date) -> DataFrame:
-    """predicted_seats and expected_revenue from ``cutoff`` on, learned from the days before it alone."""
-    model = AttendanceModel.fit(tables.representation.where(before(cutoff)), tables.ticket_show.where(before(cutoff)))
+    """The predictions for the performances from ``cutoff`` on, learned from the days before it alone."""
+    model = AttendanceModel.fit(sales_history(tables, cutoff))
     return model.predict(tables.representation.where(~before(cutoff)).select(*PERFORMANCE_KEY))
 
 
 def forecast_errors(tables: Tables, cutoff: date, forecast: DataFrame) -> dict[str, float | None]:
-    """Mean absolute errors, in seats, over the year from ``cutoff``.
-
-    The baseline fills every hall to the share of all seats on offer that sold before the cutoff.
-    """
-    past = with_sales(tables.representation.where(before(cutoff)), tables.ticket_show.where(before(cutoff)))
-    overall_load = past.agg(F.try_divide(F.sum("seats_sold"), F.sum("hall_capacity"))).first()[0] or 0.0
+    """The mean absolute errors of the model and the baseline, in seats, over the year from ``cutoff``."""
     outcomes = with_sales(forecast.where(year_from(cutoff)), tables.ticket_show.where(year_from(cutoff)))
     errors = outcomes.agg(
         F.count("*").alias("performances"),
         F.avg(F.abs(F.col("predicted_seats") - F.col("seats_sold"))).alias("model_error"),
-        F.avg(F.abs(F.col("hall_capacity") * overall_load - F.col("seats_sold"))).alias("baseline_error"),
+        F.avg(F.abs(F.col("baseline_seats") - F.col("seats_sold"))).alias("baseline_error"),
     )
     return errors.first().asDict()
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagebook.functions.amounts import at_home
-from stagebook.models.attendance import AttendanceModel, before, year_from
+from stagebook.models.attendance import AttendanceModel, before, sales_history, year_from
 from stagebook.operators.seats import with_sales
 from stagebook.sources.folders import materialize
 from stagebook.sources.schemas import PERFORMANCE_KEY
@@ -28,10 +28,10 @@ def host_loss_risk(tables: Tables, cutoff: date) -> DataFrame:
     into probabilities. The two learn from different visits; on its own rows the attendance model
     would look surer than it is.
     """
-    past, past_seats = tables.representation.where(before(cutoff)), tables.ticket_show.where(before(cutoff))
+    history = sales_history(tables, cutoff)
     calibrates = _is_priced_visit() & (F.pmod(F.xxhash64(*PERFORMANCE_KEY), F.lit(_CALIBRATION_EVERY)) == 0)
-    attendance = AttendanceModel.fit(past.where(~calibrates), past_seats)
-    outcomes = with_sales(attendance.predict(past.where(calibrates)), past_seats)
+    attendance = AttendanceModel.fit(history.where(~calibrates))
+    outcomes = attendance.predict(history.where(calibrates))
     probability = _calibrate(materialize(outcomes.select(_margin().alias("margin"), _is_loss().alias("label"))))
     coming = attendance.predict(tables.representation.where(~before(cutoff) & _is_priced_visit()))
     return coming.withColumn("margin", _margin()).select(*PERFORMANCE_KEY, probability.alias("loss_probability"))

@@ -30,7 +30,8 @@ def attendance_forecast(
     """Predict the seats and revenue of each performance from the cutoff on."""
     tables = open_tables(spark, data_dir)
     forecast = attendance.attendance_forecast(tables, cutoff)
-    return _publish("attendance_forecast", forecast, target, partial(attendance.forecast_errors, tables, cutoff))
+    errors = partial(attendance.forecast_errors, tables, cutoff)
+    return _publish("attendance_forecast", forecast, target, errors).drop("baseline_seats")
 
 
 def host_loss_risk(
