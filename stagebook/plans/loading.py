@@ -67,7 +67,8 @@ def load_counts(source: Tables, books: Books) -> DataFrame:
 
 def _sort_in(books: Books, table: Table, rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     checked = with_violations(table, rows, books.tables, stored)
-    return books.append_split(checked, F.col("violations") == "", table, quarantine_of(table))
+    # The checks' joins scatter the dates and ids by which incremental jobs read these tables.
+    return books.append_split(checked, F.col("violations") == "", table, quarantine_of(table), order=table.key[:1])
 
 
 def _parents_first() -> Iterator[Sequence[Table]]:

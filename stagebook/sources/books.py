@@ -9,7 +9,7 @@ nothing that they see and can simply be started again.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,14 +90,18 @@ class Books:
         written = concurrently(self.spark, lambda table: self.append(table, additions[table]), additions)
         return dict(zip(additions, written))
 
-    def append_split(self, rows: DataFrame, passed: Column, table: Table, quarantine: Table) -> DataFrame:
+    def append_split(
+        self, rows: DataFrame, passed: Column, table: Table, quarantine: Table, order: Sequence[str] = ()
+    ) -> DataFrame:
         """Add the rows that passed to ``table``, and return them; add the others to ``quarantine``.
 
-        The rows are computed and written once, with the columns of the quarantine.
+        The rows are computed and written once, with the columns of the quarantine. Each file is
+        sorted by ``order``, so that a later filter on a range of it can skip most of the file.
         """
         name = unique_name()
         marked = _laid_out(rows, quarantine).withColumn("passed", F.coalesce(passed, F.lit(False)))
-        marked.write.partitionBy("passed").parquet(f"{self.folder}/{table.name}/{name}")
+        writer = marked.sortWithinPartitions("passed", *order).write if order else marked.write
+        writer.partitionBy("passed").parquet(f"{self.folder}/{table.name}/{name}")
         failed = self._locate(f"{table.name}/{name}/passed=false")
         if failed.exists():
             failed.move_to(self._locate(f"{quarantine.name}/{name}"))

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from stagebook.accounting import queries as accounting
 from stagebook.cli import main
 from stagebook.operators.joins import lookup
 from stagebook.operators.ordering import number_rows, top_per_group
+from stagebook.plans.queries import load_database
 from stagebook.registry import QUERIES
 from stagebook.reports import queries as reports
 from stagebook.rules import queries as rules
@@ -42,6 +44,13 @@ def test_filters_and_projections_reach_the_scan(spark, sample_dir):
     assert "struct<dat:date,price_ticket:decimal(15,2),id_theater_hall:bigint>" in scan
 
 
+def test_loaded_seats_are_in_date_order_within_each_file(spark, sample_dir, tmp_path, as_if_huge):
+    load_database(spark, sample_dir, target=str(tmp_path))
+    days = [pq.read_table(file)["dat"].to_pylist() for file in (tmp_path / "ticket_show").rglob("*.parquet")]
+    assert len(days) > 1
+    assert days == [sorted(in_file) for in_file in days]
+
+
 def test_bucketed_tables_save_shuffles_and_change_no_result(spark, messy_dir, as_if_huge):
     main(["bucket", messy_dir, "--database", "bucketed", "--buckets", "8"])
     for query, saved in [(reports.advance_sales_curve, 2), (reports.audience_retention, 2), (rules.orphan_rows, 4)]:
