@@ -12,6 +12,7 @@ from itertools import count
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -65,12 +66,23 @@ def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
-def sql_of(query: Callable) -> str | None:
-    """The plain SQL statement of a query's result, if its package has one."""
-    file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+def sql_of(query: Callable, name: str | None = None) -> str | None:
+    """The plain SQL statement of a query's result, or another of that ``name`` beside it, if there is one."""
+    file = Path(inspect.getfile(query)).parent / "sql" / f"{name or query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.exists() else None
 
 
+def exact_pagerank(links: Sequence[tuple[int, int, int]], damping: float = 0.85) -> dict[int, float]:
+    """The scores for (source, target, weight) links, by solving the equations as a dense system."""
+    nodes = sorted({node for link in links for node in link[:2]})
+    moves = np.zeros((len(nodes), len(nodes)))
+    for source, target, weight in links:
+        moves[nodes.index(target), nodes.index(source)] += weight
+    moves[:, moves.sum(axis=0) == 0] = 1
+    system = np.eye(len(nodes)) - damping * moves / moves.sum(axis=0)
+    return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), (1 - damping) / len(nodes)))))
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows as a multiset, with floats cut to eleven digits and dates as ISO text."""
 

@@ -11,14 +11,11 @@ from stagebook import Tables, open_tables
 from stagebook.models import attendance, loss_risk, queries
 from stagebook.models.effects import AdditiveEffects
 from tests.messy import messy_network
-from tests.support import bag, run_sql, write_source
+from tests.support import bag, run_sql, sql_of, write_source
 
-OUTCOMES = """
-    SELECT dat, id_show, id_theater_company, id_theater_hall, hall_capacity,
-           count(id_ticket), coalesce(sum(price_ticket), 0) < abs(global_price)
-    FROM representation LEFT JOIN ticket_show USING (dat, id_show, id_theater_company, id_theater_hall, hall_capacity)
-    GROUP BY dat, id_show, id_theater_company, id_theater_hall, hall_capacity, global_price
-"""
+
+def true_rows(folder, name):
+    return run_sql(folder, sql_of(queries.attendance_forecast, name))[1]
 
 
 def metrics(target, name):
@@ -34,7 +31,7 @@ def test_effects_recover_an_additive_rule(spark):
 
 def test_the_forecast_beats_the_baseline(spark, sample_dir, tmp_path):
     forecast = queries.attendance_forecast(spark, sample_dir, target=str(tmp_path)).collect()
-    sold = {row[:5]: row[5] for row in run_sql(sample_dir, OUTCOMES)[1]}
+    sold = {row[:5]: row[5] for row in true_rows(sample_dir, "performance_outcomes")}
     past = [key for key in sold if key[0].year < 2021]
     overall_load = sum(sold[key] for key in past) / sum(key[4] for key in past)
     ((mean_price,),) = run_sql(sample_dir, "SELECT avg(price_ticket) FROM ticket_show WHERE year(dat) < 2021")[1]
@@ -52,7 +49,8 @@ def test_the_forecast_beats_the_baseline(spark, sample_dir, tmp_path):
 
 def test_loss_probabilities_rank_visits_and_are_calibrated(spark, sample_dir, tmp_path):
     risks = queries.host_loss_risk(spark, sample_dir, target=str(tmp_path)).collect()
-    lost = {row[:5]: row[6] for row in run_sql(sample_dir, OUTCOMES)[1] if row[2] != row[3] and row[6] is not None}
+    outcomes = true_rows(sample_dir, "performance_outcomes")
+    lost = {row[:5]: row[6] for row in outcomes if row[2] != row[3] and row[6] is not None}
     assert sorted(row[:5] for row in risks) == sorted(key for key in lost if key[0].year >= 2021)
     assert all(0 <= row.loss_probability <= 1 for row in risks)
     judged = [(row.loss_probability, lost[row[:5]]) for row in risks if row.dat.year == 2021]
@@ -80,17 +78,7 @@ def test_models_answer_without_any_history(spark, tmp_path):
 def test_recommendations_beat_the_most_popular_shows(spark, sample_dir, tmp_path):
     offers = queries.show_recommendations(spark, sample_dir, target=str(tmp_path)).collect()
     later = set(run_sql(sample_dir, "SELECT id_customer, id_show, id_theater_company FROM ticket_feed")[1])
-    _, baseline = run_sql(
-        sample_dir,
-        """WITH popular AS (
-               SELECT id_show, id_theater, count(DISTINCT id_customer) AS customers
-               FROM (SELECT id_show, id_theater_company AS id_theater FROM representation WHERE year(dat) = 2022)
-               LEFT JOIN tickets USING (id_show, id_theater) GROUP BY ALL)
-           SELECT id_customer, id_show, id_theater
-           FROM (FROM popular, (SELECT DISTINCT id_customer FROM tickets))
-           ANTI JOIN tickets USING (id_customer, id_show, id_theater)
-           QUALIFY row_number() OVER (PARTITION BY id_customer ORDER BY customers DESC, id_show, id_theater) <= 5""",
-    )
+    baseline = true_rows(sample_dir, "most_popular_unseen_shows")
     hits = len(later & {(row.id_customer, row.id_show, row.id_theater_company) for row in offers})
     baseline_hits = len(later & set(baseline))
     assert len(offers) == len(baseline)
@@ -112,12 +100,7 @@ def test_reading_only_the_top_of_each_list_equals_scoring_every_show(spark, tmp_
     for row in season:
         offered[row["id_theater_hall"], (row["id_show"], row["id_theater_company"])] += max(row["hall_capacity"], 0)
     popular = sorted(candidates, key=lambda show: (-sum(show in shows for shows in seen.values()), show))
-    _, shares = run_sql(
-        source,
-        """SELECT id_customer, id_theater_hall, count(*) / sum(count(*)) OVER (PARTITION BY id_theater_hall)
-           FROM ticket_show JOIN tickets USING (id_ticket, price_ticket, id_show)
-           WHERE id_theater = id_theater_company GROUP BY id_customer, id_theater_hall""",
-    )
+    shares = true_rows(source, "hall_shares")
 
     def score(customer, show):
         halls = {hall: share for who, hall, share in shares if who == customer}
@@ -134,8 +117,7 @@ def test_reading_only_the_top_of_each_list_equals_scoring_every_show(spark, tmp_
 
 def test_segments_are_tight_and_stable(spark, sample_dir):
     rows = queries.audience_segments(spark, sample_dir).collect()
-    profiles = "SELECT id_customer, count(*), avg(price_ticket), count(DISTINCT id_theater) FROM tickets GROUP BY ALL"
-    assert bag(row[:4] for row in rows) == bag(run_sql(sample_dir, profiles)[1])
+    assert bag(row[:4] for row in rows) == bag(true_rows(sample_dir, "customer_profiles"))
     points = np.array([(np.log(row.n_tickets), row.mean_price, np.log(row.n_companies)) for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segments = np.array([row.segment for row in rows])

@@ -4,7 +4,6 @@ from collections import defaultdict
 from itertools import combinations
 from random import Random
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from stagebook.operators.ordering import GROUP_LIMIT_SETTING, has_large_group, n
 from stagebook.operators.pagerank import pagerank
 from stagebook.operators.similarity import candidate_pairs, overlapping_sets
 from stagebook.session import temporary_settings
-from tests.support import bag
+from tests.support import bag, exact_pagerank
 
 
 def test_null_keys_match_nothing(spark):
@@ -93,16 +92,6 @@ def test_components_of_paths_stars_and_lone_nodes(spark, as_if_huge):
     assert bag(found) == bag((node, min(group), len(group)) for group in groups for node in group)
 
 
-def exact_pagerank(links, damping=0.85):
-    nodes = sorted({node for link in links for node in link[:2]})
-    moves = np.zeros((len(nodes), len(nodes)))
-    for source, target, weight in links:
-        moves[nodes.index(target), nodes.index(source)] += weight
-    moves[:, moves.sum(axis=0) == 0] = 1
-    system = np.eye(len(nodes)) - damping * moves / moves.sum(axis=0)
-    return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), (1 - damping) / len(nodes)))))
-
-
 def tangled_links():
     random = Random(3)
     tangle = [(random.randrange(30), random.randrange(40), random.randint(1, 9)) for _ in range(90)]

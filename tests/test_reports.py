@@ -1,12 +1,14 @@
 """Reports on a few rows, with answers worked out by hand."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from stagebook import open_tables
 from stagebook.reports import queries
-from tests.support import bag, run_sql, write_source
+from tests.support import bag, exact_pagerank, run_sql, sql_of, write_source
 
 
 def seats(day, show, company, hall, capacity, prices):
@@ -125,14 +127,12 @@ def test_distributions_descend_with_nulls_first(spark, messy_dir, as_if_huge, qu
     assert keys == sorted(keys, reverse=True)
 
 
-def test_audience_estimates_are_close_to_the_true_counts(spark, sample_dir):
-    _, rows = run_sql(
-        sample_dir,
-        """SELECT id_theater, id_show, count(*), count(DISTINCT id_customer)
-           FROM tickets GROUP BY ROLLUP (id_theater, id_show)""",
-    )
+@pytest.mark.parametrize("data", ["sample_dir", "messy_dir", "empty_dir"])
+def test_audience_estimates_are_close_to_the_true_counts(spark, request, data):
+    folder = request.getfixturevalue(data)
+    _, rows = run_sql(folder, sql_of(queries.approx_company_audience, "exact_audiences"))
     truth = {row[:2]: row[2:] for row in rows}
-    estimates = queries.approx_company_audience(spark, sample_dir).collect()
+    estimates = queries.approx_company_audience(spark, folder).collect()
     assert len(estimates) == len(truth)
     for row in estimates:
         tickets, customers = truth[row.id_theater, row.id_show]
@@ -141,17 +141,22 @@ def test_audience_estimates_are_close_to_the_true_counts(spark, sample_dir):
         assert abs(row.audience - customers) <= max(2, 0.03 * customers)
 
 
-def test_audience_overlaps_agree_with_comparing_all_pairs(spark, sample_dir):
-    _, rows = run_sql(
-        sample_dir,
-        """SELECT id_theater_hall, list(DISTINCT id_customer) AS customers
-           FROM ticket_show JOIN tickets USING (id_ticket, price_ticket, id_show)
-           WHERE id_theater = id_theater_company GROUP BY ALL HAVING len(customers) >= 20""",
-    )
-    halls = {hall: set(customers) for hall, customers in rows}
+@pytest.mark.parametrize(("data", "min_audience"), [("sample_dir", 20), ("messy_dir", 11)])
+def test_audience_overlaps_agree_with_comparing_all_pairs(spark, request, data, min_audience):
+    folder = request.getfixturevalue(data)
+    _, rows = run_sql(folder, sql_of(queries.approx_audience_overlap, "hall_audiences"))
+    halls = {hall: set(customers) for hall, customers in rows if len(customers) >= min_audience}
     truth = {(a, b): len(halls[a] & halls[b]) / len(halls[a] | halls[b]) for a in halls for b in halls if a < b}
-    found = queries.approx_audience_overlap(spark, sample_dir).collect()
+    found = queries.approx_audience_overlap(spark, folder, min_audience=min_audience).collect()
     assert {row[:2] for row in found} >= {pair for pair, overlap in truth.items() if overlap >= 0.15} != set()
     for a, b, size_a, size_b, overlap in found:
         assert (size_a, size_b) == (len(halls[a]), len(halls[b]))
         assert 0.1 <= overlap == pytest.approx(truth[a, b])
+
+
+def test_influence_flows_from_hosts_to_the_producers_they_invite(spark, messy_dir):
+    schedule = open_tables(spark, messy_dir).representation.select("id_theater_hall", "id_theater_company").collect()
+    invitations = [(host, producer, 1) for host, producer in schedule if host != producer]
+    rows = queries.touring_influence(spark, messy_dir).collect()
+    assert {row.id_theater: row.score for row in rows} == pytest.approx(exact_pagerank(invitations), rel=1e-7)
+    assert +Counter({row.id_theater: row.hosted for row in rows}) == Counter(host for host, _, _ in invitations)
