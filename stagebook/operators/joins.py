@@ -13,14 +13,20 @@ def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
     """Join rows to a summary that was aggregated by the join key. A null key matches nothing.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
-    shuffle. In a plain join the summary's final aggregation runs inside the join stage, which
-    leaves the whole hot key to one task. Here the summary's key is written ``greatest(key, key)``,
-    which Spark doesn't recognise as partitioned, so the summary is finished in a stage of its own.
-    Spark then also knows its true size, and broadcasts it if that is under the threshold.
+    shuffle, and no later step counts on the join's partitioning. In a plain join the summary's final
+    aggregation runs inside the join stage, which leaves the whole hot key to one task. So the
+    partitioning of the summary and of the result is hidden from Spark. That of the rows isn't, and
+    bucketed ones stay in place.
     """
     theirs = {column: f"_lookup_{column}" for column in on}
-    condition = [F.col(column) == F.greatest(renamed, renamed) for column, renamed in theirs.items()]
-    return rows.join(summary.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    condition = [F.col(column) == _hide_partitioning(renamed) for column, renamed in theirs.items()]
+    joined = rows.join(summary.withColumnsRenamed(theirs), condition, how)
+    return joined.drop(*theirs.values()).withColumn(on[-1], _hide_partitioning(on[-1]))
+
+
+def _hide_partitioning(column: str) -> Column:
+    """The column's own value, in a form that the optimizer doesn't trace back to the column."""
+    return F.greatest(column, column)
 
 
 def keep_found(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -60,9 +60,10 @@ def test_bucketed_tables_save_shuffles_and_change_no_result(spark, messy_dir, as
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_splits_a_hot_key(spark, how):
+def test_a_lookup_splits_a_hot_key_whatever_follows_it(spark, how):
     tiny_thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -70,8 +71,9 @@ def test_a_lookup_splits_a_hot_key(spark, how):
     with temporary_settings(spark, tiny_thresholds):
         rows = lopsided(spark)
         joined = lookup(rows, rows.where("key % 2 = 0").groupBy("key").count(), ["key"], how)
-        joined.collect()
-        assert "skew=true" in plan_of(joined)
+        for result in (joined, joined.groupBy("key").max(*joined.columns[1:])):
+            result.collect()
+            assert "skew=true" in plan_of(result)
 
 
 def test_numbering_one_huge_group_is_spread_over_tasks(spark, as_if_huge):
