@@ -1,125 +1,96 @@
-"""Pairs of sets with a large Jaccard overlap, found by min-hashing (Broder, 1997).
+"""Pairs of sets with a large Jaccard overlap, by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
 
-Sets are never paired through a shared member. They meet in a bucket only if, under one of many hash
-functions, both their lowest and their highest member agree. That takes two shared members, so one
-that belongs to every set makes no candidates. Bounded sketches then measure each candidate.
+Sets are paired through the members that they share, but a set's most widespread members are *deferred*, as
+many as couldn't reach the threshold on their own. So members that belong to every set pair nothing, and no
+pair that qualifies is lost. Deferred members are looked up only for the pairs that could still qualify.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagebook.operators.joins import lookup
-from stagebook.operators.ordering import group_limit
 from stagebook.sources.folders import materialize
 
-# Sketches hold up to 2**14 members exactly, and estimate larger sets to within about 1%.
-SKETCH_BITS = 14
-
-# How many hash functions one aggregation row covers; a wider row would leave generated code.
-_BANDS_PER_ROW = 16
-
-# A bucket with more sets than this is crowded, and is paired in tiles of about this many by this many.
+# A member of up to so many sets is cheap to pair through. A larger crowd is paired in tiles of this side.
 _TILE_SIDE = 100
 
+_PAIR = ["small", "large"]
+
 
-def overlapping_sets(members: DataFrame, threshold: float, min_size: int, recall: float = 0.98) -> DataFrame:
-    """Pairs of sets whose intersection is at least ``threshold`` of their union.
+def overlapping_sets(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
+    """All pairs of sets whose intersection is at least ``threshold`` of their union.
 
-    ``members`` has a bigint ``member`` per ``set_id``, repeats allowed. Sets under ``min_size``
-    members are left out. The result has set_a < set_b, their exact sizes and the overlap. An
-    ordinary pair right at the threshold is found with about the probability ``recall``, and any pair
-    at one and a half times the threshold with a higher one.
+    ``members`` has a ``member`` per ``set_id``, repeats allowed. Sets under ``min_size`` members are left
+    out. The result has set_a < set_b, their sizes and the exact overlap.
     """
-    if not (0 < threshold <= 1 and min_size * threshold > 1):
-        raise ValueError("threshold must lie in (0, 1], and a pair at the threshold must share two members")
-    members = _clustered_by_set(members, min_size)
-    sets = materialize(members.groupBy("set_id", "size").agg(F.theta_sketch_agg("member", SKETCH_BITS).alias("sketch")))
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    combined = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must lie in (0, 1]")
+    shared = shared_members(members, threshold, min_size)
+    possible = materialize(candidate_pairs(shared).where(_overlap(F.col("common") + F.col("n_deferred")) >= threshold))
+    deferred = shared.where("deferred").select(F.col("set_id").alias("small"), "member")
+    widespread = shared.where(F.col("reach") > _TILE_SIDE).select(F.col("set_id").alias("large"), "member")
+    further = possible.join(deferred, "small").join(widespread, ["large", "member"]).groupBy(*_PAIR).count()
+    overlap = _overlap(F.col("common") + F.coalesce("count", F.lit(0)))
+    in_order = F.col("small") < F.col("large")
     return (
-        candidate_pairs(members, threshold, recall)
-        .join(sets.toDF("set_a", "size_a", "sketch_a"), "set_a")
-        .join(sets.toDF("set_b", "size_b", "sketch_b"), "set_b")
-        .select("set_a", "set_b", "size_a", "size_b", F.least(shared / combined, F.lit(1.0)).alias("overlap"))
-        .where(F.col("overlap") >= threshold)
+        possible.join(further, _PAIR, "left")
+        .where(overlap >= threshold)
+        .select(
+            F.least(*_PAIR).alias("set_a"),
+            F.greatest(*_PAIR).alias("set_b"),
+            F.when(in_order, F.col("small_size")).otherwise(F.col("large_size")).alias("size_a"),
+            F.when(in_order, F.col("large_size")).otherwise(F.col("small_size")).alias("size_b"),
+            overlap.alias("overlap"),
+        )
     )
 
 
-def candidate_pairs(members: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """The distinct pairs set_a < set_b that are worth measuring, from distinct members."""
-    bands = math.ceil(-math.log(1 - recall) / threshold**2)
-    buckets = _shared_buckets(materialize(_signatures(members, bands)))
-    if not buckets.where(F.col("sets") > _TILE_SIDE).isEmpty():
-        buckets = _shared_buckets(materialize(_without_chance_crowds(buckets, members, threshold)))
-    return _pairs_by_tile(buckets).distinct()
+def shared_members(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
+    """Each set's members that another set has too, with their ``reach`` in sets and whether they are ``deferred``.
 
-
-def _clustered_by_set(members: DataFrame, min_size: int) -> DataFrame:
-    """The distinct members of the sets that are large enough, with their set's size.
-
-    A set's members are stored together, so that its sketch and signatures are combined before any
-    shuffle. A large set is salted into pieces of a size that suits one task.
+    The set's ``size`` and ``n_deferred`` come from its histogram of reaches, which is short however large it is.
     """
     distinct = materialize(members.select("set_id", "member").distinct())
-    sizes = distinct.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    salt = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / group_limit(members)))
-    sized = lookup(distinct, sizes, ["set_id"])
-    return materialize(sized.repartition("set_id", salt).sortWithinPartitions("set_id"))
-
-
-def _signatures(members: DataFrame, bands: int) -> DataFrame:
-    """One signature per set and hash function, made of the set's lowest and highest hash."""
-    rows = F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / _BANDS_PER_ROW))))
-    hashes = [f"hash_{band}" for band in range(_BANDS_PER_ROW)]
-    return (
-        members.withColumn("row", rows)
-        .select("set_id", "row", *(F.xxhash64(F.lit(band), "row", "member").alias(h) for band, h in enumerate(hashes)))
-        .groupBy("set_id", "row")
-        .agg(F.array(*(F.xxhash64(F.min(h), F.max(h)) for h in hashes)).alias("signatures"))
-        .select("set_id", F.explode("signatures").alias("signature"))
+    reaches = distinct.groupBy("member").agg(F.count("*").alias("reach"))
+    reached = materialize(lookup(distinct, reaches, ["member"]))
+
+    widest_first = Window.partitionBy("set_id").orderBy(F.desc("reach"))
+    whole_set = widest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {"wider": F.sum("count").over(widest_first), "size": F.sum("count").over(whole_set)}
+    histogram = reached.groupBy("set_id", "reach").count().withColumns(sums)
+    # Sharing only these members with a set that is no smaller can't make the threshold.
+    too_few = F.col("wider") / (2 * F.col("size") - F.col("wider")) < threshold
+    deferrable = too_few & (F.col("reach") > _TILE_SIDE)
+    sets = histogram.groupBy("set_id", "size").agg(
+        F.min(F.when(deferrable, F.col("reach"))).alias("deferred_from"),
+        F.max(F.when(deferrable, F.col("wider")).otherwise(0)).alias("n_deferred"),
     )
+    described = lookup(reached.where(F.col("reach") > 1), sets.where(F.col("size") >= min_size), ["set_id"])
+    deferred = F.coalesce(F.col("reach") >= F.col("deferred_from"), F.lit(False))
+    return materialize(described.withColumn("deferred", deferred).drop("deferred_from"))
 
 
-def _shared_buckets(signatures: DataFrame) -> DataFrame:
-    """The signatures that several sets have, with the number of those ``sets``.
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Each ``small`` set with the ``large`` ones that have some of its undeferred members, and how many in ``common``.
 
-    Copies of one set share all their signatures, so buckets with the same sets are kept only once.
+    Each tile has its own join key, so a member's crowd spreads over many tasks.
     """
-    kept = (
-        signatures.groupBy("signature")
-        .agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("content"))
-        .where(F.col("sets") > 1)
-        .groupBy("sets", "content")
-        .agg(F.min("signature").alias("signature"))
+    tiles = F.ceil(F.col("reach") / _TILE_SIDE)
+    own, every = F.pmod(F.xxhash64("set_id"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    place = ["member", own, every, "set_id", "size"]
+    across = shared.where(~F.col("deferred")).select(*place, "n_deferred")
+    across = across.toDF("member", "row", "column", "small", "small_size", "n_deferred")
+    down = shared.select(*place).toDF("member", "column", "row", "large", "large_size")
+    ordered = F.when(F.col("small_size") == F.col("large_size"), F.col("small") < F.col("large"))
+    return (
+        across.join(down.hint("merge"), ["member", "row", "column"])
+        .where(ordered.otherwise(F.col("small_size") < F.col("large_size")))
+        .groupBy(*_PAIR, "small_size", "large_size", "n_deferred")
+        .agg(F.count("*").alias("common"))
     )
-    return materialize(signatures.join(kept, "signature").select("set_id", "signature", "sets"))
 
 
-def _without_chance_crowds(buckets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Take each set out of the crowded buckets that only its most widespread members put it in.
-
-    A few members that belong to nearly every set would otherwise bring nearly all sets together. As
-    in prefix filtering (Chaudhuri, Ganti and Kaushik, 2006), the most widespread ``threshold`` share
-    of a set can't make an overlap beyond the threshold, so a real partner also shares rarer members
-    and meets the set in their buckets. No bucket has more sets than either of its members reaches.
-    """
-    reaches = members.groupBy("member").agg(F.count("*").alias("reach"))
-    usual = F.percentile_approx("reach", 1 - threshold).alias("usual_reach")
-    limited = lookup(buckets, lookup(members, reaches, ["member"]).groupBy("set_id").agg(usual), ["set_id"])
-    return limited.where(F.col("sets") <= F.greatest("usual_reach", F.lit(_TILE_SIDE))).select("set_id", "signature")
-
-
-def _pairs_by_tile(buckets: DataFrame) -> DataFrame:
-    """Pair the sets of each bucket. Each tile has its own join key, so a crowd spreads over many tasks."""
-    tiles = F.ceil(F.col("sets") / _TILE_SIDE)
-    placed = buckets.select(
-        "set_id", "signature", F.pmod(F.xxhash64("set_id"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    )
-    across = placed.toDF("set_a", "signature", "row", "column")
-    down = placed.toDF("set_b", "signature", "column", "row")
-    pairs = across.join(down.hint("merge"), ["signature", "row", "column"])
-    return pairs.where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b")
+def _overlap(common: Column) -> Column:
+    return common / (F.col("small_size") + F.col("large_size") - common)

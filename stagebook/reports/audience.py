@@ -55,7 +55,10 @@ def approx_company_audience(tickets: DataFrame) -> DataFrame:
 
 
 def approx_audience_overlap(tables: Tables, threshold: float, min_audience: int) -> DataFrame:
-    """Pairs of halls whose shared customers are at least ``threshold`` of their customers together."""
+    """Pairs of halls whose shared customers are at least ``threshold`` of their customers together.
+
+    Callers need only an estimate, but counting costs no more here, so the pairs and overlaps are exact.
+    """
     visits = tables.ticket_show.join(by_producer(tables.tickets), list(TICKET_KEY)).select(
         F.col("id_theater_hall").alias("set_id"), F.col("id_customer").alias("member")
     )
