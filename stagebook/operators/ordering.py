@@ -65,6 +65,24 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, *
     return _in_slices(rows, keys, order, count, {}).select(*rows.columns, number.alias(name))
 
 
+def number_in_pieces(
+    rows: DataFrame, keys: Sequence[str], pieces: Sequence[Column], order: Order, name: str
+) -> DataFrame:
+    """Number each group's rows from 1, by ``pieces`` and then by ``order``, in one lazy plan.
+
+    Keys may not be null, and pieces are numbers. Each piece is numbered on its own and then moved on by
+    the sizes of the pieces before it, so only those sizes of a large group meet in one task.
+    """
+    cuts = {f"_piece_{place}": F.coalesce(piece, F.lit(0)) for place, piece in enumerate(pieces)}
+    piece = [*keys, *cuts]
+    local = rows.withColumns(cuts).withColumn(name, F.row_number().over(Window.partitionBy(*piece).orderBy(*order)))
+    # Taking the sizes from the numbered rows lets both sides of the join read the same shuffle.
+    sizes = local.groupBy(*piece).agg(F.max(name).alias("_size"))
+    so_far = Window.partitionBy(*keys).orderBy(*cuts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sizes.select(*piece, (F.sum("_size").over(so_far) - F.col("_size")).alias("_offset"))
+    return local.join(offsets.hint("merge"), piece).select(*rows.columns, (F.col("_offset") + F.col(name)).alias(name))
+
+
 def _window_columns(
     keys: Sequence[str], order: Order, sums: Mapping[str, Column], previous: Mapping[str, Column]
 ) -> dict[str, Column]:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagebook.functions.amounts import or_zero
-from stagebook.operators.joins import lookup
 from stagebook.operators.labels import by_producer
 from stagebook.sources.schemas import PERFORMANCE_KEY, TICKET_KEY
 
@@ -25,9 +24,12 @@ def with_sales(performances: DataFrame, seats: DataFrame, how: str = "left") ->
 
 
 def with_first_payment(rows: DataFrame, payments: DataFrame, how: str = "inner") -> DataFrame:
-    """Add paid_on, the day of the earliest payment for the row's ticket."""
+    """Add paid_on, the day of the earliest payment for the row's ticket.
+
+    A ticket has only a few seats, so the join needs no splitting and reuses the payments' one shuffle.
+    """
     first_payments = by_producer(payments).groupBy(*TICKET_KEY).agg(F.min("dat").alias("paid_on"))
-    return lookup(rows, first_payments, TICKET_KEY, how)
+    return rows.join(first_payments, list(TICKET_KEY), how).select(*rows.columns, "paid_on")
 
 
 def paid_seats(seats: DataFrame, payments: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from stagebook.operators.joins import lookup
 from stagebook.operators.labels import billings, by_producer, companies, rooms
 from stagebook.operators.seats import sales_per_performance
 from stagebook.sources.folders import materialize
-from stagebook.sources.schemas import ROOM_KEY, SHOW_KEY, TICKET_SHOW
+from stagebook.sources.schemas import ROOM_KEY, SHOW_KEY
 from stagebook.sources.tables import Tables
 
 
@@ -41,11 +41,8 @@ def tickets_by_price_and_by_tariff(tables: Tables) -> tuple[DataFrame, DataFrame
 
 def _ticket_counts(tables: Tables, *by: str) -> DataFrame:
     """Count seats per show, date and ``by``. A seat counts once for each price its ticket was issued at."""
-    ticket = ["id_ticket", *SHOW_KEY]
-    of_ticket = [column for column in by if column not in TICKET_SHOW.columns]
-    issues = by_producer(tables.tickets).groupBy(*ticket, *of_ticket).agg(F.count("*").alias("issues"))
-    matched = lookup(tables.ticket_show, issues, ticket)
-    return matched.groupBy(*SHOW_KEY, "dat", *by).agg(F.sum("issues").alias("n_tickets"))
+    matched = tables.ticket_show.join(by_producer(tables.tickets).drop("price_ticket"), ["id_ticket", *SHOW_KEY])
+    return matched.groupBy(*SHOW_KEY, "dat", *by).agg(F.count("*").alias("n_tickets"))
 
 
 def _distribution(tables: Tables, counts: DataFrame, by: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,14 @@ from pyspark.sql import functions as F
 
 from stagebook.functions.amounts import total
 from stagebook.functions.fares import FARES, STANDARD_DISCOUNTS, Discounts, Fares, fare_of
-from stagebook.operators.ordering import has_large_group, number_rows
-from stagebook.operators.seats import paid_seats, with_sales
+from stagebook.operators.ordering import number_in_pieces
+from stagebook.operators.seats import with_first_payment, with_sales
 from stagebook.sources.schemas import MONEY, PERFORMANCE_KEY, TOTAL
 
+# A performance's seats are numbered in pieces, each of one day's payments and at most 2**16 ticket ids.
+_PIECE_ID_BITS = 16
+_NEVER_PAID = 2**31 - 1
+
 
 def with_discount(sales: DataFrame, discounts: Discounts = STANDARD_DISCOUNTS) -> DataFrame:
     """Add factor and price_paid, in whole cents, to sales that have lead_days and sold_before."""
@@ -27,10 +32,18 @@ def dynamic_price(seats: DataFrame, payments: DataFrame, discounts: Discounts =
     A performance's paid seats count as sold in the order of their first payment, then of ticket id
     and list price. Unpaid seats are neither priced nor counted.
     """
-    paid = paid_seats(seats.drop("price_paid"), payments)
-    order = ["paid_on", "id_ticket", "price_ticket"]
-    queued = number_rows(paid, PERFORMANCE_KEY, order, "turn", split=has_large_group(seats, PERFORMANCE_KEY))
-    return with_discount(queued.withColumn("sold_before", F.col("turn") - 1).drop("turn"), discounts)
+    return price_in_turn(with_first_payment(seats.drop("price_paid"), payments), discounts=discounts)
+
+
+def price_in_turn(
+    seats: DataFrame, queue: Sequence[str] = PERFORMANCE_KEY, discounts: Discounts = STANDARD_DISCOUNTS
+) -> DataFrame:
+    """``dynamic_price`` for seats that have their paid_on. Where that is null, so is price_paid."""
+    pieces = [F.coalesce(F.unix_date("paid_on"), F.lit(_NEVER_PAID)), F.shiftright("id_ticket", _PIECE_ID_BITS)]
+    queued = number_in_pieces(seats, queue, pieces, ["paid_on", "id_ticket", "price_ticket"], "turn")
+    timed = queued.withColumns({"lead_days": F.datediff("dat", "paid_on"), "sold_before": F.col("turn") - 1})
+    priced = with_discount(timed.drop("turn"), discounts)
+    return priced.withColumn("price_paid", F.when(F.isnotnull("paid_on"), F.col("price_paid")))
 
 
 def price_quotes(
