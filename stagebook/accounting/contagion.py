@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagebook.accounting import postings
 from stagebook.functions.amounts import at_home, or_zero, total
-from stagebook.operators.joins import union_all
-from stagebook.sources.folders import materialize
+from stagebook.operators.joins import keep_found, union_all
+from stagebook.sources.folders import materialize, scratch_folder
 from stagebook.sources.schemas import TOTAL
 from stagebook.sources.tables import Tables
 
@@ -18,42 +20,46 @@ def default_cascade(tables: Tables) -> DataFrame:
 
     Companies whose overall balance is below zero fail in wave 0. In each later wave, those fail
     whose balance doesn't cover what the hosts that failed so far owe them. A wave only follows the
-    debts of the hosts that failed in the wave before, until one brings no new failure.
+    debts of the hosts that failed in the wave before, until one brings no new failure. The debts are
+    kept in the order of their hosts, and a wave writes only the companies whose loss it changes.
     """
-    standing = materialize(
-        _exposed_companies(tables).select(
-            "id_theater",
-            F.when(F.col("balance") < 0, 0).alias("failed_round"),
-            "balance",
-            F.lit(0).cast(TOTAL).alias("lost"),
-        )
+    exposed = materialize(_exposed_companies(tables).select("id_theater", "balance"))
+    debts = materialize(_debts_among(tables.representation, exposed).sortWithinPartitions("host"))
+    changed = exposed.where(F.col("balance") < 0).select(
+        "id_theater", F.lit(0).alias("failed_round"), "balance", F.lit(0).cast(TOTAL).alias("lost")
+    )
+    folder = scratch_folder(exposed.sparkSession)
+    reader = exposed.sparkSession.read.schema(changed.schema).option("recursiveFileLookup", True)
+    for wave in count():
+        changed.sortWithinPartitions("id_theater").write.parquet(f"{folder}/{wave}")
+        history = reader.parquet(folder)
+        just_failed = history.where(F.col("failed_round") == wave)
+        lowest, highest = just_failed.agg(F.min("id_theater"), F.max("id_theater")).first()
+        if lowest is None:
+            return _standing(history.withColumn("owed", F.lit(0))).where(F.isnotnull("failed_round"))
+        hosts = just_failed.select(F.col("id_theater").alias("host"))
+        unpaid = debts.where(F.col("host").between(lowest, highest)).join(hosts, "host", "left_semi")
+        hit = _standing(keep_found(history, unpaid, ["id_theater"]).unionByName(unpaid, allowMissingColumns=True))
+        fails_now = F.when(F.col("balance") < F.col("lost"), wave + 1)
+        changed = hit.withColumn("failed_round", F.coalesce("failed_round", fails_now))
+
+
+def _standing(rows: DataFrame) -> DataFrame:
+    """Each company's latest state among the rows, with what they say it is newly ``owed`` added to its loss."""
+    return rows.groupBy("id_theater").agg(
+        F.min("failed_round").alias("failed_round"),
+        F.min("balance").alias("balance"),
+        (or_zero(F.max("lost")) + total("owed")).cast(TOTAL).alias("lost"),
     )
-    debts = materialize(_debts_among(tables.representation, standing))
-    wave = 0
-    while not (just_failed := standing.where(F.col("failed_round") == wave)).isEmpty():
-        wave += 1
-        unpaid = (
-            debts.join(just_failed.select(F.col("id_theater").alias("host")), "host", "left_semi")
-            .groupBy("id_theater")
-            .agg(total("owed").alias("unpaid"))
-        )
-        lost = (F.col("lost") + or_zero("unpaid")).cast(TOTAL)
-        failed_in = F.coalesce("failed_round", F.when(F.col("balance") < lost, wave))
-        standing = materialize(
-            standing.join(unpaid, "id_theater", "left").select(
-                "id_theater", failed_in.alias("failed_round"), "balance", lost.alias("lost")
-            )
-        )
-    return standing.where(F.isnotnull("failed_round"))
 
 
 def _debts_among(performances: DataFrame, companies: DataFrame) -> DataFrame:
-    """What each ``host`` among the companies has ``owed`` each producer among them for its visits."""
+    """What each ``host`` among the companies has ``owed`` each producer among them, with the producer's balance."""
     return (
         performances.where(~at_home())
         .groupBy(F.col("id_theater_hall").alias("host"), F.col("id_theater_company").alias("id_theater"))
         .agg(total(F.abs("global_price")).alias("owed"))
-        .join(companies, "id_theater", "left_semi")
+        .join(companies, "id_theater")
         .join(companies.select(F.col("id_theater").alias("host")), "host", "left_semi")
     )
 

@@ -1,34 +1,33 @@
 """Weighted PageRank, solved as a linear system.
 
 With A the damped transition matrix, the scores are proportional to the solution of x = 1 + A x, so
-nodes without outgoing links need no special care (Del Corso, Gullí and Romani, 2005). Each cycle
-pushes the residual along the links a few times and then takes the combination of those steps that
-leaves the least residual (Gleich, Zhukov and Berkhin, 2004). On graphs with closed circuits that
-needs under half as many passes over the links as plain iteration.
+nodes without outgoing links need no special care (Del Corso, Gullí and Romani, 2005). A cycle applies
+that equation a few times, and each step shuffles one value per link at most. The next cycle starts
+from the combination of the latest ones that leaves the least change (Anderson, 1965). On graphs with
+closed circuits that needs about half as many passes over the links as plain iteration.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import count, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagebook.operators.joins import lookup
 from stagebook.operators.ordering import has_large_group
 from stagebook.sources.folders import materialize
 
-STEPS_PER_CYCLE = 12
-
-_RESIDUALS = [f"r{step}" for step in range(STEPS_PER_CYCLE + 1)]
+STEPS_PER_CYCLE = 6
+CYCLES_REMEMBERED = 8
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each node's weight_out, weight_in and score, from links with source, target and a positive weight.
 
-    Scores add up to 1. Each node's equation holds to within ``tolerance``, relative to its score.
+    Scores add up to 1. They are final once a whole cycle moves none by more than ``tolerance`` of itself.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
@@ -37,18 +36,38 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     moves = materialize(_moves(links, nodes, damping))
     has_hub = has_large_group(links, ["source"])
 
-    state = nodes.select("node", F.lit(0.0).alias("x"), F.lit(1.0).alias("r0"))
-    last_mass = float("inf")
-    while True:
-        mass, worst, scale = state.agg(
-            F.sum(F.abs("r0")), F.max(F.abs("r0") / F.greatest("x", F.lit(1.0))), F.sum("x")
+    state, cycles, least_mass = nodes.withColumn("x", F.lit(1.0)), [], float("inf")
+    for cycle in count():
+        result, change = F.col(f"result{cycle}"), F.col(f"change{cycle}")
+        pushed = state.select("node", "x")
+        for _ in range(STEPS_PER_CYCLE):
+            pushed = push(pushed, moves, has_hub)
+        state = state.join(pushed.toDF("node", f"result{cycle}"), "node")
+        state = materialize(state.withColumn(f"change{cycle}", result - F.col("x")))
+        cycles = [*cycles, cycle][-CYCLES_REMEMBERED:]
+        mass, worst, scale, *products = state.agg(
+            F.sum(F.abs(change)),
+            F.max(F.abs(change) / F.greatest(result, F.lit(1.0))),
+            F.sum(result),
+            *(F.expr(f"sum(change{i} * change{j})") for i, j in product(cycles, cycles)),
         ).first()
         if worst is None or worst <= tolerance:
-            return nodes.join(state.select("node", (F.col("x") / F.lit(scale)).alias("score")), "node")
-        # Plain steps are sure to shrink the residual. Use them for a cycle if extrapolation didn't.
-        extrapolate = mass < last_mass * damping
-        last_mass = min(mass, last_mass)
-        state = _cycle(state, moves, has_hub, extrapolate)
+            return state.select(*nodes.columns, (result / F.lit(scale)).alias("score"))
+
+        # A plain cycle is sure to shrink the change. If a combination didn't, go on with a plain one.
+        if mass >= least_mass:
+            cycles, products = [cycle], [1.0]
+        least_mass = min(mass, least_mass)
+        start = sum(F.col(f"result{i}") * weight for i, weight in zip(cycles, _best_weights(products, len(cycles))))
+        remembered = (f"{kind}{i}" for kind, i in product(("result", "change"), cycles))
+        state = state.select(*nodes.columns, *remembered, start.alias("x"))
+
+
+def push(values: DataFrame, moves: DataFrame, has_hub: bool) -> DataFrame:
+    """One step from each ``node``'s ``x`` to 1 + A x."""
+    # A plain join reuses the partitioning of the step before; a hub is worth another shuffle.
+    joined = lookup(moves, values, ["node"]) if has_hub else moves.join(values, "node")
+    return joined.groupBy(F.col("target").alias("node")).agg(F.expr("1 + sum(share * x) AS x"))
 
 
 def _node_weights(links: DataFrame) -> DataFrame:
@@ -62,40 +81,16 @@ def _node_weights(links: DataFrame) -> DataFrame:
 
 
 def _moves(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The entries of A, and for each node a move to itself, without a share, that carries its state."""
+    """The entries of A, and a move without a share that keeps each node that no link leads to."""
     along_links = links.withColumnRenamed("source", "node").join(nodes, "node")
     share = damping * F.col("weight") / F.col("weight_out")
-    in_place = nodes.select("node", F.col("node").alias("target"))
-    return along_links.select("node", "target", share.alias("share")).unionByName(in_place, allowMissingColumns=True)
-
-
-def _cycle(state: DataFrame, moves: DataFrame, has_hub: bool, extrapolate: bool) -> DataFrame:
-    """Compute r1 = A r0, r2 = A r1 and so on, and move x by a combination of them."""
-    for latest, following in zip(_RESIDUALS, _RESIDUALS[1:]):
-        # A plain join reuses the partitioning of the step before; a hub is worth another shuffle.
-        joined = lookup(moves, state, ["node"]) if has_hub else moves.join(state, "node")
-        kept = (F.expr(f"sum(if(share IS NULL, {column}, NULL)) AS {column}") for column in state.columns[1:])
-        pushed = F.expr(f"sum(coalesce(share * {latest}, 0)) AS {following}")
-        state = joined.groupBy(F.col("target").alias("node")).agg(*kept, pushed)
-    steps = materialize(state)
-    weights = _best_weights(steps) if extrapolate else np.ones(STEPS_PER_CYCLE)
-    # Adding w * r(i) to x takes w * (r(i) - r(i+1)) off the residual.
-    left_over = np.append(1, weights) - np.append(weights, 0)
-    return steps.select("node", (F.col("x") + _combine(weights)).alias("x"), _combine(left_over).alias("r0"))
-
-
-def _best_weights(steps: DataFrame) -> np.ndarray:
-    """The least-squares weights, from the inner products of r0 and the differences r(i) - r(i+1)."""
-    vectors = ["r0", *(f"({earlier} - {later})" for earlier, later in zip(_RESIDUALS, _RESIDUALS[1:]))]
-    pairs = list(combinations_with_replacement(range(len(vectors)), 2))
-    products = steps.selectExpr(*(f"sum({vectors[i]} * {vectors[j]})" for i, j in pairs)).first()
-    gram = np.zeros((len(vectors), len(vectors)))
-    for (i, j), product in zip(pairs, products):
-        gram[i, j] = gram[j, i] = product
-    lengths = np.sqrt(np.diag(gram)[1:])
-    lengths[lengths == 0] = 1
-    return np.linalg.lstsq(gram[1:, 1:] / np.outer(lengths, lengths), gram[0, 1:] / lengths)[0] / lengths
-
-
-def _combine(weights: Sequence[float]) -> Column:
-    return sum(F.col(residual) * float(weight) for residual, weight in zip(_RESIDUALS, weights))
+    unreached = nodes.where(F.col("weight_in") == 0).select("node", "node", F.lit(0.0))
+    return along_links.select("node", "target", share.alias("share")).union(unreached)
+
+
+def _best_weights(products: Sequence[float], size: int) -> list[float]:
+    """The weights, adding up to 1, of the shortest combination of the vectors with these inner products."""
+    gram = np.reshape(products, (size, size))
+    lengths = np.sqrt(np.diag(gram))
+    weights = np.linalg.solve(gram / np.outer(lengths, lengths) + 1e-14 * np.eye(size), 1 / lengths) / lengths
+    return (weights / weights.sum()).tolist()

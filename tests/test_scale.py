@@ -11,10 +11,12 @@ from stagebook.accounting import queries as accounting
 from stagebook.cli import main
 from stagebook.operators.joins import lookup
 from stagebook.operators.ordering import number_rows, top_per_group
+from stagebook.operators.pagerank import push
 from stagebook.plans.queries import load_database
 from stagebook.registry import QUERIES
 from stagebook.reports import queries as reports
 from stagebook.rules import queries as rules
+from stagebook.rules.pricing import dynamic_price
 from stagebook.session import temporary_settings
 from tests.support import bag
 
@@ -44,6 +46,37 @@ def test_filters_and_projections_reach_the_scan(spark, sample_dir):
     assert "struct<dat:date,price_ticket:decimal(15,2),id_theater_hall:bigint>" in scan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [reports.tickets_by_price, reports.tickets_by_tariff, reports.advance_sales_curve, reports.audience_retention],
+)
+def test_each_fact_table_is_shuffled_once_below_the_ticket_join(spark, sample_dir, as_if_huge, query):
+    plan = plan_of(query(spark, sample_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*id_ticket", plan)) == 2
+
+
+def test_pricing_scans_each_table_once_and_spreads_a_hot_performance(spark, sample_dir, as_if_huge):
+    spark.sparkContext.setJobGroup("planning", "building the query")
+    priced = rules.dynamic_price(spark, sample_dir)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("planning") == []
+    priced.collect()
+    assert plan_of(priced).split("Initial Plan")[0].count("FileScan") == 2
+
+    ticket = ["id AS id_ticket", "25.00 AS price_ticket", "1 AS id_show"]
+    room = ["1 AS id_theater_company", "1 AS id_theater_hall", "9 AS hall_capacity"]
+    seats = spark.range(20_000).selectExpr("DATE '2022-06-01' AS dat", *ticket, *room)
+    payments = spark.range(20_000).selectExpr("DATE '2022-06-01' - int(id % 99) AS dat", *ticket, "1 AS id_theater")
+    tasks = dynamic_price(seats, payments).groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("sold_before"))
+    _, sizes, lasts = zip(*tasks.collect())
+    assert max(lasts) == 19_999 and max(sizes) < 5000
+
+
+def test_a_pagerank_step_shuffles_one_value_per_node(spark):
+    values = spark.range(9).selectExpr("id AS node", "double(id) AS x")
+    moves = spark.range(9).selectExpr("id AS node", "id % 3 AS target", "double(id) AS share")
+    assert push(values, moves, has_hub=False).columns == ["node", "x"]
+
+
 def test_loaded_seats_are_in_date_order_within_each_file(spark, sample_dir, tmp_path, as_if_huge):
     load_database(spark, sample_dir, target=str(tmp_path))
     days = [pq.read_table(file)["dat"].to_pylist() for file in (tmp_path / "ticket_show").rglob("*.parquet")]
