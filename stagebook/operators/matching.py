@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagebook.operators.joins import drop_found, union_all
@@ -22,7 +22,8 @@ def first_come_first_served(
     each outcome depends on earlier ones and no window can state it. The columns named may not be
     null, ``order`` must be unique, and the result has only these columns.
 
-    Periods are independent. Those small enough for a task are served in one sweep. A larger one is
+    Periods are independent. In those small enough for a task, a request without a rival for either
+    slot is served outright, and only the others take their turn in a sweep. A larger period is
     thinned out first, by passes that accept every request that is the earliest for both its slots,
     and drop its rivals. Each pass also sweeps as many of the period's earliest requests as a task
     may hold, so even one long chain of rivals needs few passes.
@@ -37,7 +38,10 @@ def first_come_first_served(
         winners = _sweep(earliest, order, period, first_slot, second_slot)
         served.append(materialize(winners.unionByName(_unopposed(waiting, order, slots)).distinct()))
         waiting = materialize(drop_found(drop_found(waiting, served[-1], slots[0]), served[-1], slots[1]))
-    return union_all([*served, _sweep(waiting, order, period, first_slot, second_slot)])
+    claims = F.greatest(*(F.count("*").over(Window.partitionBy(*slot)) for slot in slots))
+    counted = waiting.repartition(period).withColumn("_claims", claims)
+    alone, rivals = (counted.where(f"_claims {test} 1").drop("_claims") for test in ("=", ">"))
+    return union_all([*served, alone, _sweep(rivals, order, period, first_slot, second_slot)])
 
 
 def _unopposed(requests: DataFrame, order: str, slots: Sequence[Sequence[str]]) -> DataFrame:

@@ -7,12 +7,19 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from stagebook.operators import matching
 from stagebook.operators.components import connected_components
 from stagebook.operators.joins import drop_found, in_range_of, keep_found, lookup, mark_found
 from stagebook.operators.matching import first_come_first_served
-from stagebook.operators.ordering import GROUP_LIMIT_SETTING, has_large_group, number_rows, scan_in_order
+from stagebook.operators.ordering import (
+    GROUP_LIMIT_SETTING,
+    has_large_group,
+    number_in_pieces,
+    number_rows,
+    scan_in_order,
+)
 from stagebook.operators.pagerank import pagerank
-from stagebook.operators.similarity import candidate_pairs, overlapping_sets
+from stagebook.operators.similarity import candidate_pairs, overlapping_sets, shared_members
 from stagebook.session import temporary_settings
 from tests.support import bag, exact_pagerank
 
@@ -52,6 +59,12 @@ def test_scanning_in_order_carries_sums_and_previous_values(spark, as_if_huge, s
     assert bag(number_rows(frame, ["key"], [F.desc("n")], "place", split=split)) == bag(places)
 
 
+def test_numbering_in_pieces_counts_on_across_them(spark):
+    rows = spark.range(-50, 50).selectExpr("pmod(id, 2) AS key", "id")
+    numbered = number_in_pieces(rows, ["key"], [F.shiftright("id", 3)], ["id"], "place")
+    assert bag(numbered) == bag((n % 2, n, (n + 50) // 2 + 1) for n in range(-50, 50))
+
+
 def serve_one_by_one(requests):
     taken, served = set(), []
     for day, hall, show, seq in sorted(requests, key=lambda request: request[3]):
@@ -83,6 +96,15 @@ def test_first_come_first_served(spark, as_if_huge, requests, limit):
         assert bag(first_come_first_served(frame, "seq", "day", ["hall"], ["show"])) == bag(serve_one_by_one(requests))
 
 
+def test_only_requests_with_a_rival_reach_the_sweep(spark, monkeypatch):
+    swept, sweep = [], matching._sweep
+    monkeypatch.setattr(matching, "_sweep", lambda rows, *names: swept.append(rows) or sweep(rows, *names))
+    requests = [(1, 1, 1, 1), (1, 1, 2, 2), (1, 3, 2, 3), (1, 4, 4, 4), (2, 1, 1, 5)]
+    frame = spark.createDataFrame(requests, "day int, hall int, show int, seq bigint")
+    assert bag(first_come_first_served(frame, "seq", "day", ["hall"], ["show"])) == bag(serve_one_by_one(requests))
+    assert list(map(bag, swept)) == [bag(requests[:3])]
+
+
 def test_components_of_paths_stars_and_lone_nodes(spark, as_if_huge):
     path, star, extremes = range(100, 180), range(-30, 0), (-(2**63), 2**63 - 1)
     links = [*zip(path, path[1:]), *((star[-1], leaf) for leaf in star), extremes, extremes[::-1], (7, 7)]
@@ -131,13 +153,24 @@ def test_overlapping_sets_are_found_and_a_member_of_all_sets_pairs_none(spark):
     assert bag(overlapping_sets(members, threshold=0.1, min_size=20)) == bag(expected)
 
 
-def test_two_members_of_all_sets_do_not_make_all_pairs_candidates(spark):
-    own = spark.range(3000 * 18).selectExpr("id % 3000 AS set_id", "id AS member")
-    everywhere = spark.range(3000 * 2).selectExpr("id % 3000", "-1 - id DIV 3000")
-    between_neighbours = spark.range(200 * 5).selectExpr("id % 200", "1000000 + id DIV 2")
-    pairs = bag(candidate_pairs(own.union(everywhere).union(between_neighbours), threshold=0.1, recall=0.98))
-    assert pairs >= bag((n, n + 1) for n in range(0, 200, 2))
-    assert len(pairs) < 0.02 * 3000**2 / 2
+@pytest.mark.parametrize("sets", [500, 3000])
+def test_three_members_of_all_sets_neither_pair_them_all_nor_hide_a_pair(spark, sets):
+    own = spark.range(sets * 16).selectExpr(f"id % {sets} AS set_id", "id AS member")
+    everywhere = spark.range(sets * 3).selectExpr(f"id % {sets}", f"-1 - id DIV {sets}")
+    between_neighbours = spark.range(sets).selectExpr("id", "1000000 + id DIV 2")
+    members = own.union(everywhere).union(between_neighbours)
+    assert candidate_pairs(shared_members(members, threshold=0.1, min_size=20)).count() == sets / 2
+    pairs = overlapping_sets(members, threshold=0.1, min_size=20)
+    assert bag(pairs) == bag((n, n + 1, 20, 20, 4 / 36) for n in range(0, sets, 2))
+
+
+def test_overlaps_among_popular_members_agree_with_comparing_all_pairs(spark):
+    random = Random(4)
+    sets = {n: {int(2000 ** random.random()) for _ in range(random.randint(5, 60))} for n in range(400)}
+    members = spark.createDataFrame([(n, member) for n in sets for member in sets[n]], "set_id int, member bigint")
+    overlaps = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sets, 2)}
+    expected = [(a, b, len(sets[a]), len(sets[b]), overlap) for (a, b), overlap in overlaps.items() if overlap >= 0.2]
+    assert bag(overlapping_sets(members, threshold=0.2, min_size=1)) == bag(expected) != bag([])
 
 
 def test_many_copies_of_one_set_are_all_paired_exactly_once(spark):
@@ -146,9 +179,9 @@ def test_many_copies_of_one_set_are_all_paired_exactly_once(spark):
     assert bag(pairs) == bag((a, b, 20, 20, 1.0) for a, b in combinations(range(250), 2))
 
 
-def test_overlaps_of_sets_beyond_the_sketch_size_are_close(spark):
+def test_overlaps_of_large_sets_are_exact(spark):
     members = spark.range(100_000).selectExpr("1 AS set_id", "id AS member")
     members = members.union(spark.range(60_000, 200_000).selectExpr("2", "id"))
     (pair,) = overlapping_sets(members, threshold=0.1, min_size=20).collect()
     assert pair[:4] == (1, 2, 100_000, 140_000)
-    assert pair.overlap == pytest.approx(0.2, abs=0.01)
+    assert pair.overlap == 0.2
