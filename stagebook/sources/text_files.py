@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagebook.functions.conditions import any_null
 from stagebook.functions.dates import DAY_FIRST
 from stagebook.sources.folders import publishing, unique_name
 from stagebook.sources.schemas import Table
@@ -23,10 +24,16 @@ FORMAT_OPTIONS = {
     },
     "json": {"dateFormat": DAY_FIRST},
 }
+_READ_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNREADABLE, "enableDateTimeParsingFallback": False}
 
-# A CSV file whose values may span lines is read by a single task, so files are kept small.
+# A CSV file whose values span lines is read by a single task, so files are kept small.
 ROWS_PER_FILE = 1_000_000
 
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_OPENS_VALUE, _CLOSES_VALUE = rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z', rf'^{_QUOTED_TEXT}"(?:,{_FIELD})*+\z'
+_FILE = "_metadata.file_path"
+
 
 def write_text_table(rows: DataFrame, table: Table, folder: str, text_format: str) -> None:
     """Publish a table's rows as a folder of ``csv`` or ``json`` files."""
@@ -38,21 +45,11 @@ def write_text_table(rows: DataFrame, table: Table, folder: str, text_format: st
 def read_text_table(spark: SparkSession, table: Table, path: str, text_format: str) -> DataFrame:
     """Read ``csv`` or ``json`` files with a table's declared schema.
 
-    A record that doesn't fit is kept whole in the extra column ``unreadable_record``, which is null
-    for all others. A CSV header that names other columns is an error.
+    A record that doesn't fit is kept whole in the extra column ``unreadable_record``, which is null for all
+    others. That goes for a value of the wrong type, a missing key, an unknown field and a quote left open.
+    A CSV header that names other columns is an error.
     """
-    reader = spark.read.schema(f"{table.schema}, {UNREADABLE} string").options(
-        **FORMAT_OPTIONS[text_format], mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE
-    )
-    if text_format == "json":
-        return reader.option("enableDateTimeParsingFallback", False).json(path)
-    # Spark reads "" as null unless it is given some other value for it, which is then undone.
-    empty = unique_name()
-    texts = [column for column, kind in table.columns.items() if kind == "string"]
-    rows = reader.options(
-        enableDateTimeParsingFallback=False, enforceSchema=False, multiLine=bool(texts), emptyValue=empty
-    ).csv(path)
-    return rows.withColumns({text: F.when(F.col(text) == empty, "").otherwise(F.col(text)) for text in texts})
+    return {"csv": _read_csv, "json": _read_json}[text_format](spark, table, path)
 
 
 def publish_lines(lines: DataFrame, folder: str) -> DataFrame:
@@ -61,3 +58,71 @@ def publish_lines(lines: DataFrame, folder: str) -> DataFrame:
     with publishing(spark, folder) as draft:
         lines.write.text(draft, lineSep="\n")
     return spark.read.text(folder, lineSep="\n").toDF("line")
+
+
+def _read_json(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    record = F.from_json("value", _schema_of(table), FORMAT_OPTIONS["json"] | _READ_OPTIONS)
+    rows = spark.read.text(path).where(F.trim("value") != "").select("value", F.inline(F.array(record)))
+    foreign = F.size(F.array_except(F.json_object_keys("value"), F.lit(list(table.columns)))) > 0
+    return _set_aside(rows, table, foreign | any_null(table.key), F.col("value"))
+
+
+def _read_csv(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    """Files are split among tasks, unless they have line breaks inside values.
+
+    A file whose quotes don't pair up is read line by line, so an open quote can't swallow the records after it.
+    """
+    # Spark reads "" as null unless it is given some other value for it, which is then undone.
+    empty = unique_name()
+    options = FORMAT_OPTIONS["csv"] | _READ_OPTIONS | {"enforceSchema": False, "emptyValue": empty}
+    texts = [column for column, kind in table.columns.items() if kind == "string"]
+    spanning, damaged = _files_with_open_lines(spark.read.text(path), table) if texts else ([], [])
+
+    def read(multi_line: bool) -> DataFrame:
+        return spark.read.schema(_schema_of(table)).options(**options, multiLine=multi_line).csv(path)
+
+    rows = read(False).where(~F.col(_FILE).isin(spanning + damaged))
+    if spanning:
+        rows = rows.union(read(True).where(F.col(_FILE).isin(spanning)))
+    if damaged:
+        lines = spark.read.text(path).where(F.col(_FILE).isin(damaged) & ~_is_header(table) & (F.col("value") != ""))
+        parsed = lines.select("value", F.inline(F.array(F.from_csv("value", _schema_of(table), options))))
+        rows = rows.union(_set_aside(parsed, table, _has_odd_quotes(), F.col("value")))
+    rows = rows.withColumns({text: F.when(F.col(text) == empty, "").otherwise(F.col(text)) for text in texts})
+    as_text = F.to_csv(F.struct(*table.columns), FORMAT_OPTIONS["csv"])
+    return _set_aside(rows, table, any_null(table.key), as_text)
+
+
+def _files_with_open_lines(lines: DataFrame, table: Table) -> tuple[list[str], list[str]]:
+    """The files in which some line ends inside a quote: those in which such lines pair up, and the others."""
+    odd, line = _has_odd_quotes(), F.col("value")
+    files = lines.groupBy(F.col(_FILE).alias("file")).agg(
+        F.count_if(odd).alias("odd"),
+        F.count_if(odd & ~line.rlike(_OPENS_VALUE)).alias("cannot_open"),
+        F.count_if(odd & ~line.rlike(_CLOSES_VALUE)).alias("cannot_close"),
+        F.bool_or(_is_header(table)).alias("has_header"),
+    )
+    spanning, damaged = [], []
+    for file in files.where(F.col("odd") > 0).collect():
+        if not file.has_header:
+            raise ValueError(f"{file.file} doesn't have the header of {table.name}")
+        paired = file.odd % 2 == 0 and 2 * max(file.cannot_open, file.cannot_close) <= file.odd
+        (spanning if paired else damaged).append(file.file)
+    return spanning, damaged
+
+
+def _has_odd_quotes() -> Column:
+    line = F.col("value")
+    return line.contains('"') & ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1)
+
+
+def _is_header(table: Table) -> Column:
+    return F.col("value").rlike('(?i)^"?' + '"?,"?'.join(table.columns) + '"?$')
+
+
+def _schema_of(table: Table) -> str:
+    return f"{table.schema}, {UNREADABLE} string"
+
+
+def _set_aside(rows: DataFrame, table: Table, unfit: Column, text: Column) -> DataFrame:
+    return rows.select(*table.columns, F.coalesce(UNREADABLE, F.when(unfit, text)).alias(UNREADABLE))
