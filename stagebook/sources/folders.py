@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +11,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+LOCAL_SCRATCH_VARIABLE = "STAGEBOOK_LOCAL_SCRATCH"
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -86,14 +88,14 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stagebook-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir``, which lasts until the application ends.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out; it then uses the folder in the environment
+    variable ``STAGEBOOK_LOCAL_SCRATCH``, or else its warehouse folder.
     """
     enclosing = _enclosing_scratch.get()
     return f"{enclosing.qualified()}/{unique_name()}" if enclosing else _Scratch(spark).qualified()
