@@ -28,6 +28,9 @@ UNIQUENESS_CHECKS = {
     "new_performance": (schemas.BOOKING_FEED, schemas.PERFORMANCE_KEY),
 }
 
+# The feeds that these audits cover. New gifts are checked as they are inserted.
+AUDITED_FEEDS = (schemas.BOOKING_FEED, schemas.TICKET_FEED)
+
 
 def duplicate_keys(tables: Tables) -> DataFrame:
     """Each value that stands in several rows although ``UNIQUENESS_CHECKS`` wants it once."""
@@ -48,7 +51,7 @@ def null_violations(tables: Tables) -> DataFrame:
         lacking = tables[feed].where(any_null(required))
         return lacking.select(F.lit(feed.name).alias("table_name"), "seq", missing.alias("null_columns"))
 
-    return union_all(map(incomplete, schemas.FEEDS)).distinct()
+    return union_all(map(incomplete, AUDITED_FEEDS)).distinct()
 
 
 def orphan_rows(tables: Tables) -> DataFrame:
@@ -69,7 +72,7 @@ def orphan_rows(tables: Tables) -> DataFrame:
 def domain_violations(tables: Tables) -> DataFrame:
     """Each value that exceeds its column's declared size, with the number of rows that hold it."""
     findings = []
-    for table in schemas.SOURCE_TABLES.values():
+    for table in (*schemas.STORED_TABLES, *AUDITED_FEEDS):
         limits = beyond_limits(table)
         if not limits:
             continue

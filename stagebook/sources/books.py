@@ -9,14 +9,16 @@ nothing that they see and can simply be started again.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagebook.session import concurrently
 from stagebook.sources.folders import Location, scratch_folder, unique_name
 from stagebook.sources.schemas import (
+    DONATION,
     ID,
     MONEY,
     REPRESENTATION,
@@ -30,13 +32,27 @@ from stagebook.sources.tables import Tables, read_table
 from stagebook.sources.warehouse import CATALOG_PREFIX, catalog_tables
 
 # In the books, a company also has the sum posted to its budget and its budget_month before that, a
-# performance the seq of the request that last corrected it, and a seat its discounted price.
+# performance the seq of the request that last corrected it, a seat its discounted price, and a gift
+# from the feed its day.
 WIDER_IN_BOOKS = {
+    DONATION: DONATION.extended(DONATION.name, given_on="date"),
     THEATER_COMPANY: THEATER_COMPANY.extended(THEATER_COMPANY.name, budget=TOTAL, posted=TOTAL, opened_on="date"),
     REPRESENTATION: REPRESENTATION.extended(REPRESENTATION.name, amended_by=ID),
     TICKET_SHOW: TICKET_SHOW.extended(TICKET_SHOW.name, price_paid=MONEY),
 }
 
+_PARTITION = "bucket"
+
+
+def revisions_of(table: Table) -> Table:
+    """Where the new values of a table's updated rows go. Of a key's rows there, the highest revision holds."""
+    return WIDER_IN_BOOKS.get(table, table).extended(f"revised_{table.name}", revision="bigint")
+
+
+def partitions_of(table: Table, rows: DataFrame) -> set[str]:
+    """The partitions of a table that some rows belong in. Runs one small job."""
+    return {str(value) for (value,) in rows.selectExpr(table.partition).distinct().collect()}
+
 
 class Books:
     """The tables in ``folder``, on top of those of the read-only ``source`` folder.
@@ -58,6 +74,7 @@ class Books:
         self.notes: dict[str, str] = saved.get("notes", {})
         self.generation: int = saved.get("generation", 0)
         self._version: int = saved.get("version", 0)
+        self._revisions: int = saved.get("revisions", 0)
         self._parts: dict[str, list[str]] = saved.get("parts", {})
         self._replaced: set[str] = set(saved.get("replaced", ()))
 
@@ -70,20 +87,35 @@ class Books:
         """Whether anything has been written to the table."""
         return bool(self._parts.get(table.name))
 
-    def read(self, table: Table) -> DataFrame:
-        """All rows of the table; none if it was never written."""
-        parts = self._parts.get(table.name, [])
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows of the table, or of some of its partitions; none if it was never written."""
+        parts = self._parts_in(table, partitions)
         if not self._extends_source(table):
-            return self._read_parts(table, parts)
+            return self._revised(table, self._read_parts(table, parts))
         original = _laid_out(read_table(self.spark, self.source, table), table)
-        return original.unionByName(self._read_parts(table, parts)) if parts else original
+        return self._revised(table, original.unionByName(self._read_parts(table, parts)) if parts else original)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table and return them as written."""
-        part = f"{table.name}/{unique_name()}"
-        _laid_out(rows, table).write.parquet(f"{self.folder}/{part}")
-        self._parts.setdefault(table.name, []).append(part)
-        return self._read_parts(table, [part])
+        if table.partition:
+            parts = list(self.prepare(table, rows.withColumn(_PARTITION, F.expr(table.partition)), _PARTITION).values())
+        else:
+            parts = [f"{table.name}/{unique_name()}"]
+            _laid_out(rows, table).write.parquet(*self._paths(parts))
+        self.include(table, *parts)
+        return self._read_parts(table, parts)
+
+    def prepare(self, table: Table, rows: DataFrame, by: str) -> dict[str, str]:
+        """Write rows to one folder per value of the column ``by``, and return the folders for ``include``."""
+        root = f"{table.name}/{unique_name()}"
+        gathered = _laid_out(rows, table, by).hint("rebalance", by).sortWithinPartitions(by, *table.key[:1])
+        gathered.write.partitionBy(by).parquet(f"{self.folder}/{root}")
+        values = (folder.rpartition("=")[2] for folder in self._locate(f"{root}/{by}=*").matches())
+        return {value: f"{root}/{by}={value}" for value in values}
+
+    def include(self, table: Table, *parts: str) -> None:
+        """Add the rows of folders that have been written to the table."""
+        self._parts.setdefault(table.name, []).extend(parts)
 
     def append_all(self, additions: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
         """Add rows to several tables side by side, and return them as written."""
@@ -105,16 +137,17 @@ class Books:
         failed = self._locate(f"{table.name}/{name}/passed=false")
         if failed.exists():
             failed.move_to(self._locate(f"{quarantine.name}/{name}"))
-            self._parts.setdefault(quarantine.name, []).append(f"{quarantine.name}/{name}")
+            self.include(quarantine, f"{quarantine.name}/{name}")
         good = f"{table.name}/{name}/passed=true"
         added = [good] if self._locate(good).exists() else []
-        self._parts.setdefault(table.name, []).extend(added)
+        self.include(table, *added)
         return self._read_parts(table, added)
 
     def clear(self, *tables: Table) -> None:
         """Make the tables empty. Their files stay, so DataFrames read earlier remain valid."""
         for table in tables:
             self._parts[table.name] = []
+            self._parts.pop(revisions_of(table).name, None)
             self._replaced.add(table.name)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -122,6 +155,21 @@ class Books:
         self.clear(table)
         return self.append(table, rows)
 
+    def replace_partitions(self, table: Table, partitions: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of some partitions, and leave the others as they are."""
+        replaced = self._parts_in(table, partitions)
+        self._parts[table.name] = [part for part in self._parts.get(table.name, []) if part not in replaced]
+        self.append(table, rows)
+
+    def update(self, table: Table, rows: DataFrame) -> None:
+        """Give stored rows the values of the ``rows`` with their keys. Only those are written."""
+        self.append(revisions_of(table), rows.withColumn("revision", F.lit(self.take_revisions())))
+
+    def take_revisions(self, count: int = 1) -> int:
+        """The first of ``count`` revision numbers that are higher than all before."""
+        self._revisions += count
+        return self._revisions - count
+
     def copy_in(self, *tables: Table) -> dict[Table, DataFrame]:
         """Write a copy of those tables that still depend on the source, and return the new copies."""
         missing = {table: self.read(table) for table in tables if self._extends_source(table)}
@@ -139,6 +187,7 @@ class Books:
         state = {
             "version": version,
             "generation": self.generation,
+            "revisions": self._revisions,
             "source": self.source,
             "parts": self._parts,
             "replaced": sorted(self._replaced),
@@ -146,15 +195,16 @@ class Books:
         }
         draft = self._locate(f"_commits/{unique_name()}.draft")
         draft.write_text(json.dumps(state, indent=1))
-        draft.move_to(self._locate(f"_commits/{version:012d}.json"))
+        draft.move_to(self._locate(_commit_file(version)))
         self._version = version
 
     def compact(self) -> list[str]:
         """Merge the folders that appends have added to each table, and name the tables that had some.
 
-        A table's first folder, which usually holds its whole history, isn't rewritten.
+        A table's first folder, which usually holds its whole history, isn't rewritten. Nor are partitions.
         """
-        scattered = sorted(name for name, parts in self._parts.items() if len(parts) > 2)
+        unpartitioned = {name: parts for name, parts in self._parts.items() if f"/{_PARTITION}=" not in "".join(parts)}
+        scattered = sorted(name for name, parts in unpartitioned.items() if len(parts) > 2)
         for name in scattered:
             history, *additions = self._parts[name]
             rows = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*self._paths(additions))
@@ -166,13 +216,27 @@ class Books:
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and of jobs that haven't committed, failed or still running."""
         parts = [part for listed in self._parts.values() for part in listed]
-        used = {path.split("/passed=")[0] for path in self._paths(parts)}
+        used = set(self._paths(["/".join(part.split("/")[:2]) for part in parts]))
         written = self._locate("[!_]*/" + "[0-9a-f]" * len(unique_name())).matches()
         return [folder for folder in written if folder not in used]
 
     def _extends_source(self, table: Table) -> bool:
         return self.source is not None and table.name in SOURCE_TABLES and table.name not in self._replaced
 
+    def _parts_in(self, table: Table, partitions: Collection[str] | None) -> list[str]:
+        parts = self._parts.get(table.name, [])
+        return [part for part in parts if partitions is None or part.rpartition("=")[2] in partitions]
+
+    def _revised(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows with their latest updates. Spark drops the join from a query that reads only key columns."""
+        if not self.holds(revisions_of(table)):
+            return rows
+        values = [column for column in rows.columns if column not in table.key]
+        latest = F.max_by(F.struct(*values), "revision").alias("latest")
+        joined = rows.join(self.read(revisions_of(table)).groupBy(*table.key).agg(latest), list(table.key), "left")
+        current = F.coalesce("latest", F.struct(*values))
+        return joined.select(*(current[name].alias(name) if name in values else name for name in rows.columns))
+
     def _locate(self, path: str) -> Location:
         return Location(self.spark, f"{self.folder}/{path}")
 
@@ -187,12 +251,29 @@ class Books:
         return self.spark.read.schema(layout.schema).option("recursiveFileLookup", True).parquet(*self._paths(parts))
 
 
-def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows with exactly the table's columns; one that only the books add may be missing."""
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:012d}.json"
+
+
+def _holds_books(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder has a first commit, asked through a reader so that reports need only the public API."""
+    # Given a single path, Spark would also look for a stream's log there, and warn if the path is missing.
+    try:
+        spark.read.text(2 * [f"{folder}/{_commit_file(1)}"]).schema
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def _laid_out(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
+    """The rows with the table's columns and the ``extra`` ones; one that only the books add may be missing."""
     given = {*table.columns, *rows.columns}
     layout = WIDER_IN_BOOKS.get(table, table).columns
     return rows.selectExpr(
-        *(f"CAST({column if column in given else 'NULL'} AS {kind}) AS {column}" for column, kind in layout.items())
+        *(f"CAST({column if column in given else 'NULL'} AS {kind}) AS {column}" for column, kind in layout.items()),
+        *extra,
     )
 
 
@@ -200,6 +281,6 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables of a source folder (``<table>.parquet``), of books, or of ``catalog:<database>``."""
     if str(folder).startswith(CATALOG_PREFIX):
         return catalog_tables(spark, folder.removeprefix(CATALOG_PREFIX))
-    if Location(spark, f"{folder}/_commits").exists():
+    if _holds_books(spark, folder):
         return Books(spark, folder).tables
     return Tables(lambda table: read_table(spark, folder, table))

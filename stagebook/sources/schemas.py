@@ -25,11 +25,15 @@ AMOUNTS = ("travel_costs_per_rep", "com_fees_per_rep", "global_price", "prod_cos
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their Spark types, and its primary key, if it has one."""
+    """A table's name, its columns with their Spark types, and its primary key, if it has one.
+
+    ``partition`` is an SQL expression of a whole number, by which the books keep the rows in separate folders.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    partition: str | None = None
 
     @property
     def schema(self) -> str:
@@ -125,6 +129,7 @@ TICKET_FEED = Table(
         "status_customer": "string",
     },
 )
+DONATION_FEED = Table("donation_feed", {"seq": ID, "given_at": "timestamp_ntz", **DONATION.columns})
 
 STORED_TABLES = (
     THEATER_HALL,
@@ -138,7 +143,7 @@ STORED_TABLES = (
     PAYMENT_DATE,
     TICKET_SHOW,
 )
-FEEDS = (BOOKING_FEED, TICKET_FEED)
+FEEDS = (BOOKING_FEED, TICKET_FEED, DONATION_FEED)
 SOURCE_TABLES = {table.name: table for table in (*STORED_TABLES, *FEEDS)}
 
 
@@ -174,6 +179,7 @@ REQUIRED_COLUMNS = {table: table.key for table in STORED_TABLES} | {
     TICKETS: (*TICKETS.key, "id_customer"),
     BOOKING_FEED: PERFORMANCE_KEY,
     TICKET_FEED: ("sold_at", *SEAT_KEY, "id_customer"),
+    DONATION_FEED: ("given_at", *DONATION.key, "price_donation"),
 }
 
 # Declared sizes: code points of any text, and the magnitude of the numbers that have a limit.

@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 class Tables:
-    """The ten stored tables and the two feeds, each opened on first use.
+    """The ten stored tables and the three feeds, each opened on first use.
 
     ``open_table`` says where they come from, so the same jobs run on files, on a catalog
     (``Tables(lambda table: spark.table(table.name))``) or on DataFrames at hand (``Tables.of``).
@@ -38,6 +38,7 @@ class Tables:
     ticket_show: DataFrame
     booking_feed: DataFrame
     ticket_feed: DataFrame
+    donation_feed: DataFrame
 
     def __init__(self, open_table: Callable[[Table], DataFrame]):
         self._open_table = open_table

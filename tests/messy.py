@@ -28,7 +28,7 @@ NO_DATES = ["", None, "30-02-2022", "29-02-1900", "01-01-0000", "1-1-2022", "01-
 
 
 def messy_network(seed: int) -> dict[str, list[dict]]:
-    """Rows for all twelve tables."""
+    """Rows for all thirteen tables."""
     random = Random(seed)
     pick = random.choice
 
@@ -114,6 +114,15 @@ def messy_network(seed: int) -> dict[str, list[dict]]:
             "prod_costs": amount(),
         }
 
+    def new_gift() -> dict:
+        return {
+            "given_at": datetime(mostly(2022, 2021, 2023), pick([1, 1, 3, 12]), pick([1, 31]), pick([0, 23])),
+            "id_donator": pick(range(7)),
+            "id_theater": pick(THEATERS),
+            "price_donation": mostly("12.50", "0", "-3"),
+            "duration_donation": mostly(pick([1, 2, 14]), None, -1, 0, 9999, 10_000, -(2**31)),
+        }
+
     new_sales = [sale(range(120, 200)) for _ in range(200)] + sales[:40]
     stored = {
         "theater_hall": halls,
@@ -132,4 +141,5 @@ def messy_network(seed: int) -> dict[str, list[dict]]:
         "ticket_feed": feed(
             [sold | {"sold_at": datetime.combine(paid_on(sold), time(23, 59))} for sold in new_sales + new_sales[:30]]
         ),
+        "donation_feed": feed([new_gift() for _ in range(90)]),
     }

@@ -49,7 +49,7 @@ def write_rows(file: Path, table: Table, rows: Iterable[Row]) -> None:
 
 
 def write_source(folder: Path, **rows: Iterable[Row]) -> str:
-    """Write a source folder with all twelve tables; those that aren't named are empty."""
+    """Write a source folder with all thirteen tables; those that aren't named are empty."""
     assert set(rows) <= set(SOURCE_TABLES)
     for name, table in SOURCE_TABLES.items():
         write_rows(folder / f"{name}.parquet" / "part-0.parquet", table, rows.get(name, ()))

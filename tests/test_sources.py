@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stagebook import Books, open_tables
-from stagebook.session import concurrently
+from stagebook.session import concurrently, temporary_settings
 from stagebook.sources.folders import Location, materialize, publishing, scratch_folder, short_lived_scratch
 from stagebook.sources.schemas import DONATORS, PAYMENT_DATE, THEATER_COMPANY, THEATER_HALL, Table
 from stagebook.sources.text_files import UNREADABLE, publish_lines, read_text_table, write_text_table
@@ -51,6 +51,18 @@ def test_books_extend_their_source_until_they_copy_it(spark, tmp_path):
     assert bag(open_tables(spark, target).donators) == bag([(1, "One"), (2, "Two")])
 
 
+def test_updates_show_their_latest_values_until_the_table_is_replaced(spark, tmp_path):
+    source = write_source(tmp_path / "source", donators=[(1, "One"), (2, "Two"), (3, "Three")])
+    books = Books(spark, str(tmp_path / "books"), source)
+    for changes in ([(1, "Uno"), (2, "Dos")], [(1, None)], [(9, "Nine")]):
+        books.update(DONATORS, spark.createDataFrame(changes, DONATORS.schema))
+    books.compact()
+    assert bag(books.read(DONATORS)) == bag([(1, None), (2, "Dos"), (3, "Three")])
+    assert not any("revised" in file for file in books.read(DONATORS).select("id_donator").inputFiles())
+    books.replace(DONATORS, spark.createDataFrame([(2, "Deux")], DONATORS.schema))
+    assert bag(books.read(DONATORS)) == bag([(2, "Deux")])
+
+
 def test_compacting_keeps_all_rows_and_names_the_folders_it_frees(spark, tmp_path):
     books = Books(spark, str(tmp_path))
     for start in (0, 4, 8):
@@ -132,6 +144,16 @@ def test_records_that_do_not_fit_the_schema_are_kept_as_text(spark, tmp_path: Pa
     assert [row[UNREADABLE] for row in rows if row[UNREADABLE]] == DAMAGED[text_format][-3:]
 
 
+def test_a_csv_file_is_split_among_tasks_unless_a_value_spans_lines(spark, tmp_path):
+    lines = ["id_donator,label_donator", *(f'{n},"Donor, {n}"' for n in range(5000))]
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        for name, last, split in [("flat", "-1,x", True), ("spanning", '-1,"two\nlines"', False)]:
+            (tmp_path / name).write_text("\n".join([*lines, last]))
+            rows = read_text_table(spark, DONATORS, str(tmp_path / name), "csv")
+            tasks = [row[-1] for row in rows.select("*", F.spark_partition_id()).collect() if row[UNREADABLE] is None]
+            assert len(tasks) == 5001 and (len(set(tasks)) > 1) == split
+
+
 def test_a_csv_header_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "records").write_text("dat,id_show,price_ticket,id_ticket,id_theater\n01-01-2020,1,2,3,4\n")
     with pytest.raises(Exception, match="header"):
