@@ -19,11 +19,11 @@ OPENING, DONATION, BOX_OFFICE = "opening", "donation", "box_office"
 HOME, PRODUCER, HOST = PERFORMANCE_KINDS = ("home", "producer", "host")
 
 
-def performance_entries(performances: DataFrame) -> DataFrame:
+def performance_entries(performances: DataFrame, *keep: str) -> DataFrame:
     """One entry for a home performance, and one each for the producer and the host of a visit.
 
-    Besides the posting columns and the performance's key, an entry has visit_price, the part of its
-    amount that passes between host and producer.
+    Besides the posting columns, the performance's key and the columns to ``keep``, an entry has
+    visit_price, the part of its amount that passes between host and producer.
     """
     price = F.col("global_price")
 
@@ -39,7 +39,7 @@ def performance_entries(performances: DataFrame) -> DataFrame:
     hosting = entry("id_theater_hall", F.when(~at_home(), HOST), -price, -price)
     return (
         performances.withColumns(booked_amounts())
-        .select(*PERFORMANCE_KEY, F.inline(F.array(producing, hosting)))
+        .select(*PERFORMANCE_KEY, *keep, F.inline(F.array(producing, hosting)))
         .where(F.isnotnull("kind"))
     )
 
@@ -55,9 +55,9 @@ def seat_entries(seats: DataFrame) -> DataFrame:
 
 
 def box_office_entries(seats: DataFrame) -> DataFrame:
-    """One entry per hall and month of performance."""
-    monthly = seat_entries(seats).groupBy("id_theater", "dat").agg(total("amount").alias("amount"))
-    return monthly.withColumn("kind", F.lit(BOX_OFFICE))
+    """One entry per hall and month of performance, with its number of seats."""
+    monthly = seat_entries(seats).groupBy("id_theater", "dat")
+    return monthly.agg(total("amount").alias("amount"), F.count("*").alias("seats"), F.lit(BOX_OFFICE).alias("kind"))
 
 
 def of_companies(entries: DataFrame, companies: DataFrame) -> DataFrame:
@@ -120,14 +120,14 @@ def opening_postings(companies: DataFrame) -> DataFrame:
     )
 
 
-def sum_per_theater(postings: DataFrame) -> DataFrame:
-    """Each theatre's net change and last_posting. Works on streams too."""
-    return postings.groupBy("id_theater").agg(total("amount").alias("change"), F.max("dat").alias("last_posting"))
+def sum_per_theater(postings: DataFrame, *by: str) -> DataFrame:
+    """Each theatre's net change and last_posting, apart for each value of ``by``. Works on streams too."""
+    return postings.groupBy("id_theater", *by).agg(total("amount").alias("change"), F.max("dat").alias("last_posting"))
 
 
-def apply_changes(companies: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(companies: DataFrame, changes: DataFrame, *by: str) -> DataFrame:
     """Move the books' companies on by the sums of ``sum_per_theater``. An unknown budget stays so."""
-    moved = companies.join(changes, "id_theater", "left").withColumns(
+    moved = companies.join(changes, ["id_theater", *by], "left").withColumns(
         {
             "budget": F.col("budget") + or_zero("change"),
             "budget_month": F.greatest("budget_month", "last_posting"),

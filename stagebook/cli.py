@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+import os
+import tempfile
+from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal, InvalidOperation
 from types import NoneType, UnionType
@@ -13,10 +15,11 @@ from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagebook.plans.loading import append_validated
+from stagebook.plans.appending import append_validated
 from stagebook.registry import QUERIES, Query
 from stagebook.session import build_session
 from stagebook.sources.books import Books, open_tables
+from stagebook.sources.folders import LOCAL_SCRATCH_VARIABLE
 from stagebook.sources.schemas import STORED_TABLES
 from stagebook.sources.tables import read_table
 from stagebook.sources.warehouse import save_to_catalog
@@ -34,7 +37,8 @@ OPTION_HELP = {
     "price": "price of a seat",
     "k": "how many to list or form",
     "cutoff": "first day to predict; the model learns from the days before it",
-    "months_per_step": "months to play between two commits",
+    "months_per_step": "months to work out together; each is committed on its own",
+    "paid_on": "the day on which appended tickets were paid; today if left out",
     "files_per_batch": "the most files of a table that one batch takes",
     "every": "keep running, and look for new files at this interval, such as '1 minute'",
 }
@@ -46,10 +50,10 @@ def sql(spark: SparkSession, data_dir: str, *, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def append(spark: SparkSession, data_dir: str, *, table: str, target: str) -> DataFrame:
+def append(spark: SparkSession, data_dir: str, *, table: str, target: str, paid_on: date | None = None) -> DataFrame:
     """Add the rows of one stored table in the data folder to loaded books, and show those that were allowed."""
     books, chosen = Books(spark, target), {stored.name: stored for stored in STORED_TABLES}[table]
-    added = append_validated(books, chosen, read_table(spark, data_dir, chosen))
+    added = append_validated(books, chosen, read_table(spark, data_dir, chosen), paid_on)
     books.commit()
     return added
 
@@ -71,26 +75,27 @@ def compact(spark: SparkSession, data_dir: str) -> DataFrame:
 COMMANDS: dict[str, Query] = {**QUERIES, "sql": sql, "append": append, "bucket": bucket, "compact": compact}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Query] = COMMANDS) -> None:
     """Run one command, and print the start of its result or write all of it to ``--output``."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(commands).parse_args(argv))
     command, data_dir, output = (options.pop(name) for name in ("command", "data_dir", "output"))
     logging.basicConfig()
     logging.getLogger("stagebook").setLevel(logging.INFO)
-    result = COMMANDS[command](build_session(), data_dir, **options)
+    os.environ.setdefault(LOCAL_SCRATCH_VARIABLE, tempfile.gettempdir())
+    result = commands[command](build_session(), data_dir, **options)
     if output is None:
         result.show(SHOWN_ROWS, truncate=False)
     else:
         result.write.parquet(output)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Query] = COMMANDS) -> argparse.ArgumentParser:
     """One subcommand per query, with an option for each of its keyword parameters."""
     parser = argparse.ArgumentParser(prog="stagebook", description="Reports and jobs for a network of theatres.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, command in COMMANDS.items():
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, command in commands.items():
         description = inspect.getdoc(command)
-        subparser = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        subparser = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
         subparser.add_argument("data_dir", help="a folder of <table>.parquet, or books that a job has written")
         subparser.add_argument("--output", help="write the whole result to this new folder as Parquet")
         _add_options(subparser, command)

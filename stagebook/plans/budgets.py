@@ -1,8 +1,8 @@
 """Keeping the companies' stored budgets current.
 
 The first functions here work out the entries that are due, and ``post`` books them. A budget changes
-only together with a posting in the journal. Each posting names its origin, a performance, a donor
-or a month, and the journal never takes the same one twice.
+only together with a posting in the journal. Each posting names its origin, a performance, a donor's
+instalment or a month, and the journal never takes the same one twice.
 """
 
 from __future__ import annotations
@@ -18,13 +18,14 @@ from stagebook.functions.amounts import or_zero, total
 from stagebook.functions.conditions import first_that_holds
 from stagebook.functions.dates import in_period
 from stagebook.functions.text import key_text
-from stagebook.operators.joins import mark_found, union_all
+from stagebook.operators.joins import in_range_of, mark_found, union_all
 from stagebook.sources.books import Books
+from stagebook.sources.folders import materialize
 from stagebook.sources.schemas import DONATION, ID, PERFORMANCE_KEY, THEATER_COMPANY, TICKET_SHOW, TOTAL, Table
 
 JOURNAL = Table(
     "journal",
-    {"id_theater": ID, "dat": "date", "kind": "string", "amount": TOTAL, "origin": "string"},
+    {"id_theater": ID, "dat": "date", "kind": "string", "amount": TOTAL, "origin": "string", "seats": "bigint"},
     key=("id_theater", "kind", "origin"),
 )
 ACCEPTED_GIFTS = DONATION.extended("accepted_gifts", dat="date")
@@ -34,19 +35,19 @@ LATE_BOX_OFFICE = "late_box_office"
 _CLOSED_BEFORE = "months_closed_before"
 
 
-def performance_charges(performances: DataFrame) -> DataFrame:
-    """The entries that performances bring their producers and hosts."""
-    return postings.performance_entries(performances).withColumn("origin", key_text(PERFORMANCE_KEY))
+def performance_charges(performances: DataFrame, *keep: str) -> DataFrame:
+    """The entries that performances bring their producers and hosts, with the columns to ``keep``."""
+    return postings.performance_entries(performances, *keep).withColumn("origin", key_text(PERFORMANCE_KEY))
 
 
 def take_in_gifts(books: Books) -> DataFrame:
     """Set aside the gifts that can't be credited, and return an entry for each of the others.
 
-    A gift is credited once, whatever its duration. It has no date, and gets its company's opening date.
+    A gift is credited once, whatever its duration. One without a day gets its company's opening date.
     """
     tables = books.tables
     recipients = postings.as_opened(tables.theater_company).select(
-        "id_theater", F.col("budget_month").alias("dat"), F.lit(True).alias("company_known")
+        "id_theater", "budget_month", F.lit(True).alias("company_known")
     )
     gifts = mark_found(tables.donation, tables.donators.select("id_donator"), "donor_known")
     reason = first_that_holds(
@@ -56,7 +57,8 @@ def take_in_gifts(books: Books) -> DataFrame:
             "missing_amount": F.isnull("price_donation"),
         }
     )
-    judged = gifts.join(recipients, "id_theater", "left").withColumn("reason", reason)
+    judged = gifts.join(recipients, "id_theater", "left")
+    judged = judged.withColumns({"reason": reason, "dat": F.coalesce("given_on", "budget_month")})
     books.clear(ACCEPTED_GIFTS, REFUSED_GIFTS)
     accepted = books.append_split(judged, F.isnull("reason"), ACCEPTED_GIFTS, REFUSED_GIFTS)
     return accepted.withColumns(
@@ -64,12 +66,46 @@ def take_in_gifts(books: Books) -> DataFrame:
     )
 
 
+def instalments_due(gifts: DataFrame, run_date: date) -> DataFrame:
+    """An entry for each monthly instalment of accepted gifts that is dated up to ``run_date``.
+
+    The first instalment has the origin of the gift's single credit, so the two are never both posted.
+    A gift without a day has no instalments.
+    """
+    months_since = (run_date.year - F.year("dat")) * 12 + run_date.month - F.month("dat")
+    later = F.explode(F.sequence(F.lit(0), F.least(_instalments() - 1, months_since)))
+    entries = gifts.where(F.col("dat") <= run_date).withColumn("later", later)
+    return entries.select(
+        "id_theater",
+        F.add_months("dat", "later").alias("dat"),
+        F.lit(postings.DONATION).alias("kind"),
+        F.col("price_donation").alias("amount"),
+        F.concat_ws("|", "id_donator", F.when(F.col("later") > 0, F.col("later") + 1)).alias("origin"),
+    ).where(F.col("dat") <= run_date)
+
+
+def instalment_accounts(books: Books) -> DataFrame:
+    """The companies with the number and the sum of the instalments credited to them, and what is outstanding."""
+    paid = (F.col("kind") == postings.DONATION) & F.isnotnull("dat")
+    figures = {"instalments": F.count_if(paid), "credited": total(F.when(paid, F.col("amount")))}
+    gifts = books.read(ACCEPTED_GIFTS).where(F.isnotnull("dat"))
+    pledges = gifts.groupBy("id_theater").agg(F.sum(F.col("price_donation") * _instalments()).alias("pledged"))
+    outstanding = (or_zero("pledged") - F.col("credited")).cast(TOTAL).alias("outstanding")
+    accounts = companies_with(books, figures).join(pledges, "id_theater", "left")
+    return accounts.select("id_theater", *figures, outstanding, "budget", "budget_month")
+
+
 def closed_before(books: Books) -> date | None:
     """The first day of the earliest month that is still open; ``None`` before the first close."""
     noted = books.notes.get(_CLOSED_BEFORE)
     return date.fromisoformat(noted) if noted else None
 
 
+def note_closed(books: Books, first_unfinished: date) -> None:
+    """Remember that the months before this one are closed. A closed month never opens again."""
+    books.notes[_CLOSED_BEFORE] = max(first_unfinished, closed_before(books) or first_unfinished).isoformat()
+
+
 def close_months(books: Books, run_date: date) -> DataFrame:
     """Close the open months that have ended by ``run_date``, and return their hosts' credits.
 
@@ -77,30 +113,62 @@ def close_months(books: Books, run_date: date) -> DataFrame:
     """
     first_open, first_unfinished = closed_before(books), run_date.replace(day=1)
     seats = books.read(TICKET_SHOW).where(in_period(first_open, None) & (F.col("dat") < first_unfinished))
-    books.notes[_CLOSED_BEFORE] = max(first_unfinished, first_open or first_unfinished).isoformat()
-    return postings.box_office_entries(seats).withColumn("origin", _month_credited())
+    note_closed(books, first_unfinished)
+    return postings.box_office_entries(seats).withColumn("origin", month_credited())
 
 
 def late_seat_credits(books: Books) -> DataFrame:
     """An entry for the difference wherever a closed month's seats don't add up to what was credited."""
     due = postings.seat_entries(books.read(TICKET_SHOW).where(~in_period(closed_before(books), None)))
-    credited = books.read(JOURNAL).where(F.col("kind").isin(postings.BOX_OFFICE, LATE_BOX_OFFICE))
+    credited = _box_office_postings(books).select("id_theater", "dat", "kind", -F.col("amount"), -F.col("seats"))
     differences = (
-        due.unionByName(credited.select("id_theater", "dat", "kind", (-F.col("amount")).alias("amount")))
+        due.withColumn("seats", F.lit(1))
+        .union(credited)
         .groupBy("id_theater", "dat")
-        .agg(total("amount").alias("amount"), (count_of(LATE_BOX_OFFICE) + 1).alias("number"))
-        .where(F.col("amount") != 0)
+        .agg(total("amount").alias("amount"), F.sum("seats").alias("seats"), count_of(LATE_BOX_OFFICE).alias("earlier"))
+        .where((F.col("amount") != 0) | (F.col("seats") != 0))
     )
-    origin = F.concat_ws("|", _month_credited(), "number")
+    origin = F.concat_ws("|", month_credited(), F.col("earlier") + 1)
     return differences.withColumns({"kind": F.lit(LATE_BOX_OFFICE), "origin": origin})
 
 
+def late_seat_accounts(books: Books) -> DataFrame:
+    """Per company and month with late seats: what the close credited, what came late, and the budget now."""
+    months = _box_office_postings(books).groupBy("id_theater", F.add_months("dat", -1).alias("month"))
+    credits = months.agg(
+        amount_of(postings.BOX_OFFICE).alias("closed_amount"),
+        F.sum(F.when(F.col("kind") == LATE_BOX_OFFICE, F.col("seats"))).alias("late_seats"),
+        amount_of(LATE_BOX_OFFICE).alias("late_amount"),
+    )
+    balances = books.read(THEATER_COMPANY).select("id_theater", "budget")
+    return credits.where(F.isnotnull("late_seats")).join(balances, "id_theater")
+
+
+def _box_office_postings(books: Books) -> DataFrame:
+    return books.read(JOURNAL).where(F.col("kind").isin(postings.BOX_OFFICE, LATE_BOX_OFFICE))
+
+
 def post(books: Books, *due: DataFrame) -> None:
-    """Add the entries that concern a company and are new to the journal, and to that company's budget."""
-    companies = books.read(THEATER_COMPANY)
-    entries = postings.of_companies(union_all(rows.select(*JOURNAL.columns) for rows in due), companies)
-    posted = books.append(JOURNAL, entries.join(books.read(JOURNAL), list(JOURNAL.key), "left_anti"))
-    books.replace(THEATER_COMPANY, postings.apply_changes(companies, postings.sum_per_theater(posted)))
+    """Add the ``new_postings`` among the entries to the journal and to their companies' budgets."""
+    posted = books.append(JOURNAL, new_postings(books, union_all(map(as_journal, due))))
+    companies = postings.apply_changes(books.read(THEATER_COMPANY), postings.sum_per_theater(posted))
+    books.replace(THEATER_COMPANY, companies)
+
+
+def as_journal(entries: DataFrame, *keep: str) -> DataFrame:
+    """Entries with the journal's columns and those to ``keep``. Only those of the box office have seats."""
+    complete = entries if "seats" in entries.columns else entries.withColumn("seats", F.lit(None).cast("bigint"))
+    return complete.select(*JOURNAL.columns, *keep)
+
+
+def new_postings(books: Books, entries: DataFrame) -> DataFrame:
+    """The entries that concern a company and aren't in the journal, which is read only for their kinds and dates."""
+    entries = postings.of_companies(entries, books.read(THEATER_COMPANY))
+    if not books.holds(JOURNAL):
+        return entries
+    entries = materialize(entries)
+    alike = in_range_of(entries, "kind") & (in_range_of(entries, "dat") | F.isnull("dat"))
+    return entries.join(books.read(JOURNAL).where(alike), list(JOURNAL.key), "left_anti")
 
 
 def companies_with(books: Books, figures: Mapping[str, Column]) -> DataFrame:
@@ -120,5 +188,10 @@ def amount_of(*kinds: str) -> Column:
     return total(F.when(F.col("kind").isin(*kinds), F.col("amount")))
 
 
-def _month_credited() -> Column:
+def month_credited() -> Column:
+    """The month whose takings a box-office entry brings, as text."""
     return F.date_format(F.add_months("dat", -1), "yyyy-MM")
+
+
+def _instalments() -> Column:
+    return F.greatest("duration_donation", F.lit(1))

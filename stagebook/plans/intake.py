@@ -11,27 +11,16 @@ from pyspark.sql import functions as F
 
 from stagebook.operators.joins import related_to, union_all
 from stagebook.plans.known_dates import new_dates
+from stagebook.plans.seating import STEP, seat_sales
 from stagebook.rules import bookings, sales
-from stagebook.rules.pricing import dynamic_price
-from stagebook.rules.verdicts import is_accepted
+from stagebook.rules.verdicts import VERDICT_COLUMNS, is_accepted
 from stagebook.sources.books import Books
 from stagebook.sources.folders import materialize
-from stagebook.sources.schemas import (
-    BOOKING_FEED,
-    DATES,
-    PAYMENT_DATE,
-    PERFORMANCE_KEY,
-    REPRESENTATION,
-    SEAT_KEY,
-    TICKET_FEED,
-    TICKET_SHOW,
-    TICKETS,
-    Table,
-)
-
-ACCEPTED_BOOKINGS = BOOKING_FEED.extended("accepted_bookings", verdict="string", error_code="int")
+from stagebook.sources.schemas import BOOKING_FEED, DATES, REPRESENTATION, TICKET_FEED, Table
+
+ACCEPTED_BOOKINGS = BOOKING_FEED.extended("accepted_bookings", **VERDICT_COLUMNS)
 REJECTED_BOOKINGS = ACCEPTED_BOOKINGS.extended("rejected_bookings")
-ACCEPTED_SALES = TICKET_FEED.extended("accepted_sales", verdict="string", error_code="int", paid_on="date")
+ACCEPTED_SALES = TICKET_FEED.extended("accepted_sales", **VERDICT_COLUMNS, paid_on="date")
 REJECTED_SALES = ACCEPTED_SALES.extended("rejected_sales")
 
 
@@ -68,40 +57,18 @@ def amend_performance_costs(books: Books, requests: DataFrame) -> DataFrame:
     return schedule
 
 
-def screen_sales(books: Books, feed: DataFrame) -> DataFrame:
-    """Judge new sales, keep the verdicts, and return the sales that were accepted."""
-    judged = sales.judge_sales(books.tables, unseen(books, feed, ACCEPTED_SALES, REJECTED_SALES))
-    return books.append_split(judged, is_accepted(), ACCEPTED_SALES, REJECTED_SALES)
-
+def record_sales(books: Books, feed: DataFrame, *copies: Table) -> tuple[DataFrame, DataFrame]:
+    """Judge new sales, store a ticket, a payment and a seat for each accepted one, and keep prices current.
 
-def record_sales(books: Books, feed: DataFrame) -> None:
-    """Judge new sales, and store a ticket, a payment and a priced seat for each accepted one.
-
-    A new seat is priced among all paid seats of its performance. A payment or a seat that was
-    stored before its ticket isn't stored a second time.
+    The tables in ``copies`` are first copied from the source; others just extend it. Returns the accepted
+    sales, and the priced seats of all performances that they touch; see ``seat_sales``.
     """
-    copied = books.copy_in(TICKETS, PAYMENT_DATE, TICKET_SHOW)
-    accepted = screen_sales(books, feed)
-    seats = materialize(_with_stored_neighbours(books, accepted))
-    payments = sales.payments_of(accepted)
-    their_tickets = seats.withColumnRenamed("id_theater_company", "id_theater")
-    stored_payments = materialize(related_to(their_tickets, books.read(PAYMENT_DATE), TICKETS.key))
-    books.append_all(
-        {
-            TICKETS: sales.tickets_of(accepted),
-            PAYMENT_DATE: payments.join(stored_payments, list(PAYMENT_DATE.key), "left_anti"),
-            TICKET_SHOW: dynamic_price(seats, stored_payments.unionByName(payments)).where(F.col("is_new")),
-            DATES: new_dates(books, accepted, payments, *copied.values()),
-        }
-    )
-
-
-def _with_stored_neighbours(books: Books, accepted: DataFrame) -> DataFrame:
-    """The sales' seats and the stored seats of the same performances, told apart by is_new."""
-    neighbours = related_to(accepted, books.read(TICKET_SHOW), PERFORMANCE_KEY)
-    stored = neighbours.select(*SEAT_KEY, F.lit(False).alias("is_new"))
-    new = accepted.select(*SEAT_KEY, F.lit(True).alias("is_new"))
-    return stored.unionByName(new).groupBy(*SEAT_KEY).agg(F.bool_and("is_new").alias("is_new"))
+    copied = books.copy_in(*copies)
+    judged = sales.judge_sales(books.tables, unseen(books, feed, ACCEPTED_SALES, REJECTED_SALES))
+    accepted = books.append_split(judged, is_accepted(), ACCEPTED_SALES, REJECTED_SALES)
+    additions, seats = seat_sales(books, accepted.withColumn(STEP, F.lit(0)))
+    books.append_all(additions | {DATES: new_dates(books, accepted, sales.payments_of(accepted), *copied.values())})
+    return accepted, seats
 
 
 def sale_verdicts(books: Books) -> DataFrame:

@@ -31,20 +31,10 @@ def load_database(source: Tables, books: Books) -> None:
     books.start_over()
     books.clear(*STORED_TABLES)
     for generation in _parents_first():
-        concurrently(books.spark, lambda table: _sort_in(books, table, source[table], stored=None), generation)
+        concurrently(books.spark, lambda table: sort_in(books, table, source[table], stored=None), generation)
     books.append(DATES, new_dates(books, *map(books.read, STORED_TABLES)))
 
 
-def append_validated(books: Books, table: Table, rows: DataFrame) -> DataFrame:
-    """Add rows to a stored table as far as its constraints allow, and return those that were added.
-
-    The others are quarantined. Bookings and sales have business rules too; see ``intake``.
-    """
-    added = _sort_in(books, table, rows.select(*table.columns).distinct(), stored=books.read(table))
-    books.append(DATES, new_dates(books, added))
-    return added
-
-
 def load_counts(source: Tables, books: Books) -> DataFrame:
     """Per stored table, the rows in the source, and those in the books and in their quarantine."""
     places = {
@@ -65,7 +55,8 @@ def load_counts(source: Tables, books: Books) -> DataFrame:
     )
 
 
-def _sort_in(books: Books, table: Table, rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+def sort_in(books: Books, table: Table, rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Add the rows that meet the table's constraints and return them; quarantine the others."""
     checked = with_violations(table, rows, books.tables, stored)
     # The checks' joins scatter the dates and ids by which incremental jobs read these tables.
     return books.append_split(checked, F.col("violations") == "", table, quarantine_of(table), order=table.key[:1])

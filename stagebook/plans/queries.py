@@ -12,15 +12,27 @@ from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stagebook.accounting.postings import BOX_OFFICE, DONATION, PERFORMANCE_KINDS
-from stagebook.plans import budgets, exchange, intake, loading, printing, replay
+from stagebook.accounting import postings
+from stagebook.operators.joins import union_all
+from stagebook.plans import appending, budgets, exchange, intake, key_audit, loading, printing, replay
 from stagebook.reports.queries import tour_cities
 from stagebook.rules.bookings import performances_of
+from stagebook.session import concurrently
 from stagebook.sources.books import Books, open_tables
 from stagebook.sources.folders import scratch_folder
-from stagebook.sources.schemas import BOOKING_FEED, TICKET_FEED
-from stagebook.standard import CLOSING_DATES, FEED_YEAR, PERIOD_START, TOUR_END
+from stagebook.sources.schemas import (
+    BOOKING_FEED,
+    DONATION,
+    DONATION_FEED,
+    PAYMENT_DATE,
+    TICKET_FEED,
+    TICKET_SHOW,
+    TICKETS,
+)
+from stagebook.sources.text_files import FORMAT_OPTIONS
+from stagebook.standard import CLOSING_DATES, FEED_YEAR, INSTALMENT_DATES, MID_YEAR_CLOSE, PERIOD_START, TOUR_END
 
 
 def load_database(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -31,6 +43,35 @@ def load_database(spark: SparkSession, data_dir: str, *, target: str | None = No
     return loading.load_counts(source, books)
 
 
+def append_validated(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Insert the three feeds into their tables under all guards, and name every rule that each row breaks."""
+    books = Books(spark, target, data_dir)
+    for table, guard in appending.GUARDS.items():
+        appending.append_validated(books, table, books.read(guard.feed))
+    books.commit()
+    return appending.insertion_report(books)
+
+
+def primary_key_audit(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, feeds: bool = True
+) -> DataFrame:
+    """Check the stored tables' primary keys, as they are and with the feeds appended, and publish the offenders."""
+    return key_audit.audit_primary_keys(spark, open_tables(spark, data_dir), target or scratch_folder(spark), feeds)
+
+
+def import_text_files(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Rehearse a handover: write the stored tables as CSV and as JSON lines, load both, and give control totals."""
+    folder = target or scratch_folder(spark)
+
+    def round_trip(text_format: str) -> DataFrame:
+        files, books = f"{folder}/{text_format}", f"{folder}/{text_format}_books"
+        exchange.export_text_files(spark, open_tables(spark, data_dir), files, text_format)
+        totals = load_text_files(spark, files, target=books, text_format=text_format)
+        return totals.select(F.lit(text_format).alias("format"), "*")
+
+    return union_all(concurrently(spark, round_trip, FORMAT_OPTIONS))
+
+
 def load_text_files(
     spark: SparkSession, data_dir: str, *, target: str | None = None, text_format: str = "csv"
 ) -> DataFrame:
@@ -74,7 +115,7 @@ def amend_performance_costs(spark: SparkSession, data_dir: str, *, target: str |
 def ticket_sale_intake(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Record a ticket, a payment and a priced seat for each valid sale, and give each sale's verdict."""
     books = Books(spark, target, data_dir)
-    intake.record_sales(books, books.read(TICKET_FEED))
+    intake.record_sales(books, books.read(TICKET_FEED), TICKETS, PAYMENT_DATE, TICKET_SHOW)
     books.commit()
     return intake.sale_verdicts(books)
 
@@ -85,7 +126,7 @@ def booking_budget_update(spark: SparkSession, data_dir: str, *, target: str | N
     intake.admit_bookings(books, books.read(BOOKING_FEED))
     budgets.post(books, budgets.performance_charges(performances_of(books.read(intake.ACCEPTED_BOOKINGS))))
     books.commit()
-    companies = budgets.companies_with(books, {"bookings": budgets.count_of(*PERFORMANCE_KINDS)})
+    companies = budgets.companies_with(books, {"bookings": budgets.count_of(*postings.PERFORMANCE_KINDS)})
     return companies.select("id_theater", "bookings", "budget", "budget_month")
 
 
@@ -94,10 +135,23 @@ def donation_budget_update(spark: SparkSession, data_dir: str, *, target: str |
     books = Books(spark, target, data_dir)
     budgets.post(books, budgets.take_in_gifts(books))
     books.commit()
-    figures = {"gifts": budgets.count_of(DONATION), "donated": budgets.amount_of(DONATION)}
+    figures = {"gifts": budgets.count_of(postings.DONATION), "donated": budgets.amount_of(postings.DONATION)}
     return budgets.companies_with(books, figures).select("id_theater", *figures, "budget")
 
 
+def gift_instalment_run(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, run_dates: Sequence[date] = INSTALMENT_DATES
+) -> DataFrame:
+    """Take in new gifts, pay all gifts' monthly instalments due by each run date, and tell what is still pledged."""
+    books = Books(spark, target, data_dir)
+    appending.append_validated(books, DONATION, books.read(DONATION_FEED))
+    gifts = budgets.take_in_gifts(books)
+    for run_date in run_dates:
+        budgets.post(books, budgets.instalments_due(gifts, run_date))
+        books.commit()
+    return budgets.instalment_accounts(books)
+
+
 def month_end_close(
     spark: SparkSession, data_dir: str, *, target: str | None = None, run_dates: Sequence[date] = CLOSING_DATES
 ) -> DataFrame:
@@ -106,21 +160,41 @@ def month_end_close(
     for run_date in run_dates:
         budgets.post(books, budgets.close_months(books, run_date))
         books.commit()
-    figures = {"months": budgets.count_of(BOX_OFFICE), "box_office": budgets.amount_of(BOX_OFFICE)}
+    figures = {"months": budgets.count_of(postings.BOX_OFFICE), "box_office": budgets.amount_of(postings.BOX_OFFICE)}
     return budgets.companies_with(books, figures).select("id_theater", *figures, "budget", "budget_month")
 
 
+def credit_late_seats(spark: SparkSession, data_dir: str, *, target: str) -> DataFrame:
+    """Credit hosts with the seats that the books have got since their month was closed, and list all such credits."""
+    books = Books(spark, target, data_dir)
+    budgets.post(books, budgets.late_seat_credits(books))
+    books.commit()
+    return budgets.late_seat_accounts(books)
+
+
+def late_seat_credits(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, run_date: date = MID_YEAR_CLOSE
+) -> DataFrame:
+    """Close the months before the run date, then record the sales feed and credit its seats of those months."""
+    books = Books(spark, target, data_dir)
+    budgets.post(books, budgets.close_months(books, run_date))
+    books.commit()
+    intake.record_sales(books, books.read(TICKET_FEED))
+    books.commit()
+    return credit_late_seats(spark, data_dir, target=books.folder)
+
+
 def replay_all_rules(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, year: int = FEED_YEAR, months_per_step: int = 6
+    spark: SparkSession, data_dir: str, *, target: str | None = None, year: int = FEED_YEAR, months_per_step: int = 12
 ) -> DataFrame:
-    """Play a year of bookings, sales, gifts and month ends through every rule, and give the budgets."""
+    """Play a year of bookings, sales, gifts and month ends through every rule, month by month, and give the budgets."""
     books = Books(spark, target, data_dir)
     replay.replay_year(books, year, months_per_step)
     figures = {
-        "performances": budgets.count_of(*PERFORMANCE_KINDS),
-        "performance_result": budgets.amount_of(*PERFORMANCE_KINDS),
-        "donated": budgets.amount_of(DONATION),
-        "box_office": budgets.amount_of(BOX_OFFICE, budgets.LATE_BOX_OFFICE),
+        "performances": budgets.count_of(*postings.PERFORMANCE_KINDS),
+        "performance_result": budgets.amount_of(*postings.PERFORMANCE_KINDS),
+        "donated": budgets.amount_of(postings.DONATION),
+        "box_office": budgets.amount_of(postings.BOX_OFFICE, budgets.LATE_BOX_OFFICE),
     }
     return budgets.companies_with(books, figures).select("id_theater", *figures, "budget", "budget_month")
 

@@ -1,77 +1,197 @@
-"""Playing a year of the feeds through every rule, period by period."""
+"""Playing a year of the feeds through every rule, month by month.
+
+A feed row is played at its own timestamp, with seq breaking ties, so no row can move another into a different
+month. Rows from before the year are played in January, and rows without a time at the end of December. Rows
+from after the year are left unjudged for the next year's replay.
+
+A month's outcome depends only on what came before it. So Spark works out several months in one set of jobs,
+in which every row carries the ``step`` of its month, and writes one folder per table and month. The months
+are then committed one by one, each with the verdicts, prices and budgets that stood at its end.
+"""
 
 from __future__ import annotations
 
 import logging
 import operator
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagebook.accounting import postings
+from stagebook.functions.amounts import total
+from stagebook.functions.dates import first_of_next_month, in_period
+from stagebook.operators.joins import union_all
+from stagebook.operators.seats import with_first_payment
 from stagebook.plans import budgets, intake
+from stagebook.plans.appending import GUARDS
+from stagebook.plans.known_dates import new_dates
+from stagebook.plans.seating import STEP, seat_sales
+from stagebook.rules import bookings, gifts, sales
+from stagebook.rules.pricing import price_in_turn
+from stagebook.rules.verdicts import is_accepted
 from stagebook.session import concurrently
 from stagebook.sources.books import Books
-from stagebook.sources.folders import short_lived_scratch
-from stagebook.sources.schemas import BOOKING_FEED, DATES, REPRESENTATION, TICKET_FEED
+from stagebook.sources.folders import materialize, short_lived_scratch
+from stagebook.sources.schemas import (
+    BOOKING_FEED,
+    DATES,
+    DONATION,
+    DONATION_FEED,
+    PAYMENT_DATE,
+    REPRESENTATION,
+    SEAT_KEY,
+    THEATER_COMPANY,
+    TICKET_FEED,
+    TICKET_SHOW,
+    TICKETS,
+    Table,
+)
 
 logger = logging.getLogger(__name__)
 
-_REPLAYED_BEFORE = "replayed_before"
+Changes = dict[Table, DataFrame]
 
-
-def period_ends(year: int, months_per_step: int) -> list[date]:
-    """The first day after each period of a year; the last period may be shorter than the others."""
-    if not 1 <= months_per_step <= 12:
-        raise ValueError(f"months_per_step must be from 1 to 12, not {months_per_step}")
-    return [date(year, month, 1) for month in range(1 + months_per_step, 13, months_per_step)] + [date(year + 1, 1, 1)]
+_REPLAYED_BEFORE = "replayed_before"
+_TIME_COLUMNS = {BOOKING_FEED: "booked_at", TICKET_FEED: "sold_at", DONATION_FEED: "given_at"}
+_DATED_TABLES = (REPRESENTATION, TICKET_SHOW, PAYMENT_DATE)
 
 
-def replay_year(books: Books, year: int, months_per_step: int) -> None:
-    """Bring the books to the end of ``year``, committing after each period.
+def replay_year(books: Books, year: int, months_per_step: int = 12) -> None:
+    """Bring the books to the end of ``year``, with a commit for each month. A stopped replay resumes at its month.
 
-    A period admits the bookings and records and prices the sales that had been made by its end, in
-    their order of arrival. It then charges its bookings and closes its months. The first period
-    also posts the stored performances and the gifts, and the last one the seats that came after
-    their month's close. A stopped replay resumes with the period that it was in.
+    A month admits and charges its bookings, records its sales and keeps the prices of their performances current,
+    takes in its gifts, pays the instalments due, closes its box office and credits seats that came after their
+    own month's close. January also prices the stored seats and posts all that was stored or due before it.
 
-    The length of the periods only sets how much work a restart repeats; budgets don't depend on it.
+    ``months_per_step`` months are worked out together. That only sets how much work a restart repeats: the books
+    after each month are the same for any value.
     """
-    ends = period_ends(year, months_per_step)
-    requests = _made_by(books.read(BOOKING_FEED), "booked_at", ends)
-    sales = _made_by(books.read(TICKET_FEED), "sold_at", ends)
-    for end in ends:
-        if end.isoformat() <= books.notes.get(_REPLAYED_BEFORE, ""):
-            continue
+    if not 1 <= months_per_step <= 12:
+        raise ValueError(f"months_per_step must be from 1 to 12, not {months_per_step}")
+    months = [date(year, month, 1) for month in range(1, 13)]
+    months = [month for month in months if month.isoformat() >= books.notes.get(_REPLAYED_BEFORE, "")]
+    for start in range(0, len(months), months_per_step):
         with short_lived_scratch(books.spark):
-            due = []
-            if end == ends[0]:
-                due += [budgets.performance_charges(books.read(REPRESENTATION)), budgets.take_in_gifts(books)]
-            due.append(budgets.performance_charges(_take_in(books, requests[end], sales[end])))
-            if end == ends[-1]:
-                due.append(budgets.late_seat_credits(books))
-            budgets.post(books, *due, budgets.close_months(books, end))
-        books.notes[_REPLAYED_BEFORE] = end.isoformat()
-        books.commit()
-        logger.info("replayed everything before %s", end)
-
-
-def _take_in(books: Books, requests: DataFrame, sales: DataFrame) -> DataFrame:
-    """Take in both feeds side by side, as a sale needs no performance, and return the new performances."""
-    intakes = [partial(intake.admit_bookings, books, requests), partial(intake.record_sales, books, sales)]
-    admitted, _ = concurrently(books.spark, operator.call, intakes)
-    # The two share only the list of dates, to which both may have added the same day.
-    books.replace(DATES, books.read(DATES).distinct())
-    return admitted
-
-
-def _made_by(feed: DataFrame, time: str, ends: list[date]) -> dict[date, DataFrame]:
-    """For each end, the feed up to the last arrival that was made before it.
-
-    Cutting by seq keeps the order of arrival and waits for a period's late rows. Rows without a
-    time go with their neighbours, or with the last period if none follows.
-    """
-    made = F.coalesce(F.to_date(time), F.date_sub(F.lit(ends[-1]), 1))
-    last_seqs = feed.agg(*(F.max(F.when(made < end, F.col("seq"))) for end in ends)).first()
-    return {end: feed.where(F.col("seq") <= F.lit(seq)) for end, seq in zip(ends, last_seqs)}
+            _Months(books, months[start : start + months_per_step]).play()
+
+
+def _after(month: date) -> date:
+    return (month + timedelta(days=31)).replace(day=1)
+
+
+class _Months:
+    """Consecutive months of one year, by their first days, on books that stand at the start of the first."""
+
+    def __init__(self, books: Books, months: Sequence[date]):
+        self._books, self._months = books, months
+        self._start, self._end, self._opens_year = months[0], _after(months[-1]), months[0].month == 1
+
+    def play(self) -> None:
+        books = self._books
+        if self._opens_year:
+            self._copy_and_price_stored_tables()
+        booked, sold, given = concurrently(books.spark, operator.call, [self._bookings, self._sales, self._gifts])
+        changes = booked | sold | given
+        changes[budgets.JOURNAL] = materialize(budgets.new_postings(books, self._entries(changes)))
+        changes |= {THEATER_COMPANY: self._companies(changes[budgets.JOURNAL]), DATES: self._dates(changes)}
+
+        folders = concurrently(books.spark, lambda table: books.prepare(table, changes[table], STEP), changes)
+        for step, month in enumerate(self._months):
+            books.clear(THEATER_COMPANY)
+            for table, by_step in zip(changes, folders):
+                if str(step) in by_step:
+                    books.include(table, by_step[str(step)])
+            budgets.note_closed(books, _after(month))
+            books.notes[_REPLAYED_BEFORE] = _after(month).isoformat()
+            books.commit()
+            logger.info("replayed %s", f"{month:%Y-%m}")
+
+    def _copy_and_price_stored_tables(self) -> None:
+        books = self._books
+        seats = with_first_payment(books.read(TICKET_SHOW).select(*SEAT_KEY), books.read(PAYMENT_DATE), "left")
+        writes = [
+            partial(books.replace, TICKET_SHOW, price_in_turn(seats).sortWithinPartitions("dat")),
+            partial(books.copy_in, REPRESENTATION, TICKETS, PAYMENT_DATE, DONATION),
+            partial(books.append, DATES, new_dates(books, *map(books.read, _DATED_TABLES))),
+        ]
+        concurrently(books.spark, operator.call, writes)
+
+    def _step_of(self, day: Column) -> Column:
+        """The number of a day's month, counted from the first of these months. Earlier days are in that one."""
+        return F.greatest((F.year(day) - self._start.year) * 12 + F.month(day) - self._start.month, F.lit(0))
+
+    def _judged(self, feed: Table, judge: Callable[..., DataFrame], accepted: Table, rejected: Table) -> Changes:
+        """The feed's rows of these months, judged in time order, as additions to the two logs."""
+        end_of_year = F.lit(f"{self._start.year:04}-12-31 23:59:59.999999").cast("timestamp_ntz")
+        time = F.coalesce(_TIME_COLUMNS[feed], end_of_year)
+        due = (F.to_date(time) < self._end) & (F.lit(self._opens_year) | (F.to_date(time) >= self._start))
+        rows = intake.unseen(self._books, self._books.read(feed).where(due), accepted, rejected)
+        judged = judge(self._books.tables, rows, turn=F.struct(time.alias("time"), "seq"))
+        judged = materialize(judged.withColumn(STEP, self._step_of(time)))
+        return {accepted: judged.where(is_accepted()), rejected: judged.where(~is_accepted())}
+
+    def _bookings(self) -> Changes:
+        logs = self._judged(BOOKING_FEED, bookings.judge_requests, intake.ACCEPTED_BOOKINGS, intake.REJECTED_BOOKINGS)
+        return logs | {REPRESENTATION: bookings.performances_of(logs[intake.ACCEPTED_BOOKINGS], STEP)}
+
+    def _sales(self) -> Changes:
+        logs = self._judged(TICKET_FEED, sales.judge_sales, intake.ACCEPTED_SALES, intake.REJECTED_SALES)
+        return logs | seat_sales(self._books, logs[intake.ACCEPTED_SALES], len(self._months)).additions
+
+    def _gifts(self) -> Changes:
+        inserted, refused = GUARDS[DONATION].logs
+        logs = self._judged(DONATION_FEED, gifts.judge_gifts, inserted, refused)
+        budgets.take_in_gifts(self._books)
+        return logs | {DONATION: gifts.donations_of(logs[inserted])}
+
+    def _entries(self, changes: Changes) -> DataFrame:
+        books, new_gifts = self._books, changes[DONATION].withColumn("dat", F.col("given_on"))
+        pledged = books.read(budgets.ACCEPTED_GIFTS).unionByName(new_gifts.select(*budgets.ACCEPTED_GIFTS.columns))
+        instalments = budgets.instalments_due(pledged, self._end - timedelta(days=1))
+        due = [
+            budgets.performance_charges(changes[REPRESENTATION], STEP),
+            instalments.withColumn(STEP, self._step_of(F.col("dat"))),
+            self._box_office(changes[TICKET_SHOW]),
+        ]
+        if self._opens_year:
+            backlog = [budgets.performance_charges(books.read(REPRESENTATION)), budgets.late_seat_credits(books)]
+            due += [entries.withColumn(STEP, F.lit(0)) for entries in backlog]
+        return union_all(budgets.as_journal(entries, STEP) for entries in due)
+
+    def _box_office(self, new_seats: DataFrame) -> DataFrame:
+        """Each month's close, and a late credit in each month for the seats that it adds to months already closed."""
+        is_open = in_period(budgets.closed_before(self._books), None)
+        stored = self._books.read(TICKET_SHOW).where(is_open & (F.col("dat") < self._end))
+        seats = new_seats.select(*SEAT_KEY, STEP).union(stored.select(*SEAT_KEY, F.lit(0)))
+        closes_in = F.when(is_open, self._step_of(F.col("dat"))).otherwise(-1)
+        credits = seats.groupBy(
+            F.col("id_theater_hall").alias("id_theater"),
+            first_of_next_month("dat").alias("dat"),
+            (F.col(STEP) > closes_in).alias("is_late"),
+            F.greatest(STEP, closes_in).alias(STEP),
+        ).agg(total("price_ticket").alias("amount"), F.count("*").alias("seats"))
+        recorded_in = F.when(F.col("is_late"), F.date_format(F.add_months(F.lit(self._start), STEP), "yyyy-MM"))
+        return credits.where(F.col(STEP) < len(self._months)).withColumns(
+            {
+                "kind": F.when(F.col("is_late"), budgets.LATE_BOX_OFFICE).otherwise(postings.BOX_OFFICE),
+                "origin": F.concat_ws("|", budgets.month_credited(), recorded_in),
+            }
+        )
+
+    def _companies(self, journal: DataFrame) -> DataFrame:
+        """The whole table of companies as it stands after each month."""
+
+        def from_step_on(first: Column) -> Column:
+            return F.explode(F.sequence(first, F.lit(len(self._months) - 1)))
+
+        monthly = journal.groupBy("id_theater", STEP).agg(total("amount").alias("amount"), F.max("dat").alias("dat"))
+        so_far = postings.sum_per_theater(monthly.withColumn(STEP, from_step_on(F.col(STEP))), STEP)
+        companies = self._books.read(THEATER_COMPANY).withColumn(STEP, from_step_on(F.lit(0)))
+        return postings.apply_changes(companies, so_far, STEP)
+
+    def _dates(self, changes: Changes) -> DataFrame:
+        days = union_all(changes[table].select("dat", STEP) for table in _DATED_TABLES)
+        return days.groupBy("dat").agg(F.min(STEP).alias(STEP)).join(self._books.read(DATES), "dat", "left_anti")

@@ -2,9 +2,9 @@ WITH RECURSIVE requests AS (
     SELECT DISTINCT * RENAME (dat AS dat_text),
            CASE WHEN regexp_full_match(dat, '[0-9]{2}-[0-9]{2}-[0-9]{4}') AND dat NOT LIKE '%0000'
                 THEN try_strptime(dat, '%d-%m-%Y')::DATE END AS dat
-    FROM booking_feed
+    FROM booking_feed WHERE (year(booked_at) > 2022) IS NOT TRUE
 ), screened AS (
-    SELECT *, row_number() OVER (PARTITION BY dat ORDER BY seq) AS turn,
+    SELECT *, row_number() OVER (PARTITION BY dat ORDER BY booked_at NULLS LAST, seq) AS turn,
            id_show || '/' || id_theater_company AS show,
            CASE WHEN dat_text IS NULL OR id_show IS NULL OR id_theater_company IS NULL OR id_theater_hall IS NULL
                      OR hall_capacity IS NULL
@@ -52,9 +52,11 @@ walk(dat, turn, seq, verdict, halls, shows_on) AS (
                                       AND t.id_show = sale.id_show AND t.id_theater = id_theater_company)
                      THEN 'duplicate_ticket' END AS fault
     FROM ticket_feed sale LEFT JOIN fares ON fares.status = lower(status_customer)
+    WHERE year(sold_at) <= 2022
 ), judged AS (
     SELECT *, coalesce(fault, if(
-        seq = min(seq) OVER (PARTITION BY fault, id_ticket, price_ticket, id_show, id_theater_company),
+        seq = first(seq) OVER (
+            PARTITION BY fault, id_ticket, price_ticket, id_show, id_theater_company ORDER BY sold_at, seq),
         'accepted', 'duplicate_ticket')) AS verdict
     FROM checked
 ), schedule AS (
@@ -62,14 +64,26 @@ walk(dat, turn, seq, verdict, halls, shows_on) AS (
     UNION ALL BY NAME
     FROM requests
     WHERE seq IN (SELECT seq FROM walk WHERE verdict = 'accepted')
-      AND seq <= (SELECT max(seq) FROM booking_feed WHERE (year(booked_at) > 2022) IS NOT TRUE)
 ), seats AS (
     FROM ticket_show
     UNION ALL BY NAME
     FROM judged
     ANTI JOIN ticket_show
         USING (dat, id_ticket, price_ticket, id_show, id_theater_company, id_theater_hall, hall_capacity)
-    WHERE verdict = 'accepted' AND seq <= (SELECT max(seq) FROM ticket_feed WHERE (year(sold_at) > 2022) IS NOT TRUE)
+    WHERE verdict = 'accepted'
+), gifts AS (
+    SELECT id_theater, budget_month AS start, price_donation, duration_donation
+    FROM donation JOIN theater_company USING (id_theater) SEMI JOIN donators USING (id_donator)
+    WHERE price_donation IS NOT NULL AND budget_month IS NOT NULL
+    UNION ALL
+    SELECT id_theater, given_at::DATE, price_donation, duration_donation
+    FROM donation_feed SEMI JOIN theater_company USING (id_theater) SEMI JOIN donators USING (id_donator)
+         ANTI JOIN donation USING (id_donator, id_theater)
+    WHERE year(given_at) <= 2022 AND price_donation IS NOT NULL AND coalesce(duration_donation, 0) BETWEEN -9999 AND 9999
+    QUALIFY row_number() OVER (PARTITION BY id_donator, id_theater ORDER BY given_at, seq) = 1
+), instalments AS (
+    SELECT id_theater, price_donation, (start + to_months(later::INTEGER))::DATE AS dat, dat <= DATE '2022-12-31' AS due
+    FROM (SELECT *, unnest(range(greatest(duration_donation, 1))) AS later FROM gifts)
 ), entries(id_theater, dat, performed, given, taken) AS (
     SELECT id_theater_company, dat,
            if(id_theater_company = id_theater_hall, 0,
@@ -80,7 +94,7 @@ walk(dat, turn, seq, verdict, halls, shows_on) AS (
     UNION ALL
     SELECT id_theater_hall, dat, -coalesce(abs(global_price), 0), NULL, NULL
     FROM schedule WHERE id_theater_company <> id_theater_hall
-    UNION ALL SELECT id_theater, NULL, NULL, price_donation, NULL FROM donation SEMI JOIN donators USING (id_donator)
+    UNION ALL SELECT id_theater, dat, NULL, price_donation, NULL FROM instalments WHERE due
     UNION ALL SELECT id_theater_hall, last_day(dat) + 1, NULL, NULL, price_ticket FROM seats WHERE year(dat) <= 2022
 )
 SELECT id_theater, count(performed) AS performances, coalesce(sum(performed), 0) AS performance_result,

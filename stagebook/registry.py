@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +17,15 @@ from stagebook.streaming import queries as streaming
 
 Query = Callable[..., DataFrame]
 
-QUERIES: dict[str, Query] = {
-    name: member
-    for module in (reports, rules, accounting, plans, streaming, models)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_of(reports, rules, accounting, plans, streaming, models)

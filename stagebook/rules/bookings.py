@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagebook.functions.amounts import signed_amounts
@@ -11,7 +13,7 @@ from stagebook.functions.dates import day_first_state, parse_day_first
 from stagebook.operators.joins import drop_found, in_range_of, lookup, mark_found, union_all
 from stagebook.operators.labels import rooms, titles
 from stagebook.operators.matching import first_come_first_served
-from stagebook.rules.verdicts import ACCEPTED, BOOKING_CODES, breaking, with_verdict
+from stagebook.rules.verdicts import BOOKING_CODES, VERDICT_COLUMNS, breaking, unmatched, with_verdict
 from stagebook.sources.folders import materialize
 from stagebook.sources.schemas import AMOUNTS, BOOKING_FEED, PERFORMANCE_KEY, REPRESENTATION, ROOM_KEY, SHOW_KEY
 from stagebook.sources.tables import Tables
@@ -44,30 +46,37 @@ def normalize_cost_signs(performances: DataFrame) -> DataFrame:
     return performances.withColumns({**signed, "changed": changed})
 
 
-def judge_requests(tables: Tables, requests: DataFrame) -> DataFrame:
-    """Each distinct request with its verdict and error_code, taking requests in ascending seq.
+def judge_requests(
+    tables: Tables, requests: DataFrame, *, turn: Column | None = None, optional: Collection[str] = ()
+) -> DataFrame:
+    """Each distinct request with the columns of ``with_verdict``, taking requests in ascending seq or ``turn``.
 
-    The verdict is the first of these that applies: ``missing_value`` (anything but booked_at),
-    ``bad_date``, ``unknown_show``, ``unknown_hall``, ``wrong_capacity``, ``hall_taken``,
-    ``show_taken``, ``accepted``. A hall or show is taken on a day by the schedule or by an earlier
-    accepted request; a refused request blocks nobody.
+    The verdict is the first of these that applies: ``missing_value`` (anything but booked_at and the
+    ``optional`` columns), ``bad_date``, ``unknown_show``, ``unknown_hall``, ``wrong_capacity``,
+    ``hall_taken``, ``show_taken``, ``accepted``. A hall or show is taken on a day by the schedule or by
+    an earlier accepted request; a refused request blocks nobody.
     """
-    screened = materialize(_screen(tables, requests))
-    contenders = screened.where(F.isnull("fault") & ~F.col("show_scheduled"))
-    winners = first_come_first_served(contenders, "seq", "day", _HALL, SHOW_KEY)
-    holders = winners.select("day", *_HALL, F.col("seq").alias("hall_holder"))
-    # A loser whose hall was still free when its turn came can only have missed the show's slot.
-    outcome = (
-        F.when(F.col("hall_holder") == F.col("seq"), ACCEPTED)
-        .when(F.col("hall_holder") < F.col("seq"), "hall_taken")
-        .otherwise("show_taken")
-    )
-    judged = with_verdict(screened.join(holders, ["day", *_HALL], "left"), F.coalesce("fault", outcome), BOOKING_CODES)
-    return judged.select(*BOOKING_FEED.columns, "verdict", "error_code")
+    rules = {
+        "missing_value": any_null(column for column in REPRESENTATION.columns if column not in optional),
+        "bad_date": F.isnotnull("dat") & F.isnull("day"),
+        "unknown_show": unmatched("show_known", *SHOW_KEY),
+        "unknown_hall": unmatched("hall_known", *_HALL),
+        "wrong_capacity": unmatched("room_known", *ROOM_KEY),
+        "hall_taken": F.col("hall_scheduled"),
+        "show_taken": F.col("show_scheduled"),
+    }
+    screened = materialize(_screen(tables, requests).withColumn("turn", F.col("seq") if turn is None else turn))
+    contenders = screened.where(~any_of(rules.values()))
+    winners = materialize(first_come_first_served(contenders, "turn", "day", _HALL, SHOW_KEY))
+    for rule, slot in DAILY_SLOTS.items():
+        holders = winners.select("day", *slot, F.col("turn").alias(f"{rule}_by"))
+        screened = screened.join(holders, ["day", *slot], "left")
+        rules[rule] |= F.col(f"{rule}_by") < F.col("turn")
+    return with_verdict(screened, rules, BOOKING_CODES).select(*BOOKING_FEED.columns, *VERDICT_COLUMNS)
 
 
 def _screen(tables: Tables, requests: DataFrame) -> DataFrame:
-    """Add what can be told of a request without looking at the others: day, fault and show_scheduled."""
+    """Add what can be told of a request without looking at the others: its day, and what is on file."""
     dated = requests.withColumn("day", parse_day_first(F.col("dat")))
     schedule = tables.representation.withColumnRenamed("dat", "day").where(in_range_of(dated, "day"))
     known = {
@@ -80,22 +89,12 @@ def _screen(tables: Tables, requests: DataFrame) -> DataFrame:
     marked = dated.dropDuplicates(["seq"])
     for name, keys in known.items():
         marked = mark_found(marked, keys, name)
-    fault = first_that_holds(
-        {
-            "missing_value": any_null(REPRESENTATION.columns),
-            "bad_date": F.isnull("day"),
-            "unknown_show": ~F.col("show_known"),
-            "unknown_hall": ~F.col("hall_known"),
-            "wrong_capacity": ~F.col("room_known"),
-            "hall_taken": F.col("hall_scheduled"),
-        }
-    )
-    return marked.select(*BOOKING_FEED.columns, "day", "show_scheduled", fault.alias("fault"))
+    return marked
 
 
-def performances_of(accepted: DataFrame) -> DataFrame:
-    """Accepted requests as rows of the schedule, with properly signed amounts."""
-    return with_real_dates(accepted).withColumns(signed_amounts()).select(*REPRESENTATION.columns)
+def performances_of(accepted: DataFrame, *keep: str) -> DataFrame:
+    """Accepted requests as rows of the schedule, with properly signed amounts and the columns to ``keep``."""
+    return with_real_dates(accepted).withColumns(signed_amounts()).select(*REPRESENTATION.columns, *keep)
 
 
 def double_bookings(schedule: DataFrame, requests: DataFrame, rule: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagebook.rules import audits, bookings, pricing, sales
+from stagebook.rules import audits, bookings, pricing, rebooking, sales
 from stagebook.rules.verdicts import is_accepted
 from stagebook.sources.books import open_tables
 from stagebook.sources.schemas import REPRESENTATION, SHOW_KEY
@@ -50,6 +50,12 @@ def show_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.double_bookings(tables.representation, tables.booking_feed, "show_taken")
 
 
+def rebooking_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer each request refused as a double booking the next day on which its hall and its show are free."""
+    tables = open_tables(spark, data_dir)
+    return rebooking.rebooking_offers(tables, tables.booking_feed)
+
+
 def unknown_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag booking requests for a show that the company doesn't have."""
     tables = open_tables(spark, data_dir)

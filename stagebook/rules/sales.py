@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagebook.functions.conditions import any_null, any_of, first_that_holds
+from stagebook.functions.conditions import any_null, any_of
 from stagebook.functions.fares import FARES, Fares, fare_of, is_wrong_fare
-from stagebook.operators.joins import drop_found, keep_found, lookup, mark_found, related_to
+from stagebook.operators.joins import drop_found, keep_found, mark_found, related_to
 from stagebook.operators.labels import by_producer, rooms, titles
-from stagebook.rules.verdicts import ACCEPTED, SALE_CODES, breaking, is_accepted, with_verdict
-from stagebook.sources.folders import materialize
+from stagebook.rules.verdicts import SALE_CODES, VERDICT_COLUMNS, breaking, is_accepted, judge_unique, unmatched
 from stagebook.sources.schemas import (
     MAX_TEXT_LENGTH,
     REQUIRED_COLUMNS,
@@ -36,30 +37,40 @@ def tariff_violations(tickets: DataFrame, fares: Fares = FARES) -> DataFrame:
     return breaking("wrong_fare", wrong.select(*TICKETS.key, status, fare_of(status, fares).alias("expected_price")))
 
 
-def judge_sales(tables: Tables, sales: DataFrame, fares: Fares = FARES) -> DataFrame:
-    """Each distinct sale with its verdict, its error_code and, if accepted, the day paid_on.
+def judge_sales(
+    tables: Tables,
+    sales: DataFrame,
+    fares: Fares = FARES,
+    *,
+    turn: Column | None = None,
+    optional: Collection[str] = (),
+) -> DataFrame:
+    """Each distinct sale with the columns of ``with_verdict`` and, if accepted, the day paid_on.
 
     The verdict is the first of these that applies: ``missing_value``, ``too_long``,
     ``unknown_customer``, ``wrong_fare``, ``unknown_status`` (not one of the customer's),
     ``unknown_show``, ``unknown_hall`` (with that capacity), ``duplicate_ticket`` (stored already, or
-    accepted under a lower seq), ``accepted``. A sale may leave out its label and its status, and
-    needs neither a scheduled performance nor a free seat.
+    accepted under a lower seq or ``turn``), ``accepted``. A sale may leave out its label, its status and
+    the ``optional`` columns, and needs neither a scheduled performance nor a free seat.
     """
-    screened = materialize(_screen(tables, sales, fares))
-    resold = (
-        screened.where(F.isnull("fault"))
-        .groupBy(*TICKET_KEY)
-        .agg(F.min("seq").alias("first_seq"), F.count("*").alias("n_sales"))
-        .where(F.col("n_sales") > 1)
-    )
-    outcome = F.when(F.col("seq") > F.col("first_seq"), "duplicate_ticket").otherwise(ACCEPTED)
-    judged = with_verdict(lookup(screened, resold, TICKET_KEY, "left"), F.coalesce("fault", outcome), SALE_CODES)
+    price = F.col("price_ticket")
+    rules = {
+        "missing_value": any_null(column for column in REQUIRED_COLUMNS[TICKET_FEED] if column not in optional),
+        "too_long": any_of(F.length(text) > MAX_TEXT_LENGTH for text in ("label_ticket", "status_customer")),
+        "unknown_customer": unmatched("customer_known", "id_customer"),
+        "wrong_fare": price.isNotNull() & is_wrong_fare(F.col("status_customer"), price, fares),
+        "unknown_status": unmatched("status_known", "id_customer", "status_customer"),
+        "unknown_show": unmatched("show_known", *SHOW_KEY),
+        "unknown_hall": unmatched("room_known", *ROOM_KEY),
+        "duplicate_ticket": F.col("ticket_stored"),
+    }
+    judged = judge_unique(_screen(tables, sales), rules, "duplicate_ticket", TICKET_KEY, turn, SALE_CODES)
     paid_on = F.when(is_accepted(), F.to_date("sold_at"))
-    return judged.select(*TICKET_FEED.columns, "verdict", "error_code", paid_on.alias("paid_on"))
+    return judged.select(*TICKET_FEED.columns, *VERDICT_COLUMNS, paid_on.alias("paid_on"))
 
 
-def _screen(tables: Tables, sales: DataFrame, fares: Fares) -> DataFrame:
-    """Add the fault that can be told of a sale without looking at the others, if it has one."""
+def _screen(tables: Tables, sales: DataFrame) -> DataFrame:
+    """Each distinct sale, with what the tables have on file of it."""
     buyers = keep_found(tables.theater_customer, sales, ["id_customer"])
     known = {
         "customer_known": buyers.select("id_customer").distinct(),
@@ -71,31 +82,18 @@ def _screen(tables: Tables, sales: DataFrame, fares: Fares) -> DataFrame:
     marked = sales.dropDuplicates(["seq"])
     for name, keys in known.items():
         marked = mark_found(marked, keys, name)
-    status = F.col("status_customer")
-    fault = first_that_holds(
-        {
-            "missing_value": any_null(REQUIRED_COLUMNS[TICKET_FEED]),
-            "too_long": any_of(F.length(text) > MAX_TEXT_LENGTH for text in ("label_ticket", "status_customer")),
-            "unknown_customer": ~F.col("customer_known"),
-            "wrong_fare": is_wrong_fare(status, F.col("price_ticket"), fares),
-            "unknown_status": status.isNotNull() & ~F.col("status_known"),
-            "unknown_show": ~F.col("show_known"),
-            "unknown_hall": ~F.col("room_known"),
-            "duplicate_ticket": F.col("ticket_stored"),
-        }
-    )
-    return marked.select(*TICKET_FEED.columns, fault.alias("fault"))
+    return marked
 
 
-def tickets_of(sales: DataFrame) -> DataFrame:
-    """Sales as rows of the tickets table."""
-    return sales.withColumnRenamed("id_theater_company", "id_theater").select(*TICKETS.columns)
+def tickets_of(sales: DataFrame, *keep: str) -> DataFrame:
+    """Sales as rows of the tickets table, with the columns to ``keep``."""
+    return sales.withColumnRenamed("id_theater_company", "id_theater").select(*TICKETS.columns, *keep)
 
 
-def payments_of(sales: DataFrame) -> DataFrame:
-    """Sales as rows of the payments table: a ticket is paid on the day it is sold."""
+def payments_of(sales: DataFrame, *keep: str) -> DataFrame:
+    """Sales as rows of the payments table, with the columns to ``keep``. A ticket is paid on the day it is sold."""
     renamed = sales.withColumnRenamed("id_theater_company", "id_theater")
-    return renamed.select(F.to_date("sold_at").alias("dat"), *TICKETS.key)
+    return renamed.select(F.to_date("sold_at").alias("dat"), *TICKETS.key, *keep)
 
 
 def ticket_reconciliation(tables: Tables) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagebook.functions.conditions import any_null, any_of
+from stagebook.operators.joins import lookup
+from stagebook.sources.folders import materialize
+
 ACCEPTED = "accepted"
+VERDICT_COLUMNS = {"verdict": "string", "error_code": "int", "violations": "string", "error_codes": "string"}
 
 # Error codes that booking and ticketing clients expect. Two rules share one, and some have none.
 BOOKING_CODES = {"hall_taken": -20001, "show_taken": -20002, "unknown_show": -20002, "unknown_hall": -20003}
@@ -18,10 +23,52 @@ def is_accepted() -> Column:
     return F.col("verdict") == ACCEPTED
 
 
-def with_verdict(rows: DataFrame, verdict: Column, codes: Mapping[str, int]) -> DataFrame:
-    """Add verdict and its error_code, null for a verdict that has none."""
-    code = F.coalesce(*(F.when(F.col("verdict") == rule, code) for rule, code in codes.items()))
-    return rows.withColumn("verdict", verdict).withColumn("error_code", code)
+def unmatched(found: str, *columns: str) -> Column:
+    """Whether a key wasn't ``found`` on file. A key with a null in it breaks no such rule."""
+    return ~F.col(found) & ~any_null(columns)
+
+
+def with_verdict(rows: DataFrame, rules: Mapping[str, Column], codes: Mapping[str, int]) -> DataFrame:
+    """Add what comes of some rules, each given with the condition under which a row breaks it.
+
+    verdict is the first broken rule, or ``accepted``, and error_code its code, if it has one. violations names
+    all broken rules in alphabetical order, and error_codes has their codes, both joined by commas.
+    """
+
+    def code_of(rule: Column) -> Column:
+        return F.coalesce(*(F.when(rule == name, code) for name, code in codes.items()), F.lit(None).cast("int"))
+
+    broken = F.array_compact(F.array(*(F.when(condition, name) for name, condition in rules.items())))
+    first, alphabetical = F.get("_broken", 0), F.sort_array("_broken")
+    verdict = {
+        "verdict": F.coalesce(first, F.lit(ACCEPTED)),
+        "error_code": code_of(first),
+        "violations": F.array_join(alphabetical, ","),
+        "error_codes": F.array_join(F.transform(alphabetical, code_of).cast("array<string>"), ","),
+    }
+    return rows.withColumn("_broken", broken).withColumns(verdict).drop("_broken")
+
+
+def judge_unique(
+    rows: DataFrame,
+    rules: Mapping[str, Column],
+    duplicate: str,
+    key: Sequence[str],
+    turn: Column | None = None,
+    codes: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """``with_verdict``, where a row also breaks the rule ``duplicate`` if an earlier accepted row has its key.
+
+    Rows come in ascending seq, or ``turn``. A refused row holds no key.
+    """
+    screened = materialize(rows.withColumns({**rules, "turn": F.col("seq") if turn is None else turn}))
+    flags = {name: F.col(name) for name in rules}
+    sound = ~F.coalesce(any_of(flags.values()), F.lit(False))
+    holder = F.min(F.when(sound, F.col("turn")))
+    claims = screened.groupBy(*key).agg(holder.alias("holder"), F.count("*").alias("claims"))
+    contested = lookup(screened, claims.where(F.col("claims") > 1), key, "left")
+    flags[duplicate] |= F.col("turn") > F.col("holder")
+    return with_verdict(contested, flags, codes or {})
 
 
 def breaking(rule: str, rows: DataFrame) -> DataFrame:

@@ -20,3 +20,5 @@ FEED_YEAR = 2022
 STORED_AS_OF = date(FEED_YEAR, 1, 1)
 LEARN_BEFORE = date(FEED_YEAR - 1, 1, 1)
 CLOSING_DATES = (LEARN_BEFORE, STORED_AS_OF)
+MID_YEAR_CLOSE = date(FEED_YEAR, 7, 1)
+INSTALMENT_DATES = (date(2014, 1, 1), date(FEED_YEAR + 1, 1, 1))

@@ -10,15 +10,30 @@ from stagebook.functions.amounts import total
 from stagebook.operators.joins import related_to
 from stagebook.operators.labels import by_producer
 from stagebook.operators.seats import with_first_payment
-from stagebook.sources.books import Books
-from stagebook.sources.schemas import ID, PAYMENT_DATE, SEAT_KEY, THEATER_COMPANY, TICKET_KEY, TICKET_SHOW, TOTAL, Table
+from stagebook.sources.books import Books, partitions_of
+from stagebook.sources.schemas import (
+    ID,
+    PAYMENT_DATE,
+    SEAT_KEY,
+    THEATER_COMPANY,
+    TICKET_KEY,
+    TICKET_SHOW,
+    TICKETS,
+    TOTAL,
+    Table,
+)
 
 LIVE_BUDGETS = Table("live_budgets", {"id_theater": ID, "budget": TOTAL, "last_posting": "date"}, key=("id_theater",))
 CLOSED_MONTHS = Table(
     "closed_months", {"id_theater": ID, "dat": "date", "seats": "bigint", "amount": TOTAL}, key=("id_theater", "dat")
 )
-PAYMENTS_SEEN = PAYMENT_DATE.extended("payments_seen")
-UNPAID_SEATS = TICKET_SHOW.extended("unpaid_seats", paid_on="date", days_late="int")
+
+# Tickets that are sold together have nearby ids, so runs of ids share a partition and a batch touches few.
+_BY_TICKET = "pmod(shiftright(id_ticket, 16), 1024)"
+PAYMENTS_SEEN = Table("payments_seen", PAYMENT_DATE.columns, key=(*TICKETS.key, "dat"), partition=_BY_TICKET)
+UNPAID_SEATS = Table(
+    "unpaid_seats", {**TICKET_SHOW.columns, "paid_on": "date", "days_late": "int"}, key=SEAT_KEY, partition=_BY_TICKET
+)
 
 # By default Spark judges lateness by the watermark of the batch before, which would let rows into
 # a month for one more batch after it has closed.
@@ -49,8 +64,7 @@ def upsert_budgets(books: Books, changes: DataFrame) -> None:
         (F.col("budget") + F.col("change")).alias("budget"),
         F.greatest("budget_month", "last_posting").alias("last_posting"),
     )
-    unchanged = books.read(LIVE_BUDGETS).join(changes, "id_theater", "left_anti")
-    books.replace(LIVE_BUDGETS, unchanged.unionByName(changed))
+    books.update(LIVE_BUDGETS, changed)
 
 
 def _opened_companies(books: Books) -> DataFrame:
@@ -96,15 +110,16 @@ def update_unpaid_seats(books: Books, arrivals: DataFrame) -> None:
 
     A ticket's first payment can only move earlier, so a seat that leaves the list never returns and
     needn't be remembered. New seats are matched with all payments so far, and listed seats with
-    the new payments alone.
+    the new payments alone. Only the partitions of the batch's tickets are read and rewritten.
     """
+    touched = partitions_of(UNPAID_SEATS, arrivals)
     seats = arrivals.where(~F.col("is_payment")).select(*SEAT_KEY)
-    earlier_payments = related_to(seats, by_producer(books.read(PAYMENTS_SEEN)), TICKET_KEY)
+    earlier_payments = related_to(seats, by_producer(books.read(PAYMENTS_SEEN, touched)), TICKET_KEY)
     payments = by_producer(books.append(PAYMENTS_SEEN, arrivals.where(F.col("is_payment"))))
-    listed = books.read(UNPAID_SEATS).select(*SEAT_KEY, F.col("paid_on").alias("paid_before"))
+    listed = books.read(UNPAID_SEATS, touched).select(*SEAT_KEY, F.col("paid_on").alias("paid_before"))
     relisted = with_first_payment(listed, payments, "left").select(
         *SEAT_KEY, F.least("paid_on", "paid_before").alias("paid_on")
     )
     matched = relisted.unionByName(with_first_payment(seats, earlier_payments.unionByName(payments), "left"))
     unpaid = matched.where(F.isnull("paid_on") | (F.col("paid_on") > F.col("dat")))
-    books.replace(UNPAID_SEATS, unpaid.withColumn("days_late", F.datediff("paid_on", "dat")))
+    books.replace_partitions(UNPAID_SEATS, touched, unpaid.withColumn("days_late", F.datediff("paid_on", "dat")))

@@ -32,12 +32,18 @@ def stream_booking_admission(spark: SparkSession, data_dir: str, **options: Unpa
 
 
 def stream_ticket_intake(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
-    """Check sales as they arrive, and record each valid ticket once."""
+    """Check sales as they arrive, and record each valid ticket once, with its payment and its priced seat."""
     job = StreamJob(spark, "ticket_intake", data_dir, **options)
-    recorded = job.run(job.follow(TICKET_FEED), sales.record_tickets).read(intake.ACCEPTED_SALES)
+    recorded = job.run(job.follow(TICKET_FEED), intake.record_sales).read(intake.ACCEPTED_SALES)
     return recorded.select(*TICKET_KEY, "seq", "dat", "id_theater_hall", "id_customer", "paid_on")
 
 
+def stream_performance_takings(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
+    """Run the live box office: record valid sales, and keep each performance's seats and real takings current."""
+    job = StreamJob(spark, "performance_takings", data_dir, **options)
+    return job.run(job.follow(TICKET_FEED), sales.update_takings).read(sales.PERFORMANCE_TAKINGS)
+
+
 def stream_dynamic_price(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Price each sale as it arrives, from the days left and the seats sold so far."""
     job = StreamJob(spark, "dynamic_price", data_dir, **options)

@@ -1,4 +1,4 @@
-"""Steps for the live feed of ticket sales: recording, pricing, sell-out alerts and the weekly chart.
+"""Steps for the live feed of ticket sales: takings, pricing, sell-out alerts and the weekly chart.
 
 Per-performance state lives in tables and is advanced with joins and ranks, not in per-key
 callbacks, so a rush on one performance is still spread over the cluster.
@@ -10,30 +10,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagebook.functions.amounts import or_zero, total
-from stagebook.operators.joins import drop_found, lookup, related_to
+from stagebook.operators.joins import drop_found, lookup, mark_found, related_to
 from stagebook.operators.ordering import has_large_group, number_rows, top_per_group
 from stagebook.operators.seats import sales_per_performance
-from stagebook.plans.intake import screen_sales, unseen
-from stagebook.plans.known_dates import new_dates
+from stagebook.plans.intake import record_sales, unseen
 from stagebook.rules.pricing import with_discount
-from stagebook.rules.sales import payments_of, tickets_of
-from stagebook.sources.books import Books
+from stagebook.sources.books import Books, partitions_of
 from stagebook.sources.folders import materialize
 from stagebook.sources.schemas import (
-    DATES,
     ID,
     MONEY,
-    PAYMENT_DATE,
     PERFORMANCE_COLUMNS,
     PERFORMANCE_KEY,
     SHOW_KEY,
     TICKET_SHOW,
-    TICKETS,
     TOTAL,
     Table,
 )
 from stagebook.sources.tables import read_table
 
+PERFORMANCE_TAKINGS = Table(
+    "performance_takings",
+    PERFORMANCE_COLUMNS
+    | dict.fromkeys(("seats", "new_seats", "paid_seats"), "bigint")
+    | dict.fromkeys(("list_takings", "discounted_takings"), TOTAL),
+    key=PERFORMANCE_KEY,
+)
 PRICED_SALES = Table(
     "priced_sales",
     {"seq": ID, "lead_days": "int", "sold_before": "bigint", "factor": "decimal(3,2)", "price_paid": MONEY},
@@ -41,7 +43,10 @@ PRICED_SALES = Table(
 )
 SEAT_COUNTS = Table("seat_counts", {**PERFORMANCE_COLUMNS, "seats_sold": "bigint"})
 COUNTED_TICKETS = Table(
-    "counted_tickets", {**PERFORMANCE_COLUMNS, "id_ticket": ID}, key=(*PERFORMANCE_KEY, "id_ticket")
+    "counted_tickets",
+    {**PERFORMANCE_COLUMNS, "id_ticket": ID},
+    key=(*PERFORMANCE_KEY, "id_ticket"),
+    partition="10 * year(dat) + quarter(dat)",
 )
 SELL_OUT_ALERTS = Table("sell_out_alerts", {**PERFORMANCE_COLUMNS, "seq": ID, "days_ahead": "int"}, key=PERFORMANCE_KEY)
 WEEKLY_CHART = Table(
@@ -52,22 +57,28 @@ WEEKLY_CHART = Table(
 )
 
 
-def record_tickets(books: Books, sales: DataFrame) -> None:
-    """Judge new sales, and store a ticket, a payment and a seat, at list price, for each valid one.
+def update_takings(books: Books, sales: DataFrame) -> None:
+    """Record new sales, and bring the takings of the performances that they touch up to date.
 
-    Unlike ``intake.record_sales``, this reads no stored seats or payments, which keeps a batch
-    short. One that was stored before its ticket shows up twice in ``ticket_reconciliation``.
+    A performance is listed from its first accepted sale on.
     """
-    accepted = screen_sales(books, sales)
-    payments = payments_of(accepted)
-    books.append_all(
-        {
-            TICKETS: tickets_of(accepted),
-            PAYMENT_DATE: payments,
-            TICKET_SHOW: accepted,
-            DATES: new_dates(books, accepted, payments),
-        }
+    accepted, seats = record_sales(books, sales)
+    current = seats.groupBy(*PERFORMANCE_KEY).agg(
+        F.count("*").alias("seats"),
+        F.count_if("is_new").alias("added"),
+        F.count("paid_on").alias("paid_seats"),
+        total(F.when(F.isnotnull("paid_on"), F.col("price_ticket"))).alias("list_takings"),
+        total("price_paid").alias("discounted_takings"),
+    )
+    listed = books.read(PERFORMANCE_TAKINGS).select(*PERFORMANCE_KEY, F.col("new_seats").alias("added_before"))
+    takings = materialize(
+        mark_found(current, accepted.select(*PERFORMANCE_KEY).distinct(), "has_sale")
+        .join(related_to(seats, listed, PERFORMANCE_KEY), list(PERFORMANCE_KEY), "left")
+        .withColumn("new_seats", or_zero("added_before") + F.col("added"))
     )
+    if books.holds(PERFORMANCE_TAKINGS):
+        books.update(PERFORMANCE_TAKINGS, takings.where(F.isnotnull("added_before")))
+    books.append(PERFORMANCE_TAKINGS, takings.where(F.isnull("added_before") & F.col("has_sale")))
 
 
 def price_sales(books: Books, sales: DataFrame) -> None:
@@ -87,7 +98,13 @@ def price_sales(books: Books, sales: DataFrame) -> None:
 
 
 def alert_sell_outs(books: Books, sales: DataFrame) -> None:
-    """Count each performance's distinct tickets, and raise an alert at the one that fills the hall."""
+    """Count each performance's distinct tickets, and raise an alert at the one that fills the hall.
+
+    The counted tickets start as those of the source's seats. They are kept by quarter of performance and in
+    date order, so a batch reads only the dates that it sells and writes only its own tickets.
+    """
+    if not books.holds(COUNTED_TICKETS):
+        books.append(COUNTED_TICKETS, _source_seats(books))
     tickets = materialize(_tickets_so_far(books, sales))
     new = tickets.where(F.col("is_new"))
     filling_up = (
@@ -103,7 +120,7 @@ def _tickets_so_far(books: Books, sales: DataFrame) -> DataFrame:
     """The distinct tickets of the performances in a batch. One that is_new comes with its first sale."""
     key = COUNTED_TICKETS.key
     usable = sales.dropna(subset=list(key)).where(F.col("hall_capacity") >= 1)
-    earlier = _source_seats(books).select(*key).unionByName(books.read(COUNTED_TICKETS))
+    earlier = books.read(COUNTED_TICKETS, partitions_of(COUNTED_TICKETS, usable))
     return (
         usable.select(*key, "seq", _days_ahead().alias("days_ahead"))
         .unionByName(related_to(usable, earlier, PERFORMANCE_KEY), allowMissingColumns=True)

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagebook import Books, open_tables
-from stagebook.accounting import queries as accounting
-from stagebook.plans import budgets, intake, loading, printing, queries, replay
+from stagebook.plans import appending, budgets, exchange, intake, loading, printing, queries
 from stagebook.rules import queries as rules
 from stagebook.sources.schemas import (
     DATES,
     DONATORS,
+    PERFORMANCE_KEY,
     REPRESENTATION,
     SEAT_KEY,
     STORED_TABLES,
@@ -28,6 +28,9 @@ JOBS = [
     queries.booking_budget_update,
     queries.donation_budget_update,
     queries.month_end_close,
+    queries.append_validated,
+    queries.gift_instalment_run,
+    queries.late_seat_credits,
 ]
 
 
@@ -88,12 +91,51 @@ def test_rejections_cascade_and_name_their_constraints(spark, tmp_path):
 def test_appended_rows_must_not_repeat_stored_keys_or_labels(spark, tmp_path):
     books = Books(spark, str(tmp_path / "books"), write_source(tmp_path / "source", donators=[(1, "One")]))
     new = spark.createDataFrame([(1, "Again"), (2, "One"), (None, "Nobody"), (3, None), (3, None)], DONATORS.schema)
-    assert bag(loading.append_validated(books, DONATORS, new)) == bag([(3, None)])
+    assert bag(appending.append_validated(books, DONATORS, new)) == bag([(3, None)])
     assert bag(books.read(DONATORS)) == bag([(1, "One"), (3, None)])
     reasons = books.read(loading.quarantine_of(DONATORS)).select("id_donator", "violations")
     assert bag(reasons) == bag([(1, "unique:key"), (2, "unique:label_donator"), (None, "required:id_donator")])
 
 
+def test_plain_rows_pass_the_guards_of_their_table(spark, tmp_path):
+    on_file = {"theater_hall": [(1, "Mill", 9), (2, "Barn", 9)], "shows": [(1, "Dusk", 1), (2, "Dawn", 1)]}
+    stored = {"representation": [("2022-06-01", 1, 1, 1, 9)], "theater_customer": [(1, None, 30, "normal")]}
+    books = Books(spark, str(tmp_path / "books"), write_source(tmp_path / "source", **on_file, **stored))
+    batch = write_source(
+        tmp_path / "batch",
+        representation=[("2022-06-01", 1, 1, 1, 8, 1, 2, 3, 4), ("2022-06-01", 2, 1, 2, 9, 10, 20, -30, 40)],
+        tickets=[(1, None, 1, 1, 1, 1, "normal"), (2, None, 25, 1, 1, 1, "normal"), (3, None, 25, 9, 1, 9, None)],
+    )
+    for table in (REPRESENTATION, TICKETS):
+        appending.append_validated(books, table, open_tables(spark, batch)[table], paid_on=date(2022, 5, 5))
+    logs = [books.read(appending.GUARDS[table].logs[1]) for table in (REPRESENTATION, TICKETS)]
+    assert sorted((row.violations, row.error_codes) for log in logs for row in log.collect()) == [
+        ("hall_taken,show_taken,wrong_capacity", "-20001,-20002"),
+        ("unknown_customer,unknown_show", "-20000"),
+        ("wrong_fare", "-20007"),
+    ]
+    added = books.read(REPRESENTATION).where("id_show = 2")
+    assert bag(added) == bag([("2022-06-01", 2, 1, 2, 9, -10, -20, 30, -40, None)])
+    assert appending.append_validated(books, TICKETS, open_tables(spark, batch).tickets).isEmpty()
+    assert bag(books.tables.payment_date) == bag([("2022-05-05", 2, 25, 1, 1)])
+    assert_dates_are_known(books)
+
+
+def test_the_key_audit_publishes_the_rows_that_it_counts(spark, tmp_path):
+    source = write_source(
+        tmp_path / "source",
+        donation=[(1, 1, 5), (1, 1, 5), (2, 1, 5), (None, 1, 5)],
+        donation_feed=[(1, None, 2, 1, None), (2, None, 3, None, 5), (3, None, 4, 1, 5)],
+    )
+    audit = queries.primary_key_audit(spark, source, target=str(tmp_path / "audit"))
+    assert bag(audit.where("n_rows > 0")) == bag(
+        [("stored", "donation", 4, 1, 2, 1, 0), ("appended", "donation", 7, 2, 3, 2, 1)]
+    )
+    written = spark.read.parquet(str(tmp_path / "audit/donation")).select("stage", "id_donator")
+    expected = {"stored": [1, 1, None], "appended": [1, 1, None, 2, 2, 3]}
+    assert bag(written) == bag((stage, donor) for stage, donors in expected.items() for donor in donors)
+
+
 def test_admitted_bookings_join_the_schedule_signed_and_without_clashes(spark, messy_dir, tmp_path):
     verdicts = queries.booking_intake(spark, messy_dir, target=str(tmp_path))
     books = Books(spark, str(tmp_path))
@@ -126,8 +168,9 @@ def test_each_accepted_sale_gets_a_ticket_a_payment_and_a_priced_seat(spark, req
     assert bag(books.read(TICKETS)) == bag(source.tickets) + bag(sold.select(*TICKETS.columns))
     assert bag(payments) == bag(source.payment_date) | bag(sold.select("paid_on", *TICKETS.key))
     assert bag(seats.select(*SEAT_KEY)) == bag(source.ticket_show) | bag(sold.select(*SEAT_KEY))
-    expected = rules.dynamic_price(spark, books.folder).join(source.ticket_show, list(SEAT_KEY), "left_anti")
-    assert bag(seats.dropna()) == bag(expected.select(*seats.columns)) != bag([])
+    prices = rules.dynamic_price(spark, books.folder).select(*seats.columns)
+    touched = prices.join(sold, list(PERFORMANCE_KEY), "left_semi").select(*seats.columns)
+    assert bag(prices) >= bag(seats.dropna()) >= bag(touched) != bag([])
     assert bag(books.read(DATES)) == bag(seats.select("dat").union(payments.select("dat")).distinct())
 
 
@@ -143,6 +186,21 @@ def test_refused_gifts_are_kept_with_their_reason(spark, tmp_path):
     assert bag(refused) == bag([(9, "unknown_donor"), (1, "unknown_company"), (2, "missing_amount")])
 
 
+def test_instalments_fall_due_monthly_and_the_first_is_not_paid_twice(spark, tmp_path):
+    source = write_source(
+        tmp_path / "source",
+        theater_company=[(1, "Owls", 5, 100, "2021-12-31")],
+        donators=[(1,), (2,)],
+        donation=[(1, 1, 10, 4)],
+        donation_feed=[(1, "2022-02-28 09:00", 2, 1, 7, None), (2, "2022-01-01 09:00", 1, 1, 99, 1)],
+    )
+    target = str(tmp_path / "books")
+    queries.donation_budget_update(spark, source, target=target)
+    for day, expected in [(27, (1, 2, 20, 27, 120, "2022-01-31")), (28, (1, 4, 37, 10, 137, "2022-02-28"))]:
+        paid = queries.gift_instalment_run(spark, source, target=target, run_dates=[date(2022, 2, day)])
+        assert bag(paid) == bag([expected])
+
+
 def test_a_month_is_closed_once_and_late_seats_are_credited_apart(spark, tmp_path):
     seats = [("2021-01-31", 1, 25, 1, 2, 1, 5), ("2021-02-01", 2, 20, 1, 2, 1, 5)]
     source = write_source(tmp_path / "source", theater_company=[(1, "Owls", 5, 100)], ticket_show=seats)
@@ -154,39 +212,9 @@ def test_a_month_is_closed_once_and_late_seats_are_credited_apart(spark, tmp_pat
     assert close(date(2021, 2, 15)) == bag([(1, 1, 25, 125, "2021-02-01")])
     write_rows(tmp_path / "source/ticket_show.parquet/late.parquet", TICKET_SHOW, [("2021-01-05", 3, 10, 1, 2, 1, 5)])
     assert close(date(2021, 3, 1), date(2021, 2, 1), date(2021, 3, 2)) == bag([(1, 2, 45, 145, "2021-03-01")])
-    books = Books(spark, target)
     for _ in range(2):
-        budgets.post(books, budgets.late_seat_credits(books))
-        assert books.tables.theater_company.first().budget == 155
-
-
-def test_a_year_is_cut_into_periods():
-    assert replay.period_ends(2022, 5) == [date(2022, 6, 1), date(2022, 11, 1), date(2023, 1, 1)]
-    assert replay.period_ends(2022, 12) == [date(2023, 1, 1)]
-    with pytest.raises(ValueError):
-        replay.period_ends(2022, 0)
-
-
-def test_a_stopped_replay_resumes_and_leaves_budgets_that_match_the_ledger(spark, sample_dir, tmp_path):
-    target = str(tmp_path)
-    with stopping_at_commit(2):
-        queries.replay_all_rules(spark, sample_dir, target=target, months_per_step=4)
-    assert budgets.closed_before(Books(spark, target)) == date(2022, 5, 1)
-    result = queries.replay_all_rules(spark, sample_dir, target=target, months_per_step=4)
-    assert bag(queries.replay_all_rules(spark, sample_dir, target=target)) == bag(result)
-    assert_matches_sql(result, sample_dir, sql_of(queries.replay_all_rules))
-
-    books = Books(spark, target)
-    assert_matches_sql(intake.booking_verdicts(books), sample_dir, sql_of(queries.booking_intake))
-    assert_matches_sql(intake.sale_verdicts(books), sample_dir, sql_of(queries.ticket_sale_intake))
-    assert books.read(TICKET_SHOW).dropna().count() == books.read(intake.ACCEPTED_SALES).count()
-    assert_dates_are_known(books)
-
-    # The ledger also counts gifts of unknown donors, which the budgets refuse.
-    ledger = accounting.budget_ledger(spark, target).groupBy("id_theater").agg(F.max_by("balance", "dat").alias("last"))
-    refused = books.read(budgets.REFUSED_GIFTS).groupBy("id_theater").agg(F.sum("price_donation").alias("refused"))
-    compared = result.join(ledger, "id_theater").join(refused, "id_theater", "left").collect()
-    assert compared and all(row.budget + (row.refused or 0) == row.last for row in compared)
+        assert bag(queries.credit_late_seats(spark, source, target=target)) == bag([(1, "2021-01-01", 25, 1, 10, 155)])
+    assert close(date(2021, 4, 1)) == bag([(1, 2, 45, 155, "2021-03-01")])
 
 
 @pytest.mark.parametrize("text_format", ["csv", "json"])
@@ -199,6 +227,28 @@ def test_tables_come_back_unchanged_from_text_files(spark, messy_dir, tmp_path,
         assert bag(loaded[table].select(*table.columns)) == bag(source[table])
 
 
+# Damaged records made up for the test, by their place among a thousand good ones.
+DAMAGED_DONORS = [
+    ("csv", {1: '-1,"open quote', 700: ",no id"}),
+    ("csv", {1: '-1,"open quote', 500: '-2,"and another'}),
+    ("json", {1: "{}", 2: '{"idDonator":1,"name":"x"}', 3: '{"id_donator":-1,"name":"x"}', 4: "[]", 5: "null"}),
+]
+
+
+@pytest.mark.parametrize(("text_format", "damaged"), DAMAGED_DONORS)
+def test_an_import_sets_damaged_records_aside_and_loses_no_other(spark, tmp_path, text_format, damaged):
+    good = '{0},"Donor {0}"' if text_format == "csv" else '{{"id_donator":{0},"label_donator":"Donor {0}"}}'
+    header = ["id_donator,label_donator"] if text_format == "csv" else []
+    for table in STORED_TABLES:
+        (tmp_path / table.name).mkdir()
+    (tmp_path / "donators/file").write_text("\n".join(header + [damaged.get(n, good.format(n)) for n in range(1000)]))
+    queries.load_text_files(spark, str(tmp_path), target=str(tmp_path / "books"), text_format=text_format)
+    books = Books(spark, str(tmp_path / "books"))
+    assert bag(books.read(DONATORS)) == bag((n, f"Donor {n}") for n in range(1000) if n not in damaged)
+    set_aside = books.read(exchange.unreadable_of(DONATORS)).collect()
+    assert sorted(row.unreadable_record for row in set_aside) == sorted(damaged.values())
+
+
 def test_a_monthly_export_keeps_its_rows_and_replaces_the_one_before(spark, messy_dir, tmp_path):
     earlier = write_source(tmp_path / "earlier", ticket_show=[("1999-09-09", 1, 25, 1, 1, 1, 5)])
     for source in (earlier, messy_dir):

@@ -1,6 +1,7 @@
 """Stream jobs over several batches, with redeliveries, late rows and crashes."""
 
 import os
+from datetime import date
 from pathlib import Path
 from random import Random
 
@@ -8,9 +9,9 @@ import pytest
 
 from stagebook import Books
 from stagebook.plans import intake
-from stagebook.plans.queries import load_database
+from stagebook.plans.queries import load_database, month_end_close
 from stagebook.sources.schemas import PAYMENT_DATE, SOURCE_TABLES, TICKET_FEED, TICKET_SHOW, TICKETS
-from stagebook.streaming import queries, sales
+from stagebook.streaming import accounts, queries, sales
 from stagebook.streaming.runner import StreamJob
 from tests.messy import messy_network
 from tests.support import assert_matches_sql, bag, sql_of, stopping_at_commit, write_rows, write_source
@@ -21,6 +22,7 @@ BATCHES = 4
 ARRIVALS = {
     queries.stream_booking_admission: (["booking_feed"], "seq"),
     queries.stream_ticket_intake: (["ticket_feed"], "seq"),
+    queries.stream_performance_takings: (["ticket_feed"], "seq"),
     queries.stream_dynamic_price: (["ticket_feed"], "seq"),
     queries.stream_sell_out_alerts: (["ticket_feed"], "seq"),
     queries.stream_popular_shows: (["ticket_feed"], None),
@@ -73,6 +75,74 @@ def test_recorded_sales_are_in_all_three_tables(spark, sample_dir, tmp_path):
     assert books.read(intake.REJECTED_SALES).count() + recorded == books.tables.ticket_feed.distinct().count()
 
 
+def box_office(folder: Path, **rows) -> str:
+    """A source with one company, show, hall of 100 seats and customer."""
+    on_file = {"theater_hall": [(1, "Mill", 100)], "theater_company": [(1, "Owls", 100, 0)], "shows": [(1, "Dusk", 1)]}
+    return write_source(folder, theater_customer=[(1, None, 30, "normal")], **on_file, **rows)
+
+
+def sale(seq: int, ticket: int, day: str) -> tuple:
+    return (seq, f"{day} 12:00", "2022-06-10", ticket, None, 25, 1, 1, 1, 100, 1, "normal")
+
+
+def test_a_seat_stored_before_its_ticket_is_priced_but_not_stored_again(spark, tmp_path):
+    source = box_office(
+        tmp_path / "source",
+        ticket_show=[("2022-06-10", 1, 25, 1, 1, 1, 100)],
+        payment_date=[("2022-06-01", 1, 25, 1, 1)],
+        ticket_feed=[sale(1, 1, "2022-06-01"), sale(2, 2, "2022-01-01")],
+    )
+    target = str(tmp_path / "books")
+    assert queries.stream_ticket_intake(spark, source, target=target).count() == 2
+    tables = Books(spark, target).tables
+    assert bag(tables.ticket_show.select("id_ticket", "price_paid")) == bag([(1, 20), (2, 25)])
+    assert tables.payment_date.count() == 2
+    assert month_end_close(spark, source, target=target, run_dates=[date(2022, 7, 1)]).first().box_office == 50
+
+
+def test_a_late_sale_reprices_the_seats_after_it(spark, tmp_path):
+    source, target, takings = box_office(tmp_path / "source"), str(tmp_path / "books"), []
+    for number, sold in enumerate([[sale(n, n, "2022-06-10") for n in (1, 2, 3)], [sale(4, 4, "2022-06-09")]]):
+        deliver(source, "ticket_feed", number, sold)
+        takings += [row[5:] for row in queries.stream_performance_takings(spark, source, target=target).collect()]
+    assert takings == [(3, 3, 3, 75, 37.5), (4, 4, 4, 100, 62.5)]
+    seats = Books(spark, target).tables.ticket_show
+    assert bag(seats.select("id_ticket", "price_paid")) == bag([(1, 12.5), (2, 12.5), (3, 17.5), (4, 20)])
+
+
+@pytest.mark.parametrize(
+    ("job", "tables", "arrival"),
+    [
+        (
+            queries.stream_unpaid_seats,
+            [accounts.UNPAID_SEATS, accounts.PAYMENTS_SEEN],
+            ("payment_date", ("2001-01-01", 0, 25, 1, 1)),
+        ),
+        (queries.stream_sell_out_alerts, [sales.COUNTED_TICKETS], ("ticket_feed", sale(2, 2, "2022-06-01"))),
+    ],
+)
+def test_a_small_batch_neither_reads_nor_rewrites_other_partitions(spark, tmp_path, job, tables, arrival):
+    history = [(f"{2022 - n // 250}-06-10", 1000 * n, 25, 1, 1, 1, 100) for n in range(2000)]
+    source = box_office(
+        tmp_path / "source", ticket_show=history, payment_date=history[1::2], ticket_feed=[sale(1, 1, "2022-06-01")]
+    )
+    target = str(tmp_path / "books")
+
+    def files() -> set[str]:
+        return {file for table in tables for file in Books(spark, target).read(table).inputFiles()}
+
+    job(spark, source, target=target)
+    before = files()
+    untouched = {file for file in before if "=0/" not in file and "=20222/" not in file}
+    assert len(untouched) >= 0.8 * len(before)
+    # Damage made up for the test, so that any read of these files fails.
+    for file in (*untouched, f"{source}/ticket_show.parquet/part-0.parquet"):
+        Path(file.removeprefix("file://")).write_bytes(b"unreadable")
+    deliver(source, arrival[0], 1, [arrival[1]])
+    job(spark, source, target=target)
+    assert untouched <= files() and 0 < len(files() - before) <= len(tables)
+
+
 def test_a_seat_for_a_closed_month_changes_nothing(spark, tmp_path):
     source = write_source(tmp_path / "source", theater_company=[(1, "Owls")])
     arrivals = [("2020-01-30", 1), ("2020-01-30", 1), ("2020-02-01", 9), ("2020-01-31", 1), ("2020-02-02", 1)]
