@@ -42,7 +42,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, *, target: str | None =
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document repeat ten words of a benchmark item, where, and of which items."""
+    """How many words of each document repeat ten words of a benchmark item, and of which items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.mark_leaks(docs.select("doc_id", "text"), benchmark).select(
         "doc_id",
@@ -51,7 +51,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "spans",
     )
 
 
