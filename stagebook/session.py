@@ -22,6 +22,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Write accepted and rejected rows side by side without sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Jobs, loops and streams run many short, similar queries. Keep their generated code, load it without a
+    # class loader per session, and don't describe every expression and every revised plan at length.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Stream state grows with the number of sales and companies, so keep it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
