@@ -124,37 +124,42 @@ class _Months:
         return F.greatest((F.year(day) - self._start.year) * 12 + F.month(day) - self._start.month, F.lit(0))
 
     def _judged(self, feed: Table, judge: Callable[..., DataFrame], accepted: Table, rejected: Table) -> Changes:
-        """The feed's rows of these months, judged in time order, as additions to the two logs."""
+        """The feed's rows of these months, judged in time order, as additions to the two logs; none if it has none."""
         end_of_year = F.lit(f"{self._start.year:04}-12-31 23:59:59.999999").cast("timestamp_ntz")
         time = F.coalesce(_TIME_COLUMNS[feed], end_of_year)
         due = (F.to_date(time) < self._end) & (F.lit(self._opens_year) | (F.to_date(time) >= self._start))
         rows = intake.unseen(self._books, self._books.read(feed).where(due), accepted, rejected)
+        if rows.isEmpty():
+            return {}
         judged = judge(self._books.tables, rows, turn=F.struct(time.alias("time"), "seq"))
         judged = materialize(judged.withColumn(STEP, self._step_of(time)))
         return {accepted: judged.where(is_accepted()), rejected: judged.where(~is_accepted())}
 
     def _bookings(self) -> Changes:
         logs = self._judged(BOOKING_FEED, bookings.judge_requests, intake.ACCEPTED_BOOKINGS, intake.REJECTED_BOOKINGS)
-        return logs | {REPRESENTATION: bookings.performances_of(logs[intake.ACCEPTED_BOOKINGS], STEP)}
+        return logs and logs | {REPRESENTATION: bookings.performances_of(logs[intake.ACCEPTED_BOOKINGS], STEP)}
 
     def _sales(self) -> Changes:
         logs = self._judged(TICKET_FEED, sales.judge_sales, intake.ACCEPTED_SALES, intake.REJECTED_SALES)
-        return logs | seat_sales(self._books, logs[intake.ACCEPTED_SALES], len(self._months)).additions
+        return logs and logs | seat_sales(self._books, logs[intake.ACCEPTED_SALES], len(self._months)).additions
 
     def _gifts(self) -> Changes:
         inserted, refused = GUARDS[DONATION].logs
         logs = self._judged(DONATION_FEED, gifts.judge_gifts, inserted, refused)
         budgets.take_in_gifts(self._books)
-        return logs | {DONATION: gifts.donations_of(logs[inserted])}
+        return logs and logs | {DONATION: gifts.donations_of(logs[inserted])}
+
+    def _added(self, changes: Changes, table: Table) -> DataFrame:
+        return changes[table] if table in changes else self._books.read(table).limit(0).withColumn(STEP, F.lit(0))
 
     def _entries(self, changes: Changes) -> DataFrame:
-        books, new_gifts = self._books, changes[DONATION].withColumn("dat", F.col("given_on"))
+        books, new_gifts = self._books, self._added(changes, DONATION).withColumn("dat", F.col("given_on"))
         pledged = books.read(budgets.ACCEPTED_GIFTS).unionByName(new_gifts.select(*budgets.ACCEPTED_GIFTS.columns))
         instalments = budgets.instalments_due(pledged, self._end - timedelta(days=1))
         due = [
-            budgets.performance_charges(changes[REPRESENTATION], STEP),
+            budgets.performance_charges(self._added(changes, REPRESENTATION), STEP),
             instalments.withColumn(STEP, self._step_of(F.col("dat"))),
-            self._box_office(changes[TICKET_SHOW]),
+            self._box_office(self._added(changes, TICKET_SHOW)),
         ]
         if self._opens_year:
             backlog = [budgets.performance_charges(books.read(REPRESENTATION)), budgets.late_seat_credits(books)]
@@ -193,5 +198,5 @@ class _Months:
         return postings.apply_changes(companies, so_far, STEP)
 
     def _dates(self, changes: Changes) -> DataFrame:
-        days = union_all(changes[table].select("dat", STEP) for table in _DATED_TABLES)
+        days = union_all(self._added(changes, table).select("dat", STEP) for table in _DATED_TABLES)
         return days.groupBy("dat").agg(F.min(STEP).alias(STEP)).join(self._books.read(DATES), "dat", "left_anti")
