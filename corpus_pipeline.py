@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stagebook.cli import main
 from stagebook.llm import byte_bpe, decontamination, exact_dedup, quality, simhash
 from stagebook.llm.corpus import BYTE_RANKS, read_corpus_table, tokenizer_file, train_on_labels
 from stagebook.sources.folders import Location, publishing, scratch_folder, short_lived_scratch
@@ -68,3 +69,7 @@ def run(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataF
                 stage(spark, docs, sf_dir).write.parquet(draft)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    main(commands={"run": run})
