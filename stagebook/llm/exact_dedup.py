@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from stagebook.llm.cuckoo import CuckooFilter
@@ -27,7 +27,7 @@ _FILTERS = "shard int, slots binary"
 
 def normalized(text: Column | str = "text") -> Column:
     # A lone space is left unmatched, which spares most replacements.
-    return F.regexp_replace(text_of(text), rf"[{WHITE_SPACE}]{{2,}}+|[\x09-\x0D]", " ")
+    return F.regexp_replace(text_of(text), f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]++|(?<! ))", " ")
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -37,8 +37,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     only if all the group's ids are. An empty table gives no rows.
     """
     digests, suspects = _screened(docs)
-    texts = docs.select(row_key().alias("key"), "text").join(suspects, "key")
-    texts = store(texts.select(F.col("key.id").alias("doc_id"), "digest", normalized().alias("text")))
+    texts = attach(docs.select("doc_id", "text"), suspects).where(F.isnotnull("digest"))
+    texts = store(texts.select(F.col("key.id").alias("doc_id"), "digest", normalized("row.text").alias("text")))
     groups = texts.groupBy("digest", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     confirmed = lookup(texts, groups, ["text", "digest"]).select("doc_id", "digest", "keep_id", "group_size")
     unique = digests.join(suspects, "key", "left_anti")
@@ -108,7 +108,7 @@ class DigestIndex:
         dead = drop_found(touched, keep_found(staying.select("digest"), touched, ["digest"]), ["digest"])
         return self._updated(staying, self._by_shard(dead).applyInArrow(_remove, _FILTERS))
 
-    def _by_shard(self, digests: DataFrame):
+    def _by_shard(self, digests: DataFrame) -> PandasCogroupedOps:
         """Each shard's digests beside its filter."""
         sharded = digests.select(_shard(self.shards), "digest")
         return sharded.groupBy("shard").cogroup(self.filters.groupBy("shard"))

@@ -14,6 +14,8 @@ _FRUGAL_WITH_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_BITS_PER_FINDING = 64
+_MAX_BITMAP_BITS = 1 << 28
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -37,13 +39,28 @@ def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
 
 
 def attach(docs: DataFrame, findings: DataFrame, key: Column | None = None) -> DataFrame:
-    """Each input row as the struct ``row``, beside the columns of ``findings`` under its ``key``, if any.
+    """Each input row as the struct ``row``, beside the columns of the stored ``findings`` under its ``key``, if any.
 
-    The join spreads evenly however many texts are equal. Stored findings have a known size, so Spark
-    broadcasts them when they are under its threshold and leaves the texts in place.
+    Usually few rows have findings. A bitmap of their ids, of 32 MB at most, lets nearly all other rows bypass
+    the join, so their texts stay where they are. With more findings than it can tell apart, all rows are joined.
+    Either way the join spreads evenly, however many texts are equal.
     """
-    key = row_key() if key is None else key
-    return docs.select(F.struct("*").alias("row"), key.alias("key")).join(findings, "key", "left")
+    packed = docs.select(F.struct("*").alias("row"), (row_key() if key is None else key).alias("key"))
+    count = findings.count()
+    if count > _MAX_BITMAP_BITS // 2:
+        return packed.join(findings, "key", "left")
+    maybe = _in_bitmap_of(findings, F.xxhash64("key.id"), min(_BITS_PER_FINDING * (count + 1), _MAX_BITMAP_BITS))
+    return packed.where(maybe).join(findings, "key", "left").unionByName(packed.where(~maybe), allowMissingColumns=True)
+
+
+def _in_bitmap_of(rows: DataFrame, hashed: Column, bits: int) -> Column:
+    """Whether a hash falls on a bit that the same hash of one of the rows has set."""
+    place = F.pmod(hashed, F.lit(bits)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    chunks = rows.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("chunk"))
+    bitmap = chunks.agg(F.map_from_entries(F.collect_list(F.struct("bucket", "chunk")))).scalar()
+    byte = F.conv(F.hex(F.substring(bitmap[bucket], (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    return F.bit_get(byte, (bit % 8).cast("int")).eqNullSafe(1)
 
 
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stagebook.llm.arrays import SLICE_BYTES, sliced
 from stagebook.llm.files import can_stream, new_folder, reading, writing
-from stagebook.llm.rows import row_key, store, text_of
+from stagebook.llm.rows import attach, row_key, store, text_of
 from stagebook.llm.warc_format import member, records
 from stagebook.operators.joins import lookup
 from stagebook.sources.folders import Location
@@ -52,11 +52,10 @@ def write_archives(
     no archive.
     """
     folder, date = new_folder(pages.sparkSession, folder), fetched.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    payload = text_of("html").cast("binary").alias("payload")
-    rows = pages.select(row_key("page_id", "html").alias("key"), text_of("url").alias("url"), payload)
+    key, payload = row_key("page_id", "html").alias("key"), text_of("html").cast("binary").alias("payload")
     # SHA-1 names a payload in the archive, but it has known collisions, so SHA-256 decides what is equal.
-    eligible = rows.where(F.length("payload") >= min_revisit_bytes)
-    digests = store(eligible.select("key", F.unhex(F.sha2("payload", 256)).alias("digest")))
+    eligible = pages.where(F.length(payload) >= min_revisit_bytes)
+    digests = store(eligible.select(key, F.unhex(F.sha2(payload, 256)).alias("digest")))
     firsts = digests.groupBy("digest").agg(F.min("key.id").alias("original"), F.count("*").alias("copies"))
     repeats = lookup(digests, firsts.where(F.col("copies") > 1), ["digest"])
     revisits = repeats.where(~F.col("key.id").eqNullSafe(F.col("original"))).select("key", "original").distinct()
@@ -70,8 +69,9 @@ def write_archives(
                     archive.write(_page_record(date=date, **entry))
             yield pa.record_batch({"file": [name], "n_records": [count]})
 
-    marked = rows.join(store(revisits), "key", "left").withColumn("page_id", F.col("key.id")).drop("key")
-    marked.mapInArrow(write, "file string, n_records bigint").write.parquet(f"{folder}/_manifest/files")
+    marked = attach(pages, store(revisits), key).select("key.id", "row.url", "row.html", "original")
+    entries = marked.select(F.col("id").alias("page_id"), text_of("url").alias("url"), payload, "original")
+    entries.mapInArrow(write, "file string, n_records bigint").write.parquet(f"{folder}/_manifest/files")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
