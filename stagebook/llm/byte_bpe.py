@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import base64
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,16 +39,11 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], *, pattern: str = SPLIT_
     There are no special tokens. A null or empty text has no ids. Rows are encoded one for one, whatever
     their id. A pre-token of any length takes about linear time.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("the ranks must have a token for every single byte")
-    shared = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    shared = _broadcast(docs, ranks)
 
     @F.arrow_udf("array<int>")
     def byte_pair_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value, pattern)
-        for texts in batches:
-            for part in slices(texts):
-                yield encoder.encode(texts[part].to_pylist())
+        return Encoder(shared.value, pattern).encode_batches(batches)
 
     # Encoding is deterministic. Saying otherwise keeps the optimizer from running it once per use.
     return docs.withColumn("ids", byte_pair_encode.asNondeterministic()(text_of()))
@@ -55,39 +51,59 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], *, pattern: str = SPLIT_
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for. Null decodes to no bytes, and an unknown id is an error."""
-    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(pa.array(tokens, pa.large_binary()))
+    shared = _broadcast(encoded, ranks)
 
     @F.arrow_udf("binary")
     def byte_pair_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = _tokens_by_id(shared.value)
         for batch in batches:
             for start in range(0, len(batch), _DECODED_ROWS):
-                ids = batch[start : start + _DECODED_ROWS]
-                pieces = shared.value.take(ids.flatten())
-                if pieces.null_count:
-                    raise IndexError("an id is not in the vocabulary")
-                data, bounds = flat_bytes(pieces)
-                yield binaries(data, bounds[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+                yield _decode(batch[start : start + _DECODED_ROWS], tokens)
 
     return encoded.withColumn("decoded", byte_pair_decode("ids"))
 
 
-def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Each row's ``doc_id`` and ``ids``, with what it takes to audit them.
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int], *, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Each row's ``doc_id`` and ``ids``, encoded and decoded again in one Python worker, with what audits them.
 
     That is ``n_tokens``, and the SHA-256 of the ids in decimal, joined by commas, and of the bytes they decode to.
     """
-    return decode(encode(docs.select("doc_id", "text"), ranks), ranks).select(
+    shared = _broadcast(docs, ranks)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = _tokens_by_id(shared.value)
+        for ids in Encoder(shared.value, pattern).encode_batches(batches):
+            yield pa.StructArray.from_arrays([ids, _decode(ids, tokens)], ["ids", "decoded"])
+
+    return docs.select("doc_id", encode_and_decode.asNondeterministic()(text_of()).alias("coded")).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "ids",
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        "coded.ids",
     )
 
 
+def _broadcast(rows: DataFrame, ranks: Mapping[bytes, int]) -> Broadcast[dict[bytes, int]]:
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("the ranks must have a token for every single byte")
+    return rows.sparkSession.sparkContext.broadcast(dict(ranks))
+
+
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
+    tokens = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
+
+
+def _decode(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    pieces = tokens.take(ids.flatten())
+    if pieces.null_count:
+        raise IndexError("an id is not in the vocabulary")
+    data, bounds = flat_bytes(pieces)
+    return binaries(data, bounds[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+
+
 class RankQueue:
     """Positions in one bucket per merge rank, under a tree of 64-bit words that marks the buckets in use."""
 
@@ -152,6 +168,9 @@ class Encoder:
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
 
+    def encode_batches(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+        return (self.encode(texts[part].to_pylist()) for texts in batches for part in slices(texts))
+
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0

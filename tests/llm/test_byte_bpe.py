@@ -104,4 +104,4 @@ def test_the_query_gives_digests_of_the_ids_of_the_library(spark, sample_dir, en
 
     result = queries.byte_bpe_round_trip(spark, sample_dir)
     assert bag(result) == bag(audit(*row) for row in read_rows(sample_dir, "documents", "doc_id", "text"))
-    assert result._jdf.queryExecution().executedPlan().toString().count("byte_pair_encode(") == 1
+    assert result._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
