@@ -91,7 +91,7 @@ def random_model(features: int, random: np.random.Generator) -> AttentionModel:
 def fit(features: np.ndarray, sizes: np.ndarray, labels: np.ndarray, seed: int = 0) -> AttentionModel:
     """Train all parameters together from the bags' labels, by Adam on mini-batches with a falling rate."""
     random, firsts, labels = np.random.default_rng(seed), offsets_of(sizes)[:-1], labels.astype(np.float32)
-    model, centre = random_model(features.shape[1], random), features.mean(axis=0)
+    model, centre = random_model(features.shape[1], random), features.mean(axis=0, dtype=np.float32)
     means, squares = ([np.zeros_like(values) for values in model] for _ in range(2))
     for step in range(1, _STEPS + 1):
         bags = random.integers(len(sizes), size=_BAGS_PER_STEP)

@@ -69,7 +69,7 @@ def train(
     """Learn a 0/1 column of ``labels``, which are matched by ``doc_id``, from the texts alone.
 
     The model is fitted on a random sample of whole documents, at most ``max_documents`` with at most
-    ``max_passages`` in all, whose features take 1 kB a passage. Null and contradictory labels are ignored,
+    ``max_passages`` in all, whose features take 0.5 kB a passage. Null and contradictory labels are ignored,
     and so are texts without words. Rows with one id count once. If the sample lacks either label, all
     texts score the prior, which is 1 when nothing is known to be bad.
     """
@@ -77,7 +77,7 @@ def train(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
             features, sizes, _ = passage_features(batch["text"])
-            packed = binaries(features.ravel(), offsets_of(sizes) * features.shape[1])
+            packed = binaries(features.astype(np.float16).ravel(), offsets_of(sizes) * features.shape[1])
             yield batch.drop_columns("text").append_column("size", pa.array(sizes)).append_column("features", packed)
 
     sample = _sample(docs, labels, label, max_documents, max_passages, seed)
@@ -88,7 +88,7 @@ def train(
     if len(set(good)) < 2:
         return QualityModel(prior, None)
     sizes = bags["size"].to_numpy()
-    features = flat_bytes(bags["features"].combine_chunks())[0].view(np.float32).reshape(sizes.sum(), -1)
+    features = flat_bytes(bags["features"].combine_chunks())[0].view(np.float16).reshape(sizes.sum(), -1)
     return QualityModel(prior, fit(features, sizes, good, seed))
 
 
