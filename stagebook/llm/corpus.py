@@ -9,15 +9,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagebook.llm import quality
+from stagebook.sources.folders import materialize
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+_SMALL_CORPUS_ROWS = 100_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A small corpus in fewer files than there are cores is first dealt out to all of them."""
+    docs, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_lumped = len(docs.inputFiles()) < cores and docs.count() <= _SMALL_CORPUS_ROWS
+    return materialize(docs.repartition(cores, "doc_id")) if is_lumped else docs
+
+
 def tokenizer_file(name: str) -> str:
     """The address of a vocabulary file in ``TOKENIZER_DIR``, a folder where the job is started or a URL."""
     folder = os.environ.get("TOKENIZER_DIR")

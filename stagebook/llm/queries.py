@@ -11,6 +11,7 @@ from stagebook.llm.corpus import (
     WORD_TOKENIZER,
     is_held_out,
     read_corpus_table,
+    read_documents,
     tokenizer_file,
     train_on_labels,
 )
@@ -29,7 +30,7 @@ def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The key is the session's spark.stagebook.pii.secret. Without it a public key is used, fit only for trials.
     """
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return replace_personal_data(docs, spark.conf.get(SECRET_SETTING, TRIAL_SECRET))
 
 
@@ -43,7 +44,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, *, target: str | None =
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and of which items."""
-    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
     return decontamination.mark_leaks(docs.select("doc_id", "text"), benchmark).select(
         "doc_id",
         "n_words",
@@ -56,14 +57,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's passages of fifty words or more that nearly repeat an earlier document, and their sources."""
-    marked = substring_dedup.mark_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    marked = substring_dedup.mark_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
     shares_passage = ((F.col("n_repeated") > 0) | (F.col("n_repeaters") > 0)).alias("shares_passage")
     return marked.select("doc_id", shares_passage, "n_repeated", "spans", "source_ids", "n_repeaters")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text apart from white space."""
-    return exact_dedup.duplicate_groups(read_corpus_table(spark, data_dir, "documents")).select(
+    return exact_dedup.duplicate_groups(read_documents(spark, data_dir)).select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -75,14 +76,14 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, *, ranks_file: str | None = None) -> DataFrame:
     """Encode and decode each document by byte-level BPE, and give digests of the ids and of the decoded bytes."""
     ranks = byte_bpe.read_ranks(spark, ranks_file or tokenizer_file(BYTE_RANKS))
-    return byte_bpe.round_trip(read_corpus_table(spark, data_dir, "documents"), ranks).drop("ids")
+    return byte_bpe.round_trip(read_documents(spark, data_dir), ranks).drop("ids")
 
 
 def token_file_round_trip(
     spark: SparkSession, data_dir: str, *, tokenizer: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Write the documents as token files, and give each one's place, length and checksum as they are read back."""
-    docs, folder = read_corpus_table(spark, data_dir, "documents"), target or f"{scratch_folder(spark)}/tokens"
+    docs, folder = read_documents(spark, data_dir), target or f"{scratch_folder(spark)}/tokens"
     definition = tokenizer or tokenizer_file(WORD_TOKENIZER)
     token_files.write_tokens(docs, folder, definition, end_id=END_OF_DOCUMENT, by_word=tokenizer is None)
     read_back = token_files.read_tokens(spark, folder)
@@ -91,7 +92,7 @@ def token_file_round_trip(
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality, by a model that hasn't seen the labels of the held-out quarter."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return quality.score(docs, train_on_labels(spark, data_dir)).select(
         "doc_id",
         is_held_out(F.col("doc_id")).alias("held_out"),
@@ -109,5 +110,5 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str, *, ratio: floa
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the lowest id that it reaches through fingerprints at most three bits apart."""
-    groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
