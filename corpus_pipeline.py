@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagebook.cli import main
 from stagebook.llm import byte_bpe, decontamination, exact_dedup, quality, simhash
-from stagebook.llm.corpus import BYTE_RANKS, read_corpus_table, tokenizer_file, train_on_labels
+from stagebook.llm.corpus import BYTE_RANKS, read_corpus_table, read_documents, tokenizer_file, train_on_labels
 from stagebook.sources.folders import Location, publishing, scratch_folder, short_lived_scratch
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -61,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataF
     The stages' tables go to scratch space, or to ``target``. A run on the same target takes up its work
     after the last stage that was finished.
     """
-    folder, docs = target or scratch_folder(spark), read_corpus_table(spark, sf_dir, "documents")
+    folder, docs = target or scratch_folder(spark), read_documents(spark, sf_dir)
     for number, (name, stage) in enumerate(STAGES, 1):
         path = f"{folder}/{number}_{name}"
         if not Location(spark, path).exists():
