@@ -134,7 +134,7 @@ def test_a_small_batch_neither_reads_nor_rewrites_other_partitions(spark, tmp_pa
     job(spark, source, target=target)
     before = files()
     untouched = {file for file in before if "=0/" not in file and "=20222/" not in file}
-    assert len(untouched) >= 0.8 * len(before)
+    assert len(untouched) >= len(before) - 2 >= 7
     # Damage made up for the test, so that any read of these files fails.
     for file in (*untouched, f"{source}/ticket_show.parquet/part-0.parquet"):
         Path(file.removeprefix("file://")).write_bytes(b"unreadable")
