@@ -13,9 +13,9 @@ first position in the corpus. A file is, in little-endian numbers::
 
 from __future__ import annotations
 
-import os
 import struct
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain, groupby, pairwise
 
 import numpy as np
@@ -23,11 +23,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from stagebook.llm.arrays import binaries, flat_bytes, offsets_of, run_starts, sliced, unaligned
 from stagebook.llm.files import new_folder, reading, writing
 from stagebook.llm.rows import store, texts_by_id
+from stagebook.llm.tokenizing import WordMemo, encode_whole, ignores_spacing, load_tokenizer
 from stagebook.sources.folders import Location, short_lived_scratch
 
 _MAGIC = b"SBTOKEN1"
@@ -39,31 +39,37 @@ _LENGTHS_OF_CONTROL = (np.arange(256, dtype=np.uint8)[:, None] >> _CODE_SHIFTS &
 _MASKS_OF_CONTROL = ((1 << 8 * _LENGTHS_OF_CONTROL.astype(np.uint64)) - 1).astype(np.uint32)
 
 _TEXT_SLICE_BYTES = 4 << 20
-_MEMO_BYTES = 128 << 20
-_MEMO_ENTRY_BYTES = 150
-_WORDS_PER_CALL = 500
-_SPACING_PROBE = "One two  three,\tfour's\n\nfive 67 \u0301é. "
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, *, end_id: int, by_word: bool = False) -> None:
+def write_tokens(
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    *,
+    end_id: int,
+    by_word: bool = False,
+    specials_as_text: bool = False,
+) -> None:
     """Tokenize every whole text with a ``tokenizers`` file, append ``end_id``, and write the ids to a new folder.
 
     Documents go in ascending ``doc_id`` order, null ids first and equal ids by a hash of their text. A null
     or empty text is just the end id. Repeated rows are all written, and an empty table makes no file.
 
     ``by_word`` says that the tokenizer drops white space and never merges across it. Each distinct word of
-    a task is then tokenized once, which is several times faster.
+    a task is then tokenized once, which is several times faster. With ``specials_as_text``, the name of a
+    special token in a document is ordinary text instead of that token.
     """
     spark = docs.sparkSession
     folder, definition = new_folder(spark, folder), Location(spark, tokenizer_path).read_text()
-    tokenizer = _load(definition)
-    if by_word and not _ignores_spacing(tokenizer):
+    tokenizer = load_tokenizer(definition)
+    if by_word and not ignores_spacing(tokenizer):
         raise ValueError("this tokenizer's ids depend on white space, so it can't be applied word by word")
     vocabulary = max(*tokenizer.get_vocab().values(), end_id) + 1
-    dtype = "<u2" if vocabulary <= 1 << 16 else "<u4"
+    dtype = "H" if vocabulary <= 1 << 16 else "I"
     with short_lived_scratch(spark):
-        tokenized = store(_tokenized_in_order(docs, definition, end_id, by_word, dtype))
+        tokenized = store(_tokenized_in_order(docs, definition, end_id, by_word, specials_as_text, dtype))
         files = _written(tokenized, folder, _ids_by_frequency(tokenized, vocabulary, dtype), dtype)
+        # This running sum is over one row per file, not per document.
         earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
         start = F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))
         files.withColumn("start", start).write.parquet(f"{folder}/_manifest/files")
@@ -104,19 +110,9 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return unaligned(data, "<u4")[places[:-1]] & _MASKS_OF_CONTROL.take(keys, axis=0).ravel()[:count]
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    by_word = tokenizer.encode(_SPACING_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-    return by_word.ids == tokenizer.encode(_SPACING_PROBE, add_special_tokens=False).ids
-
-
-def _tokenized_in_order(docs: DataFrame, definition: str, end_id: int, by_word: bool, dtype: str) -> DataFrame:
+def _tokenized_in_order(
+    docs: DataFrame, definition: str, end_id: int, by_word: bool, specials_as_text: bool, dtype: str
+) -> DataFrame:
     """Each document's packed ``ids`` and a ``place`` that grows with ``doc_id``, by one within a task.
 
     Texts are sorted before they are tokenized, because finding the ranges reads its input twice.
@@ -125,11 +121,11 @@ def _tokenized_in_order(docs: DataFrame, definition: str, end_id: int, by_word:
     end = np.array(end_id, dtype).tobytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = _TaskTokenizer(_load(shared.value), dtype)
+        tokenizer = load_tokenizer(shared.value, specials_as_text)
+        encode = WordMemo(tokenizer, dtype).encode if by_word else partial(encode_whole, tokenizer, typecode=dtype)
         for batch in sliced(batches, "text", _TEXT_SLICE_BYTES):
-            ids = tokenizer.by_word(batch["text"]) if by_word else tokenizer.whole(batch["text"])
-            yield batch.drop_columns("text").append_column("ids", pc.binary_join_element_wise(ids, end, b""))
+            ids = pc.binary_join_element_wise(encode(batch["text"]), end, b"")
+            yield batch.drop_columns("text").append_column("ids", ids)
 
     order = [F.col("doc_id"), F.xxhash64("text")]
     in_order = texts_by_id(docs).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -137,39 +133,6 @@ def _tokenized_in_order(docs: DataFrame, definition: str, end_id: int, by_word:
     return tokenized.withColumn("place", F.monotonically_increasing_id())
 
 
-class _TaskTokenizer:
-    """Gives the texts of one task their packed ids, and remembers those of words up to a fixed amount of memory."""
-
-    def __init__(self, tokenizer: Tokenizer, dtype: str):
-        self._tokenizer, self._dtype = tokenizer, dtype
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
-
-    def whole(self, texts: pa.Array) -> pa.Array:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array([np.array(encoding.ids, self._dtype).tobytes() for encoding in encodings], pa.binary())
-
-    def by_word(self, texts: pa.Array) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        unseen = [word for word in distinct if word not in self._memo]
-        for start in range(0, len(unseen), _WORDS_PER_CALL):
-            self._learn(unseen[start : start + _WORDS_PER_CALL])
-        known = pa.array(list(map(self._memo.__getitem__, distinct)), pa.large_binary())
-        data, bounds = flat_bytes(known.take(words.indices))
-        return binaries(data, bounds[offsets_of(split.value_lengths().to_numpy())])
-
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self._dtype)
-        bounds = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
-        self._memo.update(zip(words, binaries(ids, bounds).to_numpy(zero_copy_only=False)))
-        self._memo_bytes += _MEMO_ENTRY_BYTES * len(words) + sum(map(len, words)) + ids.nbytes
-
-
 def _ids_by_frequency(tokenized: DataFrame, vocabulary: int, dtype: str) -> np.ndarray:
     """The ids in use, commonest first and lowest first on a tie. At most one count per id is collected."""
 

@@ -3,8 +3,11 @@
 import zlib
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
+from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +16,7 @@ from tokenizers import Tokenizer
 from stagebook.llm import queries
 from stagebook.llm.corpus import WORD_TOKENIZER, tokenizer_file
 from stagebook.llm.token_files import pack, read_tokens, unpack, write_tokens
+from stagebook.llm.tokenizing import WordMemo, encode_whole, load_tokenizer
 from tests.llm.support import ODD_DOCUMENTS, documents, read_rows, with_clashing_columns
 from tests.support import bag
 
@@ -37,6 +41,16 @@ def test_any_values_come_back(values):
     assert unpack(*pack(np.array(values, np.uint32)), len(values)).tolist() == values
 
 
+@pytest.mark.parametrize("specials_as_text", [False, True])
+def test_words_get_the_same_ids_on_their_own_as_in_a_text(specials_as_text):
+    definition = Path(tokenizer_file(WORD_TOKENIZER).removeprefix("file://")).read_text(encoding="utf-8")
+    tokenizer, random = load_tokenizer(definition, specials_as_text), Random(1)
+    parts = [*"aeStdÉßİǅΣσж語7  \n\u00a0\u0301.,!'<|>", "<|endoftext|>"]
+    texts = pa.array(["".join(random.choices(parts, k=random.randrange(80))) for _ in range(500)])
+    assert WordMemo(tokenizer, "H").encode(texts) == encode_whole(tokenizer, texts, "H")
+    assert (len(tokenizer.encode("<|endoftext|>").ids) > 1) == specials_as_text
+
+
 @pytest.mark.parametrize(
     ("tokenizer", "by_word", "end_id"), [(WORD_TOKENIZER, True, 2), (SPACE_KEEPING_TOKENIZER, False, 70_000)]
 )
