@@ -8,13 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^\s:/?#]*[^\s:/?#.])"
-_HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|template)\b.*?(?:</\1\s*>|\z))"
 # The elements that a browser sets on lines of their own.
 _BLOCKS = (
     "address|article|aside|blockquote|body|br|dd|div|dl|dt|figcaption|figure|footer|form|h[1-6]|head|header|hr|"
     "li|main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul"
 )
-_OTHER_TAG = r"</?[A-Za-z!][^<>]*+>"
+_BLOCK_NAME = rf"(?i:{_BLOCKS})(?![\w-])"
+# Comments, elements that aren't shown, and all tags but those of blocks.
+_UNSEEN = (
+    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|template)\b.*?(?:</\1\s*>|\z)"
+    rf"|/?+(?!{_BLOCK_NAME})[A-Z!][^<>]*+>)"
+)
+_LINE_END_OR_TAG = r"[\n<](?:(?<=\n)|/?[A-Za-z][^<>]*+>)"
 # The commonest names come first, because Spark searches a map from its start.
 _CODE_POINTS = {"amp": 38, "lt": 60, "gt": 62, "quot": 34, "apos": 39} | name2codepoint
 
@@ -29,18 +34,19 @@ def visible_text(html: Column) -> Column:
 
     Lines are trimmed and empty ones dropped. Broken markup never fails, and null stays null.
     """
-    shown = F.regexp_replace(html, _HIDDEN, "")
-    broken = F.regexp_replace(shown, rf"</?(?i:{_BLOCKS})(?![\w-])[^<>]*+>", "\n")
-    lines = F.transform(F.split(F.regexp_replace(broken, _OTHER_TAG, ""), "\n"), trimmed)
-    pieces = F.split(F.array_join(F.array_remove(lines, ""), "\n"), "&")
-    resolved = F.transform(pieces, lambda piece, place: F.when(place > 0, _resolved(piece)).otherwise(piece))
-    return F.array_join(resolved, "")
+    blocks = F.split(F.regexp_replace(html, _UNSEEN, ""), _LINE_END_OR_TAG)
+    return F.array_join(F.transform(F.array_remove(F.transform(blocks, trimmed), ""), _with_characters), "\n")
 
 
 def trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
 
 
+def _with_characters(line: Column) -> Column:
+    pieces = F.transform(F.split(line, "&"), lambda piece, place: F.when(place > 0, _resolved(piece)).otherwise(piece))
+    return F.when(line.contains("&"), F.array_join(pieces, "")).otherwise(line)
+
+
 def _resolved(piece: Column) -> Column:
     """The text from one ampersand up to the next, given without it, with any reference at its start resolved."""
     name = F.substring_index(piece, ";", 1)

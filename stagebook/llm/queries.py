@@ -18,6 +18,7 @@ from stagebook.llm.corpus import (
 from stagebook.llm.html_text import host_of, visible_text
 from stagebook.llm.line_dedup import BOILERPLATE_RATIO, drop_boilerplate
 from stagebook.llm.pii import replace_personal_data
+from stagebook.llm.rows import store
 from stagebook.sources.folders import scratch_folder
 
 SECRET_SETTING = "spark.stagebook.pii.secret"
@@ -105,7 +106,8 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str, *, ratio: floa
     """Each page's visible text without the lines that more than a share of its host's pages have."""
     pages = read_corpus_table(spark, data_dir, "pages")
     texts = pages.select("page_id", host_of(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text"))
-    return drop_boilerplate(texts, ratio=ratio)
+    # The texts are read twice, to count lines and to drop them, and storing them is cheaper than extracting them.
+    return drop_boilerplate(store(texts), ratio=ratio)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
