@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from stagebook.rules.bookings import judge_requests, performances_of
 from stagebook.rules.gifts import donations_of, judge_gifts
 from stagebook.rules.sales import judge_sales, payments_of, tickets_of
 from stagebook.rules.verdicts import VERDICT_COLUMNS, is_accepted
+from stagebook.session import concurrently
 from stagebook.sources.books import Books
 from stagebook.sources.schemas import (
     AMOUNTS,
@@ -66,17 +68,29 @@ def append_validated(books: Books, table: Table, rows: DataFrame, paid_on: date
     of the table itself they have no order, so of two rivals either may win, and a ticket is paid on
     ``paid_on``, by default today. Inserting a batch again adds nothing to the table.
     """
-    copied, additions = books.copy_in(table, *([PAYMENT_DATE] if table is TICKETS else [])), {}
-    if table in GUARDS:
-        accepted = _admit(books, GUARDS[table], rows, paid_on or date.today())
-        added = additions[table] = GUARDS[table].rows_of(accepted)
+    return append_batches(books, {table: rows}, paid_on)[table]
+
+
+def append_batches(
+    books: Books, batches: Mapping[Table, DataFrame], paid_on: date | None = None
+) -> dict[Table, DataFrame]:
+    """``append_validated`` for several tables side by side, none of which may be a parent of another."""
+
+    def insert(table: Table) -> list[DataFrame]:
+        """The rows added to the table, and then any added to others."""
+        if table not in GUARDS:
+            return [sort_in(books, table, batches[table].select(*table.columns).distinct(), stored=books.read(table))]
+        accepted = _admit(books, GUARDS[table], batches[table], paid_on or date.today())
+        additions = {table: GUARDS[table].rows_of(accepted)}
         if table is TICKETS:
-            stored = related_to(added, books.read(PAYMENT_DATE), TICKETS.key)
+            stored = related_to(additions[table], books.read(PAYMENT_DATE), TICKETS.key)
             additions[PAYMENT_DATE] = drop_found(payments_of(accepted), stored, PAYMENT_DATE.key)
-    else:
-        added = sort_in(books, table, rows.select(*table.columns).distinct(), stored=books.read(table))
-    books.append_all(additions | {DATES: new_dates(books, added, *additions.values(), *copied.values())})
-    return added.select(*table.columns)
+        return list(books.append_all(additions).values())
+
+    copied = books.copy_in(*batches, *([PAYMENT_DATE] if TICKETS in batches else []))
+    written = concurrently(books.spark, insert, batches)
+    books.append(DATES, new_dates(books, *copied.values(), *chain.from_iterable(written)))
+    return {table: added[0].select(*table.columns) for table, added in zip(batches, written)}
 
 
 def insertion_report(books: Books) -> DataFrame:

@@ -46,8 +46,7 @@ def load_database(spark: SparkSession, data_dir: str, *, target: str | None = No
 def append_validated(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Insert the three feeds into their tables under all guards, and name every rule that each row breaks."""
     books = Books(spark, target, data_dir)
-    for table, guard in appending.GUARDS.items():
-        appending.append_validated(books, table, books.read(guard.feed))
+    appending.append_batches(books, {table: books.read(guard.feed) for table, guard in appending.GUARDS.items()})
     books.commit()
     return appending.insertion_report(books)
 
