@@ -23,6 +23,7 @@ from tests.llm.support import (
 from tests.support import bag
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
+ASSIGNED_CHARACTERS = st.characters(exclude_categories=["Cn", "Cs"])
 
 
 def library_for(ranks):
@@ -59,7 +60,7 @@ def test_the_queue_serves_like_a_heap_while_it_is_added_to():
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text("at he's'LL1 \n\t\x1c\x85\u00a0\u180eé語🎭") | st.text(st.characters(max_codepoint=0x7FF))))
+@given(st.lists(st.text("at he's'LL1 \n\t\x1c\x85\u00a0\u180eé語🎭") | st.text(ASSIGNED_CHARACTERS)))
 def test_any_text_gets_the_ids_of_the_library(encoders, texts):
     encoder, library = encoders
     assert encoder.encode(texts).to_pylist() == [library(text) for text in texts]
