@@ -66,6 +66,13 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def stretches(chosen: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last position of each run of chosen positions over which some arrays stay the same."""
+    opens = run_starts(chosen, *same)
+    closes = np.append(opens, len(chosen))[1:] - 1
+    return opens[chosen[opens]], closes[chosen[opens]]
+
+
 def unaligned(data: bytes, dtype: str) -> np.ndarray:
     """The number that begins at each byte of ``data``, which is followed by zeros."""
     return np.ndarray(len(data), dtype, data + bytes(8), strides=(1,))

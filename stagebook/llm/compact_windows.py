@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from stagebook.llm.arrays import mix, nearest_smaller, run_starts
+from stagebook.llm.arrays import mix, nearest_smaller, run_starts, stretches
 
 
 class Segments(NamedTuple):
@@ -62,7 +62,5 @@ def band_segments(shingles: np.ndarray, real: np.ndarray, width: int, seeds: ran
     signature = reduce(lambda combined, centre: mix(combined + shingles[centre]), centres, np.uint64(seeds.start))
 
     # In repetitive text the minimum moves at every step but keeps its value, so equal neighbours are merged.
-    opens = run_starts(signature, real[centres[0]])
-    closes = np.append(opens, len(first))[1:] - 1
-    opens, closes = (side[real[centres[0][opens]]] for side in (opens, closes))
+    opens, closes = stretches(real[centres[0]], signature)
     return Segments(signature[opens], first[opens], last[closes], centres[0][opens])

@@ -5,8 +5,9 @@
    in a million documents thus makes a million candidates, not all their pairs.
 3. The intervals that agree on a source and an alignment are joined across the bands, and each of their
    passages is verified by the exact Jaccard similarity of the two sets of shingles.
-4. The first holder of a signature may be a mere look-alike. So passages that fail are matched among
-   themselves by their whole content, and a verbatim repeat isn't lost to it.
+4. The first holder of a signature may be a mere look-alike. So one band is *thorough*: its passages that fail
+   are matched among themselves by their whole content. Equal passages have equal signatures in every band,
+   so no verbatim repeat is lost.
 
 Words are split at ASCII white space, with A-Z in lower case. *Earlier* means a lower ``doc_id``.
 """
@@ -22,7 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagebook.llm.arrays import binaries, mix, owners, ramps, run_starts, sliced
+from stagebook.llm.arrays import binaries, mix, owners, ramps, sliced, stretches
 from stagebook.llm.compact_windows import band_segments
 from stagebook.llm.rows import attach, let, row_key, store, texts_by_id, unpack
 from stagebook.llm.spans import SPANS, cut_spans, merge_spans, words_in
@@ -157,6 +158,7 @@ def _shingles(words: Words, rule: PassageRule) -> np.ndarray:
 
 
 def _segments(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """The segments of each band. Those of the thorough band have odd signatures."""
     words = split_words(batch["text"], WHITE_SPACE)
     # Each text gets a place for each of its shingles, and one more that parts it from the next.
     places = np.maximum(words.counts() - rule.shingle_words + 1, 0) + 1
@@ -167,7 +169,7 @@ def _segments(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBat
         found = band_segments(shingles, real, rule.shingles, seeds)
         yield pa.record_batch(
             {
-                "signature": found.signature.view(np.int64),
+                "signature": (found.signature << 1 | (band == 0)).view(np.int64),
                 "doc_id": batch["doc_id"].take(text[found.first]),
                 "first": position[found.first].astype(np.int32),
                 "further": (found.last - found.first).astype(np.int32),
@@ -178,12 +180,20 @@ def _segments(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBat
 
 def _candidates(segments: DataFrame) -> DataFrame:
     """Passages of ``doc_id`` from ``first`` to ``last`` that may match ``shift`` words on, in a block of a source."""
-    place = F.struct("doc_id", "centre")
-    origins = segments.groupBy("signature").agg(F.min(place).alias("origin"), F.max("doc_id").alias("latest"))
+    place, thorough = F.struct("doc_id", "centre"), F.col("signature") % 2 != 0
+    origins = segments.groupBy("signature").agg(
+        F.min(place).alias("origin"),
+        F.max("doc_id").alias("latest"),
+        F.bool_or(F.col("last") > F.col("centre")).alias("periodic"),
+    )
     across_documents = origins.where(F.col("latest") > F.col("origin.doc_id"))
-    aligned = lookup(segments, across_documents, ["signature"]).where(place != F.col("origin"))
-    aligned = aligned.withColumns(
-        {"source_id": F.col("origin.doc_id"), "shift": F.col("origin.centre") - F.col("centre")}
+    # Periodic text has no one alignment. Given itself as a source, it fails and is matched by content.
+    sources = F.array(F.when(place != F.col("origin"), F.col("origin")), F.when(F.col("periodic") & thorough, place))
+    aligned = (
+        lookup(segments, across_documents, ["signature"])
+        .withColumn("source", F.explode(sources))
+        .where(F.isnotnull("source"))
+        .withColumns({"source_id": F.col("source.doc_id"), "shift": F.col("source.centre") - F.col("centre")})
     )
 
     first, last, shift, block = map(F.col, ("first", "last", "shift", "block"))
@@ -192,6 +202,7 @@ def _candidates(segments: DataFrame) -> DataFrame:
     return by_block.groupBy("doc_id", "source_id", "shift", "block").agg(
         F.min(F.greatest(first, F.when(block > 0, block * _BLOCK_STARTS - shift))).alias("first"),
         F.max(F.least(last, (block + 1) * _BLOCK_STARTS - 1 - shift)).alias("last"),
+        F.bool_or(thorough).alias("thorough"),
     )
 
 
@@ -219,7 +230,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -
 
 
 def _verdicts(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """The stretches of candidates whose passages all match, and then each passage that doesn't, with its content."""
+    """The stretches whose passages all match, and then the content of thorough candidates' passages that don't."""
     doc_id, first, shift, source_id, source_first = (
         batch[name].to_numpy() for name in ("doc_id", "first", "shift", "source_id", "source_first")
     )
@@ -235,7 +246,9 @@ def _verdicts(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBat
         similarity[some] = _jaccard(own.shingles[here[some]], source.shingles[there[some]])
     matches = comparable & (similarity >= rule.similarity)
 
-    def verdicts(at: np.ndarray, lead: np.ndarray, length: np.ndarray, lowest: np.ndarray, content: pa.Array):
+    def verdicts(
+        at: np.ndarray, lead: np.ndarray | int, length: np.ndarray, lowest: np.ndarray, content: pa.Array
+    ) -> pa.RecordBatch:
         start = first[row[at]] + step[at]
         return pa.record_batch(
             {
@@ -252,15 +265,15 @@ def _verdicts(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBat
     def in_source(at: np.ndarray) -> np.ndarray:
         return (own.shingles[here[at], :, None] == source.shingles[there[at], None, :]).any(axis=2)
 
-    runs = run_starts(row, matches)
-    opens, closes = runs[matches[runs]], (np.append(runs, len(row))[1:] - 1)[matches[runs]]
+    opens, closes = stretches(matches, row)
     length = closes - opens + rule.words - in_source(closes)[:, ::-1].argmax(axis=1)
-    lowest = np.minimum.reduceat(similarity, runs)[matches[runs]]
+    lowest = np.minimum.reduceat(np.where(matches, similarity, 1), opens)
     yield verdicts(opens, in_source(opens).argmax(axis=1), length, lowest, pa.nulls(len(opens), pa.binary()))
 
-    failed = np.flatnonzero(~matches)
-    contents = binaries(own.contents[here[failed]].ravel(), 2 * np.arange(len(failed) + 1))
-    yield verdicts(failed, np.zeros_like(failed), np.full_like(failed, rule.words), similarity[failed], contents)
+    thorough = batch["thorough"].to_numpy(zero_copy_only=False)
+    opens, closes = stretches(~matches & thorough[row], row, own.contents[here, 0])
+    contents = binaries(own.contents[here[opens]].ravel(), 2 * np.arange(len(opens) + 1))
+    yield verdicts(opens, 0, closes - opens + rule.words, similarity[opens], contents)
 
 
 class _Passages:

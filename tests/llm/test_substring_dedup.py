@@ -99,7 +99,7 @@ def test_an_earlier_look_alike_does_not_hide_a_verbatim_repeat(spark):
 
 def test_a_passage_in_every_document_makes_few_candidates_and_stays_once(spark):
     passage, random = prose(1, 60), Random(1)
-    frames = {number: (prose(number, random.randrange(30)), prose(number + 999, 20)) for number in range(10, 210)}
+    frames = {n: (f"{prose(n, random.randrange(30))} {n}", f"{n} {prose(n + 999, 20)}") for n in range(10, 210)}
     docs = documents(spark, [(number, f"{before} {passage} {after}") for number, (before, after) in frames.items()])
     candidates = substring_dedup._candidates(substring_dedup._shared_segments(texts_by_id(docs), STANDARD_RULE))
     assert candidates.count() < 5 * len(frames)
