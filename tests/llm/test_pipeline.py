@@ -41,7 +41,6 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, sample_dir, t
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, stop) for name, _ in stages[:2]), *stages[2:]])
     tokens = corpus_pipeline.run(spark, data_dir, target=str(tmp_path))
 
-    source = spark.read.parquet(f"{sample_dir}/documents.parquet")
     kept = [bag(table) for table in (source, *stage_tables(spark, tmp_path)[:-1])]
     assert len(kept) == 5 and all(later < earlier for earlier, later in zip(kept, kept[1:]))
     assert bag(tokens.select("doc_id")) == bag(row[:1] for row in kept[-1])
