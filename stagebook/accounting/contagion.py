@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stagebook.accounting import postings
 from stagebook.functions.amounts import at_home, or_zero, total
-from stagebook.operators.joins import keep_found, union_all
+from stagebook.operators.joins import union_all
 from stagebook.sources.folders import materialize, scratch_folder
 from stagebook.sources.schemas import TOTAL
 from stagebook.sources.tables import Tables
@@ -36,10 +36,10 @@ def default_cascade(tables: Tables) -> DataFrame:
         just_failed = history.where(F.col("failed_round") == wave)
         lowest, highest = just_failed.agg(F.min("id_theater"), F.max("id_theater")).first()
         if lowest is None:
-            return _standing(history.withColumn("owed", F.lit(0))).where(F.isnotnull("failed_round"))
+            return _standing(history.withColumn("owed", F.lit(0))).where(F.isnotnull("failed_round")).drop("is_hit")
         hosts = just_failed.select(F.col("id_theater").alias("host"))
         unpaid = debts.where(F.col("host").between(lowest, highest)).join(hosts, "host", "left_semi")
-        hit = _standing(keep_found(history, unpaid, ["id_theater"]).unionByName(unpaid, allowMissingColumns=True))
+        hit = _standing(history.unionByName(unpaid, allowMissingColumns=True)).where("is_hit").drop("is_hit")
         fails_now = F.when(F.col("balance") < F.col("lost"), wave + 1)
         changed = hit.withColumn("failed_round", F.coalesce("failed_round", fails_now))
 
@@ -50,6 +50,7 @@ def _standing(rows: DataFrame) -> DataFrame:
         F.min("failed_round").alias("failed_round"),
         F.min("balance").alias("balance"),
         (or_zero(F.max("lost")) + total("owed")).cast(TOTAL).alias("lost"),
+        (F.count("owed") > 0).alias("is_hit"),
     )
 
 
