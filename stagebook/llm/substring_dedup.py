@@ -117,7 +117,10 @@ def _repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
 
     verdicts = store(_with_excerpts(candidates, texts, rule).mapInArrow(verify, _VERDICTS))
     failed = verdicts.where(F.isnotnull("unmatched")).select("key", "start", "end", "unmatched")
-    firsts = failed.groupBy("unmatched").agg(F.min(F.struct("key.id", "start")).alias("source"))
+    holders = failed.groupBy("unmatched").agg(
+        F.min(F.struct("key.id", "start")).alias("source"), F.max("key.id").alias("latest")
+    )
+    firsts = holders.where(F.col("latest") > F.col("source.id"))
     among_themselves = lookup(failed, firsts, ["unmatched"]).where(F.col("key.id") > F.col("source.id"))
     verbatim = store(among_themselves.select("key", "start", "end", "source"))
     matched = verdicts.where(F.isnull("unmatched")).drop("unmatched")
