@@ -33,7 +33,9 @@ _FORMATS = {
 }
 _SECRET = r"(?=[A-Za-z_-]{0,64}+\d)[\w-]{16,}+"
 _ASSIGNED = r"""(?=[\w-]{16})(?<=(?i:token|secret|key|password)["']? ?[=:] ?["']?)"""
-_FORMATTED = "|".join([*_FORMATS.values(), _ASSIGNED + _SECRET])
+# Every format has one of these signs in its first word, which spares ordinary words all other tests.
+_SIGNS = "0-9@:"
+_FORMATTED = rf"(?=[^\s{_SIGNS}]{{0,64}}+[{_SIGNS}])(?:{'|'.join([*_FORMATS.values(), _ASSIGNED + _SECRET])})"
 
 
 def _any_of(*word_lists: str) -> str:
@@ -61,7 +63,9 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
 
 def may_have_mentions(text: Column) -> Column:
-    return (text.rlike("[0-9@:]") & text.rlike(f"{_BEGINS}(?:{_FORMATTED}){_ENDS}")) | text.rlike(_PERSON)
+    """Whether the text has a match. Searches that begin with a plain class of characters are much the fastest."""
+    formatted = text.rlike(f"[{_SIGNS}]") & text.rlike(f"{_BEGINS}{_FORMATTED}{_ENDS}")
+    return formatted | text.rlike(rf"[A-Z\u0386-\u04FF](?<=(?={_PERSON}).)")
 
 
 def keyed_matches(docs: DataFrame) -> DataFrame:
