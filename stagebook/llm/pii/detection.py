@@ -6,8 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagebook.llm.pii.checksums import iban_remainder, luhn_remainder
-from stagebook.llm.pii.names import SCRIPTS, TITLES
-from stagebook.llm.rows import row_key, text_of
+from stagebook.llm.pii.names import (
+    INTRODUCTIONS,
+    PARTICLES,
+    PATRONYMIC_ENDINGS,
+    SCRIPTS,
+    STREET_PREFIXES,
+    STREET_SUFFIXES,
+    TITLES,
+)
+from stagebook.llm.rows import row_key, store, text_of
+from stagebook.operators.joins import lookup
 
 NAME_KINDS = ("female", "male", "ungendered", "surname")
 # What a phone number begins with before the subscriber's own digits: a country code or the trunk zero.
@@ -16,6 +25,10 @@ PHONE_PREFIX = r"^(?:\+[17]|\+\d{2,3}(?=\D)|\+\d\d|0)?"
 # Scripts without spaces may touch a number or an address, so only these characters continue a word.
 _IN_WORD = r"[0-9\p{IsLatin}\p{IsCyrillic}\p{IsGreek}]"
 _BEGINS, _ENDS = f"(?<![a-z])(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
+_CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+"
+_NAME = rf"(?:Ma?c|[OD]['’])?{_CAPITALISED}(?:-{_CAPITALISED})?"
+_NAME_WORD = r"\p{Lu}[\p{Lu}\p{Ll}]{1,33}+"
+_PARTICLE = f"(?:(?:{'|'.join(PARTICLES)}) )?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _NUMBERS = {
@@ -30,6 +43,8 @@ _FORMATS = {
     **{kind: rf"(?<!\d\.)(?:{pattern})(?!\.\d)" for kind, pattern in _NUMBERS.items()},
     "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?=\p{{XDigit}}{{0,3}}\d)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: (?=[A-Z]{0,3}\d)[A-Z\d]{4}){1,6}(?: \d{1,3})?)",
+    "street": rf"[1-9]\d{{0,4}}(?:(?: {_NAME}){{1,2}} (?:{'|'.join(STREET_SUFFIXES)})"
+    rf"|,? (?:{'|'.join(STREET_PREFIXES)}) {_PARTICLE}{_NAME}(?: {_NAME})?)",
 }
 _SECRET = r"(?=[A-Za-z_-]{0,64}+\d)[\w-]{16,}+"
 _ASSIGNED = r"""(?=[\w-]{16})(?<=(?i:token|secret|key|password)["']? ?[=:] ?["']?)"""
@@ -42,77 +57,104 @@ def _any_of(*word_lists: str) -> str:
     return "(?:" + "|".join(" ".join(word_lists).split()) + ")"
 
 
-_NAME = r"(?:Ma?c|[OD]')?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 _GIVEN = {gender: _any_of(*(script.names[gender] for script in SCRIPTS)) for gender in ("female", "male")}
-_ANY_GIVEN = f"(?:{_GIVEN['female']}|{_GIVEN['male']})"
+_ANY_GIVEN = f"(?:{_CAPITALISED}-)?(?:{_GIVEN['female']}|{_GIVEN['male']})(?:-{_CAPITALISED})?"
 _TITLE = rf"{_any_of(*TITLES.values())}\.? "
+_BEFORE_PATRONYMIC = rf"{_NAME} (?={_CAPITALISED}(?<={_any_of(*PATRONYMIC_ENDINGS.values())}) \p{{Lu}})"
+_SURNAMES = rf"(?:\p{{Lu}}\. ){{0,2}}{_PARTICLE}{_NAME}(?: (?!{_TITLE}){_NAME})?"
 _PERSON = (
-    rf"{_BEGINS}(?=[^a-z ][\p{{L}}-]{{0,12}}+\.? \p{{Lu}})"
-    rf"(?:(?:{_TITLE}){{1,3}}(?:{_NAME} )?|(?:{_ANY_GIVEN} ){{1,2}}(?:\p{{Lu}}\. )?){_NAME}{_ENDS}"
+    rf"{_BEGINS}(?=[^a-z ])(?:(?=[\p{{L}}-]{{1,24}}+\.? {_PARTICLE}\p{{Lu}})"
+    rf"(?:(?:{_TITLE}){{1,3}}(?:{_NAME} )?|(?:{_ANY_GIVEN} ){{1,2}}|{_BEFORE_PATRONYMIC}){_SURNAMES}"
+    rf"|(?<=\p{{L}} )(?<=(?iu:{'|'.join(INTRODUCTIONS)}) ){_NAME}(?: {_SURNAMES})?){_ENDS}"
 )
+_SHOWS_GENDER = {
+    gender: rf"^{_any_of(TITLES[gender])}\.? |{_any_of(PATRONYMIC_ENDINGS[gender])} " for gender in _GIVEN
+}
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
     """Each ``mention`` in a ``doc_id``, with its ``kind`` and the ``value`` that all spellings of the entity share.
 
-    Card numbers and IBANs count only with valid check digits. A person is a title or a common given name
-    before a capitalised name; each part of it is an entity, also where it stands alone in that text.
+    Card numbers and IBANs count only with valid check digits. A person is a capitalised name with a title, a
+    common given name, a patronymic or an introduction; each word of it is an entity, also where it stands
+    alone in that text.
     """
-    mentions = keyed_matches(docs).where(F.isnotnull("kind"))
-    return mentions.select(F.col("key.id").alias("doc_id"), "mention", "kind", "value")
+    return keyed_mentions(docs).select(F.col("key.id").alias("doc_id"), "mention", "kind", "value")
 
 
 def may_have_mentions(text: Column) -> Column:
     """Whether the text has a match. Searches that begin with a plain class of characters are much the fastest."""
-    formatted = text.rlike(f"[{_SIGNS}]") & text.rlike(f"{_BEGINS}{_FORMATTED}{_ENDS}")
-    return formatted | text.rlike(rf"[A-Z\u0386-\u04FF](?<=(?={_PERSON}).)")
+    return (text.rlike(f"[{_SIGNS}]") & text.rlike(f"{_BEGINS}{_FORMATTED}{_ENDS}")) | _names_someone(text)
+
+
+def match_pattern(text: Column) -> Column:
+    """The pattern of all that may be a mention: the formats, and every capitalised word if the text names someone."""
+    words = F.when(_names_someone(text), f"|{_NAME_WORD}")
+    return F.concat_ws("", F.lit(f"{_BEGINS}(?:{_FORMATTED}"), words, F.lit(f"){_ENDS}"))
+
+
+def keyed_mentions(docs: DataFrame) -> DataFrame:
+    """The ``find_mentions`` by row ``key`` and by ``place`` among the matches of the text's ``match_pattern``.
+
+    Words meet their text's names in a join, so a directory of people costs no more per name than a letter.
+    """
+    text, mention = F.col("text"), F.col("mention")
+    texts = docs.select(row_key().alias("key"), text_of().alias("text")).where(may_have_mentions(text))
+    all_matches = F.regexp_extract_all(text, match_pattern(text), 0)
+    found = store(texts.select("key", _names_in(text).alias("names"), all_matches.alias("matches")))
+
+    matches = found.select("key", F.posexplode("matches").alias("place", "mention"))
+    has_format = mention.rlike(f"[{_SIGNS}]")
+    formatted = matches.where(has_format).withColumn("kind", _format_of(mention)).where(F.isnotnull("kind"))
+    named = lookup(matches.where(~has_format), _spellings(found), ["key", "mention"])
+    return formatted.withColumn("value", _value(mention, F.col("kind"))).unionByName(named)
 
 
-def keyed_matches(docs: DataFrame) -> DataFrame:
-    """All matches of each text's ``mention_pattern`` by row ``key`` and ``place``. An invalid one has no ``kind``."""
-    texts = docs.select(row_key().alias("key"), text_of().alias("text")).where(may_have_mentions(F.col("text")))
-    texts = texts.withColumn("names", names_in(F.col("text")))
-    matches = F.posexplode(F.regexp_extract_all("text", mention_pattern(F.col("names")), 0)).alias("place", "mention")
-    mention = F.col("mention")
-    mentions = texts.select("key", "names", matches).withColumn("kind", _kind(mention, F.col("names")))
-    return mentions.drop("names").withColumn("value", _value(mention, F.col("kind")))
+def _names_someone(text: Column) -> Column:
+    return text.rlike(rf"[A-ZÀ-ÞĀ-ӿ](?<=(?={_PERSON}).)")
 
 
-def names_in(text: Column) -> Column:
-    """The parts of the full names in a text, as structs of ``word`` and ``kind``."""
+def _names_in(text: Column) -> Column:
+    """The parts of the full names in a text, as structs of ``part`` and ``kind``."""
 
-    def parts(person: Column) -> Column:
-        words = F.regexp_extract_all(F.regexp_replace(person, f"^(?:{_TITLE})+", ""), F.lit(_NAME), 0)
+    def parts_of(person: Column) -> Column:
+        parts = F.regexp_extract_all(F.regexp_replace(person, f"^(?:{_TITLE})+", ""), F.lit(_NAME), 0)
 
-        def part(word: Column, place: Column) -> Column:
-            listed = F.coalesce(*(F.when(word.rlike(f"^{names}$"), gender) for gender, names in _GIVEN.items()))
-            titled = (F.when(person.rlike(rf"^{_any_of(TITLES[gender])}\.? "), gender) for gender in _GIVEN)
-            last = F.coalesce(F.when(place == 0, listed), F.lit("surname"))
-            kind = F.when(place == F.size(words) - 1, last).otherwise(F.coalesce(listed, *titled, F.lit("ungendered")))
-            return F.struct(word.alias("word"), kind.alias("kind"))
+        def described(part: Column, place: Column) -> Column:
+            listed = [F.when(part.rlike(f"(?:^|-){names}(?:-|$)"), gender) for gender, names in _GIVEN.items()]
+            shown = (F.when(person.rlike(pattern), gender) for gender, pattern in _SHOWS_GENDER.items())
+            is_first, is_last = place == 0, place == F.size(parts) - 1
+            kind = (
+                F.when(is_first & ~is_last, F.coalesce(*listed, *shown, F.lit("ungendered")))
+                .when(is_last & ~is_first, "surname")
+                .otherwise(F.coalesce(*listed, F.lit("surname")))
+            )
+            return F.struct(part.alias("part"), kind.alias("kind"))
 
-        return F.transform(words, part)
+        return F.transform(parts, described)
 
     people = F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0))
-    return F.flatten(F.transform(people, parts))
+    return F.when(_names_someone(text), F.flatten(F.transform(people, parts_of)))
 
 
-def mention_pattern(names: Column) -> Column:
-    """The pattern of all formats and of a text's own names, as they were found or in capitals."""
-    words = F.array_join(F.reverse(F.sort_array(F.array_distinct(names["word"]))), "|")
-    own = F.when(words != "", F.format_string(r"|(?=\p{Lu})(?:%s|%s)", words, F.upper(words)))
-    return F.concat_ws("", F.lit(f"{_BEGINS}(?:{_FORMATTED}"), own, F.lit(f"){_ENDS}"))
+def _spellings(found: DataFrame) -> DataFrame:
+    """Each word of a row's names as a ``mention``, also in capitals, with the entity that it first stood for."""
+    parts = found.select("key", F.posexplode("names").alias("order", "name"))
+    words = parts.withColumn("word", F.explode(F.regexp_extract_all("name.part", F.lit(_NAME_WORD), 0)))
+    spelled = words.withColumn("mention", F.explode(F.array("word", F.upper("word"))))
+    first = F.min(F.struct("order", "name.kind", F.lower("word").alias("value"))).alias("first")
+    return spelled.groupBy("key", "mention").agg(first).select("key", "mention", "first.kind", "first.value")
 
 
-def _kind(mention: Column, names: Column) -> Column:
+def _format_of(mention: Column) -> Column:
+    """The kind of a formatted match, or null if its check digits are wrong."""
     valid = {
         "card": luhn_remainder(_digits(mention)) == 0,
         "iban": iban_remainder(F.replace(mention, F.lit(" "))) == 1,
     }
-    spelled = F.filter(names, lambda name: (name["word"] == mention) | (F.upper(name["word"]) == mention))
-    kind = F.when(~mention.rlike("[0-9@:]"), F.get(spelled, 0)["kind"])
-    for name, pattern in {**_FORMATS, "secret": _SECRET}.items():
-        kind = kind.when(mention.rlike(f"^(?:{pattern})$"), F.when(valid.get(name, F.lit(True)), name))
+    kind = F.when(mention.rlike(f"^{_SECRET}$"), "secret")
+    for name, pattern in reversed(_FORMATS.items()):
+        kind = F.when(mention.rlike(f"^(?:{pattern})$"), F.when(valid.get(name, F.lit(True)), name)).otherwise(kind)
     return kind
 
 

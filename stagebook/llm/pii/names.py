@@ -1,4 +1,4 @@
-"""Common given names and titles by gender, and what it takes to invent a name in each script."""
+"""The words by which names and streets are recognised, and what it takes to invent a name in each script."""
 
 from __future__ import annotations
 
@@ -59,5 +59,16 @@ TITLES = {
     "ungendered": "Dr Prof Mx",
 }
 
-# Endings by which Slavic, Greek and Icelandic surnames show their bearer's gender.
+# What people say before their own name, in the same languages.
+INTRODUCTIONS = ("my name is", "je m'appelle", "ich heiße", "mein name ist", "me llamo", "меня зовут", "με λένε")
+
+# The small words that may stand before a surname.
+PARTICLES = ("da", "de", "de la", "del", "di", "du", "van", "van den", "van der", "von", "von der")
+
+# The endings of Russian patronymics, and those by which Slavic, Greek and Icelandic surnames show gender.
+PATRONYMIC_ENDINGS = {"female": "овна евна ична", "male": "ович евич"}
 GENDERED_SURNAME_ENDINGS = "ова ева ина ская ов ев ин ский ová ska ski ου ος ης ας dóttir"
+
+# Kinds of street, which follow the name in English and precede it in French.
+STREET_SUFFIXES = ("Ave", "Avenue", "Blvd", "Boulevard", "Drive", "Lane", "Rd", "Road", "St", "Street", "Terrace")
+STREET_PREFIXES = ("allée", "avenue", "boulevard", "chemin", "impasse", "quai", "rue")

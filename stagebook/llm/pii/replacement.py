@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagebook.llm.pii.detection import (
-    NAME_KINDS,
-    PHONE_PREFIX,
-    keyed_matches,
-    may_have_mentions,
-    mention_pattern,
-    names_in,
-)
+from stagebook.llm.pii.detection import NAME_KINDS, PHONE_PREFIX, keyed_mentions, match_pattern, may_have_mentions
 from stagebook.llm.pii.surrogates import assign_surrogates
 from stagebook.llm.rows import attach, store, text_of, unpack
 
@@ -27,31 +20,44 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     The mentions pass through scratch space, and the secret is part of the query plan, so both need the same
     protection as the corpus.
     """
-    matches = store(keyed_matches(docs))
-    surrogates = assign_surrogates(matches.where(F.isnotnull("kind")), secret)
-    written = F.coalesce(_formatted(F.col("mention"), F.col("kind"), F.col("surrogate")), "mention").alias("written")
-    per_row = matches.join(surrogates, ["kind", "value"], "left").groupBy("key")
-    per_row = per_row.agg(F.sort_array(F.collect_set(F.struct("place", "kind", written))).alias("matches"))
+    mentions = store(keyed_mentions(docs))
+    written = _formatted(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("written")
+    per_row = mentions.join(assign_surrogates(mentions, secret), ["kind", "value"]).groupBy("key")
+    per_row = per_row.agg(F.sort_array(F.collect_set(F.struct("place", "kind", written))).alias("edits"))
 
-    suspect, text, kinds = may_have_mentions(text_of()), text_of("row.text"), F.array_compact("matches.kind")
+    suspect, edits = may_have_mentions(text_of()), F.col("edits")
     rewritten = unpack(
         attach(docs.where(suspect), store(per_row)),
-        text=_interleave(F.split(text, mention_pattern(names_in(text))), F.col("matches.written")),
-        n_replaced=F.size(kinds).cast("bigint"),
-        kinds=F.sort_array(F.array_distinct(kinds)),
+        text=F.when(edits.isNull(), F.col("row.text")).otherwise(_edited(text_of("row.text"), edits)),
+        n_replaced=F.coalesce(F.array_size(edits), F.lit(0)).cast("bigint"),
+        kinds=F.coalesce(F.sort_array(F.array_distinct(edits["kind"])), F.array()),
     )
     clean = docs.where(~suspect).select(F.struct("*").alias("row"))
     return rewritten.union(unpack(clean, n_replaced=F.lit(0), kinds=F.array()))
 
 
+def _edited(text: Column, edits: Column) -> Column:
+    """The text with the match at each edit's ``place`` replaced by what is ``written``. The edits are in order."""
+
+    def after_untouched(edit: Column, previous: Column) -> Column:
+        return F.array_append(F.array_repeat(F.lit(None).cast("string"), edit["place"] - previous - 1), edit["written"])
+
+    previous_places = F.slice(F.array_prepend(edits["place"], -1), 1, F.size(edits))
+    pattern, by_place = match_pattern(text), F.flatten(F.zip_with(edits, previous_places, after_untouched))
+    matches = F.zip_with(by_place, F.regexp_extract_all(text, pattern, 0), lambda new, old: F.coalesce(new, old))
+    return _interleave(F.split(text, pattern), matches)
+
+
 def _formatted(mention: Column, kind: Column, surrogate: Column) -> Column:
     prefix = F.when(kind == "phone", F.regexp_extract(mention, PHONE_PREFIX, 0)).otherwise("")
     separators = F.split(F.substr(mention, F.length(prefix) + 1), r"[\dA-Z]")
     spaced = F.concat(prefix, _interleave(separators, F.split(surrogate, "")))
     initial = F.substring(mention, 1, 1)
     capitalised = kind.isin("email", *NAME_KINDS) & (initial != F.lower(initial))
+    word_by_word = F.zip_with(F.split(mention, " "), F.split(surrogate, " "), _capitalised_like)
     return (
         F.when(kind.isin("phone", "card", "ssn", "iban"), spaced)
+        .when(kind == "street", F.array_join(word_by_word, " "))
         .when((kind == "secret") | (mention == F.lower(mention)), surrogate)
         .when(mention == F.upper(mention), F.upper(surrogate))
         .when(capitalised, F.overlay(surrogate, F.upper(F.substring(surrogate, 1, 1)), 1))
@@ -59,6 +65,10 @@ def _formatted(mention: Column, kind: Column, surrogate: Column) -> Column:
     )
 
 
+def _capitalised_like(old: Column, new: Column) -> Column:
+    return F.when(old == F.lower(old), new).otherwise(F.initcap(new))
+
+
 def _interleave(gaps: Column, fillings: Column) -> Column:
     """The gaps joined together, with one of the fillings between each two."""
     return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")

@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagebook.llm.pii.checksums import iban_remainder, luhn_remainder
-from stagebook.llm.pii.names import GENDERED_SURNAME_ENDINGS, SCRIPTS, Script
+from stagebook.llm.pii.names import (
+    GENDERED_SURNAME_ENDINGS,
+    PARTICLES,
+    PATRONYMIC_ENDINGS,
+    SCRIPTS,
+    STREET_PREFIXES,
+    STREET_SUFFIXES,
+    Script,
+)
 from stagebook.llm.rows import let, store
 from stagebook.operators.joins import union_all
 
@@ -18,6 +26,8 @@ MAX_ATTEMPTS = 64
 # After so many collisions the values of an entity's exact shape are taken to be used up, and longer ones allowed.
 _STRICT_ATTEMPTS = 3
 _ENTITY = ["kind", "value"]
+_GENDERED_ENDINGS = " ".join([GENDERED_SURNAME_ENDINGS, *PATRONYMIC_ENDINGS.values()]).split()
+_STREET_WORDS = " ".join([*STREET_PREFIXES, *STREET_SUFFIXES, *PARTICLES]).lower().split()
 
 # What a character is replaced from: the first set whose pattern it matches. Any other character stays.
 _HEXADECIMAL = {r"\d": string.digits, "[a-f]": "abcdef", "[A-F]": "ABCDEF"}
@@ -70,6 +80,7 @@ def _candidate(kind: Column, value: Column, seed: Column, attempt: Column, secre
         .when(kind == "card", _card(value, seed))
         .when(kind == "iban", _iban(value, seed))
         .when(kind.isin("phone", "ssn"), _number(value, seed))
+        .when(kind == "street", _street(value, seed, growth))
         .when(kind == "secret", _redraw(value, seed, _ALPHANUMERIC))
     )
     for script in SCRIPTS[:-1]:
@@ -147,6 +158,17 @@ def _iban(account: Column, seed: Column) -> Column:
     return let(_redraw(F.substr(account, F.lit(5)), seed, _ALPHANUMERIC), checked)
 
 
+def _street(address: Column, seed: Column, growth: Column) -> Column:
+    """A house number and a name of the same shape, in the same kind of street."""
+
+    def redrawn(word: Column, place: Column) -> Column:
+        own_seed = F.concat(seed, place.cast("string"))
+        return F.when(word.isin(_STREET_WORDS), word).otherwise(_redraw(word, own_seed, _PRONOUNCEABLE))
+
+    words = F.split(F.concat(F.repeat(F.lit("0"), growth), address), " ")
+    return F.overlay(F.array_join(F.transform(words, redrawn), " "), _pick("123456789", seed, "lead"), 1)
+
+
 def _name(script: Script, kind: Column, name: Column, seed: Column, attempt: Column) -> Column:
     """A name in the same script and of the same gender.
 
@@ -159,7 +181,7 @@ def _name(script: Script, kind: Column, name: Column, seed: Column, attempt: Col
         return F.concat(vowel, _pick(script.consonants, seed, "consonant", number))
 
     syllables = F.array_join(F.transform(F.sequence(F.lit(0), (attempt / 2).cast("int") + 1), syllable), "")
-    gendered = F.regexp_substr(name, F.lit(f"(?<=..)(?:{'|'.join(GENDERED_SURNAME_ENDINGS.split())})$"))
+    gendered = F.regexp_substr(name, F.lit(f"(?<=..)(?:{'|'.join(_GENDERED_ENDINGS)})$"))
     ending = F.coalesce(
         F.when(kind == "surname", gendered),
         *(F.when(kind == gender, _pick(script.endings[gender].split(), seed, "ending")) for gender in script.names),

@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+from itertools import product
 
 import pytest
 
@@ -29,6 +30,10 @@ TEXTS = {
     16: "Пришла Ольга Тестова, а потом Иван Тестов. Η Ελένη Δοκίμου ήρθε.",
     17: "A Quill is a pen. Version 1.2.3.4.5 of 2024-01-02 costs 1,234.50 at 10:30:15, see std::map and a@b.",
     18: f"{LONG_TEXT} JO.ROE7@MAIL.EXAMPLE.COM",
+    19: "Ask John Tarrow Wexcombe, Emma van der Plonk or Dr. J. Ashgrove-Plonk. The Wexcombe-Fund pays.",
+    20: "My name is Ödön Weißbrot, in capitals WEISSBROT. Пришла Глафира Пробовна Образцова.",
+    21: "Moved from 221 Old Quillby Road to 12 rue de la Plume, then back to 221 Old Quillby Road.",
+    22: "Order 4111111111111112 has shipped.",
 }
 ROWS = [*ODD_DOCUMENTS, *TEXTS.items(), *[(None, "at 192.0.2.44")] * 2, (None, "or 192.0.2.45")]
 
@@ -109,8 +114,37 @@ def test_names_keep_their_gender_script_and_coreference(new):
     assert all(has_gender(man, "male") for man in (peter, ivan))
 
 
+def test_no_part_of_a_long_name_is_left(new):
+    name = "([A-Z][a-zà-ÿ]+)"
+    parts = new(19, rf"Ask {name} {name} {name}, {name} van der {name} or Dr\. J\. {name}-\5\. The \3-Fund pays\.")
+    assert len(set(parts)) == 6 and has_gender(parts[0], "male") and has_gender(parts[3], "female")
+
+
+def test_an_unlisted_name_is_known_by_an_introduction_or_a_patronymic(new):
+    _, surname, shouted, glafira, *_ = new(
+        20, r"My name is (\w+) (\w+), in capitals (\w+)\. Пришла ([А-я]+) ([А-я]+овна) ([А-я]+ова)\."
+    )
+    assert shouted == surname.upper() and has_gender(glafira, "female")
+
+
+def test_streets_keep_their_kind_and_shape(new):
+    english, french = r"([1-9]\d\d [A-Z][a-z]{2} [A-Z][a-z]{6}) Road", r"[1-9]\d rue de la ([A-Z][a-z]{4})"
+    new(21, rf"Moved from {english} to {french}, then back to \1 Road\.")
+
+
+def test_a_directory_of_twenty_thousand_people(spark):
+    surnames = ["Qu" + "".join(letters) for letters in product("abcdefghijkl", repeat=4)]
+    text = "\n".join(f"Dr. {surname}, Room {surname.upper()}" for surname in surnames)
+    (row,) = replace_personal_data(documents(spark, [(1, text)]), SECRET).collect()
+    entries = re.findall(r"Dr\. (\w+), Room (\w+)", row.text)
+    assert all(shouted == surname.upper() for surname, shouted in entries)
+    assert len({surname for surname, _ in entries} - set(surnames)) == len(surnames)
+
+
 def test_clean_and_odd_rows(rows):
-    assert bag(row[:2] for row in rows if not row.n_replaced) == bag([*ODD_DOCUMENTS, (17, TEXTS[17])])
+    clean = [*ODD_DOCUMENTS, (17, TEXTS[17]), (22, TEXTS[22])]
+    assert bag(row[:2] for row in rows if not row.n_replaced) == bag(clean)
+    assert all(row.n_replaced == 0 and row.kinds == [] for row in rows if not row.n_replaced)
     without_id = sorted(row.text for row in rows if row.doc_id is None and row.kinds == ["ipv4"])
     assert len(rows) == len(ROWS) and without_id[0] == without_id[1] and without_id[1][3:] != without_id[2][3:]
     assert_clashing_columns_survive(rows)
