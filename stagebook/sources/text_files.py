@@ -63,8 +63,10 @@ def publish_lines(lines: DataFrame, folder: str) -> DataFrame:
 def _read_json(spark: SparkSession, table: Table, path: str) -> DataFrame:
     record = F.from_json("value", _schema_of(table), FORMAT_OPTIONS["json"] | _READ_OPTIONS)
     rows = spark.read.text(path).where(F.trim("value") != "").select("value", F.inline(F.array(record)))
+    # Every field has a colon, so only a line with more colons than values is parsed again for its field names.
+    has_more = _occurrences(":") > sum(F.isnotnull(column).cast("int") for column in table.columns)
     foreign = F.size(F.array_except(F.json_object_keys("value"), F.lit(list(table.columns)))) > 0
-    return _set_aside(rows, table, foreign | any_null(table.key), F.col("value"))
+    return _set_aside(rows, table, F.when(has_more, foreign) | any_null(table.key), F.col("value"))
 
 
 def _read_csv(spark: SparkSession, table: Table, path: str) -> DataFrame:
@@ -112,8 +114,12 @@ def _files_with_open_lines(lines: DataFrame, table: Table) -> tuple[list[str], l
 
 
 def _has_odd_quotes() -> Column:
-    line = F.col("value")
-    return line.contains('"') & ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1)
+    return F.col("value").contains('"') & (_occurrences('"') % 2 == 1)
+
+
+def _occurrences(sign: str) -> Column:
+    """How often a line has an ASCII character."""
+    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit(sign)))
 
 
 def _is_header(table: Table) -> Column:
