@@ -93,12 +93,20 @@ def nearest_smaller(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Between the two lies the key's subtree in the Cartesian tree of the keys.
     """
+    positions, backwards = np.arange(len(keys)), keys[::-1]
+    return _last_below(keys, positions, keys), len(keys) - 1 - _last_below(backwards, positions, backwards)[::-1]
 
-    def before(values: np.ndarray) -> np.ndarray:
-        pointer, searching = np.arange(-1, len(values) - 1), np.arange(1, len(values))
-        while len(searching):
-            searching = searching[(pointer[searching] >= 0) & (values[pointer[searching]] >= values[searching])]
-            pointer[searching] = pointer[pointer[searching]]
-        return pointer
 
-    return before(keys), len(keys) - 1 - before(keys[::-1])[::-1]
+def _last_below(values: np.ndarray, ends: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For each end, the last position before it whose value is below the end's limit, or -1.
+
+    A search that the nearest value doesn't settle goes on among the minima of pairs of values. So the number
+    of passes is logarithmic in any order, also on the long slopes that repetitive text gives.
+    """
+    found, searching = ends - 1, np.flatnonzero(ends)
+    searching = searching[values[found[searching]] >= limits[searching]]
+    if len(searching):
+        limits = limits[searching]
+        second = 2 * _last_below(np.minimum(values[:-1:2], values[1::2]), ends[searching] >> 1, limits) + 1
+        found[searching] = second - ((second > 0) & (values[second] >= limits))
+    return found
