@@ -16,12 +16,15 @@ _READ_BYTES = 1 << 20
 _INFLATE_BYTES = 1 << 13
 _MAX_HEADER_BYTES = 1 << 20
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked")
+_CHUNK_START = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
 
 
 class Record(NamedTuple):
     """A record with its header names in lower case, or the ``error`` that stands in the place of one.
 
-    ``offset`` is where its gzip member begins. The ``payload`` is the block without any HTTP headers.
+    ``offset`` is where its gzip member begins. The ``payload`` is the block without any HTTP headers, and
+    in one piece if it was sent in chunks.
     """
 
     offset: int
@@ -55,6 +58,7 @@ def records(stream: BinaryIO) -> Iterator[Record]:
         try:
             while members.has_more():
                 yield _next_record(members)
+                members.release()
                 in_damage = False
         except (_Damaged, zlib.error) as damage:
             if not in_damage:
@@ -69,16 +73,20 @@ class _Members:
     def __init__(self, stream: BinaryIO):
         self.offset = 0
         self._stream, self._inflater = stream, zlib.decompressobj(_GZIP)
-        # The stored bytes from the start of the current member, of which the inflater has had ``_fed``.
-        self._stored, self._fed = bytearray(), 0
+        # The stored bytes from ``_position`` on, of which the inflater has had ``_fed``.
+        self._stored, self._position, self._fed = bytearray(), 0, 0
         self._plain = bytearray()
 
     def begin(self) -> bool:
         """Move on to the next member, if there is one."""
         self._drop(self._fed)
-        self._inflater, self._plain = zlib.decompressobj(_GZIP), bytearray()
+        self.offset, self._inflater, self._plain = self._position, zlib.decompressobj(_GZIP), bytearray()
         return bool(self._stored) or self._load()
 
+    def release(self) -> None:
+        """Forget the stored bytes inflated so far, so that a member of many records doesn't pile up."""
+        self._drop(self._fed)
+
     def has_more(self) -> bool:
         """Whether the member has unread bytes. Reaching its end checks its CRC."""
         while not self._plain and self._inflate():
@@ -101,7 +109,7 @@ class _Members:
 
     def skip_damage(self) -> None:
         """Give up the current member, and stop before the next bytes that look like the start of one."""
-        self._drop(1)
+        self._drop(1 if self._position == self.offset else 0)
         while (found := self._stored.find(_GZIP_MAGIC)) < 0:
             self._drop(max(len(self._stored) - len(_GZIP_MAGIC), 0))
             if not self._load():
@@ -125,7 +133,7 @@ class _Members:
 
     def _drop(self, size: int) -> None:
         del self._stored[:size]
-        self.offset, self._fed = self.offset + size, 0
+        self._position, self._fed = self._position + size, 0
 
 
 def _next_record(members: _Members) -> Record:
@@ -138,13 +146,28 @@ def _next_record(members: _Members) -> Record:
     members.has_more()
 
     is_http = headers.get("content-type", "").lower().startswith("application/http")
-    payload = re.split(rb"\r?\n\r?\n|\Z", block, maxsplit=1)[-1] if is_http else block
+    http_headers, body = re.split(rb"\r?\n\r?\n|\Z", block, maxsplit=1) if is_http else (b"", block)
+    payload = _joined_chunks(body) if _CHUNKED.search(http_headers) else body
     # The payload digest of a revisit or a truncated record is that of bytes which it doesn't hold.
     whole = headers.get("warc-type") != "revisit" and "warc-truncated" not in headers
-    error = _digest_error("block", headers, block) or (_digest_error("payload", headers, payload) if whole else None)
+    error = _digest_error("block", headers, block)
+    # The standard digests the joined chunks, but many crawlers digest the body as it was sent.
+    if whole and not error and _digest_error("payload", headers, payload):
+        error = _digest_error("payload", headers, body)
     return Record(members.offset, headers, payload, error)
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a body in HTTP's chunked coding, or the body itself if it isn't a whole run of chunks."""
+    content, end = bytearray(), 0
+    while start := _CHUNK_START.match(body, end):
+        if not (size := int(start[1], 16)):
+            return bytes(content)
+        end = start.end() + size
+        content += body[start.end() : end]
+    return body
+
+
 def _parse_header(raw: bytes) -> dict[str, str]:
     version, *lines = re.sub(r"\r\n[ \t]+", " ", raw.decode(errors="replace")).strip("\r\n").split("\r\n")
     if not version.startswith("WARC/"):

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import tracemalloc
 from random import Random
 
 import pytest
@@ -47,6 +48,36 @@ def test_an_archive_is_read_only_as_far_as_needed():
     assert stream.tell() < len(stream.getvalue()) / 5
 
 
+def test_an_archive_in_one_gzip_member_is_not_held_in_memory():
+    random = Random(3)
+    archive = member({}, b"first") + gzip.compress(b"".join(by_hand(random.randbytes(100_000)) for _ in range(200)), 1)
+    tracemalloc.start()
+    found = [(record.offset, record.error) for record in records(io.BytesIO(archive))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [(0, None), *[(len(member({}, b"first")), None)] * 200]
+    assert peak < len(archive) / 4
+
+
+@pytest.mark.parametrize(
+    ("sent", "payload"),
+    [
+        (b"4\r\nbo\r\n\r\nA;note=1\r\n0123456789\r\n0\r\nTrailer: x\r\n\r\n", b"bo\r\n0123456789"),
+        (b"0\r\n\r\n", b""),
+        (b"stored without its chunks", b"stored without its chunks"),
+        (b"ff\r\ncut short", b"ff\r\ncut short"),
+    ],
+)
+def test_a_chunked_body_is_joined_and_may_be_digested_either_way(sent, payload):
+    def outcome(digested):
+        http = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n" + sent
+        headers = ("Content-Type: application/http", f"WARC-Payload-Digest: sha1:{digest_of(digested)}")
+        return outcomes(gzip.compress(by_hand(http, *headers)))
+
+    assert outcome(sent) == outcome(payload) == [payload]
+    assert outcome(b"other") == ["the payload digest doesn't match"]
+
+
 def test_records_of_other_writers():
     http = b"HTTP/1.0 200 OK\nServer: x\n\nbody"
     digest = f"WARC-Payload-Digest:\r\n  SHA-256:{hashlib.sha256(b'body').hexdigest()}"
