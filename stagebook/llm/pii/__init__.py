@@ -1,6 +1,6 @@
 """Replacing personal data with keyed surrogates, by built-in functions only.
 
-Email addresses, phone numbers, IP addresses, payment cards, IBANs, US social security numbers, assigned
+Email addresses, phone numbers, IP and MAC addresses, payment cards, IBANs, US social security numbers, keys and
 secrets, street addresses and people's names are replaced with values of the same kind and format. Throughout
 the corpus, one entity gets one surrogate, no two entities share one, and none is a value found in the corpus.
 """

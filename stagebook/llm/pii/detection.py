@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from stagebook.llm.pii.checksums import iban_remainder, luhn_remainder
 from stagebook.llm.pii.names import (
     INTRODUCTIONS,
+    KEY_PREFIXES,
     PARTICLES,
     PATRONYMIC_ENDINGS,
     SCRIPTS,
+    STREET_ENDINGS,
+    STREET_OPENINGS,
     STREET_PREFIXES,
     STREET_SUFFIXES,
     TITLES,
@@ -21,6 +24,7 @@ from stagebook.operators.joins import lookup
 NAME_KINDS = ("female", "male", "ungendered", "surname")
 # What a phone number begins with before the subscriber's own digits: a country code or the trunk zero.
 PHONE_PREFIX = r"^(?:\+[17]|\+\d{2,3}(?=\D)|\+\d\d|0)?"
+KEY_PREFIX = f"(?:{'|'.join(KEY_PREFIXES)})"
 
 # Scripts without spaces may touch a number or an address, so only these characters continue a word.
 _IN_WORD = r"[0-9\p{IsLatin}\p{IsCyrillic}\p{IsGreek}]"
@@ -42,15 +46,22 @@ _FORMATS = {
     "email": rf"{_IN_WORD}[{_IN_WORD}._%+-]{{0,63}}+@(?:[{_IN_WORD}-]{{1,63}}+\.){{1,8}}[{_IN_WORD}&&\p{{L}}]{{2,24}}",
     **{kind: rf"(?<!\d\.)(?:{pattern})(?!\.\d)" for kind, pattern in _NUMBERS.items()},
     "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?=\p{{XDigit}}{{0,3}}\d)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}",
+    "mac": r"(?<!\b\p{XDigit}{2}:)(?:\p{XDigit}{2}:){5}\p{XDigit}{2}(?!:\p{XDigit})",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: (?=[A-Z]{0,3}\d)[A-Z\d]{4}){1,6}(?: \d{1,3})?)",
     "street": rf"[1-9]\d{{0,4}}(?:(?: {_NAME}){{1,2}} (?:{'|'.join(STREET_SUFFIXES)})"
     rf"|,? (?:{'|'.join(STREET_PREFIXES)}) {_PARTICLE}{_NAME}(?: {_NAME})?)",
 }
 _SECRET = r"(?=[A-Za-z_-]{0,64}+\d)[\w-]{16,}+"
-_ASSIGNED = r"""(?=[\w-]{16})(?<=(?i:token|secret|key|password)["']? ?[=:] ?["']?)"""
-# Every format has one of these signs in its first word, which spares ordinary words all other tests.
+_ASSIGNED = r"""(?<=(?i:token|secret|key|password)["']? ?[=:] ?["']?|Bearer )"""
+_KNOWN_SECRET = rf"(?=[\w-]{{16}})(?:(?={KEY_PREFIX}[\w-]{{0,32}}[A-Za-z\d]{{16}})|{_ASSIGNED}){_SECRET}"
+# Each of those formats has one of these signs in its first word, which spares ordinary words all their tests.
 _SIGNS = "0-9@:"
-_FORMATTED = rf"(?=[^\s{_SIGNS}]{{0,64}}+[{_SIGNS}])(?:{'|'.join([*_FORMATS.values(), _ASSIGNED + _SECRET])})"
+_SIGN_FIRST = rf"(?=[^\s{_SIGNS}]{{0,64}}+[{_SIGNS}])(?:{'|'.join([*_FORMATS.values(), _KNOWN_SECRET])})"
+_STREET_FIRST = (
+    rf"(?=\p{{Lu}})(?:{_CAPITALISED}(?<={'|'.join(STREET_ENDINGS)})"
+    rf"|(?:{'|'.join(STREET_OPENINGS)}) {_PARTICLE}{_NAME}(?: {_NAME})?,?) [1-9]\d{{0,2}}[a-f]?(?![.,:-]\d)"
+)
+_FORMATTED = f"(?:{_SIGN_FIRST}|{_STREET_FIRST})"
 
 
 def _any_of(*word_lists: str) -> str:
@@ -152,7 +163,7 @@ def _format_of(mention: Column) -> Column:
         "card": luhn_remainder(_digits(mention)) == 0,
         "iban": iban_remainder(F.replace(mention, F.lit(" "))) == 1,
     }
-    kind = F.when(mention.rlike(f"^{_SECRET}$"), "secret")
+    kind = F.when(mention.rlike(f"^{_SECRET}$"), "secret").when(mention.rlike(f"^{_STREET_FIRST}$"), "street")
     for name, pattern in reversed(_FORMATS.items()):
         kind = F.when(mention.rlike(f"^(?:{pattern})$"), F.when(valid.get(name, F.lit(True)), name)).otherwise(kind)
     return kind

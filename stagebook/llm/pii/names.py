@@ -1,4 +1,4 @@
-"""The words by which names and streets are recognised, and what it takes to invent a name in each script."""
+"""The words by which names, streets and keys are recognised, and what it takes to invent a name in each script."""
 
 from __future__ import annotations
 
@@ -72,3 +72,10 @@ GENDERED_SURNAME_ENDINGS = "ова ева ина ская ов ев ин ски
 # Kinds of street, which follow the name in English and precede it in French.
 STREET_SUFFIXES = ("Ave", "Avenue", "Blvd", "Boulevard", "Drive", "Lane", "Rd", "Road", "St", "Street", "Terrace")
 STREET_PREFIXES = ("allée", "avenue", "boulevard", "chemin", "impasse", "quai", "rue")
+
+# Kinds of street whose house number comes last. They end the name in German and precede it in Spanish.
+STREET_ENDINGS = ("allee", "gasse", "strasse", "straße", "weg")
+STREET_OPENINGS = ("Avenida", "Calle", "Camino", "Carretera", "Paseo")
+
+# What the access keys of widely used services begin with.
+KEY_PREFIXES = ("AIza", "AKIA", "gho_", "ghp_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")

@@ -17,8 +17,8 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     Null and empty texts are unchanged. Rows are rewritten one for one, also if they or their ids repeat or
     an id is null. Only texts with a match are shuffled.
 
-    The mentions pass through scratch space, and the secret is part of the query plan, so both need the same
-    protection as the corpus.
+    The mentions pass through scratch space, which needs the same protection as the corpus. The secret is sent
+    to the executors, but no query plan shows it.
     """
     mentions = store(keyed_mentions(docs))
     written = _formatted(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("written")

@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagebook.llm.pii.checksums import iban_remainder, luhn_remainder
+from stagebook.llm.pii.detection import KEY_PREFIX
 from stagebook.llm.pii.names import (
     GENDERED_SURNAME_ENDINGS,
     PARTICLES,
     PATRONYMIC_ENDINGS,
     SCRIPTS,
+    STREET_ENDINGS,
+    STREET_OPENINGS,
     STREET_PREFIXES,
     STREET_SUFFIXES,
     Script,
@@ -27,7 +30,7 @@ MAX_ATTEMPTS = 64
 _STRICT_ATTEMPTS = 3
 _ENTITY = ["kind", "value"]
 _GENDERED_ENDINGS = " ".join([GENDERED_SURNAME_ENDINGS, *PATRONYMIC_ENDINGS.values()]).split()
-_STREET_WORDS = " ".join([*STREET_PREFIXES, *STREET_SUFFIXES, *PARTICLES]).lower().split()
+_STREET_WORDS = " ".join([*STREET_OPENINGS, *STREET_PREFIXES, *STREET_SUFFIXES, *PARTICLES]).lower().split()
 
 # What a character is replaced from: the first set whose pattern it matches. Any other character stays.
 _HEXADECIMAL = {r"\d": string.digits, "[a-f]": "abcdef", "[A-F]": "ABCDEF"}
@@ -50,9 +53,12 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
         raise ValueError("surrogates need a secret key")
     pending = store(entities.select(*_ENTITY).distinct())
     taken, settled = [pending.select(F.col("value").alias("surrogate"))], []
-    candidate = _candidate(F.col("kind"), F.col("value"), F.col("seed"), F.col("attempt"), secret)
+    # A literal would be printed in every plan and event log. The rows of an inline table never are.
+    key = entities.sparkSession.sql("VALUES (:secret)", {"secret": secret}).scalar()
+    candidate = _candidate(*map(F.col, (*_ENTITY, "seed", "attempt", "secret")))
     for attempt in range(MAX_ATTEMPTS):
-        seeded = pending.withColumn("attempt", F.lit(attempt)).withColumn("seed", _seed(secret, *_ENTITY, "attempt"))
+        keyed = pending.withColumns({"attempt": F.lit(attempt), "secret": key})
+        seeded = keyed.withColumn("seed", _seed(F.col("secret"), *_ENTITY, "attempt"))
         drawn = store(seeded.select(*_ENTITY, candidate.alias("surrogate")))
         clashes = union_all(taken).join(drawn.select("surrogate").distinct(), "surrogate", "left_semi")
         claims = drawn.groupBy("surrogate").agg(F.min(F.struct(*_ENTITY)).alias("entity"))
@@ -65,23 +71,24 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     raise RuntimeError(f"{pending.count()} entities found no free surrogate in {MAX_ATTEMPTS} attempts")
 
 
-def _seed(secret: str, *parts: Column | str) -> Column:
+def _seed(secret: Column, *parts: Column | str) -> Column:
     """A keyed hash of the parts. Hashing twice rules out extending a known message."""
-    inner = F.sha2(F.concat_ws("\x1f", F.lit(secret), *parts), 256)
-    return F.sha2(F.concat(F.lit(secret), inner), 256)
+    inner = F.sha2(F.concat_ws("\x1f", secret, *parts), 256)
+    return F.sha2(F.concat(secret, inner), 256)
 
 
-def _candidate(kind: Column, value: Column, seed: Column, attempt: Column, secret: str) -> Column:
+def _candidate(kind: Column, value: Column, seed: Column, attempt: Column, secret: Column) -> Column:
     growth = F.greatest(attempt - _STRICT_ATTEMPTS + 1, F.lit(0))
     candidate = (
         F.when(kind == "email", _email(value, seed, growth, secret))
         .when(kind == "ipv4", _ipv4(value, seed, growth))
         .when(kind == "ipv6", _ipv6(value, seed, growth))
+        .when(kind == "mac", _after_prefix(value, "(?:..:){3}", seed))
         .when(kind == "card", _card(value, seed))
         .when(kind == "iban", _iban(value, seed))
         .when(kind.isin("phone", "ssn"), _number(value, seed))
         .when(kind == "street", _street(value, seed, growth))
-        .when(kind == "secret", _redraw(value, seed, _ALPHANUMERIC))
+        .when(kind == "secret", _after_prefix(value, KEY_PREFIX, seed))
     )
     for script in SCRIPTS[:-1]:
         candidate = candidate.when(value.rlike(rf"^\p{{Is{script.name}}}"), _name(script, kind, value, seed, attempt))
@@ -106,7 +113,12 @@ def _redraw(text: Column, seed: Column, sets: Mapping[str, str]) -> Column:
     return F.array_join(F.transform(F.split(text, ""), redrawn), "")
 
 
-def _email(address: Column, seed: Column, growth: Column, secret: str) -> Column:
+def _after_prefix(text: Column, prefix: str, seed: Column) -> Column:
+    """The same shape, and the same beginning if that names a maker or an issuer."""
+    return F.overlay(_redraw(text, seed, _ALPHANUMERIC), F.regexp_extract(text, f"^{prefix}", 0), 1)
+
+
+def _email(address: Column, seed: Column, growth: Column, secret: Column) -> Column:
     """The same shape and top-level domain. A domain is redrawn by itself, so colleagues still share one."""
     user, domain = F.substring_index(address, "@", 1), F.substring_index(address, "@", -1)
     return F.concat(
@@ -163,10 +175,15 @@ def _street(address: Column, seed: Column, growth: Column) -> Column:
 
     def redrawn(word: Column, place: Column) -> Column:
         own_seed = F.concat(seed, place.cast("string"))
-        return F.when(word.isin(_STREET_WORDS), word).otherwise(_redraw(word, own_seed, _PRONOUNCEABLE))
-
-    words = F.split(F.concat(F.repeat(F.lit("0"), growth), address), " ")
-    return F.overlay(F.array_join(F.transform(words, redrawn), " "), _pick("123456789", seed, "lead"), 1)
+        number = _redraw(F.concat(F.repeat(F.lit("0"), growth), word), own_seed, _HEXADECIMAL)
+        stem = F.regexp_replace(word, f"(?<=.)(?:{'|'.join(STREET_ENDINGS)})$", "")
+        return (
+            F.when(word.isin(_STREET_WORDS), word)
+            .when(word.rlike(r"^\d"), F.overlay(number, _pick("123456789", seed, "lead"), 1))
+            .otherwise(F.overlay(word, _redraw(stem, own_seed, _PRONOUNCEABLE), 1))
+        )
+
+    return F.array_join(F.transform(F.split(address, " "), redrawn), " ")
 
 
 def _name(script: Script, kind: Column, name: Column, seed: Column, attempt: Column) -> Column:

@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 
 from stagebook.llm import queries
-from stagebook.llm.pii import assign_surrogates, find_mentions, replace_personal_data
+from stagebook.llm.pii import assign_surrogates, find_mentions, replace_personal_data, surrogates
 from stagebook.llm.pii.names import SCRIPTS
 from tests.llm.support import (
     LONG_TEXT,
@@ -34,6 +34,10 @@ TEXTS = {
     20: "My name is Ödön Weißbrot, in capitals WEISSBROT. Пришла Глафира Пробовна Образцова.",
     21: "Moved from 221 Old Quillby Road to 12 rue de la Plume, then back to 221 Old Quillby Road.",
     22: "Order 4111111111111112 has shipped.",
+    23: "Von Federkielstraße 17b über Tintenweg 4 nach Calle de la Pluma, 230 und zurück zur Federkielstraße 17b.",
+    24: "Device 00:00:5E:00:53:AF is 00:00:5e:00:53:af, not 00:00:5e:00:53:b0.",
+    25: f"Sent Bearer madeUpBearer0123456789, ghp_{'madeUp012' * 4} and AKIA{'MADEUP01' * 2}.",
+    26: "Platz 3 ging an Calle, die Straße 12 km weit; see sk-learn-compatible-estimators.",
 }
 ROWS = [*ODD_DOCUMENTS, *TEXTS.items(), *[(None, "at 192.0.2.44")] * 2, (None, "or 192.0.2.45")]
 
@@ -132,6 +136,21 @@ def test_streets_keep_their_kind_and_shape(new):
     new(21, rf"Moved from {english} to {french}, then back to \1 Road\.")
 
 
+def test_streets_may_have_their_number_last(new):
+    german, spanish = r"([A-Z][a-z]{8})straße ([1-9]\d[a-f])", r"Calle de la ([A-Z][a-z]{4}), [1-9]\d\d"
+    new(23, rf"Von {german} über ([A-Z][a-z]{{5}})weg [1-9] nach {spanish} und zurück zur \1straße \2\.")
+
+
+def test_hardware_addresses_keep_their_maker(new):
+    device = "((?::[0-9A-Fa-f]{2}){3})"
+    shouted, same, other = new(24, rf"Device 00:00:5E{device} is 00:00:5e{device}, not 00:00:5e{device}\.")
+    assert shouted == same.upper() and other != same
+
+
+def test_access_keys_keep_their_issuers_prefix(new):
+    new(25, r"Sent Bearer ([A-Za-z]{12}\d{10}), ghp_(\w{36}) and AKIA([A-Z\d]{16})\.")
+
+
 def test_a_directory_of_twenty_thousand_people(spark):
     surnames = ["Qu" + "".join(letters) for letters in product("abcdefghijkl", repeat=4)]
     text = "\n".join(f"Dr. {surname}, Room {surname.upper()}" for surname in surnames)
@@ -142,7 +161,7 @@ def test_a_directory_of_twenty_thousand_people(spark):
 
 
 def test_clean_and_odd_rows(rows):
-    clean = [*ODD_DOCUMENTS, (17, TEXTS[17]), (22, TEXTS[22])]
+    clean = [*ODD_DOCUMENTS, (17, TEXTS[17]), (22, TEXTS[22]), (26, TEXTS[26])]
     assert bag(row[:2] for row in rows if not row.n_replaced) == bag(clean)
     assert all(row.n_replaced == 0 and row.kinds == [] for row in rows if not row.n_replaced)
     without_id = sorted(row.text for row in rows if row.doc_id is None and row.kinds == ["ipv4"])
@@ -160,12 +179,21 @@ def test_surrogates_stay_distinct_in_a_crowded_format(spark):
 
 def test_surrogates_depend_on_the_key_alone(spark, rows):
     entity = spark.createDataFrame([("ipv4", "192.0.2.44")], "kind string, value string")
-    same, other = (assign_surrogates(entity, key).first().surrogate for key in (SECRET, "another made-up key"))
+    same, other = (assign_surrogates(entity, key).first().surrogate for key in (SECRET, "it's made up \\ too"))
     assert f"at {same}" in {row.text for row in rows} and other != same
     with pytest.raises(ValueError):
         assign_surrogates(entity, "")
 
 
+def test_no_plan_shows_the_key(spark, monkeypatch):
+    store, plans = surrogates.store, []
+    monkeypatch.setattr(surrogates, "store", lambda rows: plans.append(rows._jdf.queryExecution()) or store(rows))
+    entity = spark.createDataFrame([("email", "jo@example.com")], "kind string, value string")
+    assign_surrogates(entity, SECRET)
+    described = "".join(plan.toString() for plan in plans)
+    assert "sha2" in described and described.count(SECRET) == 0
+
+
 def test_an_empty_table(spark):
     assert replace_personal_data(documents(spark, []), SECRET).isEmpty()
 
