@@ -9,7 +9,6 @@ closed circuits that needs about half as many passes over the links as plain ite
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import count, product
 
 import numpy as np
@@ -36,7 +35,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     moves = materialize(_moves(links, nodes, damping))
     has_hub = has_large_group(links, ["source"])
 
-    state, cycles, least_mass = nodes.withColumn("x", F.lit(1.0)), [], float("inf")
+    state, cycles, least_mass, products = nodes.withColumn("x", F.lit(1.0)), [], float("inf"), {}
     for cycle in count():
         result, change = F.col(f"result{cycle}"), F.col(f"change{cycle}")
         pushed = state.select("node", "x")
@@ -45,20 +44,22 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         state = state.join(pushed.toDF("node", f"result{cycle}"), "node")
         state = materialize(state.withColumn(f"change{cycle}", result - F.col("x")))
         cycles = [*cycles, cycle][-CYCLES_REMEMBERED:]
-        mass, worst, scale, *products = state.agg(
+        mass, worst, scale, *latest = state.agg(
             F.sum(F.abs(change)),
             F.max(F.abs(change) / F.greatest(result, F.lit(1.0))),
             F.sum(result),
-            *(F.expr(f"sum(change{i} * change{j})") for i, j in product(cycles, cycles)),
+            *(F.sum(change * F.col(f"change{i}")) for i in cycles),
         ).first()
         if worst is None or worst <= tolerance:
             return state.select(*nodes.columns, (result / F.lit(scale)).alias("score"))
 
+        products |= {frozenset({i, cycle}): value for i, value in zip(cycles, latest)}
         # A plain cycle is sure to shrink the change. If a combination didn't, go on with a plain one.
         if mass >= least_mass:
-            cycles, products = [cycle], [1.0]
+            cycles = [cycle]
         least_mass = min(mass, least_mass)
-        start = sum(F.col(f"result{i}") * weight for i, weight in zip(cycles, _best_weights(products, len(cycles))))
+        weights = _best_weights(np.array([[products[frozenset({i, j})] for i in cycles] for j in cycles]))
+        start = sum(F.col(f"result{i}") * weight for i, weight in zip(cycles, weights))
         remembered = (f"{kind}{i}" for kind, i in product(("result", "change"), cycles))
         state = state.select(*nodes.columns, *remembered, start.alias("x"))
 
@@ -88,9 +89,8 @@ def _moves(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     return along_links.select("node", "target", share.alias("share")).union(unreached)
 
 
-def _best_weights(products: Sequence[float], size: int) -> list[float]:
+def _best_weights(gram: np.ndarray) -> list[float]:
     """The weights, adding up to 1, of the shortest combination of the vectors with these inner products."""
-    gram = np.reshape(products, (size, size))
     lengths = np.sqrt(np.diag(gram))
-    weights = np.linalg.solve(gram / np.outer(lengths, lengths) + 1e-14 * np.eye(size), 1 / lengths) / lengths
+    weights = np.linalg.solve(gram / np.outer(lengths, lengths) + 1e-14 * np.eye(len(gram)), 1 / lengths) / lengths
     return (weights / weights.sum()).tolist()
