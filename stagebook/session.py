@@ -35,6 +35,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For a session on one machine, whose tasks are short. By default each clears memory pages of up to 64 MB, and
+# the collector competes with them for the cores. Pages of this size allow a task 16 GB.
+SMALL_DATA_SETTINGS = {"spark.buffer.pageSize": "2m", "spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
+
 CONCURRENT_ACTIONS = 8
 
 

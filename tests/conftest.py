@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from stagebook import build_session
 from stagebook.operators.ordering import GROUP_LIMIT_SETTING
-from stagebook.session import temporary_settings
+from stagebook.session import SMALL_DATA_SETTINGS, temporary_settings
 from tests.messy import messy_network
 from tests.support import write_source
 
@@ -18,6 +18,7 @@ from tests.support import write_source
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         {
+            **SMALL_DATA_SETTINGS,
             "spark.master": "local[*]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.driver.memory": "4g",
