@@ -15,7 +15,7 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
 
     Everything else in a text stays as it is, and so do a mention's separators, capitals and country code.
     Null and empty texts are unchanged. Rows are rewritten one for one, also if they or their ids repeat or
-    an id is null. Only texts with a match are shuffled.
+    an id is null. Most texts without a match bypass the shuffle.
 
     The mentions pass through scratch space, which needs the same protection as the corpus. The secret is sent
     to the executors, but no query plan shows it.
@@ -25,15 +25,13 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     per_row = mentions.join(assign_surrogates(mentions, secret), ["kind", "value"]).groupBy("key")
     per_row = per_row.agg(F.sort_array(F.collect_set(F.struct("place", "kind", written))).alias("edits"))
 
-    suspect, edits = may_have_mentions(text_of()), F.col("edits")
-    rewritten = unpack(
-        attach(docs.where(suspect), store(per_row)),
-        text=F.when(edits.isNull(), F.col("row.text")).otherwise(_edited(text_of("row.text"), edits)),
+    text, edits = text_of("row.text"), F.col("edits")
+    return unpack(
+        attach(docs, store(per_row), sieve=may_have_mentions(text)),
+        text=F.when(edits.isNull(), F.col("row.text")).otherwise(_edited(text, edits)),
         n_replaced=F.coalesce(F.array_size(edits), F.lit(0)).cast("bigint"),
         kinds=F.coalesce(F.sort_array(F.array_distinct(edits["kind"])), F.array()),
     )
-    clean = docs.where(~suspect).select(F.struct("*").alias("row"))
-    return rewritten.union(unpack(clean, n_replaced=F.lit(0), kinds=F.array()))
 
 
 def _edited(text: Column, edits: Column) -> Column:

@@ -38,18 +38,20 @@ def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
     return F.struct(F.col(id_column).cast("bigint").alias("id"), F.xxhash64(text_of(text_column)).alias("content"))
 
 
-def attach(docs: DataFrame, findings: DataFrame, key: Column | None = None) -> DataFrame:
+def attach(docs: DataFrame, findings: DataFrame, key: Column | None = None, sieve: Column | None = None) -> DataFrame:
     """Each input row as the struct ``row``, beside the columns of the stored ``findings`` under its ``key``, if any.
 
     Usually few rows have findings. A bitmap of their ids, of 32 MB at most, lets nearly all other rows bypass
-    the join, so their texts stay where they are. With more findings than it can tell apart, all rows are joined.
+    the join, so their texts stay where they are. With more findings than it can tell apart, all rows are joined,
+    or only those that pass ``sieve``, a test of ``row`` that is never null and holds wherever there is a finding.
     Either way the join spreads evenly, however many texts are equal.
     """
     packed = docs.select(F.struct("*").alias("row"), (row_key() if key is None else key).alias("key"))
     count = findings.count()
-    if count > _MAX_BITMAP_BITS // 2:
+    bits = min(_BITS_PER_FINDING * (count + 1), _MAX_BITMAP_BITS)
+    maybe = _in_bitmap_of(findings, F.xxhash64("key.id"), bits) if 2 * count <= bits else sieve
+    if maybe is None:
         return packed.join(findings, "key", "left")
-    maybe = _in_bitmap_of(findings, F.xxhash64("key.id"), min(_BITS_PER_FINDING * (count + 1), _MAX_BITMAP_BITS))
     return packed.where(maybe).join(findings, "key", "left").unionByName(packed.where(~maybe), allowMissingColumns=True)
 
 

@@ -169,6 +169,12 @@ def test_clean_and_odd_rows(rows):
     assert_clashing_columns_survive(rows)
 
 
+def test_more_findings_than_a_bitmap_holds_give_the_same_rows(spark, rows, monkeypatch):
+    monkeypatch.setattr("stagebook.llm.rows._MAX_BITMAP_BITS", 2)
+    sieved = replace_personal_data(with_clashing_columns(documents(spark, ROWS)), SECRET).collect()
+    assert sorted(sieved, key=str) == sorted(rows, key=str)
+
+
 def test_surrogates_stay_distinct_in_a_crowded_format(spark):
     values = [f"1.{a}.{b}.{c}" for a in range(10) for b in range(10) for c in range(10)]
     entities = [("ipv4", value) for value in values] + [("email", f"{user}@example.com") for user in "aeiou"]
