@@ -23,6 +23,17 @@ def merge_spans(spans: Column) -> Column:
     )
 
 
+def subtract_spans(spans: Column, others: Column) -> Column:
+    """The words of the spans that none of the ``others`` has, as merged spans."""
+
+    def gaps(merged: Column) -> Column:
+        starts, ends = F.array_prepend(merged["end"], 0), F.array_append(merged["start"], 2**31 - 1)
+        between = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+        return F.filter(between, lambda gap: gap["start"] < gap["end"])
+
+    return let(let(F.concat(let(merge_spans(spans), gaps), others), merge_spans), gaps)
+
+
 def words_in(spans: Column) -> Column:
     """The number of words in merged spans."""
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])

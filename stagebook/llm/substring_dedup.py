@@ -8,6 +8,8 @@
 4. The first holder of a signature may be a mere look-alike. So one band is *thorough*: its passages that fail
    are matched among themselves by their whole content. Equal passages have equal signatures in every band,
    so no verbatim repeat is lost.
+5. Passages that have then failed in every band are searched for among all earlier holders of their signatures,
+   by the exact method of ``passage_search``. So no number of look-alikes hides the source of an edited copy.
 
 Words are split at ASCII white space, with A-Z in lower case. *Earlier* means a lower ``doc_id``.
 """
@@ -25,9 +27,10 @@ from pyspark.sql import functions as F
 
 from stagebook.llm.arrays import binaries, mix, owners, ramps, sliced, stretches
 from stagebook.llm.compact_windows import band_segments
+from stagebook.llm.passage_search import earliest_matches, shingle_hashes
 from stagebook.llm.rows import attach, let, row_key, store, texts_by_id, unpack
-from stagebook.llm.spans import SPANS, cut_spans, merge_spans, words_in
-from stagebook.llm.words import WHITE_SPACE, Words, ngram_hashes, split_words
+from stagebook.llm.spans import SPANS, cut_spans, merge_spans, subtract_spans, words_in
+from stagebook.llm.words import WHITE_SPACE, split_words
 from stagebook.operators.joins import lookup
 
 # Sources are fetched in blocks of so many passage starts, so a much-quoted text is asked for each only once.
@@ -35,8 +38,10 @@ _BLOCK_STARTS = 256
 _PASSAGES_AT_ONCE = 8192
 _VERDICTS = (
     "key struct<id: bigint, content: bigint>, start int, end int, "
-    "source_id bigint, source_start int, similarity double, unmatched binary"
+    "source_id bigint, source_start int, similarity double, unmatched binary, kind tinyint"
 )
+# A verdict of the first two kinds spans words, and one of the others spans passage starts.
+_REPEAT, _CONTENT, _PASSED, _FAILED = range(4)
 
 
 @dataclass(frozen=True)
@@ -109,22 +114,67 @@ def _spans(repeats: DataFrame) -> DataFrame:
 
 def _repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
     texts = texts_by_id(docs).where(F.isnotnull("doc_id"))
-    candidates = store(_candidates(store(_shared_segments(texts, rule))))
+    segments = store(_shared_segments(texts, rule))
+    candidates = store(_candidates(segments))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "source_excerpt"):
             yield from _verdicts(batch, rule)
 
     verdicts = store(_with_excerpts(candidates, texts, rule).mapInArrow(verify, _VERDICTS))
-    failed = verdicts.where(F.isnotnull("unmatched")).select("key", "start", "end", "unmatched")
+    failed = verdicts.where(F.col("kind") == _CONTENT).select("key", "start", "end", "unmatched")
     holders = failed.groupBy("unmatched").agg(
         F.min(F.struct("key.id", "start")).alias("source"), F.max("key.id").alias("latest")
     )
     firsts = holders.where(F.col("latest") > F.col("source.id"))
     among_themselves = lookup(failed, firsts, ["unmatched"]).where(F.col("key.id") > F.col("source.id"))
     verbatim = store(among_themselves.select("key", "start", "end", "source"))
-    matched = verdicts.where(F.isnull("unmatched")).drop("unmatched")
-    return matched.union(verbatim.select("key", "start", "end", "source.id", "source.start", F.lit(1.0)))
+    matched = verdicts.where(F.col("kind") == _REPEAT).drop("unmatched", "kind")
+    edited = store(earliest_matches(_with_holders(_unsettled(verdicts, verbatim, rule), segments, texts, rule), rule))
+    copied = verbatim.select("key", "start", "end", "source.id", "source.start", F.lit(1.0))
+    return matched.union(copied).unionByName(edited)
+
+
+def _unsettled(verdicts: DataFrame, verbatim: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each row's spans of passage ``starts`` that were compared with an earlier document and matched nothing."""
+    kind, span = F.col("kind"), F.struct("start", "end")
+    copied = verbatim.select("key", "start", F.col("end") - rule.words + 1, F.lit(_PASSED))
+    outcomes = verdicts.where(kind.isin(_PASSED, _FAILED)).select("key", "start", "end", "kind").union(copied)
+    gathered = outcomes.groupBy("key").agg(
+        F.collect_list(F.when(kind == _FAILED, span)).alias("failed"),
+        F.collect_list(F.when(kind == _PASSED, span)).alias("passed"),
+    )
+    starts = subtract_spans(F.col("failed"), F.col("passed")).alias("starts")
+    return store(gathered.select(F.col("key.id").alias("doc_id"), "key.content", starts)).where(F.size("starts") > 0)
+
+
+def _with_holders(unsettled: DataFrame, segments: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Excerpts with the unsettled passages and with all earlier passages that hold one of their signatures."""
+    overlaps = F.exists("starts", lambda span: (span["start"] <= F.col("last")) & (span["end"] > F.col("first")))
+    unmatched = lookup(segments, unsettled, ["doc_id"]).where(overlaps)
+    asked = unmatched.groupBy("signature").agg(F.max("doc_id").alias("latest"))
+    holders = lookup(segments, asked, ["signature"]).where(F.col("doc_id") < F.col("latest"))
+    starts = unsettled.select("doc_id", "content", F.inline("starts"))
+    starts = starts.union(holders.select("doc_id", F.lit(None), "first", F.col("last") + 1))
+    wanted = starts.groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", (F.col("end") + rule.words - 1).alias("end"))).alias("spans"),
+        F.collect_list(F.when(F.isnotnull("content"), F.struct("start", "end", "content"))).alias("asking"),
+    )
+
+    def excerpt(words: Column, span: Column) -> Column:
+        def is_inside(asking: Column) -> Column:
+            return (asking["content"] == F.col("key.content")) & asking["start"].between(span["start"], span["end"])
+
+        text = F.array_join(F.slice(words, span["start"] + 1, span["end"] - span["start"]), " ")
+        return F.struct(span["start"].alias("first"), text.alias("text"), F.filter("asking", is_inside).alias("asking"))
+
+    rows = texts.join(store(wanted.withColumn("spans", merge_spans(F.col("spans")))), "doc_id")
+    excerpts = let(_words_of_text(), lambda words: F.transform("spans", lambda span: excerpt(words, span)))
+    return rows.withColumn("key", row_key()).select("key", F.inline(excerpts))
+
+
+def _words_of_text() -> Column:
+    return F.regexp_extract_all("text", F.lit(f"[^{WHITE_SPACE}]++"), 0)
 
 
 def _shared_segments(texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -155,18 +205,13 @@ def _shared_segments(texts: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _shingles(words: Words, rule: PassageRule) -> np.ndarray:
-    """The hash of the shingle that begins at each word, and enough padding for a passage to begin anywhere."""
-    return mix(ngram_hashes(np.pad(words.hashes(), (0, rule.words)), rule.shingle_words))
-
-
 def _segments(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
     """The segments of each band. Those of the thorough band have odd signatures."""
     words = split_words(batch["text"], WHITE_SPACE)
     # Each text gets a place for each of its shingles, and one more that parts it from the next.
     places = np.maximum(words.counts() - rule.shingle_words + 1, 0) + 1
     text, position = owners(places), ramps(places)
-    shingles, real = _shingles(words, rule)[words.bounds[text] + position], position < places[text] - 1
+    shingles, real = shingle_hashes(words, rule)[words.bounds[text] + position], position < places[text] - 1
     for band in range(rule.bands):
         seeds = range(band * rule.hashes_per_band, (band + 1) * rule.hashes_per_band)
         found = band_segments(shingles, real, rule.shingles, seeds)
@@ -223,9 +268,8 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -
 
         return F.transform("wanted", lambda want: want.withField("excerpt", excerpt(want)))
 
-    split = F.regexp_extract_all("text", F.lit(f"[^{WHITE_SPACE}]++"), 0)
     excerpts = texts.join(store(wanted), "doc_id").select("doc_id", row_key().alias("key"), "text", "wanted")
-    excerpts = store(excerpts.select("doc_id", "key", F.inline(let(split, cut))).distinct())
+    excerpts = store(excerpts.select("doc_id", "key", F.inline(let(_words_of_text(), cut))).distinct())
     source_blocks = excerpts.where("is_source").select("doc_id", "first", "excerpt")
     source_blocks = source_blocks.toDF("source_id", "source_first", "source_excerpt")
     with_own = candidates.join(excerpts.where(~F.col("is_source")), ["doc_id", "first", "last"])
@@ -233,7 +277,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -
 
 
 def _verdicts(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """The stretches whose passages all match, and then the content of thorough candidates' passages that don't."""
+    """The stretches whose passages all match, which passages pass and fail, and the content of thorough failures."""
     doc_id, first, shift, source_id, source_first = (
         batch[name].to_numpy() for name in ("doc_id", "first", "shift", "source_id", "source_first")
     )
@@ -250,7 +294,12 @@ def _verdicts(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBat
     matches = comparable & (similarity >= rule.similarity)
 
     def verdicts(
-        at: np.ndarray, lead: np.ndarray | int, length: np.ndarray, lowest: np.ndarray, content: pa.Array
+        kind: int,
+        at: np.ndarray,
+        lead: np.ndarray | int,
+        length: np.ndarray,
+        lowest: np.ndarray,
+        content: pa.Array | None = None,
     ) -> pa.RecordBatch:
         start = first[row[at]] + step[at]
         return pa.record_batch(
@@ -261,7 +310,8 @@ def _verdicts(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBat
                 "source_id": source_id[row[at]],
                 "source_start": pa.array(source_first[row[at]] + source_step[at] + lead, pa.int32()),
                 "similarity": lowest,
-                "unmatched": content,
+                "unmatched": pa.nulls(len(at), pa.binary()) if content is None else content,
+                "kind": np.full(len(at), kind, np.int8),
             }
         )
 
@@ -271,12 +321,16 @@ def _verdicts(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBat
     opens, closes = stretches(matches, row)
     length = closes - opens + rule.words - in_source(closes)[:, ::-1].argmax(axis=1)
     lowest = np.minimum.reduceat(np.where(matches, similarity, 1), opens)
-    yield verdicts(opens, in_source(opens).argmax(axis=1), length, lowest, pa.nulls(len(opens), pa.binary()))
+    yield verdicts(_REPEAT, opens, in_source(opens).argmax(axis=1), length, lowest)
+    yield verdicts(_PASSED, opens, 0, closes - opens + 1, lowest)
+
+    opens, closes = stretches(~matches & (source_id != doc_id)[row], row)
+    yield verdicts(_FAILED, opens, 0, closes - opens + 1, similarity[opens])
 
     thorough = batch["thorough"].to_numpy(zero_copy_only=False)
     opens, closes = stretches(~matches & thorough[row], row, own.contents[here, 0])
     contents = binaries(own.contents[here[opens]].ravel(), 2 * np.arange(len(opens) + 1))
-    yield verdicts(opens, 0, closes - opens + rule.words, similarity[opens], contents)
+    yield verdicts(_CONTENT, opens, 0, closes - opens + rule.words, similarity[opens], contents)
 
 
 class _Passages:
@@ -287,7 +341,7 @@ class _Passages:
 
     def __init__(self, excerpts: pa.Array, rule: PassageRule):
         words = split_words(excerpts, WHITE_SPACE)
-        shingles = _shingles(words, rule)
+        shingles = shingle_hashes(words, rule)
         sums = np.pad(np.cumsum([shingles, mix(shingles)], axis=1), ((0, 0), (1, 0)))
         self.bounds, self.counts = words.bounds, np.maximum(words.counts() - rule.words + 1, 0)
         self.shingles = sliding_window_view(shingles, rule.shingles)

@@ -4,6 +4,7 @@ import re
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,6 +37,43 @@ def marked_words(row):
     return {at for span in row.spans for at in range(*span)}
 
 
+def changed(text, places, tag):
+    return " ".join(f"{tag}-{at}" if at in places else word for at, word in enumerate(text.split()))
+
+
+def passages_of(text, rule):
+    """The shingles of each passage in order, as a set, and the passage's signatures."""
+    words = text.split()
+    shingles = [hash(tuple(words[at : at + rule.shingle_words])) for at in range(len(words))]
+    runs = (shingles[at : at + rule.shingles] for at in range(len(words) - rule.words + 1))
+    passages = [(run, set(run), set()) for run in runs]
+    for band in substring_dedup._segments(pa.record_batch({"doc_id": [0], "text": [text]}), rule):
+        for segment in band.to_pylist():
+            for _, _, signatures in passages[segment["first"] :][: segment["further"] + 1]:
+                signatures.add(segment["signature"])
+    return passages
+
+
+def assert_agrees_with_brute_force(found, rows, rule):
+    """Every passage with a match among the holders of its signatures is marked, and nothing without a match."""
+    passages = {row: passages_of(row[1], rule) for row in rows}
+    for (doc_id, text), own in passages.items():
+        earlier = [(source, *passage) for (source, _), some in passages.items() if source < doc_id for passage in some]
+        marked, possible, sources = marked_words(found[doc_id, text]), set(), set()
+        for start, (run, shingles, signatures) in enumerate(own):
+            extents, is_candidate = [], False
+            for source, _, theirs, their_signatures in earlier:
+                common = shingles & theirs
+                if len(common) / (len(shingles) + len(theirs) - len(common)) >= rule.similarity:
+                    places = [at for at, shingle in enumerate(run, start) if shingle in common]
+                    extents.append(set(range(places[0], places[-1] + rule.shingle_words)))
+                    is_candidate |= bool(signatures & their_signatures)
+                    possible.update(range(start, start + rule.words))
+                    sources.add(source)
+            assert not is_candidate or any(extent <= marked for extent in extents), (doc_id, start)
+        assert marked <= possible and set(found[doc_id, text].source_ids) <= sources
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.integers(0, 9) | st.integers(0, 2**32 - 1), max_size=80), st.integers(1, 12))
 def test_compact_windows_are_the_wide_subtrees_of_the_cartesian_tree(hashes, width):
@@ -97,6 +135,31 @@ def test_an_earlier_look_alike_does_not_hide_a_verbatim_repeat(spark):
     assert bag(found) == bag((seed + 2000, 0, 50, seed + 1000, 0, 1.0) for seed in range(200, 230))
 
 
+@pytest.mark.parametrize("look_alikes", [5, 30, 100])
+def test_earlier_look_alikes_do_not_hide_an_edited_copy(spark, look_alikes):
+    families, random = {}, Random(look_alikes)
+    for source in range(1000, 7000, 1000):
+        passage = prose(source, 60)
+        edits = {source - n - 1: (random.randrange(14, 25), random.randrange(36, 46)) for n in range(look_alikes)}
+        families[source] = [(doc_id, changed(passage, places, doc_id)) for doc_id, places in edits.items()]
+        families[source] += [(source, passage), (source + 1, changed(passage, [30], "edited"))]
+    marked = mark_repeats(documents(spark, [row for rows in families.values() for row in rows]))
+    found = {(row.doc_id, row.text): row for row in marked.collect()}
+    for source, rows in families.items():
+        assert_agrees_with_brute_force(found, rows, STANDARD_RULE)
+        assert found[rows[-1]].source_ids == [source]
+
+
+def test_variants_of_repetitive_templates_under_shared_ids_agree_with_brute_force(spark, as_if_huge):
+    random, rule = Random(7), PassageRule(words=14, shingle_words=2, similarity=0.7, bands=2, hashes_per_band=1)
+    templates, rows = [random.choices("abcdefghijkl"[:letters], k=36) for letters in (3, 6, 12)], []
+    for number in range(90):
+        words = random.choice(templates)[random.randrange(8) :]
+        rows.append((number // 2, " ".join(random.choice("awxyz") if random.random() < 0.12 else w for w in words)))
+    found = {(row.doc_id, row.text): row for row in mark_repeats(documents(spark, rows), rule).collect()}
+    assert_agrees_with_brute_force(found, rows, rule)
+
+
 def test_a_passage_in_every_document_makes_few_candidates_and_stays_once(spark):
     passage, random = prose(1, 60), Random(1)
     frames = {n: (f"{prose(n, random.randrange(30))} {n}", f"{n} {prose(n + 999, 20)}") for n in range(10, 210)}
