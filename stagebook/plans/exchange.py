@@ -7,22 +7,27 @@ from pyspark.sql import functions as F
 
 from stagebook.functions.amounts import or_zero, total
 from stagebook.operators.joins import union_all
-from stagebook.session import concurrently
+from stagebook.session import concurrently, temporary_settings
 from stagebook.sources.books import Books
 from stagebook.sources.folders import publishing
 from stagebook.sources.schemas import PAYMENT_DATE, REPRESENTATION, STORED_TABLES, TICKET_SHOW, Table
 from stagebook.sources.tables import Tables
-from stagebook.sources.text_files import UNREADABLE, read_text_table, write_text_table
+from stagebook.sources.text_files import COMPRESSION, UNREADABLE, read_text_table, write_text_table
 
 # The dated tables, and the money column that each one's monthly control total adds up.
 MONTHLY_TABLES = {REPRESENTATION: "global_price", TICKET_SHOW: "price_ticket", PAYMENT_DATE: "price_ticket"}
 
+# Without this, a task sorts all its records, and spills them, only to part the readable from the unreadable.
+IMPORT_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
-def export_text_files(spark: SparkSession, tables: Tables, folder: str, text_format: str) -> None:
+
+def export_text_files(
+    spark: SparkSession, tables: Tables, folder: str, text_format: str, compression: str = COMPRESSION
+) -> None:
     """Write each stored table to ``<folder>/<table>`` as ``csv`` or ``json`` files."""
 
     def export(table: Table) -> None:
-        write_text_table(tables[table], table, f"{folder}/{table.name}", text_format)
+        write_text_table(tables[table], table, f"{folder}/{table.name}", text_format, compression)
 
     concurrently(spark, export, reversed(STORED_TABLES))
 
@@ -44,7 +49,8 @@ def import_text_files(books: Books, folder: str, text_format: str) -> None:
 
     books.start_over()
     books.clear(*STORED_TABLES)
-    concurrently(books.spark, load, reversed(STORED_TABLES))
+    with temporary_settings(books.spark, IMPORT_SETTINGS):
+        concurrently(books.spark, load, reversed(STORED_TABLES))
 
 
 def control_totals(tables: Tables) -> DataFrame:

@@ -19,7 +19,7 @@ from stagebook.operators.joins import union_all
 from stagebook.plans import appending, budgets, exchange, intake, key_audit, loading, printing, replay
 from stagebook.reports.queries import tour_cities
 from stagebook.rules.bookings import performances_of
-from stagebook.session import concurrently
+from stagebook.session import concurrently, temporary_settings
 from stagebook.sources.books import Books, open_tables
 from stagebook.sources.folders import scratch_folder
 from stagebook.sources.schemas import (
@@ -31,7 +31,7 @@ from stagebook.sources.schemas import (
     TICKET_SHOW,
     TICKETS,
 )
-from stagebook.sources.text_files import FORMAT_OPTIONS
+from stagebook.sources.text_files import COMPRESSION, FORMAT_OPTIONS
 from stagebook.standard import CLOSING_DATES, FEED_YEAR, INSTALMENT_DATES, MID_YEAR_CLOSE, PERIOD_START, TOUR_END
 
 
@@ -68,7 +68,9 @@ def import_text_files(spark: SparkSession, data_dir: str, *, target: str | None
         totals = load_text_files(spark, files, target=books, text_format=text_format)
         return totals.select(F.lit(text_format).alias("format"), "*")
 
-    return union_all(concurrently(spark, round_trip, FORMAT_OPTIONS))
+    # The two imports share the session, so the settings must outlast the one that ends first.
+    with temporary_settings(spark, exchange.IMPORT_SETTINGS):
+        return union_all(concurrently(spark, round_trip, FORMAT_OPTIONS))
 
 
 def load_text_files(
@@ -82,11 +84,16 @@ def load_text_files(
 
 
 def export_text_files(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, text_format: str = "csv"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    text_format: str = "csv",
+    compression: str = COMPRESSION,
 ) -> DataFrame:
     """Publish the stored tables as CSV or JSON lines, and give control totals for the receiver."""
     tables = open_tables(spark, data_dir)
-    exchange.export_text_files(spark, tables, target or scratch_folder(spark), text_format)
+    exchange.export_text_files(spark, tables, target or scratch_folder(spark), text_format, compression)
     return exchange.control_totals(tables)
 
 

@@ -26,8 +26,9 @@ FORMAT_OPTIONS = {
 }
 _READ_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNREADABLE, "enableDateTimeParsingFallback": False}
 
-# A CSV file whose values span lines is read by a single task, so files are kept small.
+# A compressed file, or a CSV file whose values span lines, is read by a single task, so files are kept small.
 ROWS_PER_FILE = 1_000_000
+COMPRESSION = "gzip"
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
@@ -35,15 +36,17 @@ _OPENS_VALUE, _CLOSES_VALUE = rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z', rf'^{_QUOTE
 _FILE = "_metadata.file_path"
 
 
-def write_text_table(rows: DataFrame, table: Table, folder: str, text_format: str) -> None:
-    """Publish a table's rows as a folder of ``csv`` or ``json`` files."""
-    writer = rows.select(*table.columns).write.format(text_format)
+def write_text_table(
+    rows: DataFrame, table: Table, folder: str, text_format: str, compression: str = COMPRESSION
+) -> None:
+    """Publish a table's rows as a folder of ``csv`` or ``json`` files, plain if ``compression`` is ``none``."""
+    writer = rows.select(*table.columns).write.format(text_format).option("compression", compression)
     with publishing(rows.sparkSession, folder) as draft:
         writer.options(**FORMAT_OPTIONS[text_format], maxRecordsPerFile=ROWS_PER_FILE).save(draft)
 
 
 def read_text_table(spark: SparkSession, table: Table, path: str, text_format: str) -> DataFrame:
-    """Read ``csv`` or ``json`` files with a table's declared schema.
+    """Read ``csv`` or ``json`` files, plain or compressed, with a table's declared schema.
 
     A record that doesn't fit is kept whole in the extra column ``unreadable_record``, which is null for all
     others. That goes for a value of the wrong type, a missing key, an unknown field and a quote left open.
