@@ -8,6 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagebook.operators.ordering import group_limit
+
+_BITS_PER_KEY = 16
+_BITS_PER_CHUNK = 1 << 15
+_MAX_BITMAP_BITS = 1 << 28
+
 
 def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a summary that was aggregated by the join key. A null key matches nothing.
@@ -55,15 +61,44 @@ def in_range_of(rows: DataFrame, column: str) -> Column:
     No row outside the range can match, so a small batch can put this filter on the history it is
     joined with. It reaches the Parquet scan, which then skips files by their statistics.
     """
+    return _range_and_count(rows, column)[0]
+
+
+def _range_and_count(rows: DataFrame, column: str) -> tuple[Column, int]:
     # The bounds travel as text, because not every Spark date survives a trip through Python.
-    bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.col(column).between(*(F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds))
+    *bounds, count = rows.agg(F.min(column).cast("string"), F.max(column).cast("string"), F.count(column)).first()
+    return F.col(column).between(*(F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds)), count
 
 
 def related_to(batch: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of a large history that share a key with a stored batch.
 
     The history is pruned by the range of the first key column, and a batch that is small enough to
-    broadcast filters it without a shuffle. Later joins then cost what the batch does.
+    broadcast filters it without a shuffle. A large batch sends a bitmap of its keys ahead, which keeps
+    nearly all unrelated rows out of the shuffle, however wide the range. Later joins then cost what the batch does.
+    """
+    in_range, count = _range_and_count(batch, on[0])
+    nearby = history.where(in_range)
+    if group_limit(batch) < count < _MAX_BITMAP_BITS:
+        keys = batch.select(*(F.col(column).try_cast(history.schema[column].dataType).alias(column) for column in on))
+        nearby = nearby.where(may_be_among(keys, count))
+    return keep_found(nearby, batch, on)
+
+
+def may_be_among(keys: DataFrame, count: int) -> Column:
+    """A filter that every row with one of ``count`` keys passes, and few others, by a bitmap of 32 MB at most.
+
+    The rows must have the keys' columns, with the same types.
     """
-    return keep_found(history.where(in_range_of(batch, on[0])), batch, on)
+    bits = min(_BITS_PER_KEY * (count + 1), _MAX_BITMAP_BITS)
+    place = F.pmod(F.xxhash64(*keys.columns), F.lit(bits))
+    taken = keys.select(F.floor(place / _BITS_PER_CHUNK).alias("id"), (place % _BITS_PER_CHUNK).alias("bit"))
+    chunks = (
+        taken.unionByName(keys.sparkSession.range(bits // _BITS_PER_CHUNK + 1), allowMissingColumns=True)
+        .repartition("id")
+        .groupBy("id")
+        .agg(F.bitmap_construct_agg("bit").alias("chunk"))
+    )
+    bitmap = chunks.agg(F.expr("listagg(chunk) WITHIN GROUP (ORDER BY id)")).scalar()
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(place, 3).cast("int") + 1, 1)), 16, 10).cast("int")
+    return F.bit_get(byte, (place % 8).cast("int")).eqNullSafe(1)

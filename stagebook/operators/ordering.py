@@ -20,9 +20,14 @@ def group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the groups that are too large for one task."""
+    return rows.groupBy(*keys).count().where(F.col("count") > group_limit(rows)).select(*keys)
+
+
 def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group is too large for one task. Runs one job that reads only the keys."""
-    return not rows.groupBy(*keys).count().where(F.col("count") > group_limit(rows)).isEmpty()
+    return not large_groups(rows, keys).isEmpty()
 
 
 def scan_in_order(

@@ -30,9 +30,9 @@ from stagebook.plans.appending import GUARDS
 from stagebook.plans.known_dates import new_dates
 from stagebook.plans.seating import STEP, seat_sales
 from stagebook.rules import bookings, gifts, sales
-from stagebook.rules.pricing import price_in_turn
+from stagebook.rules.pricing import crowded_performances, price_in_turn
 from stagebook.rules.verdicts import is_accepted
-from stagebook.session import concurrently
+from stagebook.session import bounded_tasks, concurrently
 from stagebook.sources.books import Books
 from stagebook.sources.folders import materialize, short_lived_scratch
 from stagebook.sources.schemas import (
@@ -73,8 +73,9 @@ def replay_year(books: Books, year: int, months_per_step: int = 12) -> None:
         raise ValueError(f"months_per_step must be from 1 to 12, not {months_per_step}")
     months = [date(year, month, 1) for month in range(1, 13)]
     months = [month for month in months if month.isoformat() >= books.notes.get(_REPLAYED_BEFORE, "")]
+    seats = books.read(TICKET_SHOW).count() + books.read(TICKET_FEED).count()
     for start in range(0, len(months), months_per_step):
-        with short_lived_scratch(books.spark):
+        with short_lived_scratch(books.spark), bounded_tasks(books.spark, seats):
             _Months(books, months[start : start + months_per_step]).play()
 
 
@@ -111,9 +112,10 @@ class _Months:
 
     def _copy_and_price_stored_tables(self) -> None:
         books = self._books
-        seats = with_first_payment(books.read(TICKET_SHOW).select(*SEAT_KEY), books.read(PAYMENT_DATE), "left")
+        stored = books.read(TICKET_SHOW).select(*SEAT_KEY)
+        seats, crowded = with_first_payment(stored, books.read(PAYMENT_DATE), "left"), crowded_performances(stored)
         writes = [
-            partial(books.replace, TICKET_SHOW, price_in_turn(seats).sortWithinPartitions("dat")),
+            partial(books.replace, TICKET_SHOW, price_in_turn(seats, crowded=crowded).sortWithinPartitions("dat")),
             partial(books.copy_in, REPRESENTATION, TICKETS, PAYMENT_DATE, DONATION),
             partial(books.append, DATES, new_dates(books, *map(books.read, _DATED_TABLES))),
         ]

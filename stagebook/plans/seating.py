@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stagebook.operators.joins import lookup, related_to
 from stagebook.operators.seats import with_first_payment
-from stagebook.rules.pricing import price_in_turn
+from stagebook.rules.pricing import crowded_performances, price_in_turn
 from stagebook.rules.sales import payments_of, tickets_of
 from stagebook.sources.books import Books, revisions_of
 from stagebook.sources.folders import materialize
@@ -84,4 +84,4 @@ def _priced_by_step(seats: DataFrame, stored_payments: DataFrame, sales: DataFra
             (F.col("is_new") & (F.col("sold_in") == F.col(STEP))).alias("is_new"),
         )
     )
-    return price_in_turn(as_of_step, [*PERFORMANCE_KEY, STEP])
+    return price_in_turn(as_of_step, [*PERFORMANCE_KEY, STEP], crowded=crowded_performances(seats))

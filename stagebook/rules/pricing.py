@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from stagebook.functions.amounts import total
 from stagebook.functions.fares import FARES, STANDARD_DISCOUNTS, Discounts, Fares, fare_of
-from stagebook.operators.ordering import number_in_pieces
+from stagebook.operators.joins import mark_found
+from stagebook.operators.ordering import large_groups, number_in_pieces
 from stagebook.operators.seats import with_first_payment, with_sales
+from stagebook.sources.folders import materialize
 from stagebook.sources.schemas import MONEY, PERFORMANCE_KEY, TOTAL
 
 # A performance's seats are numbered in pieces, each of one day's payments and at most 2**16 ticket ids.
@@ -35,12 +37,28 @@ def dynamic_price(seats: DataFrame, payments: DataFrame, discounts: Discounts =
     return price_in_turn(with_first_payment(seats.drop("price_paid"), payments), discounts=discounts)
 
 
+def crowded_performances(seats: DataFrame) -> DataFrame:
+    """The few performances with too many seats for one task, written down so that Spark knows how few they are."""
+    return materialize(large_groups(seats, PERFORMANCE_KEY))
+
+
 def price_in_turn(
-    seats: DataFrame, queue: Sequence[str] = PERFORMANCE_KEY, discounts: Discounts = STANDARD_DISCOUNTS
+    seats: DataFrame,
+    queue: Sequence[str] = PERFORMANCE_KEY,
+    discounts: Discounts = STANDARD_DISCOUNTS,
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
-    """``dynamic_price`` for seats that have their paid_on. Where that is null, so is price_paid."""
+    """``dynamic_price`` for seats that have their paid_on. Where that is null, so is price_paid.
+
+    Given the ``crowded`` performances, only those are cut into pieces, which shuffles less for the same prices.
+    """
     pieces = [F.coalesce(F.unix_date("paid_on"), F.lit(_NEVER_PAID)), F.shiftright("id_ticket", _PIECE_ID_BITS)]
-    queued = number_in_pieces(seats, queue, pieces, ["paid_on", "id_ticket", "price_ticket"], "turn")
+    ties = ["id_ticket", "price_ticket"]
+    # With every column in the order, the seats and the sizes of their pieces come from one shuffle.
+    ties += [column for column in seats.columns if column not in (*queue, "paid_on", *ties)]
+    if crowded is not None:
+        seats, pieces = mark_found(seats, crowded, "_crowded"), [F.when(F.col("_crowded"), cut) for cut in pieces]
+    queued = number_in_pieces(seats, queue, pieces, [F.asc_nulls_last("paid_on"), *ties], "turn").drop("_crowded")
     timed = queued.withColumns({"lead_days": F.datediff("dat", "paid_on"), "sold_before": F.col("turn") - 1})
     priced = with_discount(timed.drop("turn"), discounts)
     return priced.withColumn("price_paid", F.when(F.isnotnull("paid_on"), F.col("price_paid")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -41,6 +42,10 @@ SMALL_DATA_SETTINGS = {"spark.buffer.pageSize": "2m", "spark.driver.extraJavaOpt
 
 CONCURRENT_ACTIONS = 8
 
+# Rows of ids, days and prices take over ten times their compressed size once a task sorts or groups them.
+TASK_BYTES = 16 << 20
+TASK_ROWS = 250_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` add to them or override them."""
@@ -64,6 +69,33 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int, fan_out: int = 1) -> Iterator[None]:
+    """Within a ``with`` block, let more input make more tasks instead of larger ones.
+
+    ``rows`` is the size of the largest table that is shuffled, and a join makes about ``fan_out`` rows of each.
+    Session settings that give smaller tasks are kept.
+    """
+    size, first_cut = max(TASK_BYTES // fan_out, 1 << 20), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    limits = {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 2 * size,
+    }
+    settings = {key: str(min(limit, _in_bytes(spark.conf.get(key)))) for key, limit in limits.items()}
+    needed = rows * fan_out // TASK_ROWS
+    if needed > int(spark.conf.get(first_cut, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        settings[first_cut] = str(needed)
+    with temporary_settings(spark, settings):
+        yield
+
+
+def _in_bytes(size: str) -> int:
+    """A size as Spark's settings give it, such as ``64m`` or ``64MB``."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item, side by side, and return the results in the items' order.
 
