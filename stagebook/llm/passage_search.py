@@ -4,7 +4,9 @@
    passage is listed only under the *prefix* of that order which leaves it enough shingles for a match.
 2. Under a shingle, all that matters of a passage is its size and the *rest* of its shingles from there on.
    Passages that agree in both, like copies and forms filled in with rare words, are compared as one variant.
-3. Every variant that asks is compared with every variant that is held, in blocks that spread over the tasks.
+3. A shingle's *mask* has a bit for every shingle of the rests that ask under it. A held rest keeps only those that
+   fall on such a bit, and goes no further if too few are left, as when it has just one sentence in common.
+4. Every variant that asks is compared with every variant that is held, in blocks that spread over the tasks.
 """
 
 from __future__ import annotations
@@ -22,16 +24,18 @@ from pyspark.sql import functions as F
 from stagebook.llm.arrays import mix, offsets_of, owners, ramps, sliced
 from stagebook.llm.rows import store
 from stagebook.llm.words import WHITE_SPACE, Words, ngram_hashes, split_words
-from stagebook.operators.joins import lookup
+from stagebook.operators.joins import lookup, may_be_among
 
 if TYPE_CHECKING:
     from stagebook.llm.substring_dedup import PassageRule
 
 _PASSAGES_AT_ONCE = 2048
 _VARIANTS_PER_BLOCK = 256
+_MASK_WORDS = 8
 _VARIANT = ["rest", "size"]
 _OCCURRENCES = "shingle bigint, number bigint, doc_id bigint, at int, fewest int"
-_PREFIXES = "key struct<id: bigint, content: bigint>, start int, shingles array<bigint>, rest array<bigint>, size int"
+_HELD = "key struct<id: bigint, content: bigint>, start int, rest array<bigint>, size int"
+_ASKING = f"{_HELD}, shingles array<bigint>, mask array<bigint>"
 _MATCHES = "rest array<bigint>, size int, source_id bigint, source_start int, similarity double, theirs array<bigint>"
 
 
@@ -54,14 +58,20 @@ def earliest_matches(excerpts: DataFrame, rule: PassageRule) -> DataFrame:
     excerpts = store(excerpts.withColumn("number", F.monotonically_increasing_id()))
     occurrences = mapped(excerpts.drop("asking"), _occurrences, _OCCURRENCES)
     counted = store(excerpts.join(_shared_shingles(occurrences), "number"))
-    asking = store(mapped(counted.where(F.size("asking") > 0), partial(_prefixes, asks=True), _PREFIXES))
+    asking = store(mapped(counted.where(F.size("asking") > 0), partial(_prefixes, asks=True), _ASKING))
 
     asked = asking.groupBy(F.col("rest")[0].alias("shingle")).agg(
-        F.max("key.id").alias("latest"), F.min("size").alias("fewest"), F.max(F.size("rest")).alias("longest")
+        F.max("key.id").alias("latest"),
+        F.min("size").alias("fewest"),
+        F.max(F.size("rest")).alias("longest"),
+        F.array(*(F.bit_or(F.col("mask")[word]) for word in range(_MASK_WORDS))).alias("mask"),
     )
-    answering = lookup(occurrences.drop("fewest"), store(asked), ["shingle"]).where(F.col("doc_id") < F.col("latest"))
-    places = store(answering.groupBy("number").agg(F.collect_list(F.struct("at", "fewest", "longest")).alias("asked")))
-    held = mapped(counted.join(places, "number"), partial(_prefixes, asks=False), _PREFIXES)
+    asked = store(asked)
+    likely = occurrences.drop("fewest").where(may_be_among(asked.select("shingle"), asked.count()))
+    answering = lookup(likely, asked, ["shingle"]).where(F.col("doc_id") < F.col("latest"))
+    questions = F.collect_list(F.struct("at", "fewest", "longest", "mask"))
+    places = store(answering.groupBy("number").agg(questions.alias("asked")))
+    held = mapped(counted.join(places, "number"), partial(_prefixes, asks=False), _HELD)
     sources = held.groupBy(*_VARIANT).agg(F.min(F.struct("key.id", "start")).alias("place"))
 
     pairs = lookup(_blocks(asking.select(*_VARIANT).distinct(), "own"), _blocks(sources, "sources"), ["shingle"])
@@ -111,7 +121,7 @@ def _shared_shingles(occurrences: DataFrame) -> DataFrame:
 
 
 def _prefixes(batch: pa.RecordBatch, rule: PassageRule, asks: bool) -> Iterator[pa.RecordBatch]:
-    """A row for each prefix shingle of the passages that ask, or else for each one that is ``asked`` for."""
+    """A row for each prefix shingle of the passages that ask, or else for each ``asked`` one that may match."""
     words, width = split_words(batch["text"], WHITE_SPACE), rule.shingles
     shingles, first = shingle_hashes(words, rule).view(np.int64), batch["first"].to_numpy()
     row, shared = _elements(batch["shared"])
@@ -129,9 +139,15 @@ def _prefixes(batch: pa.RecordBatch, rule: PassageRule, asks: bool) -> Iterator[
         row, asked = _elements(batch["asked"])
         usable[at], wanted = True, words.bounds[row] + asked.field("at").to_numpy()
         fewest[wanted], longest[wanted] = asked.field("fewest").to_numpy(), asked.field("longest").to_numpy()
+        masks, mask_at = asked.field("mask").flatten().to_numpy(), np.zeros(len(shingles), np.int64)
+        mask_at[wanted] = _MASK_WORDS * np.arange(len(wanted))
         row, lead, lengths = np.arange(len(batch)), 0, np.maximum(words.counts() - rule.words + 1, 0)
     row, starts = np.repeat(row, lengths), np.repeat(words.bounds[row] + lead, lengths) + ramps(lengths)
 
+    def may_match(left: np.ndarray, size: np.ndarray, under: np.ndarray) -> np.ndarray:
+        overlap = np.minimum(left, longest[under])
+        return overlap / (size + np.maximum(fewest[under] - overlap, 0)) >= rule.similarity
+
     sums = offsets_of(usable)
     at_best = (sums[starts + width] - sums[starts]) / _sizes(shingles, width)[starts]
     hopeful = np.flatnonzero(at_best >= rule.similarity)
@@ -143,21 +159,34 @@ def _prefixes(batch: pa.RecordBatch, rule: PassageRule, asks: bool) -> Iterator[
         distinct = np.insert(by_rarity[:, 1:] != by_rarity[:, :-1], 0, True, axis=1)
         size, kept = distinct.sum(axis=1), distinct & usable[places]
         left = kept[:, ::-1].cumsum(axis=1)[:, ::-1]
-        overlap = np.minimum(left, longest[places])
-        union = size[:, None] + np.maximum(fewest[places] - overlap, 0)
-        passage, rank = np.nonzero(kept & (overlap / union >= rule.similarity))
-        rest, owner = kept[passage] & (np.arange(width) >= rank[:, None]), row[some[passage]]
+        passage, rank = np.nonzero(kept & may_match(left, size[:, None], places))
+        rest = kept[passage] & (np.arange(width) >= rank[:, None])
+        word, bit = _mask_bits(by_rarity[passage])
+        if asks:
+            mask = [np.bitwise_or.reduce(bit, axis=1, where=rest & (word == at)) for at in range(_MASK_WORDS)]
+            question = {"shingles": _rows(in_text[passage]), "mask": _rows(np.column_stack(mask))}
+        else:
+            under = places[passage, rank]
+            rest &= (masks[mask_at[under, None] + word] & bit) != 0
+            enough = may_match(rest.sum(axis=1), size[passage], under)
+            passage, rest, question = passage[enough], rest[enough], {}
+        owner = row[some[passage]]
         yield pa.record_batch(
             {
                 "key": batch["key"].take(owner),
                 "start": pa.array(starts[some[passage]] - words.bounds[owner] + first[owner], pa.int32()),
-                "shingles": _lists(in_text[passage].ravel(), np.full(len(passage), width)),
-                "rest": _lists(by_rarity[passage][rest], left[passage, rank]),
+                "rest": _lists(by_rarity[passage][rest], rest.sum(axis=1)),
                 "size": pa.array(size[passage], pa.int32()),
+                **question,
             }
         )
 
 
+def _mask_bits(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word of a mask that each shingle falls in, and its bit there."""
+    return (shingles >> 6) % _MASK_WORDS, 1 << (shingles & 63)
+
+
 def _blocks(variants: DataFrame, name: str) -> DataFrame:
     """All variants under each shingle, in as many lists as it takes to keep those short."""
     variants = store(variants.withColumn("shingle", F.col("rest")[0]))
@@ -229,3 +258,7 @@ def _elements(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
 
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
+
+
+def _rows(table: np.ndarray) -> pa.ListArray:
+    return _lists(table.ravel(), np.full(len(table), table.shape[1]))

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stagebook.llm import queries, substring_dedup
+from stagebook.llm import passage_search, queries, substring_dedup
 from stagebook.llm.compact_windows import band_segments, compact_windows
 from stagebook.llm.rows import texts_by_id
 from stagebook.llm.substring_dedup import STANDARD_RULE, PassageRule, cut_repeats, find_repeats, mark_repeats
@@ -170,6 +170,17 @@ def test_a_passage_in_every_document_makes_few_candidates_and_stays_once(spark):
     assert dict(cut_repeats(docs).collect()) == expected | {10: docs.first().text}
 
 
+def test_passages_with_only_a_sentence_in_common_are_not_sent_to_be_compared(spark, monkeypatch):
+    sentences, sent, blocks = [prose(1, 25), prose(2, 25)], {}, passage_search._blocks
+    rows = [((n, 0), 0, f"{sentences[n % 2]} {prose(3, 60)}", []) for n in range(20)]
+    rows += [((50, 0), 0, " ".join(sentences), []), ((99, 0), 0, " ".join(sentences), [(0, 1)])]
+    schema = "key struct<id: long, content: long>, first int, text string, asking array<struct<start: int, end: int>>"
+    monkeypatch.setattr(passage_search, "_blocks", lambda rows, name: blocks(sent.setdefault(name, rows), name))
+    found = passage_search.earliest_matches(spark.createDataFrame(rows, schema), STANDARD_RULE)
+    assert bag(found.drop("key")) == bag([(0, 50, 50, 0, 1.0)])
+    assert {row.place.id for row in sent["sources"].collect()} == {50}
+
+
 def test_an_empty_table_and_a_senseless_rule(spark):
     assert cut_repeats(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError):
