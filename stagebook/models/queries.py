@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagebook.models import attendance, loss_risk, segments
 from stagebook.models.recommendations import Recommender, count_hits
-from stagebook.session import concurrently
+from stagebook.session import bounded_tasks, concurrently
 from stagebook.sources.books import open_tables
 from stagebook.sources.folders import Location, publishing, scratch_folder
 from stagebook.standard import FEED_YEAR, LEARN_BEFORE
@@ -48,7 +48,8 @@ def show_recommendations(
 ) -> DataFrame:
     """Choose the shows of a coming year to offer each customer."""
     tables = open_tables(spark, data_dir)
-    recommender = Recommender.fit(tables, year)
+    with bounded_tasks(spark, max(tables.tickets.count(), tables.ticket_show.count())):
+        recommender = Recommender.fit(tables, year)
 
     def hits(recommended: DataFrame) -> dict[str, int]:
         # Only customers who go on to buy can give a hit, so the baseline is needed for them alone.
@@ -56,7 +57,8 @@ def show_recommendations(
         offers = {"model_hits": recommended, "baseline_hits": recommender.most_popular(later_sales, k)}
         return dict(zip(offers, concurrently(spark, partial(count_hits, sales=later_sales), offers.values())))
 
-    return _publish("show_recommendations", recommender.recommend(k), target, hits)
+    with bounded_tasks(spark, recommender.followers.count(), fan_out=k):
+        return _publish("show_recommendations", recommender.recommend(k), target, hits)
 
 
 def audience_segments(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from stagebook.functions.dates import in_period
 from stagebook.operators.joins import keep_found, lookup, mark_found
 from stagebook.operators.labels import by_producer
-from stagebook.operators.ordering import has_large_group, number_rows, top_per_group
+from stagebook.operators.ordering import group_limit, has_large_group, number_rows, top_per_group
 from stagebook.session import concurrently
 from stagebook.sources.folders import materialize
 from stagebook.sources.schemas import SHOW_KEY, TICKET_KEY
 from stagebook.sources.tables import Tables
 
 _LIST = ("by_hall", "list_id")
+_PAGE = (*_LIST, "page")
 _CUSTOMER_SHOW = ("id_customer", *SHOW_KEY)
 
 
@@ -70,7 +71,7 @@ class Recommender:
         depth = F.col("n_seen") + k
         readers = followers.withColumn("page", F.explode(F.sequence(F.lit(1), page_of(depth))))
         scored = (
-            lookup(readers, self.lists.withColumn("page", page_of(F.col("rank"))), [*_LIST, "page"])
+            _read_pages(readers, self.lists.withColumn("page", page_of(F.col("rank"))))
             .where(F.col("rank") <= depth)
             .groupBy(*_CUSTOMER_SHOW)
             .agg(F.max(F.col("share") * F.col("appeal")).alias("score"))
@@ -85,6 +86,22 @@ def count_hits(recommended: DataFrame, sales: DataFrame) -> int:
     return keep_found(recommended, sales, _CUSTOMER_SHOW).count()
 
 
+def _read_pages(readers: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each reader beside the shows of their page.
+
+    Every customer reads the first page of the network-wide list. So a page with more readers than one task
+    should have is copied, and its readers are dealt out among the copies.
+    """
+    needed = readers.groupBy(*_PAGE).agg(F.ceil(F.count("*") / group_limit(readers)).alias("copies"))
+    crowded, copies = materialize(needed.where(F.col("copies") > 1)), F.coalesce("copies", F.lit(1))
+
+    def with_copy(rows: DataFrame, copy: Column) -> DataFrame:
+        return lookup(rows, crowded, _PAGE, "left").withColumn("copy", copy).drop("copies")
+
+    dealt = with_copy(readers, F.pmod(F.xxhash64("id_customer"), copies))
+    return lookup(dealt, with_copy(pages, F.explode(F.sequence(F.lit(0), copies - 1))), [*_PAGE, "copy"])
+
+
 def _hall_shares(tickets: DataFrame, seats: DataFrame) -> DataFrame:
     taken = materialize(seats.join(tickets, list(TICKET_KEY)).groupBy("id_customer", "id_theater_hall").count())
     totals = taken.groupBy("id_theater_hall").agg(F.sum("count").alias("all_seats"))
