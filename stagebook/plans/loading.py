@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stagebook.operators.joins import union_all
 from stagebook.plans.known_dates import new_dates
 from stagebook.rules.constraints import with_violations
-from stagebook.session import concurrently
+from stagebook.session import bounded_tasks, concurrently
 from stagebook.sources.books import Books
 from stagebook.sources.schemas import DATES, FOREIGN_KEYS, STORED_TABLES, Table
 from stagebook.sources.tables import Tables
@@ -30,8 +30,10 @@ def load_database(source: Tables, books: Books) -> None:
     """
     books.start_over()
     books.clear(*STORED_TABLES)
-    for generation in _parents_first():
-        concurrently(books.spark, lambda table: sort_in(books, table, source[table], stored=None), generation)
+    largest = max(concurrently(books.spark, lambda table: source[table].count(), STORED_TABLES))
+    with bounded_tasks(books.spark, largest):
+        for generation in _parents_first():
+            concurrently(books.spark, lambda table: sort_in(books, table, source[table], stored=None), generation)
     books.append(DATES, new_dates(books, *map(books.read, STORED_TABLES)))
 
 
