@@ -85,7 +85,7 @@ def bounded_tasks(spark: SparkSession, rows: int, fan_out: int = 1) -> Iterator[
     settings = {key: str(min(limit, _in_bytes(spark.conf.get(key)))) for key, limit in limits.items()}
     needed = rows * fan_out // TASK_ROWS
     if needed > int(spark.conf.get(first_cut, None) or spark.conf.get("spark.sql.shuffle.partitions")):
-        settings[first_cut] = str(needed)
+        settings[first_cut] = settings["spark.sql.shuffle.partitions"] = str(needed)
     with temporary_settings(spark, settings):
         yield
 
