@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagebook.session import concurrently
-from stagebook.sources.folders import Location, scratch_folder, unique_name
+from stagebook.sources.folders import Location, compact_writer, scratch_folder, unique_name
 from stagebook.sources.schemas import (
     DONATION,
     ID,
@@ -101,7 +101,7 @@ class Books:
             parts = list(self.prepare(table, rows.withColumn(_PARTITION, F.expr(table.partition)), _PARTITION).values())
         else:
             parts = [f"{table.name}/{unique_name()}"]
-            _laid_out(rows, table).write.parquet(*self._paths(parts))
+            compact_writer(_laid_out(rows, table)).parquet(*self._paths(parts))
         self.include(table, *parts)
         return self._read_parts(table, parts)
 
@@ -109,7 +109,7 @@ class Books:
         """Write rows to one folder per value of the column ``by``, and return the folders for ``include``."""
         root = f"{table.name}/{unique_name()}"
         gathered = _laid_out(rows, table, by).hint("rebalance", by).sortWithinPartitions(by, *table.key[:1])
-        gathered.write.partitionBy(by).parquet(f"{self.folder}/{root}")
+        compact_writer(gathered).partitionBy(by).parquet(f"{self.folder}/{root}")
         values = (folder.rpartition("=")[2] for folder in self._locate(f"{root}/{by}=*").matches())
         return {value: f"{root}/{by}={value}" for value in values}
 
@@ -132,7 +132,7 @@ class Books:
         """
         name = unique_name()
         marked = _laid_out(rows, quarantine).withColumn("passed", F.coalesce(passed, F.lit(False)))
-        writer = marked.sortWithinPartitions("passed", *order).write if order else marked.write
+        writer = compact_writer(marked.sortWithinPartitions("passed", *order) if order else marked)
         writer.partitionBy("passed").parquet(f"{self.folder}/{table.name}/{name}")
         failed = self._locate(f"{table.name}/{name}/passed=false")
         if failed.exists():
@@ -209,7 +209,7 @@ class Books:
             history, *additions = self._parts[name]
             rows = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*self._paths(additions))
             merged = f"{name}/{unique_name()}"
-            rows.hint("rebalance").write.parquet(f"{self.folder}/{merged}")
+            compact_writer(rows.hint("rebalance")).parquet(f"{self.folder}/{merged}")
             self._parts[name] = [history, merged]
         return scattered
 

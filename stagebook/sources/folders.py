@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 LOCAL_SCRATCH_VARIABLE = "STAGEBOOK_LOCAL_SCRATCH"
 
@@ -113,6 +113,11 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         scratch.discard()
 
 
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for Parquet files that take less disk than Spark's default ones."""
+    return rows.write.option("compression", "zstd")
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write rows to shared scratch space and read them back, in ``spark`` or their own session.
 
@@ -121,7 +126,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    compact_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

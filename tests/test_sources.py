@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -30,6 +31,15 @@ def test_changes_show_to_others_only_once_committed(spark, tmp_path):
     assert (reopened.read(NUMBERS).count(), reopened.notes) == (3, {"stage": "first"})
 
 
+def test_books_and_scratch_tables_are_tightly_compressed(spark, tmp_path):
+    books, rows = Books(spark, str(tmp_path)), spark.range(0, 100, 1, 1)
+    books.append(NUMBERS, rows)
+    books.append_split(rows, F.col("id") % 2 == 0, NUMBERS, ODD_ONES)
+    books.prepare(NUMBERS, rows.withColumn("step", F.lit(0)), "step")
+    files = [*tmp_path.rglob("*.parquet"), *(file.removeprefix("file://") for file in materialize(rows).inputFiles())]
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_the_second_of_two_writers_cannot_commit(spark, tmp_path):
     first, second = Books(spark, str(tmp_path)), Books(spark, str(tmp_path))
     first.append(NUMBERS, spark.range(1))
