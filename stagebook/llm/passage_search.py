@@ -17,14 +17,16 @@ from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagebook.llm.arrays import mix, offsets_of, owners, ramps, sliced
-from stagebook.llm.rows import store
+from stagebook.llm.arrays import binaries, flat_bytes, mix, offsets_of, owners, ramps, run_starts, sliced
+from stagebook.llm.parcels import PARCELS, bucket_count, from_parcels, to_parcels
+from stagebook.llm.rows import likely_in, store
 from stagebook.llm.words import WHITE_SPACE, Words, ngram_hashes, split_words
-from stagebook.operators.joins import lookup, may_be_among
+from stagebook.operators.joins import lookup
 
 if TYPE_CHECKING:
     from stagebook.llm.substring_dedup import PassageRule
@@ -33,7 +35,12 @@ _PASSAGES_AT_ONCE = 2048
 _VARIANTS_PER_BLOCK = 256
 _MASK_WORDS = 8
 _VARIANT = ["rest", "size"]
-_OCCURRENCES = "shingle bigint, number bigint, doc_id bigint, at int, fewest int"
+_LOT_TEXT_BYTES = 4 << 20
+_TALLY = np.dtype(
+    [("shingle", "i8"), ("count", "i8"), ("fewest", "i4"), ("earliest", "i8"), ("shared", "?"), ("lot", "i4")]
+)
+_PLACE = np.dtype([("count", "i8"), ("fewest", "i4"), ("known", "?")])
+_OCCURRENCES = "shingle bigint, number bigint, doc_id bigint, at int"
 _HELD = "key struct<id: bigint, content: bigint>, start int, rest array<bigint>, size int"
 _ASKING = f"{_HELD}, shingles array<bigint>, mask array<bigint>"
 _MATCHES = "rest array<bigint>, size int, source_id bigint, source_start int, similarity double, theirs array<bigint>"
@@ -57,7 +64,7 @@ def earliest_matches(excerpts: DataFrame, rule: PassageRule) -> DataFrame:
 
     excerpts = store(excerpts.withColumn("number", F.monotonically_increasing_id()))
     occurrences = mapped(excerpts.drop("asking"), _occurrences, _OCCURRENCES)
-    counted = store(excerpts.join(_shared_shingles(occurrences), "number"))
+    counted = store(_with_shared_shingles(excerpts, rule))
     asking = store(mapped(counted.where(F.size("asking") > 0), partial(_prefixes, asks=True), _ASKING))
 
     asked = asking.groupBy(F.col("rest")[0].alias("shingle")).agg(
@@ -67,11 +74,11 @@ def earliest_matches(excerpts: DataFrame, rule: PassageRule) -> DataFrame:
         F.array(*(F.bit_or(F.col("mask")[word]) for word in range(_MASK_WORDS))).alias("mask"),
     )
     asked = store(asked)
-    likely = occurrences.drop("fewest").where(may_be_among(asked.select("shingle"), asked.count()))
-    answering = lookup(likely, asked, ["shingle"]).where(F.col("doc_id") < F.col("latest"))
+    answering = lookup(likely_in(occurrences, asked, "shingle"), asked, ["shingle"])
+    answering = answering.where(F.col("doc_id") < F.col("latest"))
     questions = F.collect_list(F.struct("at", "fewest", "longest", "mask"))
     places = store(answering.groupBy("number").agg(questions.alias("asked")))
-    held = mapped(counted.join(places, "number"), partial(_prefixes, asks=False), _HELD)
+    held = mapped(likely_in(counted, places, "number").join(places, "number"), partial(_prefixes, asks=False), _HELD)
     sources = held.groupBy(*_VARIANT).agg(F.min(F.struct("key.id", "start")).alias("place"))
 
     pairs = lookup(_blocks(asking.select(*_VARIANT).distinct(), "own"), _blocks(sources, "sources"), ["shingle"])
@@ -79,21 +86,23 @@ def earliest_matches(excerpts: DataFrame, rule: PassageRule) -> DataFrame:
     return _best(lookup(asking, matches, _VARIANT).where(F.col("source_id") < F.col("key.id")), rule)
 
 
+def _places(words: Words, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each whole shingle its text, and its first word in that text and among all the words."""
+    counts = np.maximum(words.counts() - rule.shingle_words + 1, 0)
+    row, at = owners(counts), ramps(counts)
+    return row, at, words.bounds[row] + at
+
+
 def _occurrences(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """Each shingle's place, with the ``fewest`` distinct shingles that a passage over that place has."""
+    """Each shingle's place."""
     words = split_words(batch["text"], WHITE_SPACE)
-    shingles, counts = shingle_hashes(words, rule), np.maximum(words.counts() - rule.shingle_words + 1, 0)
-    row, at = owners(counts), ramps(counts)
-    places, width = words.bounds[row] + at, rule.shingles
-    starts, sizes = places[at + width <= counts[row]], np.full(len(shingles) + width - 1, width, np.int32)
-    sizes[starts + width - 1] = _sizes(shingles, width)[starts]
+    row, at, places = _places(words, rule)
     yield pa.record_batch(
         {
-            "shingle": shingles[places].view(np.int64),
+            "shingle": shingle_hashes(words, rule)[places].view(np.int64),
             "number": batch["number"].take(row),
             "doc_id": batch["key"].field("id").take(row),
             "at": at.astype(np.int32),
-            "fewest": sliding_window_view(sizes, len(shingles)).min(axis=0)[places],
         }
     )
 
@@ -107,31 +116,86 @@ def _sizes(shingles: np.ndarray, width: int) -> np.ndarray:
     return np.bincount(np.maximum(places - gaps + 1, 0), minlength=len(shingles)).cumsum() - places
 
 
-def _shared_shingles(occurrences: DataFrame) -> DataFrame:
-    """Each excerpt's places whose shingle another document has too. It is ``known`` if an earlier one does."""
-    census = occurrences.groupBy("shingle").agg(
-        F.count("*").alias("count"),
-        F.min("fewest").alias("fewest"),
-        F.min("doc_id").alias("earliest"),
-        F.max("doc_id").alias("latest"),
-    )
-    shared = store(census.where(F.col("latest") > F.col("earliest")).drop("latest"))
-    places = F.collect_list(F.struct("at", "count", "fewest", (F.col("doc_id") > F.col("earliest")).alias("known")))
-    return lookup(occurrences.drop("fewest"), shared, ["shingle"]).groupBy("number").agg(places.alias("shared"))
+def _with_shared_shingles(excerpts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The excerpts that share a shingle with another document, with a record for each word in ``shared``.
+
+    The excerpts are dealt into lots. A lot sends one tally of each of its shingles to be added up and gets the
+    totals back, so even the most common shingle brings only one record from each lot.
+    """
+    lots = bucket_count(excerpts, F.octet_length("text"), _LOT_TEXT_BYTES)
+
+    def tally(lot: pa.Table) -> pa.Table:
+        tallies, _ = _totals(_by_shingle(_tallies(lot, rule)))
+        return pa.table(to_parcels(tallies, tallies["shingle"] % lots))
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        tallies = _by_shingle(from_parcels(parcels, _TALLY))
+        totals = np.repeat(*_totals(tallies))
+        totals["lot"] = tallies["lot"]
+        totals = totals.compress(totals["shared"])
+        return pa.table(to_parcels(totals, totals["lot"]))
+
+    def annotate(lot: pa.Table, parcels: pa.Table) -> pa.Table:
+        return _annotated(lot.drop_columns("lot"), from_parcels(parcels, _TALLY), rule)
+
+    by_lot = excerpts.withColumn("lot", F.pmod(F.xxhash64("number"), F.lit(lots))).groupBy("lot")
+    totals = by_lot.applyInArrow(tally, PARCELS).groupBy("bucket").applyInArrow(add_up, PARCELS)
+    schema = excerpts.withColumn("shared", F.lit(None).cast("binary")).schema
+    return by_lot.cogroup(totals.groupBy("bucket")).applyInArrow(annotate, schema)
+
+
+def _tallies(lot: pa.Table, rule: PassageRule) -> np.ndarray:
+    """A tally of one for each shingle's place, with the ``fewest`` distinct shingles that a passage over it has."""
+    words, width = split_words(lot["text"].combine_chunks(), WHITE_SPACE), rule.shingles
+    shingles, (row, at, places) = shingle_hashes(words, rule), _places(words, rule)
+    starts, sizes = places[at + rule.words <= words.counts()[row]], np.full(len(shingles) + width - 1, width, np.int32)
+    sizes[starts + width - 1] = _sizes(shingles, width)[starts]
+    tallies = np.zeros(len(places), _TALLY)
+    tallies["shingle"], tallies["count"], tallies["lot"] = shingles[places].view(np.int64), 1, lot["lot"][0].as_py()
+    tallies["fewest"] = sliding_window_view(sizes, len(shingles)).min(axis=0)[places]
+    tallies["earliest"] = pc.struct_field(lot["key"], "id").to_numpy()[row]
+    return tallies
+
+
+def _by_shingle(tallies: np.ndarray) -> np.ndarray:
+    return tallies.take(np.argsort(tallies["shingle"]))
+
+
+def _totals(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The total of each shingle's adjacent tallies, and their number. It is ``shared`` if two documents have it."""
+    opens = run_starts(tallies["shingle"])
+    totals = tallies.take(opens)
+    for name, combine in {"count": np.add, "fewest": np.minimum, "earliest": np.minimum, "shared": np.maximum}.items():
+        totals[name] = combine.reduceat(tallies[name], opens)
+    totals["shared"] |= np.maximum.reduceat(tallies["earliest"], opens) > totals["earliest"]
+    return totals, np.diff(opens, append=len(tallies))
+
+
+def _annotated(lot: pa.Table, totals: np.ndarray, rule: PassageRule) -> pa.Table:
+    """Put the totals at the first words of their shingles. A shingle is ``known`` if an earlier document has it."""
+    words = split_words(lot["text"].combine_chunks(), WHITE_SPACE)
+    row, _, places = _places(words, rule)
+    shingles = shingle_hashes(words, rule)[places].view(np.int64)
+    found = pc.index_in(shingles, pa.array(totals["shingle"])).fill_null(-1).to_numpy()
+    row, places, totals = row[found >= 0], places[found >= 0], totals.take(found[found >= 0])
+    shared = np.zeros(words.bounds[-1], _PLACE)
+    shared["count"][places], shared["fewest"][places] = totals["count"], totals["fewest"]
+    shared["known"][places] = pc.struct_field(lot["key"], "id").to_numpy()[row] > totals["earliest"]
+    return lot.append_column("shared", binaries(shared, words.bounds)).take(row[run_starts(row)])
 
 
 def _prefixes(batch: pa.RecordBatch, rule: PassageRule, asks: bool) -> Iterator[pa.RecordBatch]:
     """A row for each prefix shingle of the passages that ask, or else for each ``asked`` one that may match."""
     words, width = split_words(batch["text"], WHITE_SPACE), rule.shingles
     shingles, first = shingle_hashes(words, rule).view(np.int64), batch["first"].to_numpy()
-    row, shared = _elements(batch["shared"])
-    at = words.bounds[row] + shared.field("at").to_numpy()
+    shared = flat_bytes(batch["shared"])[0].view(_PLACE)
+    at = np.flatnonzero(shared["count"])
     # The partners under a shingle have a size of at least ``fewest``, and a rest of at most ``longest``.
     (count, fewest, longest), usable = np.zeros((3, len(shingles)), np.int64), np.zeros(len(shingles), bool)
-    count[at] = shared.field("count").to_numpy()
+    count[at] = shared["count"][at]
     if asks:
-        usable[at] = shared.field("known").to_numpy(zero_copy_only=False)
-        fewest[at], longest[at] = shared.field("fewest").to_numpy(), width
+        usable[at] = shared["known"][at]
+        fewest[at], longest[at] = shared["fewest"][at], width
         row, spans = _elements(batch["asking"])
         start, end = spans.field("start").to_numpy(), spans.field("end").to_numpy()
         lead, lengths = start - first[row], end - start
@@ -151,20 +215,24 @@ def _prefixes(batch: pa.RecordBatch, rule: PassageRule, asks: bool) -> Iterator[
     sums = offsets_of(usable)
     at_best = (sums[starts + width] - sums[starts]) / _sizes(shingles, width)[starts]
     hopeful = np.flatnonzero(at_best >= rule.similarity)
+    rarest_first = np.lexsort((shingles, count))
+    ranks = sliding_window_view(np.argsort(rarest_first).astype(np.int32), width)
     for offset in range(0, len(hopeful), _PASSAGES_AT_ONCE):
         some = hopeful[offset : offset + _PASSAGES_AT_ONCE]
-        in_text, counts = (sliding_window_view(values, width)[starts[some]] for values in (shingles, count))
-        places = starts[some, None] + np.lexsort((in_text, counts))
+        places = rarest_first[np.sort(ranks[starts[some]])]
         by_rarity = shingles[places]
         distinct = np.insert(by_rarity[:, 1:] != by_rarity[:, :-1], 0, True, axis=1)
         size, kept = distinct.sum(axis=1), distinct & usable[places]
         left = kept[:, ::-1].cumsum(axis=1)[:, ::-1]
-        passage, rank = np.nonzero(kept & may_match(left, size[:, None], places))
+        passage, rank = np.nonzero(kept & (left / size[:, None] >= rule.similarity))
+        in_prefix = may_match(left[passage, rank], size[passage], places[passage, rank])
+        passage, rank = passage[in_prefix], rank[in_prefix]
         rest = kept[passage] & (np.arange(width) >= rank[:, None])
         word, bit = _mask_bits(by_rarity[passage])
         if asks:
             mask = [np.bitwise_or.reduce(bit, axis=1, where=rest & (word == at)) for at in range(_MASK_WORDS)]
-            question = {"shingles": _rows(in_text[passage]), "mask": _rows(np.column_stack(mask))}
+            in_text = sliding_window_view(shingles, width)[starts[some[passage]]]
+            question = {"shingles": _rows(in_text), "mask": _rows(np.column_stack(mask))}
         else:
             under = places[passage, rank]
             rest &= (masks[mask_at[under, None] + word] & bit) != 0

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagebook.operators.joins import may_be_among
 from stagebook.session import temporary_settings
-from stagebook.sources.folders import materialize
+from stagebook.sources.folders import materialize, short_lived_scratch
 
 _FRUGAL_WITH_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -24,6 +28,19 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that a ``with`` block stores when it ends. It is given a ``store`` for those that must last."""
+    outside = copy_context()
+    with short_lived_scratch(spark):
+        yield partial(outside.run, store)
+
+
+def likely_in(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """All rows whose value of ``column`` a stored table has, and few others. The rest needn't be shuffled to a join."""
+    return rows.where(may_be_among(stored.select(column), stored.count()))
+
+
 def text_of(column: Column | str = "text") -> Column:
     """A text as the operators read it: null is empty, and bytes that aren't UTF-8 are U+FFFD."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
